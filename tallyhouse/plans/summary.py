@@ -1,0 +1,54 @@
+"""What a query will read, join and shuffle, for checking a plan before it meets a large table."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+_OPERATOR = re.compile(r"^\(\d+\) (\w+)", re.MULTILINE)
+_PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@dataclass(frozen=True)
+class PlanSummary:
+    """The text of a formatted physical plan, with the facts that matter at scale picked out."""
+
+    text: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> PlanSummary:
+        with contextlib.redirect_stdout(io.StringIO()) as captured:
+            frame.explain("formatted")
+        return cls(captured.getvalue())
+
+    @property
+    def operators(self) -> list[str]:
+        return _OPERATOR.findall(self.text)
+
+    @property
+    def shuffle_count(self) -> int:
+        return self.operators.count("Exchange")
+
+    @property
+    def has_pairwise_join(self) -> bool:
+        """Whether some join compares every row of one side with every row of the other."""
+        return any(operator in _PAIRWISE_JOINS for operator in self.operators)
+
+    @property
+    def pushed_filters(self) -> str:
+        return self._scan_property("PushedFilters")
+
+    @property
+    def partition_filters(self) -> str:
+        return self._scan_property("PartitionFilters")
+
+    @property
+    def read_schemas(self) -> str:
+        return self._scan_property("ReadSchema")
+
+    def _scan_property(self, name: str) -> str:
+        return "\n".join(re.findall(rf"^{name}: (.*)$", self.text, re.MULTILINE))
