@@ -32,7 +32,7 @@ def rollover_statement_log(
     alias = Alias(spark, f"{out_dir}/statement_log")
     alias.point_to(path)
 
-    stored = alias.read()
+    stored = alias.read(entries.schema)
     newest = stored.agg(F.max("generation")).scalar()
     return (
         stored.groupBy("generation", "log_date")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.comparison import verify_same_rows
 from tallyhouse.operators.joins import union_all
@@ -38,8 +39,10 @@ class Alias:
         """Undo the last switch."""
         self.point_to(self._required_target(switches_ago=1))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._required_target())
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current target. A partitioned table that may be empty needs its ``schema``."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._required_target())
 
     def _required_target(self, switches_ago: int = 0) -> str:
         target = self.target(switches_ago)

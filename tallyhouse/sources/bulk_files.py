@@ -14,17 +14,18 @@ _TWO_LINES = r"(?:[^\n]*+\n|[^\n]++){1,2}"
 def line_pairs(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by rows of ``action``, ``document`` and its ``line_no``.
 
-    The last line may lack its line feed. An action that ends the file has a null document.
+    The last line may lack its line feed. An action that ends the file has a null document, and
+    its own line number.
     """
     other_columns = [name for name in files.columns if name != "body"]
     pairs = F.posexplode(F.regexp_extract_all("body", F.lit(_TWO_LINES), 0)).alias("index", "pair")
     lines = F.split("pair", "\n")
-    second_line = F.get(lines, 1)
+    document = F.when((F.size(lines) == 3) | (F.get(lines, 1) != ""), F.get(lines, 1))
     return files.select(*other_columns, pairs).select(
         *other_columns,
-        (2 * F.col("index") + 2).alias("line_no"),
+        (2 * F.col("index") + F.when(document.isNull(), 1).otherwise(2)).alias("line_no"),
         lines[0].alias("action"),
-        F.when((F.size(lines) == 3) | (second_line != ""), second_line).alias("document"),
+        document.alias("document"),
     )
 
 

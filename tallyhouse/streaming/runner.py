@@ -43,11 +43,11 @@ def replay_table(
 ) -> DataFrame:
     """The rows of a stored table as a stream of about ``batches`` batches.
 
-    Streams advance by whole files, so a table with too few is first copied to ``landing_path``
-    in smaller ones. Any other table is read where it lies.
+    Streams advance by whole files, so a table with only one or too few is first copied to
+    ``landing_path`` in smaller ones. Any other table is read where it lies.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < max(batches, 2):
         batch_rows = math.ceil(table.count() / batches)
         tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_ROWS_WORTH_A_TASK)
         path = landing_path
