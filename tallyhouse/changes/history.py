@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.log import ROW, image_columns
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.ranges import covers
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.operators.ordered_joins import asof_join
 from tallyhouse.operators.slicing import SortKey
 from tallyhouse.operators.windows import lead, running_sum, with_windows
@@ -71,9 +71,10 @@ def with_visible_row(
 ) -> DataFrame:
     """Give each reader the row of its ``key`` that a snapshot read at ``read_at`` would see.
 
-    ``committed`` holds changes with their ``committed_at``. Of those committed by the time of
-    the read, the one with the highest position decides and is returned as ``version_seq``;
-    without one the snapshot does. The struct ``visible`` has ``columns``, or is null for no row.
+    The readers' first column is their id, and ``committed`` holds changes with their
+    ``committed_at``. Of those committed by the time of the read, the one with the highest
+    position decides and is returned as ``version_seq``; without one the snapshot does. The
+    struct ``visible`` has ``columns``, or is null if there was no row.
     """
     image = F.struct(*(F.col("new_row")[name].alias(name) for name in columns))
     version = F.struct("seq", F.when(F.col("op") != "delete", image).alias("image"))
@@ -81,10 +82,9 @@ def with_visible_row(
         F.col("row_id").alias(key), F.col("committed_at").alias(read_at), version.alias("_version")
     )
     originals = snapshot.select(key, F.struct(*columns).alias("_original"))
+    versioned = asof_join(readers, materialize(events), [key], read_at, "_version")
     deciding = F.col("_version")
     visible = F.when(deciding.isNull(), F.col("_original")).otherwise(deciding["image"])
-    return (
-        asof_join(readers, materialize(events), [key], read_at, "_version")
-        .join(originals, key, "left")
-        .select(*readers.columns, deciding["seq"].alias("version_seq"), visible.alias("visible"))
-    )
+    return salted_join(
+        versioned, originals, [key], "left", spread_by=readers.columns[0], keys_like=readers
+    ).select(*readers.columns, deciding["seq"].alias("version_seq"), visible.alias("visible"))

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import SECOND_US, micros_between
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.plans.lineage import materialize
 
@@ -53,20 +54,35 @@ def commits(log: DataFrame, until: datetime | None = None) -> DataFrame:
 
 def committed_changes(changes: DataFrame, committed: DataFrame) -> DataFrame:
     """The ``changes`` of the ``committed`` transactions, with the columns of both."""
-    return lookup(changes, committed, TRANSACTION, "inner")
+    return salted_join(changes, committed, TRANSACTION, spread_by="seq")
 
 
-def open_transactions(log: DataFrame, at: datetime) -> DataFrame:
-    """The transactions that had begun but not committed ``at`` an instant, with ``began_at``."""
+def transaction_spans(log: DataFrame, at: datetime) -> DataFrame:
+    """Each transaction begun by ``at``, as it stood then.
+
+    Returns ``began_at``, ``committed_at`` (null if still open), ``change_count`` and the
+    ``open_seconds`` until the commit or ``at``.
+    """
+    is_commit = F.col("op") == "commit"
+    open_us = micros_between("began_at", F.coalesce("committed_at", F.lit(at)))
     return (
         log.where(F.col("ts") <= at)
         .groupBy(*TRANSACTION)
-        .agg(F.min("ts").alias("began_at"), F.bool_or(F.col("op") == "commit").alias("is_done"))
-        .where(~F.col("is_done"))
-        .drop("is_done")
+        .agg(
+            F.min("ts").alias("began_at"),
+            F.min(F.when(is_commit, F.col("ts"))).alias("committed_at"),
+            F.count_distinct(F.when(~is_commit, F.col("seq"))).alias("change_count"),
+        )
+        .withColumn("open_seconds", open_us / SECOND_US)
     )
 
 
+def open_transactions(log: DataFrame, at: datetime) -> DataFrame:
+    """The transactions that had begun but not committed ``at`` an instant, with ``began_at``."""
+    still_open = transaction_spans(log, at).where(F.col("committed_at").isNull())
+    return still_open.select(*TRANSACTION, "began_at")
+
+
 def consolidate(changes: DataFrame) -> DataFrame:
     """The feeds of all origins as one without copies, numbered by time in ``position``."""
     distinct = materialize(changes.distinct())

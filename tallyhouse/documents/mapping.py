@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values as js
 from tallyhouse.functions.dates import date_format_name, parse_instant
-from tallyhouse.functions.logic import all_of, any_of, is_true
+from tallyhouse.functions.logic import all_of, any_of, bind, is_true
 
 ACCEPTED = "accepted"
 
@@ -32,7 +32,7 @@ class FieldType(ABC):
 
     def allows(self, value: Column) -> Column:
         """Every field is optional, and JSON null fits everywhere."""
-        return js.is_absent(value) | self.fits(value)
+        return bind(value, lambda bound: js.is_absent(bound) | self.fits(bound))
 
 
 class Text(FieldType):
@@ -64,8 +64,10 @@ class Instant(FieldType):
     """A string or number; it reads as null unless it is in one of the known date formats."""
 
     def read(self, value: Column) -> Column:
-        text = _date_text(value)
-        return parse_instant(text, date_format_name(text))
+        def parse(text: Column) -> Column:
+            return bind(date_format_name(text), lambda name: parse_instant(text, name))
+
+        return bind(_date_text(value), parse)
 
     def fits(self, value: Column) -> Column:
         return js.as_string(value).isNotNull() | js.is_number(value)
@@ -78,7 +80,10 @@ class Record(FieldType):
     fields: Mapping[str, FieldType]
 
     def read(self, value: Column) -> Column:
-        typed = (kind.read(js.member(value, name)).alias(name) for name, kind in self.fields.items())
+        typed = (
+            bind(js.member(value, name), kind.read).alias(name)
+            for name, kind in self.fields.items()
+        )
         return F.when(js.is_object(value), F.struct(*typed))
 
     def fits(self, value: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import bind
+
 
 def parse_json(text: Column | str) -> Column:
     """``text`` as a variant; null unless it is exactly one JSON value.
@@ -13,11 +15,18 @@ def parse_json(text: Column | str) -> Column:
     element of an array, and counts only if the second element is the checksum put after it.
     """
     checksum = F.xxhash64(text)
-    wrapped = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    )
-    is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == checksum
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def unwrap(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == checksum
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    return bind(F.try_parse_json(wrapped), unwrap)
+
+
+def parse_object(text: Column | str) -> Column:
+    """``text`` as a variant; null unless it is exactly one JSON object."""
+    return F.when(F.rlike(text, F.lit(r"\A\s*\{")), parse_json(text))
 
 
 def member(value: Column | str, *names: str) -> Column:

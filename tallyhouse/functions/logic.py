@@ -1,10 +1,10 @@
-"""Combining conditions."""
+"""Combining conditions and expressions."""
 
 from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_true(condition: Column) -> Column:
     """``condition`` with null counted as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
+
+    Spark does not share a repeated expression between the branches of a condition.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -24,7 +24,7 @@ class Analyzer:
         return F.lower(token) if self.lowercase else token
 
     def terms(self, text: Column | str) -> Column:
-        """The normalised tokens. For long texts, exploding ``split`` first is faster."""
+        """The normalised tokens."""
         return F.transform(self.split(text), lambda token: self.normalize(token))
 
 

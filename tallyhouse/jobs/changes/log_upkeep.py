@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes import history, log
 from tallyhouse.changes.transactions import runs_and_gaps, span_length
 from tallyhouse.jobs.changes.user_table import NEW_YEAR, USERS
-from tallyhouse.jobs.common import job, output_folder
+from tallyhouse.jobs.common import AS_OF, job, output_folder
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.layout import publish_sorted
 from tallyhouse.sources.parquet import publish
@@ -62,3 +62,12 @@ def transaction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of transaction numbers seen from each origin, and the gaps between them."""
     stretches = runs_and_gaps(load_table(spark, data_dir, "change_log"))
     return stretches.withColumn("txn_count", span_length())
+
+
+@job
+def long_transactions(
+    spark: SparkSession, data_dir: str, *, seconds_above: int = 60, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The transactions that stayed open for long, and so kept old row versions from being purged."""
+    spans = log.transaction_spans(load_table(spark, data_dir, "change_log"), as_of)
+    return spans.where(F.col("open_seconds") > seconds_above)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import history, log
+from tallyhouse.changes.read_view import ReadView
 from tallyhouse.changes.replay import apply_changes, undo_changes
 from tallyhouse.jobs.common import job, output_folder
 from tallyhouse.operators.comparison import diff_tables
@@ -45,6 +46,19 @@ def recover_to_point_in_time(
     return publish(recovered, f"{out_dir}/{USERS}")
 
 
+@job
+def users_in_read_view(
+    spark: SparkSession, data_dir: str, *, opened_at: datetime = NEW_YEAR
+) -> DataFrame:
+    """The user table as a repeatable read that began at an instant sees it, however long it runs.
+
+    It sees every transaction numbered up to the newest one begun then, except those still open.
+    """
+    view = ReadView.opened_at(load_table(spark, data_dir, "change_log"), opened_at)
+    visible = view.visible(_user_changes(spark, data_dir))
+    return apply_changes(load_table(spark, data_dir, USERS), visible, "user_id")
+
+
 @job
 def revert_changes(
     spark: SparkSession, data_dir: str, *, target: datetime = NEW_YEAR, out_dir: str | None = None

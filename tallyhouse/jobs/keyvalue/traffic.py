@@ -20,6 +20,13 @@ def cache_invalidations(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.invalidations(load_table(spark, data_dir, "command_log"), F.col("cache_key"))
 
 
+@job
+def prefix_invalidations(spark: SparkSession, data_dir: str, *, separator: str = ":") -> DataFrame:
+    """Like ``cache_invalidations``, for clients that hear of every write in a key's namespace."""
+    namespace = F.substring_index("cache_key", separator, 1)
+    return traffic.invalidations(load_table(spark, data_dir, "command_log"), namespace)
+
+
 @job
 def key_heat(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, half_life_hours: float = 1.0

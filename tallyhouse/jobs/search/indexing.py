@@ -47,8 +47,8 @@ def analyzer_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def english_stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the product descriptions that is no stop word, with its English stem."""
-    descriptions = load_for_parsing(spark, data_dir, "products").select("product_id", "description")
-    return english_tokens(descriptions, "description")
+    descriptions = product_texts(spark, data_dir).select("doc_id", "description")
+    return english_tokens(descriptions, "description").withColumnRenamed("doc_id", "product_id")
 
 
 @job

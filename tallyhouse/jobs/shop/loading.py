@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import VerificationError
 from tallyhouse.jobs.common import AS_OF, job, output_folder
 from tallyhouse.operators import constraints
-from tallyhouse.operators.constraints import ForeignKey, in_range, one_of
+from tallyhouse.operators.constraints import Check, ForeignKey, in_range, one_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.series import pseudo_random, series
 from tallyhouse.operators.table_changes import TableRules, delete_where, update_where
@@ -24,16 +24,14 @@ logger = logging.getLogger(__name__)
 USER_STATUSES = ("active", "inactive", "suspended")
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 MAX_AGE = 255
-
-# Each table's checks in the order in which they apply. Parents come before their children.
-CHECKS = {
-    "app_users": lambda: [
-        one_of("bad_status", "status", USER_STATUSES),
-        in_range("out_of_range", "age", 0, MAX_AGE),
-    ],
-    "products": lambda: [in_range("out_of_range", "stock_quantity", 0)],
-    "shop_orders": lambda: [one_of("bad_status", "status", ORDER_STATUSES)],
-    "order_items": lambda: [in_range("out_of_range", "quantity", 0, 65_535)],
+MAX_QUANTITY = 65_535
+
+# Each table's primary key. Parents come before their children.
+PRIMARY_KEYS = {
+    "app_users": "user_id",
+    "products": "product_id",
+    "shop_orders": "order_id",
+    "order_items": "item_id",
 }
 # Each child table's foreign key column and parent table.
 PARENTS = {"shop_orders": ("user_id", "app_users"), "order_items": ("order_id", "shop_orders")}
@@ -52,16 +50,47 @@ def load_shop_database(
     """
     out_dir = output_folder(spark, out_dir, "shop-database")
     stored: dict[str, DataFrame] = {}
-    for name, checks in CHECKS.items():
+    for name, key in PRIMARY_KEYS.items():
         foreign_keys = []
         if name in PARENTS:
             column, parent = PARENTS[name]
             loaded_parents = stored[parent].where(F.col("outcome") == constraints.LOADED)
             foreign_keys.append(ForeignKey(column, loaded_parents))
-        judged = constraints.with_outcome(load_table(spark, data_dir, name), checks(), foreign_keys)
+        export = load_table(spark, data_dir, name)
+        judged = constraints.with_outcome(export, _checks_of(name), foreign_keys, key)
         stored[name] = publish(judged, f"{out_dir}/{name}", ["outcome"])
-    outcomes = (rows.select(F.lit(name).alias("table_name"), "outcome") for name, rows in stored.items())
-    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+    outcomes = union_all(
+        rows.select(F.lit(name).alias("table_name"), "outcome") for name, rows in stored.items()
+    )
+    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+
+
+def _checks_of(table: str) -> list[Check]:
+    """A table's checks in the order in which they apply."""
+    return {
+        "app_users": [
+            one_of("bad_status", "status", USER_STATUSES),
+            in_range("out_of_range", "age", 0, MAX_AGE),
+        ],
+        "products": [in_range("out_of_range", "stock_quantity", 0)],
+        "shop_orders": [one_of("bad_status", "status", ORDER_STATUSES)],
+        "order_items": [in_range("out_of_range", "quantity", 0, MAX_QUANTITY)],
+    }[table]
+
+
+@job
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported rows whose foreign key names a parent that does not exist."""
+    findings = []
+    for name, (column, parent) in PARENTS.items():
+        children, key = load_table(spark, data_dir, name), PRIMARY_KEYS[name]
+        foreign_key = ForeignKey(column, load_table(spark, data_dir, parent))
+        findings.append(
+            constraints.orphans(children, foreign_key, key)
+            .select(F.lit(name), key, F.lit(parent), column)
+            .toDF("table_name", "row_id", "parent_table", "missing_id")
+        )
+    return union_all(findings)
 
 
 @job
@@ -88,15 +117,16 @@ def delete_users_cascade(
     """Delete the users with a status, their orders and those orders' items; list what went."""
     out_dir = output_folder(spark, out_dir, "deleted-users")
     before = {name: load_table(spark, data_dir, name) for name in ("app_users", *PARENTS)}
-    deletions = {"app_users": delete_where(before["app_users"], F.col("status") == status, "user_id")}
+    has_status = F.col("status") == status
+    deletions = {"app_users": delete_where(before["app_users"], has_status, "user_id")}
     for name, (column, parent) in PARENTS.items():
-        deletions[name] = deletions[parent].cascade(before[name], column)
+        deletions[name] = deletions[parent].cascade(before[name], column, PRIMARY_KEYS[name])
     after = {name: publish(d.remaining, f"{out_dir}/{name}") for name, d in deletions.items()}
     _verify_no_new_orphans(before, after)
     return union_all(
         deletion.deleted.select(
             F.lit(name).alias("table_name"),
-            F.col(before[name].columns[0]).alias("row_id"),
+            F.col(PRIMARY_KEYS[name]).alias("row_id"),
             F.col("root_id").alias("user_id"),
         )
         for name, deletion in deletions.items()
@@ -104,14 +134,11 @@ def delete_users_cascade(
 
 
 def _verify_no_new_orphans(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> None:
-    new_orphans = union_all(
-        constraints.orphans(after[name].select(column), ForeignKey(column, after[parent])).join(
-            before[parent], column, "left_semi"
-        )
-        for name, (column, parent) in PARENTS.items()
-    )
-    if count := new_orphans.count():
-        raise VerificationError(f"the delete left {count} rows without their parent")
+    for name, (column, parent) in PARENTS.items():
+        foreign_key = ForeignKey(column, after[parent])
+        orphans = constraints.orphans(after[name], foreign_key, PRIMARY_KEYS[name])
+        if count := orphans.select(column).distinct().join(before[parent], column).count():
+            raise VerificationError(f"{name} still has rows of {count} deleted parents")
 
 
 @job

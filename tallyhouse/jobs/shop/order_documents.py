@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.common import job, output_folder
+from tallyhouse.jobs.shop.inputs import items_with
 from tallyhouse.jobs.shop.reports import NEWEST_FIRST
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.nesting import NESTING_LIMIT, embed_first, nest_children
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.tables import load_table
@@ -24,27 +26,26 @@ def denormalize_order_documents(
 
     An order with more items than a document may nest goes to ``outcome=too_many_items`` instead.
     """
-    items = load_table(spark, data_dir, "order_items").join(
-        load_table(spark, data_dir, "products"), "product_id", "left"
-    )
+    items = items_with(spark, data_dir, product=["product_name"], how="left")
     item = F.struct(
         "item_id",
         F.col("product_name").alias("product"),
         F.col("quantity").alias("qty"),
         F.col("unit_price").alias("price"),
     )
-    orders = (
-        load_table(spark, data_dir, "shop_orders")
-        .join(load_table(spark, data_dir, "app_users"), "user_id", "left")
+    users = load_table(spark, data_dir, "app_users").select("user_id", "username")
+    orders = load_table(spark, data_dir, "shop_orders")
+    headers = (
+        salted_join(orders, users, ["user_id"], "left", spread_by="order_id")
         .select("order_id", "username", "total_amount")
         .toDF("order_id", "customer_name", "total")
     )
-    documents = nest_children(orders, items, "order_id", "items", item, nesting_limit).withColumn(
+    documents = nest_children(headers, items, "order_id", "items", item, nesting_limit).withColumn(
         "outcome", F.when(F.col("excess_children").isNull(), "nested").otherwise("too_many_items")
     )
     path = f"{output_folder(spark, out_dir, 'order-documents')}/order_documents"
     stored = publish(documents, path, ["outcome"])
-    return stored.where(F.col("outcome") == "nested").select(*orders.columns, "items")
+    return stored.where(F.col("outcome") == "nested").select(*headers.columns, "items")
 
 
 @job

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.common import job
+from tallyhouse.operators.buckets import top_terms
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.profiling import equal_height_histograms, selectivity
+from tallyhouse.operators.profiling import equal_height_histograms, selectivity, shard_loads
 from tallyhouse.sources.tables import load_table
 
 INDEX_CANDIDATES = "username email first_name last_name created_at status age country_code".split()
@@ -34,3 +35,20 @@ def column_histograms(spark: SparkSession, data_dir: str, *, buckets: int = 10)
         for table, columns in NUMERIC_COLUMNS.items()
     )
     return equal_height_histograms(values, buckets)
+
+
+@job
+def shard_routing_skew(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
+    """How evenly the orders would fill a number of shards if routed by their id, or by user."""
+    return shard_loads(load_table(spark, data_dir, "shop_orders"), ["order_id", "user_id"], shards)
+
+
+@job
+def top_tags_per_category(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataFrame:
+    """The tags that the most products of each category carry, with their price range."""
+    products = load_table(spark, data_dir, "products").withColumnRenamed("tags", "tag")
+    tags = top_terms(
+        products, "tag", size, ["category"], min_price=F.min("price"), max_price=F.max("price")
+    )
+    product_count = F.col("doc_count").alias("product_count")
+    return tags.select("category", "tag", "rank", product_count, "min_price", "max_price")

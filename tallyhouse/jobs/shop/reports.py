@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percent_of
 from tallyhouse.jobs.common import job
 from tallyhouse.operators import windows
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.slicing import desc
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.tables import load_table
@@ -71,7 +72,9 @@ def active_user_large_orders(spark: SparkSession, data_dir: str, *, above: int =
     """The orders above an amount that active users placed."""
     users = load_table(spark, data_dir, "app_users").where(F.col("status") == "active")
     orders = load_table(spark, data_dir, "shop_orders").where(F.col("total_amount") > above)
-    return orders.join(users, "user_id").select("order_id", "username", "total_amount")
+    names = users.select("user_id", "username")
+    joined = salted_join(orders, names, ["user_id"], spread_by="order_id")
+    return joined.select("order_id", "username", "total_amount")
 
 
 @job
@@ -91,7 +94,8 @@ def spend_by_user_status(spark: SparkSession, data_dir: str, *, above: int = 100
 @job
 def user_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all users who bought something by their spend; ties share a rank."""
-    buyers = _totals_per_user(spark, data_dir).join(load_table(spark, data_dir, "app_users"), "user_id")
+    users = load_table(spark, data_dir, "app_users")
+    buyers = _totals_per_user(spark, data_dir).join(users, "user_id")
     spends = materialize(buyers.select("user_id", "username", "spend"))
     return windows.with_rank(spends, [], [desc("spend")], "spend_rank")
 

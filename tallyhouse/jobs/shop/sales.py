@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.jobs.common import job
+from tallyhouse.jobs.shop.inputs import items_with
 from tallyhouse.operators import buckets
 from tallyhouse.operators.paging import all_pages
 from tallyhouse.operators.slicing import desc
@@ -25,19 +26,25 @@ def category_revenue(
     spark: SparkSession, data_dir: str, *, categories: int = 10, countries: int = 3
 ) -> DataFrame:
     """The categories with the most order lines, and the leading shipping countries of each."""
-    items = materialize(
-        _categorized_items(spark, data_dir).select("order_id", "category", "unit_price", "quantity")
+    items = items_with(spark, data_dir, ["category"], ["shipping_country"], how="left")
+    cells = materialize(
+        items.groupBy("category", "shipping_country").agg(
+            F.count("*").alias("doc_count"),
+            _revenue().alias("revenue"),
+            F.sum("unit_price").alias("prices"),
+        )
     )
-    average_price = F.sum("unit_price").cast("double") / F.count("*")
+    lines, revenue = F.sum("doc_count"), F.sum("revenue").cast(_MONEY)
     leading = buckets.top_terms(
-        items, "category", categories, category_revenue=_revenue(), avg_price=average_price
+        cells,
+        "category",
+        categories,
+        doc_count=lines,
+        category_revenue=revenue,
+        avg_price=F.sum("prices").cast("double") / lines,
     ).withColumnsRenamed({"rank": "category_rank", "doc_count": "category_items"})
     destinations = buckets.top_terms(
-        items.join(load_table(spark, data_dir, "shop_orders"), "order_id"),
-        "shipping_country",
-        countries,
-        within=["category"],
-        country_revenue=_revenue(),
+        cells, "shipping_country", countries, ["category"], doc_count=lines, country_revenue=revenue
     )
     return leading.join(destinations, "category", "left").select(
         "category",
@@ -54,9 +61,7 @@ def category_revenue(
 @job
 def weekly_revenue_trend(spark: SparkSession, data_dir: str, *, width: int = 4) -> DataFrame:
     """Revenue per week, empty weeks included, with its change, moving average and rank."""
-    items = load_table(spark, data_dir, "order_items").join(
-        load_table(spark, data_dir, "shop_orders"), "order_id"
-    )
+    items = items_with(spark, data_dir, order=["order_date"])
     weeks = buckets.date_histogram(items, utc_date("order_date"), "week", revenue=_revenue())
     trend = with_windows(
         materialize(weeks.toDF("week_start", "item_count", "revenue").fillna(0)),
@@ -118,7 +123,8 @@ def composite_bucket_pages(spark: SparkSession, data_dir: str, *, size: int = 10
     keys = ["product_name", "category"]
     per_product = load_table(spark, data_dir, "order_items").groupBy("product_id").count()
     combinations = (
-        per_product.join(_categorized_products(spark, data_dir), "product_id")
+        per_product.join(load_table(spark, data_dir, "products"), "product_id")
+        .where(F.col("category").isNotNull())
         .groupBy(keys)
         .agg(F.sum("count").alias("item_count"))
     )
@@ -129,8 +135,8 @@ def composite_bucket_pages(spark: SparkSession, data_dir: str, *, size: int = 10
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, its order lines and an estimate of its distinct buyers."""
     return (
-        _categorized_items(spark, data_dir)
-        .join(load_table(spark, data_dir, "shop_orders"), "order_id")
+        items_with(spark, data_dir, product=["category"], order=["user_id"])
+        .where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.count("*").alias("item_count"), approx_distinct("user_id").alias("unique_customers"))
     )
@@ -138,12 +144,3 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _revenue() -> Column:
     return F.sum(F.col("unit_price") * F.col("quantity")).cast(_MONEY)
-
-
-def _categorized_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "products").where(F.col("category").isNotNull())
-
-
-def _categorized_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = load_table(spark, data_dir, "order_items")
-    return items.join(_categorized_products(spark, data_dir), "product_id")

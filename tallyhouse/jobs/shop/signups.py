@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.common import AS_OF, job, output_folder
 from tallyhouse.jobs.shop.loading import MAX_AGE, USER_STATUSES
 from tallyhouse.operators import constraints
-from tallyhouse.operators.joins import tiled_join, union_all
+from tallyhouse.operators.joins import salted_join, tiled_join, union_all
 from tallyhouse.operators.table_changes import TableRules, insert_ignore, upsert
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.tables import load_table
 
@@ -24,7 +25,7 @@ _ORDER_SENT = ["ts", "log_id"]
 @job
 def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule that each account form breaks, including taken and repeated usernames."""
-    forms = _forms(spark, data_dir).drop("ts")
+    forms = materialize(_forms(spark, data_dir).drop("ts").distinct())
     checks = [
         constraints.not_null("username_null", "username"),
         constraints.not_null("email_null", "email"),
@@ -34,11 +35,11 @@ def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
         constraints.one_of("status_enum", "status", USER_STATUSES),
         constraints.in_range("age_range", "age", 0, MAX_AGE),
     ]
-    names = forms.select("log_id", "username").distinct()
-    taken = names.join(load_table(spark, data_dir, "app_users"), "username", "left_semi")
-    repeated = constraints.repeated_keys(names, ["username"])
+    in_use = load_table(spark, data_dir, "app_users").select("username")
+    taken = salted_join(forms, in_use, ["username"], "left_semi", spread_by="log_id")
+    repeated = constraints.repeated_keys(forms, ["username"], "log_id")
     findings = [
-        constraints.violations(forms, checks).select("log_id", "rule").distinct(),
+        constraints.violations(forms, checks).select("log_id", "rule"),
         taken.select("log_id", F.lit("username_taken").alias("rule")),
         repeated.select("log_id", F.lit("username_repeated").alias("rule")),
     ]
@@ -97,6 +98,17 @@ def caseless_email_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def lookalike_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each account form with the users whose name equals its own but for case and accents."""
+    folded = F.collate("username", "UNICODE_CI_AI").alias("folded")
+    forms = _forms(spark, data_dir).select("log_id", "username").dropna().distinct()
+    requests = forms.select("log_id", F.col("username").alias("requested"), folded)
+    users = load_table(spark, data_dir, "app_users").select("user_id", "username", folded)
+    pairs = tiled_join(requests, users, ["folded"])
+    return pairs.select("log_id", "user_id", "requested", "username")
+
+
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account forms with their ``log_id`` and ``ts``. A form may be there more than once."""
     log = load_table(spark, data_dir, "activity_log")

@@ -7,6 +7,7 @@ table. To follow a folder that keeps growing, pass ``runner.watch_folder`` to th
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values as js
 from tallyhouse.jobs.common import AS_OF, job, output_folder
-from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
-from tallyhouse.streaming.ingest import DeduplicatedTable, IngestHistogram
+from tallyhouse.sources.tables import load_table, table_path
+from tallyhouse.streaming.ingest import DeduplicatedTable, IngestHistogram, drop_redeliveries
 from tallyhouse.streaming.keys import CappedLists, LiveKeys
 from tallyhouse.streaming.replica import Replica
 from tallyhouse.streaming.runner import catch_up, replay_table
@@ -32,30 +33,32 @@ def stream_ingest_activity(
 ) -> DataFrame:
     """Ingest each activity exactly once into a table with its JSON details as typed columns."""
     out_dir = output_folder(spark, out_dir, "activity-ingest")
-    details = js.parse_json("details")
-    typed = _replay(spark, data_dir, "activity_log", batches, out_dir).select(
-        "log_id",
-        "user_id",
-        "activity_type",
-        "ts",
-        js.as_string(js.member(details, "ip")).alias("ip"),
-        js.as_string(js.member(details, "device")).alias("device"),
-        js.as_number(js.member(details, "amount"), "decimal(12,2)").alias("amount"),
-    )
-    table = DeduplicatedTable(spark, f"{out_dir}/activity", typed.schema, "log_id")
-    catch_up(typed, table.process, f"{out_dir}/checkpoint")
+    columns = ["log_id", "user_id", "activity_type", "ts", "details"]
+    stream = _replay(spark, data_dir, "activity_log", batches, out_dir, columns)
+    path = f"{out_dir}/activity"
+    table = DeduplicatedTable(spark, path, stream.schema, "log_id", prepare=_with_typed_details)
+    catch_up(stream, table.process, f"{out_dir}/checkpoint")
     return table.read()
 
 
+def _with_typed_details(activities: DataFrame) -> DataFrame:
+    typed = {
+        "ip": js.as_string(js.member("details", "ip")),
+        "device": js.as_string(js.member("details", "device")),
+        "amount": js.as_number(js.member("details", "amount"), "decimal(12,2)"),
+    }
+    parsed = activities.withColumn("details", js.parse_object("details"))
+    return parsed.withColumns(typed).drop("details")
+
+
 @job
 def stream_activity_histogram(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Count activities and points per hour and type, without rows that came over an hour late."""
     out_dir = output_folder(spark, out_dir, "activity-histogram")
-    stream = _replay(spark, data_dir, "activity_log", batches, out_dir).select(
-        "log_id", "ts", "received_at", "activity_type", "points"
-    )
+    columns = ["log_id", "ts", "received_at", "activity_type", "points"]
+    stream = _replay(spark, data_dir, "activity_log", batches, out_dir, columns)
     histogram = IngestHistogram(
         spark,
         f"{out_dir}/histogram",
@@ -130,6 +133,31 @@ def stream_capped_lists(
     return lists.read()
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, batches: int, out_dir: str) -> DataFrame:
-    path = table_path(data_dir, name)
-    return replay_table(spark, path, SCHEMAS[name], batches, f"{out_dir}/landing")
+@job
+def stream_dedup_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within: str = "3 days",
+    batches: int = BATCHES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Pass a change stream on without the rows that are delivered again within an interval."""
+    out_dir = output_folder(spark, out_dir, "deduplicated-changes")
+    log = _replay(spark, data_dir, "change_log", batches, out_dir)
+    writer = drop_redeliveries(log, ["seq"], within).writeStream.trigger(availableNow=True)
+    path = f"{out_dir}/change_log"
+    writer.start(path, "parquet", checkpointLocation=f"{out_dir}/checkpoint").awaitTermination()
+    return spark.read.schema(log.schema).parquet(path)
+
+
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    batches: int,
+    out_dir: str,
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    schema = load_table(spark, data_dir, name).select(*columns).schema
+    return replay_table(spark, table_path(data_dir, name), schema, batches, f"{out_dir}/landing")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.keyvalue.commands import argument_pairs, since_last_delete
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.windows import first_per_group, row_number, with_windows
 
@@ -30,7 +30,7 @@ def with_board_ranks(scores: DataFrame) -> DataFrame:
     """Add ``rank`` from 0 by rising score, then member, and ``reverse_rank`` from the top."""
     sizes = scores.groupBy("cache_key").count()
     numbered = with_windows(scores, ["cache_key"], ["score", "member"], number=row_number())
-    return lookup(numbered, sizes, ["cache_key"]).select(
+    return salted_join(numbered, sizes, ["cache_key"], spread_by="member", keys_like=scores).select(
         *scores.columns,
         (F.col("number") - 1).alias("rank"),
         (F.col("count") - F.col("number")).alias("reverse_rank"),

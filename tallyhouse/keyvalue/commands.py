@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 
 DELETES = ("DEL", "UNLINK")
 
@@ -19,7 +19,8 @@ def after_last(commands: DataFrame, resets: DataFrame) -> DataFrame:
     """The ``commands`` that none of ``resets`` on the same key follows."""
     last = resets.groupBy("cache_key").agg(F.max("seq").alias("_reset_seq"))
     is_current = F.col("_reset_seq").isNull() | (F.col("seq") >= F.col("_reset_seq"))
-    return lookup(commands, last, ["cache_key"]).where(is_current).drop("_reset_seq")
+    joined = salted_join(commands, last, ["cache_key"], "left", spread_by="seq")
+    return joined.where(is_current).select(commands.columns)
 
 
 def since_last_delete(log: DataFrame, *names: str) -> DataFrame:

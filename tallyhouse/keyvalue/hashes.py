@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer, wide
 from tallyhouse.keyvalue.commands import argument, argument_pairs, since_last_delete
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.nesting import NESTING_LIMIT, nest_children
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.windows import first_per_group, running_sum, with_windows
@@ -37,7 +37,7 @@ def hash_fields(log: DataFrame) -> DataFrame:
         wide(parse_integer(argument(1, of=2))).alias("step"),
     )
     steps = (
-        lookup(increments.dropna(), assigned, _FIELD)
+        salted_join(increments.dropna(), assigned, _FIELD, "left", spread_by="seq")
         .where(F.col("assigned_seq").isNull() | (F.col("seq") > F.col("assigned_seq")))
         .withColumn("start", parse_integer(F.coalesce("value", F.lit("0"))))
         .dropna(subset=["start"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.keyvalue.commands import commands_named, since_last_delete
-from tallyhouse.operators.joins import lookup, tiled_join
+from tallyhouse.operators.joins import lookup, salted_join, tiled_join
 from tallyhouse.plans.lineage import materialize
 
 # Requests that agree in these columns have the same answer.
@@ -20,9 +20,10 @@ def set_members(log: DataFrame) -> DataFrame:
 
 
 def with_membership(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``is_member`` to rows that have a ``cache_key`` and a ``member``."""
+    """Add ``is_member`` to requests that have a ``seq``, a ``cache_key`` and a ``member``."""
     marked = members.withColumn("is_member", F.lit(True))
-    return lookup(probes, marked, ["cache_key", "member"]).fillna(False, ["is_member"])
+    joined = salted_join(probes, marked, ["cache_key", "member"], "left", spread_by="seq")
+    return joined.fillna(False, ["is_member"])
 
 
 def evaluate_set_requests(log: DataFrame, members: DataFrame) -> DataFrame:

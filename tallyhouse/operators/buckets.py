@@ -1,4 +1,7 @@
-"""Bucket aggregations. Each returns ``doc_count`` and the named ``metrics`` per bucket."""
+"""Bucket aggregations. Each returns ``doc_count`` and the named ``metrics`` per bucket.
+
+For rows that are already counts, pass their sum as the metric ``doc_count``.
+"""
 
 from __future__ import annotations
 
@@ -75,5 +78,5 @@ def range_buckets(
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], metrics: dict[str, Column]) -> DataFrame:
-    named = (metric.alias(name) for name, metric in metrics.items())
-    return rows.groupBy(*keys).agg(F.count("*").alias("doc_count"), *named)
+    metrics = {"doc_count": F.count("*")} | metrics
+    return rows.groupBy(*keys).agg(*(metric.alias(name) for name, metric in metrics.items()))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.numbers import wide
@@ -59,5 +60,16 @@ def verify_same_rows(expected: DataFrame, actual: DataFrame, subject: str) -> No
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Hashing JSON keeps track of which column is null; Spark's hashes simply skip nulls."""
-    return wide(F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)), _EXACT_JSON)))
+    fields = sorted(rows.schema, key=lambda field: field.name)
+    return wide(F.xxhash64(*(part for f in fields for part in _hashed(F.col(f.name), f.dataType))))
+
+
+def _hashed(value: Column, data_type: DataType) -> list[Column]:
+    """What to hash for a value. Spark's hashes skip nulls, so their places are spelled out."""
+    if isinstance(data_type, StructType):
+        content = [part for f in data_type for part in _hashed(value[f.name], f.dataType)]
+    elif isinstance(data_type, ArrayType | MapType | VariantType):
+        content = [F.to_json(value, _EXACT_JSON)]
+    else:
+        content = [value]
+    return [value.isNull(), *content]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 
 LOADED = "loaded"
 ORPHAN = "orphan"
@@ -52,20 +52,21 @@ def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rows.withColumn("rule", F.explode(broken)).where(F.col("rule").isNotNull())
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """All rows whose non-null ``keys`` occur in another row too."""
-    counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
-    return lookup(rows, counts.where(F.col("count") > 1), keys, "left_semi")
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    return salted_join(rows, repeated, keys, "left_semi", spread_by=id_column)
 
 
-def orphans(rows: DataFrame, foreign_key: ForeignKey) -> DataFrame:
+def orphans(rows: DataFrame, foreign_key: ForeignKey, id_column: str) -> DataFrame:
     """The rows whose non-null foreign key names no parent."""
-    column = foreign_key.column
-    return rows.dropna(subset=[column]).join(foreign_key.parent, column, "left_anti")
+    key = [foreign_key.column]
+    parents = foreign_key.parent.select(key)
+    return salted_join(rows.dropna(subset=key), parents, key, "left_anti", spread_by=id_column)
 
 
 def with_outcome(
-    rows: DataFrame, checks: Sequence[Check], foreign_keys: Sequence[ForeignKey] = ()
+    rows: DataFrame, checks: Sequence[Check], foreign_keys: Sequence[ForeignKey], id_column: str
 ) -> DataFrame:
     """Add ``outcome``: the first check that a row breaks, else ``ORPHAN``, else ``LOADED``."""
     outcomes = [F.when(check.is_broken, check.name) for check in checks]
@@ -73,6 +74,6 @@ def with_outcome(
     for foreign_key in foreign_keys:
         column, found = foreign_key.column, f"_found_{foreign_key.column}"
         parents = foreign_key.parent.select(column, F.lit(True).alias(found))
-        joined = joined.join(parents, column, "left")
+        joined = salted_join(joined, parents, [column], "left", spread_by=id_column, keys_like=rows)
         outcomes.append(F.when(F.col(column).isNotNull() & F.col(found).isNull(), ORPHAN))
     return joined.select(*rows.columns, F.coalesce(*outcomes, F.lit(LOADED)).alias("outcome"))

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import int_setting
+from tallyhouse.plans.sizing import int_setting, is_broadcast_by_default, parallelism
 
 TILE_ROWS_SETTING = "spark.tallyhouse.tileRows"
 DEFAULT_TILE_ROWS = 1_000
 
+_HOT_KEY_SHARE = 0.01
+_HOT_KEY_SAMPLE = 0.05
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name; a column that a frame lacks is null in its rows."""
@@ -24,16 +27,45 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named ``keys``, with null matching null.
 
-    Use this to join a per-key aggregate back to skewed rows. Adaptive execution splits a hot key
-    only when both sides are shuffled for the join itself, and a plain join would reuse the
-    aggregate's partitioning instead. The null-safe condition gives both sides their own shuffle,
-    and keeps later steps from inheriting a partitioning by the hot key.
+    This leaves hot keys to adaptive execution, which splits them only when both sides are
+    shuffled for the join itself. A plain join with a per-key aggregate would reuse that one's
+    partitioning instead. The null-safe condition gives both sides their own shuffle, and keeps
+    later steps from inheriting a partitioning by the hot key.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``table``, which has few rows per key, to ``rows``, in which a key may be very common.
+
+    Unless the table is small enough to broadcast, up to a hundred hot keys are found in a sample
+    of ``rows``, or of ``keys_like`` if that has the same keys and is cheaper to read. Their rows
+    are dealt out over all tasks by the id column ``spread_by``, and their table rows are copied
+    to each. ``how`` must not keep unmatched table rows.
+    """
+    if is_broadcast_by_default(table):
+        return rows.join(table, list(keys), how)
+    key_hash, salts = F.xxhash64(*keys), 4 * parallelism(rows.sparkSession)
+    sample = (rows if keys_like is None else keys_like).select(*keys).sample(_HOT_KEY_SAMPLE, 0)
+    hot_hashes = sample.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_KEY_SHARE).first()
+    is_hot = key_hash.isin(hot_hashes[0])
+    own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted_rows = rows.withColumn("_salt", own_salt)
+    salted_table = table.withColumn("_salt", every_salt)
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner many-to-many join, with null matching null, that spreads out crowded keys.
 

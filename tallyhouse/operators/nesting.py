@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.slicing import Order
 from tallyhouse.operators.windows import top_per_group
+from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.sizing import broadcast_if_small
 
 NESTING_LIMIT = 10_000
 
@@ -26,9 +27,9 @@ def nest_children(
     ``excess_children``. Its children are counted but never gathered in one task.
     """
     counts = children.groupBy(on).agg(F.count("*").alias("excess_children"))
-    oversized = counts.where(F.col("excess_children") > limit)
+    oversized = materialize(counts.where(F.col("excess_children") > limit))
     nested = (
-        lookup(children, oversized, [on], "left_anti")
+        children.join(broadcast_if_small(oversized), on, "left_anti")
         .groupBy(on)
         .agg(F.sort_array(F.collect_list(element)).alias(name))
         .unionByName(oversized, allowMissingColumns=True)

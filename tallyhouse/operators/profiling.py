@@ -1,4 +1,4 @@
-"""Column statistics of the kind used to choose indexes and sort orders."""
+"""Column statistics of the kind used to choose indexes, sort orders and routing keys."""
 
 from __future__ import annotations
 
@@ -62,3 +62,19 @@ def equal_height_histograms(values: DataFrame, buckets: int, accuracy: int = 1_0
         )
         .withColumn("bucket", F.col("bucket") + 1)
     )
+
+
+def shard_loads(rows: DataFrame, routing_columns: Sequence[str], shards: int) -> DataFrame:
+    """For each candidate ``routing`` column, the rows per ``shard`` that has any.
+
+    ``skew`` is a shard's rows over the mean. Shards come from MD5, which any system can repeat.
+    """
+    texts = rows.select(*(F.col(name).cast("string") for name in routing_columns))
+    shard = (F.conv(F.md5("value").substr(1, 8), 16, 10).cast("bigint") % shards).cast("int")
+    mean_rows = rows.agg(F.count("*") / shards).scalar()
+    return (
+        texts.unpivot([], list(routing_columns), "routing", "value")
+        .groupBy("routing", shard.alias("shard"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("skew", F.col("row_count") / mean_rows)
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import geo
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
+from tallyhouse.plans.sizing import broadcast_if_small
 
 _SMALLEST_CELL = 2.0**-20
 _CELLS_ACROSS_POLYGON = 16
@@ -91,6 +91,6 @@ def _join_on_cells(points: DataFrame, coordinates: Sequence[Column], cells: Data
         points.withColumn("_grids", grids_in_use)
         .withColumn("_cell_size", F.explode("_grids"))
         .withColumns(point_cells)
-        .join(broadcast_if(fits_broadcast(cells), cells), keys)
+        .join(broadcast_if_small(cells), keys)
         .drop("_grids", *keys)
     )

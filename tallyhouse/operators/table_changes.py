@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_true
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.slicing import Order, sort_keys
 from tallyhouse.operators.windows import first_per_group, row_number, with_windows
 from tallyhouse.plans.lineage import materialize
@@ -56,12 +57,14 @@ class Deletion:
     remaining: DataFrame
     deleted: DataFrame
 
-    def cascade(self, children: DataFrame, on: str) -> Deletion:
+    def cascade(self, children: DataFrame, on: str, id_column: str) -> Deletion:
         """Delete the ``children`` whose column ``on`` holds the key of a deleted row."""
         parents = self.deleted.select(on, "root_id")
+        joined = salted_join(children, parents, [on], "left", spread_by=id_column)
+        is_deleted = F.col("root_id").isNotNull()
         return Deletion(
-            remaining=children.join(parents, on, "left_anti").select(children.columns),
-            deleted=children.join(parents, on).select(*children.columns, "root_id"),
+            remaining=joined.where(~is_deleted).select(children.columns),
+            deleted=joined.where(is_deleted).select(*children.columns, "root_id"),
         )
 
 

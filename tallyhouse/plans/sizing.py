@@ -20,6 +20,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def is_broadcast_by_default(frame: DataFrame) -> bool:
+    """Whether Spark's own size estimate, which costs no job, will have ``frame`` broadcast."""
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure ``frame`` and tell whether every executor may hold a copy of it."""
     limit = int_setting(frame.sparkSession, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
@@ -30,3 +36,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def broadcast_if(is_small: bool, frame: DataFrame) -> DataFrame:
     """Hint a broadcast for a side that was found small; leave any other to a shuffle join."""
     return F.broadcast(frame) if is_small else frame
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure ``frame``, and hint a broadcast only if it fits."""
+    return broadcast_if(fits_broadcast(frame), frame)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import STANDARD, Analyzer
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.sizing import fits_broadcast
 from tallyhouse.search.stemming import with_stems
 
 # English words that are too common to be worth searching for.
@@ -17,6 +19,8 @@ ENGLISH_STOP_WORDS = """
     there these they this to was will with
 """.split()
 
+_HOT_WORD_SAMPLE = 0.02
+
 
 def tokens(docs: DataFrame, text: str, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Replace the column ``text`` by one row per ``token``, with its ``pos`` from 0."""
@@ -26,24 +30,45 @@ def tokens(docs: DataFrame, text: str, analyzer: Analyzer = STANDARD) -> DataFra
     )
 
 
-def vocabulary(docs: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
-    """Per ``term``, the documents that hold it and its occurrences in all of them.
+def postings(docs: DataFrame, terms: str, with_positions: bool = False) -> DataFrame:
+    """Replace the array ``terms`` by one row per distinct ``term`` with its ``tf``.
 
-    Each document lists its distinct terms and then all its terms, so both counts come from one
-    aggregation that never shuffles more than a vocabulary per task.
+    Each array is sorted and cut into runs of equal terms, so nothing is shuffled. If asked for,
+    ``positions`` lists where the term stood, from 0.
     """
-    listed = (
-        docs.select(analyzer.terms(text).alias("terms"))
-        .withColumn("distinct_terms", F.array_distinct("terms"))
-        .select(
-            F.size("distinct_terms").alias("distinct_count"),
-            F.posexplode(F.concat("distinct_terms", "terms")).alias("place", "term"),
-        )
+    kept = [name for name in docs.columns if name != terms]
+    entries = F.col(terms)
+    if with_positions:
+        places = F.sequence(F.lit(0), F.size(terms) - 1).alias("pos")
+        entries = F.when(F.size(terms) > 0, F.arrays_zip(entries.alias("term"), places))
+
+    def term_at(index: Column) -> Column:
+        entry = F.get("_sorted", index)
+        return entry["term"] if with_positions else entry
+
+    def start_of_run(_: Column, index: Column) -> Column:
+        return F.when(~term_at(index).eqNullSafe(term_at(index - 1)), index)
+
+    def run(start: Column, number: Column) -> Column:
+        tf = F.coalesce(F.get("_starts", number + 1), F.size("_sorted")) - start
+        fields = [term_at(start).alias("term"), tf.alias("tf")]
+        if with_positions:
+            fields.append(F.slice("_sorted", start + 1, tf)["pos"].alias("positions"))
+        return F.struct(*fields)
+
+    return (
+        docs.withColumn("_sorted", F.sort_array(entries))
+        .withColumn("_starts", F.array_compact(F.transform("_sorted", start_of_run)))
+        .select(*kept, F.inline(F.transform("_starts", run)))
     )
-    is_from_distinct = F.col("place") < F.col("distinct_count")
-    return listed.groupBy("term").agg(
-        F.count_if(is_from_distinct).alias("doc_count"),
-        F.count_if(~is_from_distinct).alias("total_count"),
+
+
+def vocabulary(docs: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
+    """Per ``term``, the documents that hold it and its occurrences in all of them."""
+    return (
+        postings(docs.select(analyzer.terms(text).alias("terms")), "terms")
+        .groupBy("term")
+        .agg(F.count("*").alias("doc_count"), F.sum("tf").alias("total_count"))
     )
 
 
@@ -52,7 +77,17 @@ def english_tokens(
 ) -> DataFrame:
     """The ``tokens`` that are not stop words, each with its ``stem``. Positions keep their gaps.
 
-    Only the distinct words are stemmed.
+    Only the distinct words are stemmed, and only those that change are joined back.
     """
-    kept = tokens(docs, text).where(~F.col("token").isin(*stop_words))
-    return lookup(kept, with_stems(kept.select("token").distinct(), "token"), ["token"])
+
+    def kept_tokens(source: DataFrame) -> DataFrame:
+        return tokens(source, text).where(~F.col("token").isin(*stop_words))
+
+    kept = kept_tokens(docs)
+    stems = materialize(with_stems(kept.select("token").distinct(), "token")).where("stem <> token")
+    if fits_broadcast(stems):
+        joined = kept.join(F.broadcast(stems), "token", "left")
+    else:
+        typical = kept_tokens(docs.sample(_HOT_WORD_SAMPLE, 0))
+        joined = salted_join(kept, stems, ["token"], "left", spread_by="doc_id", keys_like=typical)
+    return joined.select(*kept.columns, F.coalesce("stem", "token").alias("stem"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import STANDARD, Analyzer
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.search.analysis import postings
 from tallyhouse.search.queries import QueryTerms
 from tallyhouse.sources.parquet import publish
 
@@ -38,9 +39,9 @@ class TextIndex:
 
         Every file is sorted by term, so a lookup reads only the pages that hold its terms.
         """
-        postings = _postings(_occurrences(docs, fields, analyzer), with_positions=True)
-        stored = publish(postings.sortWithinPartitions("term", "field", "doc_id"), f"{path}/postings")
-        index = cls._from_postings(stored)
+        entries = _entries(docs, fields, analyzer, with_positions=True)
+        stored = publish(entries.sortWithinPartitions("term"), f"{path}/postings")
+        index = cls._from_entries(stored)
         return replace(
             index,
             terms=publish(index.terms.sortWithinPartitions("term"), f"{path}/terms"),
@@ -50,10 +51,10 @@ class TextIndex:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> TextIndex:
         """An index that ``build`` stored."""
-        postings, terms, fields = (
+        entries, terms, fields = (
             spark.read.parquet(f"{path}/{name}") for name in ("postings", "terms", "fields")
         )
-        return cls(postings.where(F.col("term") != _WHOLE_TEXT), terms, fields)
+        return cls(entries.where(F.col("term") != _WHOLE_TEXT), terms, fields)
 
     @classmethod
     def for_queries(
@@ -66,21 +67,23 @@ class TextIndex:
     ) -> TextIndex:
         """A throwaway index for ``queries``, whose statistics still cover the whole corpus.
 
-        If the queries are few, all other terms are dropped before anything is shuffled.
+        If the queries are few, the postings of all other terms are dropped during the scan.
         """
-        occurrences = _occurrences(docs, fields, analyzer)
+        entries = _entries(docs, fields, analyzer, with_positions)
         if queries.is_small:
-            wanted = queries.rows.select(F.explode(F.array("term", F.lit(_WHOLE_TEXT))).alias("term"))
-            occurrences = occurrences.join(queries.query_side(wanted), "term", "left_semi")
-        return cls._from_postings(materialize(_postings(occurrences, with_positions)))
+            wanted = queries.rows.select(F.explode(F.array("term", F.lit(_WHOLE_TEXT))))
+            entries = entries.join(queries.query_side(wanted.toDF("term")), "term", "left_semi")
+        return cls._from_entries(materialize(entries))
 
     @classmethod
-    def _from_postings(cls, postings: DataFrame) -> TextIndex:
+    def _from_entries(cls, entries: DataFrame) -> TextIndex:
         is_whole_text = F.col("term") == _WHOLE_TEXT
-        real = postings.where(~is_whole_text)
-        terms = real.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("ttf"))
+        real = entries.where(~is_whole_text)
+        terms = real.groupBy("field", "term").agg(
+            F.count("*").alias("df"), F.sum("tf").alias("ttf")
+        )
         fields = (
-            postings.where(is_whole_text)
+            entries.where(is_whole_text)
             .groupBy("field")
             .agg(F.count("*").alias("doc_count"), F.sum("dl").alias("total_length"))
         )
@@ -89,31 +92,24 @@ class TextIndex:
     def narrowed_to(self, terms: Collection[str]) -> TextIndex:
         """The part of the index for a few known terms; the filter reaches the file reader."""
         is_wanted = F.col("term").isin(*terms)
-        return replace(self, postings=self.postings.where(is_wanted), terms=self.terms.where(is_wanted))
+        return TextIndex(self.postings.where(is_wanted), self.terms.where(is_wanted), self.fields)
 
     def term_vectors(self, doc_ids: DataFrame | None = None) -> DataFrame:
         """The postings of ``doc_ids``, or of all documents, with their terms' statistics."""
         chosen = self.postings
         if doc_ids is not None:
             chosen = chosen.join(doc_ids, "doc_id", "left_semi")
-        return lookup(chosen, self.terms, ["field", "term"])
+        return salted_join(chosen, self.terms, ["field", "term"], "left", spread_by="doc_id")
 
 
-def _occurrences(docs: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
-    tokens = F.col("tokens")
-    marked = F.when(F.size(tokens) > 0, F.concat(tokens, F.array(F.lit(_WHOLE_TEXT))))
-    return (
+def _entries(
+    docs: DataFrame, fields: Sequence[str], analyzer: Analyzer, with_positions: bool
+) -> DataFrame:
+    """The postings of ``fields``, including those of ``_WHOLE_TEXT``."""
+    marked = F.when(F.size("terms") > 0, F.array_append("terms", _WHOLE_TEXT))
+    texts = (
         docs.unpivot("doc_id", list(fields), "field", "text")
-        .select("doc_id", "field", analyzer.split("text").alias("tokens"))
-        .select(
-            "doc_id", "field", F.size(tokens).alias("dl"), F.posexplode(marked).alias("pos", "term")
-        )
-        .withColumn("term", analyzer.normalize(F.col("term")))
-    )
-
-
-def _postings(occurrences: DataFrame, with_positions: bool) -> DataFrame:
-    postings = occurrences.groupBy("field", "term", "doc_id", "dl").agg(
-        F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("pos")).alias("positions")
+        .select("doc_id", "field", analyzer.terms("text").alias("terms"))
+        .withColumns({"dl": F.size("terms"), "terms": marked})
     )
-    return postings if with_positions else postings.drop("positions")
+    return postings(texts, "terms", with_positions)

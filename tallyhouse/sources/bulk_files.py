@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_values as js
 from tallyhouse.plans.lineage import with_pinned
 
-_TWO_LINES = r"(?:[^\n]*+\n|[^\n]++){1,2}"
-
 
 def line_pairs(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by rows of ``action``, ``document`` and its ``line_no``.
@@ -18,15 +16,20 @@ def line_pairs(files: DataFrame) -> DataFrame:
     its own line number.
     """
     other_columns = [name for name in files.columns if name != "body"]
-    pairs = F.posexplode(F.regexp_extract_all("body", F.lit(_TWO_LINES), 0)).alias("index", "pair")
-    lines = F.split("pair", "\n")
-    document = F.when((F.size(lines) == 3) | (F.get(lines, 1) != ""), F.get(lines, 1))
-    return files.select(*other_columns, pairs).select(
-        *other_columns,
-        (2 * F.col("index") + F.when(document.isNull(), 1).otherwise(2)).alias("line_no"),
-        lines[0].alias("action"),
-        document.alias("document"),
-    )
+    lines = F.col("lines")
+    # The empty piece after a final line feed is no line.
+    line_count = F.size(lines) - (F.element_at(lines, -1) == "").cast("int")
+
+    def pair(index: Column) -> Column:
+        return F.struct(
+            F.least(index + 2, line_count).alias("line_no"),
+            F.get(lines, index).alias("action"),
+            F.when(index + 1 < line_count, F.get(lines, index + 1)).alias("document"),
+        )
+
+    action_indexes = F.when(line_count > 0, F.sequence(F.lit(0), line_count - 1, F.lit(2)))
+    split = files.withColumn("lines", F.split("body", "\n"))
+    return split.select(*other_columns, F.inline(F.transform(action_indexes, pair)))
 
 
 def document_lines(files: DataFrame) -> DataFrame:
@@ -36,25 +39,27 @@ def document_lines(files: DataFrame) -> DataFrame:
 
 def parsed_documents(files: DataFrame) -> DataFrame:
     """``document_lines`` with the variant ``content``, null unless the line is a JSON object."""
-    parsed = js.parse_json("document")
-    return with_pinned(document_lines(files), content=F.when(js.is_object(parsed), parsed))
+    return with_pinned(document_lines(files), content=js.parse_object("document"))
 
 
 def index_requests(files: DataFrame) -> DataFrame:
     """What each pair of lines asks for.
 
     ``dataset`` is the one that the action names, else the file's. ``given_id`` is the id that it
-    names, if any. ``problem`` is null for a valid pair and otherwise says what is wrong.
+    names, if any. ``content`` is the parsed document. ``problem`` is null for a valid pair and
+    otherwise says what is wrong.
     """
-    pairs = line_pairs(files).withColumn("target", js.member(js.parse_json("action"), "index"))
+    target = js.member(js.parse_json("action"), "index")
+    pairs = with_pinned(line_pairs(files), target=target, content=js.parse_object("document"))
     problem = (
         F.when(F.col("document").isNull(), "unpaired_action")
         .when(~js.is_object(F.col("target")), "bad_action")
-        .when(~js.is_object(js.parse_json("document")), "bad_document")
+        .when(F.col("content").isNull(), "bad_document")
     )
-    return with_pinned(
-        pairs,
-        dataset=F.coalesce(js.as_string(js.member("target", "_index")), "dataset"),
-        given_id=js.as_string(js.member("target", "_id")),
-        problem=problem,
+    return pairs.withColumns(
+        {
+            "dataset": F.coalesce(js.as_string(js.member("target", "_index")), "dataset"),
+            "given_id": js.as_string(js.member("target", "_id")),
+            "problem": problem,
+        }
     ).drop("target")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.slicing import Order, sort_columns
-from tallyhouse.plans.sizing import parallelism
+from tallyhouse.plans.sizing import broadcast_if_small, parallelism
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish, publish_partitioned
 
@@ -138,10 +138,13 @@ def publish_sorted(rows: DataFrame, path: str, order: Order) -> DataFrame:
 def publish_merged(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_counts: DataFrame
 ) -> DataFrame:
-    """Publish each partition in at most its ``file_count`` files, strongly compressed."""
-    counts = file_counts.select(*partition_by, "file_count")
+    """Publish the partitions that ``file_counts`` lists, each in at most its ``file_count`` files.
+
+    The files are compressed more strongly than usual.
+    """
+    counts = broadcast_if_small(file_counts.select(*partition_by, "file_count"))
     file_number = F.pmod(F.xxhash64(*rows.columns), F.col("file_count"))
-    arranged = lookup(rows, counts, partition_by).repartition(
+    arranged = lookup(rows, counts, partition_by, "inner").repartition(
         parallelism(rows.sparkSession), *partition_by, file_number
     )
     return publish(arranged.drop("file_count"), path, partition_by, compression="zstd")

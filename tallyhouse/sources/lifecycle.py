@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import ceil_div
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.windows import row_number, running_sum, with_windows
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.sources.layout import publish_merged
 
 
@@ -28,7 +28,7 @@ def with_generations(log: DataFrame, ts: str, id_column: str, max_rows: int) ->
     ).select("log_date", (F.col("through") - F.col("own")).alias("_earlier"))
     numbered = with_windows(dated, ["log_date"], [ts, id_column], _number=row_number())
     generation = F.col("_earlier") + ceil_div(F.col("_number"), max_rows)
-    return lookup(numbered, earlier, ["log_date"]).select(
+    return numbered.join(broadcast_if_small(earlier), "log_date").select(
         *dated.columns, generation.alias("generation")
     )
 

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import ceil_div
 from tallyhouse.operators.comparison import fingerprints, verify_same_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.sources.layout import publish_merged
 from tallyhouse.sources.parquet import publish
 
@@ -41,8 +42,7 @@ class SnapshotRepository:
             manifest = lookup(manifest, self.manifest(previous), manifest.columns)
         manifest = materialize(manifest.fillna(name, ["stored_in"]))
         own = manifest.where(F.col("stored_in") == name)
-        changed_rows = lookup(rows, own, [self.partition], "left_semi")
-        self._publish(changed_rows, f"{self.path}/data/stored_in={name}", own)
+        self._publish(rows, f"{self.path}/data/stored_in={name}", own)
         return publish(manifest, self._manifest_path(name))
 
     def manifest(self, name: str) -> DataFrame:
@@ -54,7 +54,8 @@ class SnapshotRepository:
         wanted = self.manifest(name).where(chosen)
         stored_schema = StructType([*self.schema, StructField("stored_in", StringType())])
         stored = self.spark.read.schema(stored_schema).parquet(f"{self.path}/data").where(chosen)
-        rows = lookup(stored, wanted, [self.partition, "stored_in"], "left_semi")
+        copies = broadcast_if_small(wanted.select(self.partition, "stored_in"))
+        rows = lookup(stored, copies, copies.columns, "left_semi")
         restored = self._publish(rows.select(self.schema.fieldNames()), path, wanted)
         verify_same_rows(
             wanted.drop("stored_in"), fingerprints(restored, [self.partition]), f"restore of {name}"

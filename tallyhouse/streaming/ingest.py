@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,17 @@ class DeduplicatedTable:
     files whose ids overlap its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, id_column: str) -> None:
-        self._table = BatchTable(spark, path, schema)
-        self._id = id_column
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        id_column: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rows arrive with ``schema``; ``prepare`` turns first arrivals into the stored rows."""
+        self._table = BatchTable(spark, path, prepare(spark.createDataFrame([], schema)).schema)
+        self._id, self._prepare = id_column, prepare
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.add(rows, batch_id)
@@ -38,7 +46,7 @@ class DeduplicatedTable:
             stored = self._table.read_batches(earlier_batches)
             in_range = stored.where(F.col(self._id).between(F.lit(lowest), F.lit(highest)))
             arrivals = arrivals.join(in_range, self._id, "left_anti")
-        return self._table.append(batch_id, arrivals)
+        return self._table.append(batch_id, self._prepare(arrivals))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,12 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_MIN_ROWS_WORTH_A_TASK = 50_000
+_BYTES_WORTH_A_TASK = 512 * 1024
 
 
 def start(
@@ -33,13 +35,16 @@ def catch_up(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> None:
     start(stream, handler, checkpoint).awaitTermination()
 
 
-def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
     """The Parquet files that land in ``path``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: str, batches: int, landing_path: str
+    spark: SparkSession, path: str, schema: StructType | str, batches: int, landing_path: str
 ) -> DataFrame:
     """The rows of a stored table as a stream of about ``batches`` batches.
 
@@ -48,8 +53,8 @@ def replay_table(
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        batch_rows = math.ceil(table.count() / batches)
-        tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _MIN_ROWS_WORTH_A_TASK)
+        batch_bytes = Folder(spark, path).size_in_bytes() // batches
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_bytes // _BYTES_WORTH_A_TASK)
         path = landing_path
-        table = publish(table, path, maxRecordsPerFile=math.ceil(batch_rows / tasks))
+        table = publish(table, path, maxRecordsPerFile=math.ceil(table.count() / batches / tasks))
     return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.store import live_writes
+from tallyhouse.documents.store import WRITE_ORDER, live_writes
 from tallyhouse.functions import json_values as js
+from tallyhouse.functions.text import STANDARD
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.search.analysis import tokens
+from tallyhouse.search.analysis import postings
 from tallyhouse.sources.batches import BatchTable, MergingTable
 from tallyhouse.sources.bulk_files import index_requests
 
 _VERSION = ["file_id", "line_no"]
 _VERSION_SCHEMA = """
     dataset string, given_id string, received_at timestamp, file_id bigint, line_no int"""
-_POSTING_SCHEMA = "dataset string, term string, file_id bigint, line_no int, tf bigint"
+_POSTING_SCHEMA = "dataset string, term string, file_id bigint, line_no int, tf int"
 
 
 class LiveSearchIndex:
@@ -31,20 +32,15 @@ class LiveSearchIndex:
         self._versions = MergingTable(spark, f"{path}/versions", _VERSION_SCHEMA, live_writes)
 
     def process(self, files: DataFrame, batch_id: int) -> None:
-        text = js.as_string(js.member(js.parse_json("document"), self._field))
+        text = js.as_string(js.member("content", self._field))
         writes = materialize(
             index_requests(files)
             .where(F.col("problem").isNull())
-            .select("dataset", "given_id", "received_at", *_VERSION, text.alias("text"))
-        )
-        postings = (
-            tokens(writes, "text")
-            .groupBy("dataset", F.col("token").alias("term"), *_VERSION)
-            .agg(F.count("*").alias("tf"))
+            .select("dataset", "given_id", *WRITE_ORDER, STANDARD.terms(text).alias("terms"))
         )
         # Versions go last, so that a reader never finds a live version without its postings.
-        self._postings.append(batch_id, postings.sortWithinPartitions("term"))
-        self._versions.append(batch_id, writes.drop("text"))
+        self._postings.append(batch_id, postings(writes, "terms").sortWithinPartitions("term"))
+        self._versions.append(batch_id, writes.drop("terms"))
 
     def postings(self) -> DataFrame:
         """The postings of the live documents, with their ``given_id``."""

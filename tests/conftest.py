@@ -32,9 +32,11 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "tallyhouse-tests",
-        master="local[4]",
+        master="local[8]",
         settings={
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

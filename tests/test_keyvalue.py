@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.common import AS_OF
-from tallyhouse.jobs.keyvalue import files, state, traffic
+from tallyhouse.jobs.keyvalue import files, reads, state, traffic
 from tallyhouse.jobs.streams.live_tables import stream_live_keys
 from tallyhouse.keyvalue import boards, counters, hashes, lists, sets, strings
+from tallyhouse.keyvalue.commands import commands_named
+from tallyhouse.keyvalue.ranges import answer_ranges
 from tallyhouse.operators import folds
 from tallyhouse.sources.command_files import parse_command_files
 from tallyhouse.sources.landed_files import read_folder
@@ -68,6 +70,24 @@ def test_streamed_keys(spark, data_dir):
     assert_same_rows(stream_live_keys(spark, data_dir), expected)
 
 
+def test_what_each_get_returned(spark, data_dir):
+    expected = model.Strings(read_rows(data_dir, "command_log")).reads
+    assert_same_rows(reads.string_read_results(spark, data_dir), expected)
+
+
+def test_ranges_of_lists(spark, awkward_dir):
+    log, rows = load_table(spark, awkward_dir, "command_log"), read_rows(awkward_dir, "command_log")
+    final = model.lists(rows)
+    expected = [
+        (key, pos, seq, value)
+        for seq, _, cmd, key, args in model.in_order(rows)
+        if cmd == "LRANGE"
+        for pos, value in model.between(final[key], *map(int, args))
+    ]
+    answers = answer_ranges(commands_named(log, "LRANGE"), lists.list_elements(log), "pos")
+    assert_same_rows(answers, expected)
+
+
 def test_conditional_writes_ignore_counters(spark, data_dir):
     log = [r for r in read_rows(data_dir, "command_log") if r["cmd"].upper() not in counters.STEPS]
     expected = model.Strings(log).conditional_writes

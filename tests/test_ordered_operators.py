@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import windows
 from tallyhouse.operators.folds import Rule, fold_by_key
-from tallyhouse.operators.joins import lookup, tiled_join
+from tallyhouse.operators.joins import lookup, salted_join, tiled_join
 from tallyhouse.operators.ordered_joins import asof_join, overlap_join, self_overlaps
 from tallyhouse.operators.paging import all_pages, page_after
 from tallyhouse.operators.slicing import SLICE, SortKey, desc, slice_groups, sort_columns
@@ -152,6 +152,18 @@ def test_a_crowded_key_is_joined_by_many_tasks(spark, as_if_large):
         assert per_task.agg(F.max("count")).first()[0] < 60 * 50 / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_deals_hot_keys_out_over_the_tasks(spark, as_if_large, how):
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN NULL ELSE id DIV 4 END AS key"
+    rows = spark.range(20_000).selectExpr(key, "id")
+    table = spark.range(0, 5_000, 2).selectExpr("id AS key", "-id AS payload")
+    joined = salted_join(rows, table, ["key"], how, spread_by="id")
+    assert_same_rows(joined, rows.join(table, "key", how))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
+
+
 def test_a_lookup_of_an_aggregate_lets_spark_split_the_hot_key(spark, as_if_large):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     eager_to_split = {
