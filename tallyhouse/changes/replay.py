@@ -31,7 +31,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def undo_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table before ``changes``, from their before-images, with a count of ``undone_changes``."""
+    """The table before ``changes``, from their before-images, counted in ``undone_changes``."""
     earliest = (
         changes.select(F.col("row_id").alias(key), "seq", "op", "old_row")
         .distinct()

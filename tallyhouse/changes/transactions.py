@@ -106,9 +106,13 @@ def replica_lag(samples: DataFrame, committed: DataFrame) -> DataFrame:
     oldest commit above the highest applied number.
     """
     commits = materialize(committed.select("origin", "txn", "committed_at"))
-    applied = samples.select("host", "ts", "origin", F.array_max("ranges.last").alias("applied_txn"))
+    applied_txn = F.array_max("ranges.last").alias("applied_txn")
     with_source = asof_join(
-        materialize(applied), commits.toDF("origin", "source_txn", "ts"), ["origin"], "ts", "source_txn"
+        materialize(samples.select("host", "ts", "origin", applied_txn)),
+        commits.toDF("origin", "source_txn", "ts"),
+        ["origin"],
+        "ts",
+        "source_txn",
     )
     with_oldest = asof_join(
         materialize(with_source),
@@ -143,12 +147,11 @@ def _complement(ranges: Column) -> Column:
     A number is uncovered when as many ranges have ended below it as have begun up to it, so the
     n-th lowest end pairs with the next lowest start, even where ranges overlap.
     """
+
+    def stretch(end: Column, start: Column) -> Column:
+        bounds = F.struct(_successor(end).alias("lo"), start.alias("hi"))
+        return F.when(~end.eqNullSafe(_HIGHEST_NUMBER), bounds)
+
     unbounded = F.array(F.lit(None).cast("bigint"))
-    stretches = F.zip_with(
-        F.concat(unbounded, F.sort_array(ranges["last"])),
-        F.concat(ranges["first"], unbounded),
-        lambda end, start: F.when(
-            ~end.eqNullSafe(_HIGHEST_NUMBER), F.struct(_successor(end).alias("lo"), start.alias("hi"))
-        ),
-    )
-    return F.array_compact(stretches)
+    ends = F.concat(unbounded, F.sort_array(ranges["last"]))
+    return F.array_compact(F.zip_with(ends, F.concat(ranges["first"], unbounded), stretch))

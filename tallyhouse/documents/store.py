@@ -80,7 +80,7 @@ class DocumentStore:
         return publish(documents, path, ["folder"]).drop("folder")
 
     def compact(self, path: str) -> DataFrame:
-        """Write the live documents to ``path`` in fewer files, verify them and report per dataset."""
+        """Write the live documents to ``path`` in fewer files and verify them; report the gain."""
         before = materialize(_usage(self.writes()))
         file_count = F.least("files", ceil_div(F.col("bytes"), _COMPACTED_FILE_BYTES))
         file_counts = before.withColumns({"folder": _dataset_folder(), "file_count": file_count})

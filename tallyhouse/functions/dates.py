@@ -29,11 +29,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY_US).cast("int"))
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which ``day`` begins in UTC."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_US)
-
-
 def floor_time(instant: Column | str, width_us: int) -> Column:
     """The start of the tumbling window of ``width_us`` microseconds that holds ``instant``."""
     return F.timestamp_micros(floor_div(F.unix_micros(instant), width_us) * width_us)

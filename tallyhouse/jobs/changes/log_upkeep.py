@@ -68,6 +68,6 @@ def transaction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_transactions(
     spark: SparkSession, data_dir: str, *, seconds_above: int = 60, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The transactions that stayed open for long, and so kept old row versions from being purged."""
+    """The transactions that stayed open for long, which keeps old versions from being purged."""
     spans = log.transaction_spans(load_table(spark, data_dir, "change_log"), as_of)
     return spans.where(F.col("open_seconds") > seconds_above)

@@ -41,7 +41,8 @@ def recover_to_point_in_time(
     out_dir = output_folder(spark, out_dir, "recovered-users")
     change_log = load_table(spark, data_dir, "change_log")
     publish(log.open_transactions(change_log, target), f"{out_dir}/open_transactions")
-    replayed = log.committed_changes(_user_changes(spark, data_dir), log.commits(change_log, target))
+    commits = log.commits(change_log, until=target)
+    replayed = log.committed_changes(_user_changes(spark, data_dir), commits)
     recovered = apply_changes(load_table(spark, data_dir, USERS), replayed, "user_id")
     return publish(recovered, f"{out_dir}/{USERS}")
 
@@ -100,8 +101,9 @@ def user_version_history(
 def orders_with_visible_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the status and country that a read of its user at the order time saw."""
     commits = log.commits(load_table(spark, data_dir, "change_log"))
+    orders = load_table(spark, data_dir, "shop_orders")
     seen = history.with_visible_row(
-        readers=load_table(spark, data_dir, "shop_orders").select("order_id", "user_id", "order_date"),
+        readers=orders.select("order_id", "user_id", "order_date"),
         read_at="order_date",
         snapshot=load_table(spark, data_dir, USERS),
         committed=log.committed_changes(_user_changes(spark, data_dir), commits),

@@ -50,7 +50,8 @@ def bulk_ingest_documents(
     """
     out_dir = output_folder(spark, out_dir, "document-store")
     store = DocumentStore(spark, f"{out_dir}/requests")
-    store.load(read_folder(spark, folder, folder_dataset) if folder else _bulk_files(spark, data_dir))
+    files = read_folder(spark, folder, folder_dataset) if folder else _bulk_files(spark, data_dir)
+    store.load(files)
     return store.publish_current(f"{out_dir}/current")
 
 
@@ -106,11 +107,13 @@ def evolve_document_schema(
     path = f"{output_folder(spark, out_dir, 'evolving-documents')}/products"
     collection = EvolvingCollection(spark, path)
     is_early = F.col("received_at") < changed_at
-    for version, record, period in [(1, FIRST_GENERATION, is_early), (2, SECOND_GENERATION, ~is_early)]:
+    generations = [(FIRST_GENERATION, is_early), (SECOND_GENERATION, ~is_early)]
+    for version, (record, period) in enumerate(generations, start=1):
         documents = parsed_documents(files.where(period)).where(F.col("content").isNotNull())
         typed = documents.withColumn("content", record.read(F.col("content")))
         collection.append(version, typed.select("file_id", "line_no", "content.*"))
-    return collection.read().select("file_id", "line_no", "schema_version", *SECOND_GENERATION.fields)
+    both = collection.read()
+    return both.select("file_id", "line_no", "schema_version", *SECOND_GENERATION.fields)
 
 
 @job
@@ -122,4 +125,5 @@ def normalize_document_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "raw_files").where(F.col("kind") == "bulk").drop("kind")
+    files = load_for_parsing(spark, data_dir, "raw_files")
+    return files.where(F.col("kind") == "bulk").drop("kind")

@@ -36,7 +36,11 @@ def rollover_statement_log(
     newest = stored.agg(F.max("generation")).scalar()
     return (
         stored.groupBy("generation", "log_date")
-        .agg(F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
         .withColumn("is_write_target", F.col("generation") == newest)
     )
 
@@ -45,7 +49,7 @@ def rollover_statement_log(
 def apply_log_retention(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the log's days in hot, warm and cold tiers without the expired ones; report each day."""
+    """Store the log's unexpired days in hot, warm and cold tiers, and report on every day."""
     path = f"{output_folder(spark, out_dir, 'tiered-log')}/statement_log_{as_of:%Y%m%d}"
     log = load_table(spark, data_dir, "statement_log")
     return apply_retention(log, "ts", path, as_of, RetentionPolicy())

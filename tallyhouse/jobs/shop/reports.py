@@ -85,7 +85,10 @@ def spend_by_user_status(spark: SparkSession, data_dir: str, *, above: int = 100
         _totals_per_user(spark, data_dir)
         .join(load_table(spark, data_dir, "app_users"), "user_id")
         .groupBy("status")
-        .agg(F.sum("orders").alias("total_orders"), F.sum("spend").cast(_MONEY).alias("total_spend"))
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.sum("spend").cast(_MONEY).alias("total_spend"),
+        )
         .where(F.col("total_spend") > above)
         .withColumn("spend_pct", percent_of(F.col("total_spend"), all_spend))
     )

@@ -76,7 +76,8 @@ def insert_new_users(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Insert the first complete form of each username that is still free; return the new users."""
-    forms = _forms(spark, data_dir).dropna(subset=["username", "email"]).fillna("active", ["status"])
+    complete = _forms(spark, data_dir).dropna(subset=["username", "email"])
+    forms = complete.fillna("active", ["status"])
     users = load_table(spark, data_dir, "app_users")
     change = insert_ignore(users, forms, ["username"], _ORDER_SENT, _user_rules(as_of))
     publish(change.next_state, f"{output_folder(spark, out_dir, 'inserted-users')}/app_users")

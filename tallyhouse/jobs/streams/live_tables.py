@@ -71,7 +71,7 @@ def stream_activity_histogram(
     )
     catch_up(stream, histogram.process, f"{out_dir}/checkpoint")
     logger.info("%d rows came too late for their hour", histogram.late_count())
-    return histogram.read().withColumnsRenamed({"row_count": "event_count", "total": "total_points"})
+    return histogram.read().toDF("window_start", "activity_type", "event_count", "total_points")
 
 
 @job

@@ -107,4 +107,5 @@ def quota_outcomes(log: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     cmd = F.col("cmd")
     assigned = F.when(cmd == "SET", parse_integer(argument(0, of=1))).otherwise(0)
     commands = commands_named(log, "SET", *STEPS, *DELETES).withColumn("assigned", assigned)
-    return fold_by_key(commands.dropna(subset=["assigned"]), ["cache_key"], ["seq"], _QuotaRule(cap))
+    well_formed = commands.dropna(subset=["assigned"])
+    return fold_by_key(well_formed, ["cache_key"], ["seq"], _QuotaRule(cap))

@@ -62,9 +62,8 @@ def _totals(steps: DataFrame) -> DataFrame:
 
     risky_steps = materialize(lookup(steps, at_risk, _FIELD, "left_semi"))
     partial_sums = with_windows(risky_steps, _FIELD, ["seq"], so_far=running_sum(F.col("step")))
-    outgrown = partial_sums.select(*_FIELD, "seq", (start + F.col("so_far")).alias("stuck_at")).where(
-        F.abs("stuck_at") >= _NINETEEN_DIGITS
-    )
+    values = partial_sums.select(*_FIELD, "seq", (start + F.col("so_far")).alias("stuck_at"))
+    outgrown = values.where(F.abs("stuck_at") >= _NINETEEN_DIGITS)
     return totals.join(first_per_group(outgrown, _FIELD, ["seq"]), _FIELD, "left").withColumn(
         "total", F.coalesce("stuck_at", "total")
     )

@@ -62,7 +62,9 @@ def _plans(questions: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(_QUESTION)
         .agg(F.array(smallest).alias("smallest"))
     )
-    sources = F.when(cmd == "SUNION", operands).when(cmd == "SDIFF", first).otherwise(F.col("smallest"))
+    sources = (
+        F.when(cmd == "SUNION", operands).when(cmd == "SDIFF", first).otherwise(F.col("smallest"))
+    )
     probes = F.when(cmd == "SDIFF", F.col("others")).otherwise(F.array_except(operands, sources))
     return sized.select(
         *_QUESTION,

@@ -68,7 +68,7 @@ def string_operations(log: DataFrame, *names: str) -> DataFrame:
 
 def _set_options(options: Column) -> tuple[Column, Column, Column]:
     """From the up to three words after a SET's value: its condition, seconds and validity."""
-    condition = F.coalesce(*(F.when(F.array_contains(options, word), word) for word in ("NX", "XX")))
+    condition = F.get(F.array_intersect(options, F.lit(["NX", "XX"])), 0)
     after_ex = F.nullif(F.array_position(options, "EX"), F.lit(0)).cast("int")
     seconds = parse_integer(F.get(options, after_ex))
     understood = 1 + condition.isNotNull().cast("int") + 2 * seconds.isNotNull().cast("int")

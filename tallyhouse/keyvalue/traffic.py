@@ -32,7 +32,8 @@ def invalidations(log: DataFrame, scope: Column) -> DataFrame:
     writes = commands_named(scoped, *INVALIDATING_WRITES).withColumn(
         "write", F.struct("seq", "client_id", "ts")
     )
-    return asof_join(reads, writes, ["scope"], "seq", "write", pick=running_min, forward=True).select(
+    paired = asof_join(reads, writes, ["scope"], "seq", "write", pick=running_min, forward=True)
+    return paired.select(
         "seq",
         "cache_key",
         "client_id",

@@ -35,7 +35,7 @@ def blocked_pairs(locks: DataFrame) -> DataFrame:
 
 
 def deadlocks(locks: DataFrame) -> DataFrame:
-    """The sessions that wait for each other in a cycle, with the lowest pid and size of their group.
+    """The sessions that wait for each other in a cycle, with their group's lowest pid and size.
 
     The graph leads from a waiter to its resource and from there to the holders. That takes one
     edge per lock, where linking sessions directly would take one per waiter and holder.

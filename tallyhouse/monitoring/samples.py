@@ -44,7 +44,7 @@ def table_health(samples: DataFrame, dead_share: Fraction = CLEANUP_DEAD_SHARE)
     """For each host's non-empty tables: bloat, need for cleanup, and rank by full-scan volume."""
     live, dead = wide("n_live_tup"), wide("n_dead_tup")
     scanned_rows = F.when(F.col("seq_scan") > 0, F.col("seq_tup_read"))
-    tables_of_one_sample = Window.partitionBy("host").orderBy(scanned_rows.desc_nulls_last())
+    one_sample = Window.partitionBy("host").orderBy(scanned_rows.desc_nulls_last())
     return (
         latest_readings(samples, "table_stats")
         .select("host", F.inline("table_stats"))
@@ -57,7 +57,7 @@ def table_health(samples: DataFrame, dead_share: Fraction = CLEANUP_DEAD_SHARE)
             "seq_tup_read",
             rounded_ratio(dead * 100, live).alias("bloat_pct"),
             (dead * dead_share.denominator > live * dead_share.numerator).alias("needs_cleanup"),
-            F.when(scanned_rows.isNotNull(), F.rank().over(tables_of_one_sample)).alias("scan_rank"),
+            F.when(scanned_rows.isNotNull(), F.rank().over(one_sample)).alias("scan_rank"),
         )
     )
 
@@ -106,11 +106,8 @@ def gauge_alerts(samples: DataFrame) -> DataFrame:
         for name, (warning, critical) in GAUGE_LIMITS.items()
     ]
     health = F.coalesce(*(F.when(F.col("health") == k, v) for k, v in HEALTH_SEVERITIES.items()))
-    return (
-        samples.select("host", "ts", F.inline(F.array(*gauges, alert("health", health, F.lit(None)))))
-        .where(F.col("severity").isNotNull())
-        .distinct()
-    )
+    alerts = F.inline(F.array(*gauges, alert("health", health, F.lit(None))))
+    return samples.select("host", "ts", alerts).where(F.col("severity").isNotNull()).distinct()
 
 
 def rate_drop_alerts(samples: DataFrame, counter: str) -> DataFrame:

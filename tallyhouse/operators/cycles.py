@@ -10,6 +10,7 @@ into independent pieces, which are treated in the same way.
 from __future__ import annotations
 
 import itertools
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -19,10 +20,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.python_rows import map_rows
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import int_setting
+from tallyhouse.plans.sizing import broadcast_if_small, int_setting
+from tallyhouse.sources.parquet import set_aside
 
 TASK_EDGES_SETTING = "spark.tallyhouse.maxEdgesPerTask"
-DEFAULT_TASK_EDGES = 200_000
+DEFAULT_TASK_EDGES = 100_000
+
+# Labelling is costly, so it waits until trimming leaves more than this share of the edges.
+_SLOW_TRIMMING = 0.9
 
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
@@ -33,19 +38,19 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     """
     task_edges = int_setting(edges.sparkSession, TASK_EDGES_SETTING, DEFAULT_TASK_EDGES)
     edges = materialize(edges.select("graph", "src", "dst").where("src <> dst").distinct())
-    found = []
-    for should_trim in itertools.cycle([True, True, False]):
+    found, previous_size = [], math.inf
+    while True:
         large = edges.groupBy("graph").count().where(F.col("count") > task_edges)
-        if large.isEmpty():
-            break
-        found.append(_solve_in_tasks(lookup(edges, large, ["graph"], "left_anti")))
-        edges = materialize(lookup(edges, large, ["graph"], "left_semi"))
-        if should_trim:
-            edges = materialize(_trim(edges))
-        else:
+        size = large.agg(F.sum("count")).first()[0]
+        if size is None:
+            return union_all([*found, _solve_in_tasks(edges)])
+        large = broadcast_if_small(large)
+        found.append(_solve_in_tasks(edges.join(large, "graph", "left_anti")))
+        edges = set_aside(_trim(edges.join(large, "graph", "left_semi")))
+        if size > _SLOW_TRIMMING * previous_size:
             components, edges = _split_by_labels(edges)
             found.append(components)
-    return union_all([*found, _solve_in_tasks(edges)])
+        previous_size = size
 
 
 def _trim(edges: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(_lowest_ancestors(backwards).toDF("node", "below"), "node")
         .select("node", F.struct("above", "below"))
     )
-    inner = materialize(
+    inner = set_aside(
         edges.join(labels.toDF("src", "labels"), "src")
         .join(labels.toDF("dst", "labels"), ["dst", "labels"])
         .select("src", "dst", "labels")
@@ -84,14 +89,14 @@ def _lowest_ancestors(edges: DataFrame) -> DataFrame:
     jumps, and the scrambled order, let labels cross a long chain in few steps.
     """
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = materialize(nodes.withColumn("label", F.col("node")))
+    labels = set_aside(nodes.withColumn("label", F.col("node")))
     while True:
         sources = union_all([edges.select("src", "dst"), labels.toDF("dst", "src")])
         offers = sources.join(labels.toDF("src", "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )
         lowest = F.min(F.struct(F.xxhash64("label"), "label"))["label"]
-        updated = materialize(
+        updated = set_aside(
             union_all([offers, labels.withColumn("previous", F.col("label"))])
             .groupBy("node")
             .agg(lowest.alias("label"), F.max("previous").alias("previous"))

@@ -145,10 +145,9 @@ def _add_earlier_slices(
     earlier = (
         Window.partitionBy(*groups.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = totals.select(
-        *slice_keys,
-        *(f.aggregate(F.col(name)).over(earlier).alias(f"_{name}") for name, f in functions.items()),
-    )
+    carried = totals.withColumns(
+        {f"_{name}": f.aggregate(F.col(name)).over(earlier) for name, f in functions.items()}
+    ).drop(*functions)
     # One row per slice, and the number of slices is bounded by the session's parallelism.
     return lookup(result, F.broadcast(carried), slice_keys).withColumns(
         {

@@ -58,15 +58,13 @@ def bool_match(
 
     clause = F.col("clause")
     meets_requirement = F.col("_required").isNull() | (clause == F.col("_required"))
+    is_hit = F.bool_or(meets_requirement) & ~is_true(F.bool_or(clause == "must_not"))
     return (
         evidence.join(plans, "search_id")
         .join(attributes, "doc_id")
         .where(has_term & is_high_enough)
         .groupBy(*HIT)
-        .agg(
-            F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("score"),
-            (F.bool_or(meets_requirement) & ~is_true(F.bool_or(clause == "must_not"))).alias("_hit"),
-        )
+        .agg(F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("score"), is_hit.alias("_hit"))
         .where("_hit")
         .drop("_hit")
     )

@@ -34,7 +34,8 @@ def containing_documents(docs: DataFrame, searches: DataFrame) -> DataFrame:
         return F.concat(tag_features, scalar_features(json_text), F.array(F.lit(_ANY_DOCUMENT)))
 
     searches = searches.select("search_id", "tags", "fragment")
-    probes = with_pinned(searches, feature=features("fragment")[0]).withColumnRenamed("tags", "wanted")
+    anchored = with_pinned(searches, feature=features("fragment")[0])
+    probes = anchored.withColumnRenamed("tags", "wanted")
     fragment = F.col("fragment")
     return (
         docs.select("doc_id", "tags", "content")

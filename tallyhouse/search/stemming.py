@@ -125,8 +125,9 @@ def _without_tense(word: Column, region: Column) -> Column:
         .when(bare.rlike(r"(at|bl|iz)\z") | is_short, F.concat(bare, F.lit("e")))
         .otherwise(bare)
     )
+    long_vowel_kept = _replace_suffix(word, {"eed": "ee", "eedly": "ee"}, region)
     return (
-        F.when(word.rlike(r"eed(ly)?\z"), _replace_suffix(word, {"eed": "ee", "eedly": "ee"}, region))
+        F.when(word.rlike(r"eed(ly)?\z"), long_vowel_kept)
         .when(word.rlike(rf"{_VOWEL}.*(ed|ing)(ly)?\z"), repaired)
         .otherwise(word)
     )

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.slicing import Order, sort_columns
+from tallyhouse.plans.lineage import fresh_folder
 from tallyhouse.plans.sizing import parallelism
 from tallyhouse.sources.files import Folder
 
@@ -40,6 +41,15 @@ def publish(
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Use this rather than a checkpoint in a loop of self-joins. A checkpoint keeps the optimizer's
+    size estimate, which such a loop squares each time until planning stalls on the huge number.
+    """
+    return publish(rows, fresh_folder(rows.sparkSession, "intermediate"))
+
+
 def publish_partitioned(
     rows: DataFrame, path: str, partition_by: Sequence[str], order: Order, drop_copies: bool = False
 ) -> DataFrame:

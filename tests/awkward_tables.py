@@ -19,6 +19,7 @@ NAN, INFINITY = float("nan"), float("inf")
 WORDS = "steel Steel the very very quiet license rights REST café größe 軽量 4k x_2 100% a+b".split()
 SEPARATORS = [" ", " ", ", ", " ", "́", "\n", "\x0b", " 🙂 ", "-"]
 NAMES = ["ann", "Ann", "anna", "ann_lee", "ann lee", "bob", "bobby", "zoë", "", "__", "x" * 51]
+EMAILS = ["a@x.test", "A@X.test", "É@x.test", "é@x.test", "e" * 101]
 JSON_VALUES = [
     "null",
     "true",
@@ -69,6 +70,7 @@ DATES = [
     True,
     None,
 ]
+SQL_PIECES = ["SELECT", "t1.c_2", "'it''s'", "''", "'", "1.5", "-3", ",", " , ", "?", " ", "\t\n"]
 HTML_PIECES = [
     "<p class='a'>",
     "</p>",
@@ -158,7 +160,7 @@ class TableMaker(random.Random):
         return utc(2026, 1, 1) + timedelta(hours=step_hours * self.randint(-steps, steps))
 
     def money(self) -> Decimal:
-        return Decimal(self.pick("0.00", "-5.10", "99.99", "100.00", "500.00", "1500.00", "2600.01"))
+        return Decimal(self.pick("0", "-5.10", "99.99", "100", "500", "1500", "2600.01"))
 
     def text(self, most: int) -> str:
         return "".join(word + self.choice(SEPARATORS) for word in self.some(WORDS, most))
@@ -174,7 +176,7 @@ class TableMaker(random.Random):
         name = self.choice(NAMES) + self.pick("", "", str(self.randrange(90)))
         return {
             "username": self.maybe(name),
-            "email": self.maybe(self.pick("a@x.test", "A@X.test", "É@x.test", "é@x.test", "e" * 101)),
+            "email": self.maybe(self.choice(EMAILS)),
             "status": self.pick("active", "active", "inactive", "suspended", "Active", "", None),
             "age": self.pick(0, 30, 30, 255, 256, -1, 2**31 - 1, None),
             "country_code": self.pick("US", "US", "us", "USA", "", None),
@@ -246,11 +248,12 @@ class TableMaker(random.Random):
         }
 
     def activity(self, number: int) -> dict:
-        ts = self.pick(self.instant(2, 1), self.instant(1_600)) + timedelta(minutes=self.pick(0, 59))
+        ts = self.pick(self.instant(2, 1), self.instant(1_600))
+        ts += timedelta(minutes=self.pick(0, 59))
         lo = self.instant(35, 2)
         hi = lo + timedelta(hours=self.pick(0, -2, 2, 2, 26, 900))
-        details = {name: self.choice(JSON_VALUES) for name in ("ip", "device", "amount")}
-        details_text = "{" + ", ".join(f'"{name}": {value}' for name, value in details.items()) + "}"
+        members = (f'"{name}": {self.choice(JSON_VALUES)}' for name in ("ip", "device", "amount"))
+        details_text = "{" + ", ".join(members) + "}"
         return {
             "log_id": number,
             "user_id": self.skewed(90),
@@ -292,7 +295,8 @@ class TableMaker(random.Random):
                 "_index": self.pick("outlet", "", "a/b=c", "123", 5, None),
                 "_id": self.pick("hot", "hot", "p1", "", "1:2", 5, None),
             }
-            action = json.dumps({"index": dict(self.sample(list(target.items()), self.randint(0, 2)))})
+            named = self.sample(list(target.items()), self.randint(0, 2))
+            action = json.dumps({"index": dict(named)})
             broken = self.pick('{"store": {}}', '{"index": []}', *NOT_OBJECTS)
             lines += [broken if self.random() < 0.1 else action, self.document_line()]
         body = "\n".join(lines[: self.pick(None, None, -1)]) + self.pick("", "\n", "\n", "\n\n")
@@ -304,8 +308,9 @@ class TableMaker(random.Random):
             encode_command(*self.choices(strings, k=self.randint(1, 4)))
             for _ in range(self.randrange(8))
         )
-        tail = self.pick("", "", "*0\r\n", "*2\r\n$1\r\na\r\n", "*1\r\n$1\r\nab\r\n", "*1\r\n$-1\r\n")
-        return self._file(number, "commands", body + tail + self.pick("", encode_command("PING"), "*"))
+        broken = ["*0\r\n", "*2\r\n$1\r\na\r\n", "*1\r\n$1\r\nab\r\n", "*1\r\n$-1\r\n"]
+        tail = self.pick("", "", *broken) + self.pick("", encode_command("PING"), "*")
+        return self._file(number, "commands", body + tail)
 
     def _file(self, number: int, kind: str, body: str) -> dict:
         received_at = self.instant(60, 24 * 10)
@@ -367,13 +372,12 @@ class TableMaker(random.Random):
         }
 
     def statement(self, number: int) -> dict:
-        pieces = ["SELECT", "t1.c_2", "'it''s'", "''", "'", "1.5", "-3", ",", " , ", "?", " ", "\t\n"]
         last_day = utc(2026, 1, 31, self.pick(0, 22, 23), self.pick(0, 30))
         return {
             "entry_id": number * 7 % 500,
             "host": f"db-{self.skewed(5)}",
             "ts": last_day - timedelta(days=self.pick(0, 0, 0, 0, -2, 1, 2, 6, 7, 89, 90)),
-            "sql_text": self.maybe("".join(self.some(pieces, 5))),
+            "sql_text": self.maybe("".join(self.some(SQL_PIECES, 5))),
             "table_name": self.pick("users", "users", "Users", "", None),
             "op": self.pick("select", "insert", "update", "delete", "SELECT", None),
             "index_name": self.pick("pk", "", None),

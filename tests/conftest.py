@@ -9,23 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.cycles import TASK_EDGES_SETTING
-from tallyhouse.operators.joins import TILE_ROWS_SETTING
-from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
-from tallyhouse.plans.sizing import BROADCAST_BYTES_SETTING
 from tallyhouse.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, settings
 
-# Limits so low that a few hundred rows take the paths meant for very large inputs.
-AS_IF_LARGE = {
-    MIN_SLICE_ROWS_SETTING: "4",
-    TILE_ROWS_SETTING: "4",
-    TASK_EDGES_SETTING: "25",
-    BROADCAST_BYTES_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "8",
-}
+# Thousands of tiny queries finish before Java's optimising compiler would pay off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -35,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         master="local[8]",
         settings={
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -72,5 +60,5 @@ def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[st
     if request.param == "sample":
         yield request.getfixturevalue("sample_dir")
         return
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, AS_IF_LARGE | FAR_FROM_UTC):
         yield request.getfixturevalue("awkward_dir")

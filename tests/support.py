@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -12,12 +13,28 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.cycles import TASK_EDGES_SETTING
+from tallyhouse.operators.joins import TILE_ROWS_SETTING
+from tallyhouse.operators.slicing import MIN_SLICE_ROWS_SETTING
+from tallyhouse.plans.sizing import BROADCAST_BYTES_SETTING
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
+# Limits so low that a few hundred rows take the paths meant for very large inputs.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: "4",
+    TILE_ROWS_SETTING: "4",
+    TASK_EDGES_SETTING: "25",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "8",
+}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
@@ -38,6 +55,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, action: Callable[[str], Any]
+) -> dict[str, Future]:
+    """Run ``action`` for the ``name`` of each selected test that uses the requesting fixture.
+
+    Tiny jobs spend their time planning and waiting, so running several at once saves most of it.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 def write_rows(path: Path | str, table: str, rows: Iterable[dict]) -> None:
     """One Parquet file with the schema of an input table. Columns left out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -9,20 +9,21 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.jobs.catalog import all_jobs
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import write_tables
+from tests.support import run_side_by_side, write_tables
 
 # The jobs that report on a fixed list of ranges or columns, and the length of that list.
 ROWS_WITHOUT_INPUT = {"price_range_buckets": 6, "column_selectivity": 8}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+def empty_runs(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    return run_side_by_side(request, lambda name: all_jobs()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_every_job_copes_with_empty_tables(empty_runs, name):
+    assert len(empty_runs[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_job_is_documented_and_needs_only_a_session_and_a_folder():

@@ -139,8 +139,9 @@ def test_compaction_keeps_exactly_the_live_documents(spark, data_dir):
             dataset = names.get("_index", file["dataset"])
             stored[dataset] += 1
             live.setdefault(dataset, {})[names.get("_id", (file["file_id"], number))] = line
+    sizes = {name: len("".join(docs.values()).encode()) for name, docs in live.items()}
     expected = [
-        (name, stored[name], stored[name] - len(docs), len(docs), len("".join(docs.values()).encode()))
+        (name, stored[name], stored[name] - len(docs), len(docs), sizes[name])
         for name, docs in live.items()
     ]
     report = rows_of(ingest.compact_document_store(spark, data_dir))
@@ -152,7 +153,8 @@ def test_loading_a_folder_twice_changes_nothing(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     # Made up for the test: one good pair, one with a cut-off document and an unpaired action.
-    (landing / "a.ndjson").write_text('{"index":{"_id":"p"}}\n{"n":1}\n{"index":{}}\n{"n\n{"index":{}}')
+    lines = ['{"index":{"_id":"p"}}', '{"n":1}', '{"index":{}}', '{"n', '{"index":{}}']
+    (landing / "a.ndjson").write_text("\n".join(lines))
     store = DocumentStore(spark, str(tmp_path / "store"))
     for _ in range(2):
         store.load(read_folder(spark, str(landing), "catalog"))

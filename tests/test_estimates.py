@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from tallyhouse.jobs.activity.reports import activity_rollup
 from tallyhouse.jobs.fleet.statements import latency_percentile_alerts
 from tallyhouse.jobs.shop.profiles import NUMERIC_COLUMNS, column_histograms
@@ -21,7 +23,8 @@ def assert_last_column_is_near(result, exact_rows):
     exact = {row[:-1]: row[-1] for row in exact_rows}
     estimates = rows_of(result)
     assert_same_rows([row[:-1] for row in estimates], exact)
-    assert all(abs(row[-1] - exact[row[:-1]]) <= max(2, 0.06 * exact[row[:-1]]) for row in estimates)
+    for row in estimates:
+        assert row[-1] == pytest.approx(exact[row[:-1]], rel=0.06, abs=2)
 
 
 def is_near_quantile(estimate, values, quantile, error):

@@ -39,12 +39,18 @@ def test_readable_sizes(spark):
 
 
 def test_touching_and_empty_ranges_do_not_overlap(spark):
-    cases = [(1, 3, 2, 4, True), (1, 2, 2, 3, False), (2, 2, None, None, False), (None, 2, 1, None, True)]
+    cases = [
+        (1, 3, 2, 4, True),
+        (1, 2, 2, 3, False),
+        (2, 2, None, None, False),
+        (None, 2, 1, None, True),
+    ]
     assert_maps(spark, "a int, b int, c int, d int", overlaps, cases)
 
 
 def test_json_must_be_exactly_one_value(spark):
-    cases = [(' {"a": 1} ', True), ("null", True), ('{"a": 1} x', False), ("1,2", False), ("", False)]
+    cases = [(' {"a": 1} ', True), ("null", True)]
+    cases += [('{"a": 1} x', False), ("1,2", False), ("", False)]
     assert_maps(spark, "text string", lambda text: js.parse_json(text).isNotNull(), cases)
 
 
@@ -52,7 +58,8 @@ def test_json_members_with_odd_names(spark):
     def read(text):
         return js.as_integer(js.member(js.parse_json(text), "a.b", "it's"))
 
-    assert_maps(spark, "text string", read, [('{"a.b": {"it\'s": 4}}', 4), ('{"a": {"b": 4}}', None)])
+    cases = [('{"a.b": {"it\'s": 4}}', 4), ('{"a": {"b": 4}}', None)]
+    assert_maps(spark, "text string", read, cases)
 
 
 def test_flattening_lets_different_children_meet_the_conditions(spark):
@@ -76,5 +83,5 @@ def test_fingerprints_notice_where_a_null_stands(spark):
     rows += [(None, None, None, values) for values in [["x", None], [None, "x"], []]]
     schema = "n int, a string, b string, pair struct<c: string, d: string>, values array<string>"
     frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schema)
-    checksums = {fingerprints(frame.where(frame.n == n).drop("n")).first() for n in range(len(rows))}
-    assert len(checksums) == len(rows)
+    single_rows = (frame.where(frame.n == n).drop("n") for n in range(len(rows)))
+    assert len({fingerprints(row).first() for row in single_rows}) == len(rows)

@@ -50,7 +50,8 @@ def test_components_are_the_same_in_tasks_and_by_joins(spark, edges_per_task):
     reach = {src: levels_from(src, edges).keys() for src, _ in edges}
     mutual = {frozenset(b for b in reach[a] if a in reach.get(b, ())) for a in reach}
 
-    frame = spark.createDataFrame([("g", str(a), str(b)) for a, b in edges], ["graph", "src", "dst"])
+    rows = [("g", str(a), str(b)) for a, b in edges]
+    frame = spark.createDataFrame(rows, ["graph", "src", "dst"])
     found = defaultdict(list)
     with settings(spark, {TASK_EDGES_SETTING: str(edges_per_task)}):
         for node, component in rows_of(cyclic_components(frame)):

@@ -2,20 +2,55 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.jobs.catalog import all_jobs, equivalent_sql
 from tallyhouse.plans.summary import PlanSummary
-from tests.support import assert_same_rows, run_sql
+from tests.support import (
+    AS_IF_LARGE,
+    FAR_FROM_UTC,
+    assert_same_rows,
+    rows_of,
+    run_side_by_side,
+    run_sql,
+    settings,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
+def run_job(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
+    return result, rows_of(result)
+
+
+def assert_matches_sql(outcome, data_dir, name):
+    result, rows = outcome
     columns, expected = run_sql(equivalent_sql(JOBS[name]), data_dir)
     assert expected, "the tables give this job nothing to return"
     assert result.columns == columns
     assert not PlanSummary.of(result).has_pairwise_join
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_side_by_side(request, partial(run_job, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE | FAR_FROM_UTC):
+        return run_side_by_side(request, partial(run_job, spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_sample_tables(sample_runs, sample_dir, name):
+    assert_matches_sql(sample_runs[name].result(), sample_dir, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_awkward_tables_as_if_large(awkward_runs, awkward_dir, name):
+    assert_matches_sql(awkward_runs[name].result(), awkward_dir, name)

@@ -28,7 +28,7 @@ from tests.support import assert_same_rows, read_rows, rows_of
 
 
 def one_key_log(commands):
-    """Commands written like ``"SET a NX"``, one second apart and ending at the reporting instant."""
+    """Commands written like ``"SET a NX"``, a second apart up to the reporting instant."""
     return [
         {
             "seq": seq,

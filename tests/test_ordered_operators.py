@@ -55,7 +55,8 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large, keys, order):
         mean=windows.moving_average(x, 3),
     )
     window = Window.partitionBy(*keys).orderBy(sort_columns(order))
-    plain = [F.row_number(), F.sum(x), F.max(F.struct(x, "id")), F.min(x), F.lag(x, 40), F.lead(x, 2)]
+    plain = [F.row_number(), F.sum(x), F.max(F.struct(x, "id")), F.min(x)]
+    plain += [F.lag(x, 40), F.lead(x, 2)]
     expected = [f.over(window) for f in plain] + [F.avg(x).over(window.rowsBetween(-2, 0))]
     assert slice_groups(skewed, keys, order).is_split is not None
     assert_same_rows(sliced, skewed.select("*", *expected))
@@ -108,7 +109,7 @@ def test_a_callers_own_rule_sees_each_keys_rows_in_order(skewed, as_if_large):
     ("forward", "inclusive", "comparison"),
     [(False, True, "<="), (False, False, "<"), (True, True, ">="), (True, False, ">")],
 )
-def test_asof_join_equals_a_search_of_all_pairs(skewed, as_if_large, forward, inclusive, comparison):
+def test_asof_join_equals_a_pairwise_search(skewed, as_if_large, forward, inclusive, comparison):
     probes = skewed.select("id", "key", "x")
     events = skewed.where("name = 'a'").select("key", "x", F.col("id").alias("event"))
     pairs = probes.alias("p").join(

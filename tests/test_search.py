@@ -7,10 +7,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import STANDARD
 from tallyhouse.jobs.search.inputs import product_texts, saved_searches
 from tallyhouse.jobs.search.matching import containment_search, substring_search
 from tallyhouse.plans.summary import PlanSummary
 from tallyhouse.search import scoring
+from tallyhouse.search.analysis import postings
 from tallyhouse.search.grams import containing_texts, similar_texts
 from tallyhouse.search.index import TextIndex
 from tallyhouse.search.queries import QueryTerms
@@ -38,10 +40,15 @@ def searches(spark, *texts):
 def test_bm25_scores_worked_out_by_hand(spark, docs, stored_index):
     queries = QueryTerms.of(searches(spark, "oak OAK"), "query_text")
     for index in (stored_index, TextIndex.for_queries(docs, ["text"], queries)):
-        hits = scoring.best_hits(scoring.match(index, queries), 10).select("doc_id", "score", "rank")
+        hits = scoring.best_hits(scoring.match(index, queries), 10).drop("search_id")
         assert_same_rows(hits, [(0, 0.32462, 3), (1, 0.361778, 2), (2, 0.383741, 1)])
 
 
+def test_postings_need_no_shuffle(docs):
+    terms = docs.select("doc_id", STANDARD.terms("text").alias("terms"))
+    assert PlanSummary.of(postings(terms, "terms", with_positions=True)).shuffle_count == 0
+
+
 def test_phrases_count_overlapping_occurrences(spark, stored_index):
     queries = QueryTerms.of(searches(spark, "a a", "b oak", "oak b"), "query_text")
     hits = scoring.match_phrase(stored_index, queries).select("search_id", "doc_id", "phrase_count")

@@ -75,7 +75,9 @@ def test_seed_users_do_not_depend_on_partitioning(spark, sample_dir):
 def test_orders_above_the_nesting_limit_are_set_aside(spark, awkward_dir, tmp_path):
     sizes = Counter(item["order_id"] for item in read_rows(awkward_dir, "order_items"))
     (largest, item_count), (_, limit) = sizes.most_common(2)
-    nested = denormalize_order_documents(spark, awkward_dir, nesting_limit=limit, out_dir=str(tmp_path))
+    nested = denormalize_order_documents(
+        spark, awkward_dir, nesting_limit=limit, out_dir=str(tmp_path)
+    )
     assert nested.count() == len(read_rows(awkward_dir, "shop_orders")) - 1
     set_aside = spark.read.parquet(str(tmp_path / "order_documents" / "outcome=too_many_items"))
     assert_same_rows(set_aside.select("order_id", "excess_children"), [(largest, item_count)])

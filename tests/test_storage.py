@@ -84,7 +84,8 @@ def test_orders_by_country_and_user(spark, data_dir, tmp_path):
     ]:
         found = table.read_equal(column, value)
         assert level in PlanSummary.of(found).partition_filters
-        assert_same_rows(found.select(orders.columns), orders.where(F.col(column).eqNullSafe(value)))
+        wanted = orders.where(F.col(column).eqNullSafe(value))
+        assert_same_rows(found.select(orders.columns), wanted)
 
 
 def test_the_files_of_a_sorted_copy_cover_consecutive_ranges(spark, sample_dir, tmp_path):
@@ -101,7 +102,7 @@ def test_readers_stay_on_the_old_version_until_a_migration_is_verified(spark, tm
     publish(spark.createDataFrame([(1, "x", None)], "id int, a string, b string"), first)
     alias.point_to(first)
     with pytest.raises(VerificationError):
-        migrate(alias, str(tmp_path / "bad"), lambda old: old.toDF("id", "b", "a"), ["id", "a", "b"])
+        migrate(alias, str(tmp_path / "bad"), lambda old: old.toDF("id", "b", "a"), ["a", "b"])
     assert alias.target() == first
 
     migrate(alias, str(tmp_path / "v2"), lambda old: old.drop("b"), ["id", "a"])
@@ -126,7 +127,8 @@ def test_snapshots_share_unchanged_partitions_and_stay_restorable(spark, tmp_pat
         "tue": [("a", 1), ("B", 2), ("d", 4), ("n", None)],
         "wed": [("a", 1), ("B", 2), ("d", 4), ("d", 4)],
     }
-    frames = {name: spark.createDataFrame(rows, "v string, part int") for name, rows in states.items()}
+    schema = "v string, part int"
+    frames = {name: spark.createDataFrame(rows, schema) for name, rows in states.items()}
     repository = SnapshotRepository(spark, str(tmp_path), frames["mon"].schema, "part")
     for previous, name in itertools.pairwise([None, *states]):
         repository.take(name, frames[name], previous)

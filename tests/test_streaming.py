@@ -32,7 +32,7 @@ from tests.support import assert_same_rows, read_rows, rows_of, utc, write_rows
         live_tables.stream_capped_lists,
     ],
 )
-def test_a_stream_resumes_after_a_half_finished_batch(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_stream_resumes_a_half_finished_batch(spark, awkward_dir, tmp_path, monkeypatch, job):
     append = BatchTable.append
 
     def append_then_fail(table, batch_id, rows):

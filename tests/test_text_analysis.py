@@ -36,7 +36,8 @@ def words_of(value):
 
 def region_after(word, start):
     places = range(start + 1, len(word))
-    return next((i + 1 for i in places if word[i - 1] in VOWELS and word[i] not in VOWELS), len(word))
+    after_syllables = (i + 1 for i in places if word[i - 1] in VOWELS and word[i] not in VOWELS)
+    return next(after_syllables, len(word))
 
 
 def ends_short(word):
