@@ -41,12 +41,19 @@ class DocumentStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._requests = BatchTable(spark, path, _REQUEST_SCHEMA, partition_by=["folder"])
 
-    def load(self, files: DataFrame) -> None:
-        """Add the requests of the bulk files whose ``file_id`` the store has not seen."""
+    def load(self, files: DataFrame) -> int:
+        """Add the requests of the bulk files whose ``file_id`` the store has not seen.
+
+        Returns the store's version, which grows with every load that added something.
+        """
+        version = self._requests.next_batch_id()
         known_files = self._requests.read().select("file_id").distinct()
         requests = index_requests(files.join(known_files, "file_id", "left_anti"))
+        if version > 0 and requests.isEmpty():
+            return version
         folder = F.when(F.col("problem").isNull(), _dataset_folder()).otherwise(_QUARANTINE)
-        self._requests.append(self._requests.next_batch_id(), requests.withColumn("folder", folder))
+        self._requests.append(version, requests.withColumn("folder", folder))
+        return version + 1
 
     def writes(self) -> DataFrame:
         """All valid requests, replaced ones included."""

@@ -46,13 +46,14 @@ def bulk_ingest_documents(
     """Load bulk requests into a document store, and return the current version of each document.
 
     With ``folder``, its files are loaded instead of the ``raw_files`` table; requests in them
-    that name no dataset go to ``folder_dataset``.
+    that name no dataset go to ``folder_dataset``. A later run into the same ``out_dir`` adds only
+    the files that are new.
     """
     out_dir = output_folder(spark, out_dir, "document-store")
     store = DocumentStore(spark, f"{out_dir}/requests")
     files = read_folder(spark, folder, folder_dataset) if folder else _bulk_files(spark, data_dir)
-    store.load(files)
-    return store.publish_current(f"{out_dir}/current")
+    version = store.load(files)
+    return store.publish_current(f"{out_dir}/current_v{version}")
 
 
 @job
@@ -62,8 +63,8 @@ def compact_document_store(
     """Load a document store, compact it, and report documents, bytes and files per dataset."""
     out_dir = output_folder(spark, out_dir, "compacted-store")
     store = DocumentStore(spark, f"{out_dir}/requests")
-    store.load(_bulk_files(spark, data_dir))
-    return store.compact(f"{out_dir}/compacted")
+    version = store.load(_bulk_files(spark, data_dir))
+    return store.compact(f"{out_dir}/compacted_v{version}")
 
 
 @job

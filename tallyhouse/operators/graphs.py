@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,30 +53,31 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     frontier = materialize(roots.select("node", F.lit(0).alias("depth"), no_node.alias("via")))
     finished: list[DataFrame] = []
     recent = [frontier]
-    for depth in itertools.count(1):
-        frontier_size = frontier.count()
-        if frontier_size == 0:
-            break
+    while frontier_size := frontier.count():
         if len(recent) > _LEVELS_PER_PRUNING:
             reached = union_all(recent).select(F.col("node").alias("dst"))
             edges = materialize(edges.join(reached, "dst", "left_anti"))
             finished, recent = finished + recent, []
         if len(finished) > _MAX_RESULT_PARTS:
             finished = [materialize(union_all(finished).hint("rebalance"))]
-        sources = frontier.select(F.col("node").alias("src"))
+        sources = frontier.select(F.col("node").alias("src"), (F.col("depth") + 1).alias("depth"))
         steps = edges.join(broadcast_if(frontier_size <= _BROADCAST_NODES, sources), "src")
-        frontier = materialize(_first_visits(steps, recent, depth))
+        frontier = materialize(_first_visits(steps, recent))
         recent.append(frontier)
     return union_all(finished + recent)
 
 
-def _first_visits(steps: DataFrame, earlier_levels: list[DataFrame], depth: int) -> DataFrame:
-    visits = steps.select(
-        F.col("dst").alias("node"), F.lit(depth).alias("depth"), F.col("src").alias("via")
-    )
+def _first_visits(steps: DataFrame, earlier_levels: list[DataFrame]) -> DataFrame:
+    """The ends of ``steps`` that are in none of ``earlier_levels``, found in one aggregation."""
+    visits = steps.select(F.col("dst").alias("node"), "depth", F.col("src").alias("via"))
     return (
-        union_all([visits, *earlier_levels])
+        union_all([visits, *(level.select("node") for level in earlier_levels)])
         .groupBy("node")
-        .agg(F.min("depth").alias("depth"), F.min("via").alias("via"))
-        .where(F.col("depth") == depth)
+        .agg(
+            F.min("depth").alias("depth"),
+            F.min("via").alias("via"),
+            F.bool_and(F.col("depth").isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_true
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
 from tallyhouse.search.index import TextIndex
 from tallyhouse.search.queries import QueryTerms
@@ -39,35 +40,48 @@ def bool_match(
     A clause matches on any of its terms, and one without terms is absent. ``must`` and ``should``
     add to the score; ``should`` is required only if there is neither a ``must`` nor a filter.
     """
-    plans = _search_plans(searches, queries, filters)
-    plans = broadcast_if(fits_broadcast(searches), plans)
+    plans = broadcast_if(fits_broadcast(searches), _search_plans(searches, queries, filters))
     attributes = docs.select("doc_id", filters.term, filters.minimum_of)
     is_high_enough = F.col("_minimum").isNull() | (F.col(filters.minimum_of) >= F.col("_minimum"))
     has_term = F.col("_term").isNull() | (F.col("_term") == F.col(filters.term))
-
-    # A search that requires no text finds its hits by its term filter, where null means any.
-    own_term_and_any = F.array_distinct(F.array(filters.term, F.lit(None)))
-    listings = attributes.withColumn("_term", F.explode(own_term_and_any))
-    browsed = lookup(listings, plans.where(F.col("_required").isNull()), ["_term"], "inner")
-    evidence = union_all(
-        [
-            term_scores(index, queries).select(*HIT, "clause", "contribution"),
-            browsed.where(is_high_enough).select(*HIT),
-        ]
+    needs_no_text, clause = F.col("_required").isNull(), F.col("clause")
+
+    text_matches = materialize(
+        term_scores(index, queries)
+        .join(plans, "search_id")
+        .groupBy(*HIT, "_required", "_term", "_minimum")
+        .agg(
+            F.sum("contribution").alias("score"),
+            F.bool_or(needs_no_text | (clause == F.col("_required"))).alias("_is_enough"),
+            F.bool_or(clause == "must_not").alias("_is_excluded"),
+        )
     )
-
-    clause = F.col("clause")
-    meets_requirement = F.col("_required").isNull() | (clause == F.col("_required"))
-    is_hit = F.bool_or(meets_requirement) & ~is_true(F.bool_or(clause == "must_not"))
-    return (
-        evidence.join(plans, "search_id")
+    scored = (
+        text_matches.where(F.col("_is_enough") & ~F.col("_is_excluded"))
         .join(attributes, "doc_id")
         .where(has_term & is_high_enough)
-        .groupBy(*HIT)
-        .agg(F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("score"), is_hit.alias("_hit"))
-        .where("_hit")
-        .drop("_hit")
     )
+    unscored = _unmatched_candidates(
+        attributes, filters.term, plans.where(needs_no_text), text_matches.where(needs_no_text)
+    ).where(is_high_enough)
+    return scored.select(*HIT, "score").union(unscored.select(*HIT, F.lit(0.0)))
+
+
+def _unmatched_candidates(
+    attributes: DataFrame, term: str, plans: DataFrame, text_matches: DataFrame
+) -> DataFrame:
+    """For searches that require no text, the documents under their term filter that match none.
+
+    Each document first learns which searches it matched. The candidates then need no shuffle,
+    so a caller that keeps the best few never moves the rest.
+    """
+    matched = text_matches.groupBy("doc_id").agg(F.collect_list("search_id").alias("_matched"))
+    own_term_and_any = F.array_distinct(F.array(term, F.lit(None)))
+    listings = attributes.join(matched, "doc_id", "left").withColumn(
+        "_term", F.explode(own_term_and_any)
+    )
+    is_matched = is_true(F.array_contains("_matched", F.col("search_id")))
+    return lookup(listings, plans, ["_term"], "inner").where(~is_matched)
 
 
 def _search_plans(searches: DataFrame, queries: QueryTerms, filters: Filters) -> DataFrame:

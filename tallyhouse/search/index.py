@@ -39,7 +39,7 @@ class TextIndex:
 
         Every file is sorted by term, so a lookup reads only the pages that hold its terms.
         """
-        entries = _entries(docs, fields, analyzer, with_positions=True)
+        entries = _all_entries(docs, fields, analyzer, with_positions=True)
         stored = publish(entries.sortWithinPartitions("term"), f"{path}/postings")
         index = cls._from_entries(stored)
         return replace(
@@ -67,12 +67,12 @@ class TextIndex:
     ) -> TextIndex:
         """A throwaway index for ``queries``, whose statistics still cover the whole corpus.
 
-        If the queries are few, the postings of all other terms are dropped during the scan.
+        If the queries are few, all other words are dropped as soon as they are read.
         """
-        entries = _entries(docs, fields, analyzer, with_positions)
         if queries.is_small:
-            wanted = queries.rows.select(F.explode(F.array("term", F.lit(_WHOLE_TEXT))))
-            entries = entries.join(queries.query_side(wanted.toDF("term")), "term", "left_semi")
+            entries = _entries_for(queries, docs, fields, analyzer, with_positions)
+        else:
+            entries = _all_entries(docs, fields, analyzer, with_positions)
         return cls._from_entries(materialize(entries))
 
     @classmethod
@@ -102,14 +102,42 @@ class TextIndex:
         return salted_join(chosen, self.terms, ["field", "term"], "left", spread_by="doc_id")
 
 
-def _entries(
+def _tokenized(docs: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
+    """Per document and field, its length ``dl`` and its ``tokens`` followed by ``_WHOLE_TEXT``."""
+    marked = F.when(F.size("tokens") > 0, F.array_append("tokens", _WHOLE_TEXT))
+    return (
+        docs.unpivot("doc_id", list(fields), "field", "text")
+        .select("doc_id", "field", analyzer.split("text").alias("tokens"))
+        .withColumns({"dl": F.size("tokens"), "tokens": marked})
+    )
+
+
+def _all_entries(
     docs: DataFrame, fields: Sequence[str], analyzer: Analyzer, with_positions: bool
 ) -> DataFrame:
-    """The postings of ``fields``, including those of ``_WHOLE_TEXT``."""
-    marked = F.when(F.size("terms") > 0, F.array_append("terms", _WHOLE_TEXT))
-    texts = (
-        docs.unpivot("doc_id", list(fields), "field", "text")
-        .select("doc_id", "field", analyzer.terms("text").alias("terms"))
-        .withColumns({"dl": F.size("terms"), "terms": marked})
+    terms = F.transform("tokens", analyzer.normalize)
+    texts = _tokenized(docs, fields, analyzer).withColumn("tokens", terms)
+    return postings(texts, "tokens", with_positions)
+
+
+def _entries_for(
+    queries: QueryTerms,
+    docs: DataFrame,
+    fields: Sequence[str],
+    analyzer: Analyzer,
+    with_positions: bool,
+) -> DataFrame:
+    wanted = queries.rows.select(F.explode(F.array("term", F.lit(_WHOLE_TEXT))).alias("term"))
+    # An inner explode would add a filter on the array, which tokenises the text once more.
+    entries = (
+        _tokenized(docs, fields, analyzer)
+        .select("doc_id", "field", "dl", F.posexplode_outer("tokens").alias("pos", "term"))
+        .withColumn("term", analyzer.normalize(F.col("term")))
+        .join(queries.query_side(wanted), "term", "left_semi")
+        .groupBy("doc_id", "field", "dl", "term")
+        .agg(
+            F.count("*").cast("int").alias("tf"),
+            F.sort_array(F.collect_list("pos")).alias("positions"),
+        )
     )
-    return postings(texts, "terms", with_positions)
+    return entries if with_positions else entries.drop("positions")

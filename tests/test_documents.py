@@ -16,7 +16,6 @@ from tallyhouse.documents.store import DocumentStore
 from tallyhouse.errors import SchemaChangeError
 from tallyhouse.jobs.documents import ingest
 from tallyhouse.jobs.keyvalue.files import ingest_command_files
-from tallyhouse.sources.landed_files import read_folder
 from tests.awkward_tables import encode_command
 from tests.support import assert_same_rows, read_rows, rows_of, utc
 
@@ -155,16 +154,20 @@ def test_loading_a_folder_twice_changes_nothing(spark, tmp_path):
     # Made up for the test: one good pair, one with a cut-off document and an unpaired action.
     lines = ['{"index":{"_id":"p"}}', '{"n":1}', '{"index":{}}', '{"n', '{"index":{}}']
     (landing / "a.ndjson").write_text("\n".join(lines))
-    store = DocumentStore(spark, str(tmp_path / "store"))
+
+    def load():
+        return ingest.bulk_ingest_documents(
+            spark, "unused", folder=str(landing), out_dir=str(tmp_path)
+        ).drop("file_id")
+
     for _ in range(2):
-        store.load(read_folder(spark, str(landing), "catalog"))
-    assert_same_rows(store.current().drop("file_id"), [("catalog", "p", 1, '{"n":1}')])
-    problems = store.quarantine().select("line_no", "problem")
+        assert_same_rows(load(), [("catalog", "p", 1, '{"n":1}')])
+    quarantine = DocumentStore(spark, str(tmp_path / "requests")).quarantine()
+    problems = quarantine.select("line_no", "problem")
     assert_same_rows(problems, [(4, "bad_document"), (5, "unpaired_action")])
 
     (landing / "b.ndjson").write_text('{"index":{"_id":"p"}}\n{"m":2}\n')
-    store.load(read_folder(spark, str(landing), "catalog"))
-    assert_same_rows(store.current().drop("file_id"), [("catalog", "p", 2, '{"m":2}')])
+    assert_same_rows(load(), [("catalog", "p", 2, '{"m":2}')])
 
 
 def test_a_collection_gains_columns_but_refuses_new_types(spark, tmp_path):

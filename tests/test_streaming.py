@@ -48,6 +48,16 @@ def test_a_stream_resumes_a_half_finished_batch(spark, awkward_dir, tmp_path, mo
     assert_same_rows(resumed, job(spark, awkward_dir, batches=1))
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_in_batches_and_copied_only_if_need_be(spark, tmp_path, files):
+    path, landing, sizes = str(tmp_path / "numbers"), tmp_path / "landing", []
+    spark.range(0, 60, numPartitions=files).write.parquet(path)
+    stream = runner.replay_table(spark, path, "id bigint", 3, str(landing))
+    runner.catch_up(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path / "progress"))
+    assert sizes == [20, 20, 20]
+    assert landing.exists() == (files == 1)
+
+
 def test_rows_become_readable_at_a_timed_refresh(spark, awkward_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
