@@ -19,7 +19,7 @@ from tallyhouse.sources.parquet import publish
 WRITE_ORDER = ("received_at", "file_id", "line_no")
 
 _QUARANTINE = "quarantine"
-_COMPACTED_FILE_BYTES = 512 * 1024 * 1024
+_COMPACTED_FILE_BYTES = 128 * 1024 * 1024
 _REQUEST_SCHEMA = """
     file_id bigint, received_at timestamp, line_no int, dataset string, given_id string,
     action string, document string, problem string, folder string"""

@@ -52,6 +52,16 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def parse_log_position(text: Column) -> Column:
+    """The byte offset meant by two hexadecimal halves such as ``16/B374D848``; else null.
+
+    The difference of two positions is a replica's lag, or a checkpoint's age, in bytes.
+    """
+    halves = (F.lpad(F.substring_index(text, "/", side), 8, "0") for side in (1, -1))
+    is_position = text.rlike(r"\A\p{XDigit}{1,8}/\p{XDigit}{1,8}\z")
+    return F.when(is_position, wide(F.conv(F.concat(*halves), 16, 10)))
+
+
 def readable_size(size_bytes: Column) -> Column:
     """A byte count such as ``16 kB``, in the largest unit of which there are at least ten."""
     text = F.concat(size_bytes.cast("string"), F.lit(f" {SIZE_UNITS[0]}"))

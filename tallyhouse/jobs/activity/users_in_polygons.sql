@@ -7,5 +7,6 @@ WITH edges AS (
 SELECT search_id, user_id
 FROM edges JOIN app_users ON (a.lat > home.lat) <> (b.lat > home.lat)
 WHERE isfinite(home.lon)
-  AND a.lon + (b.lon - a.lon) * (home.lat - a.lat) / nullif(b.lat - a.lat, 0) > home.lon
+  AND ((b.lon - a.lon) * (home.lat - a.lat) - (home.lon - a.lon) * (b.lat - a.lat))
+      * sign(b.lat - a.lat) > 0
 GROUP BY ALL HAVING count(*) % 2 = 1

@@ -20,10 +20,10 @@ from pyspark.sql.types import ArrayType
 from tallyhouse.plans.sizing import int_setting, parallelism
 
 SLICE = "_slice"
-UNSPLIT = -1
 
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
+_UNSPLIT = -1
 _SLICES_PER_TASK = 2
 _SAMPLES_PER_SLICE = 24
 
@@ -68,14 +68,15 @@ def sort_columns(order: Order) -> list[Column]:
 class SlicedGroups:
     """Rows labelled with a ``SLICE`` number that grows along each split group's order.
 
-    Rows of groups that were left whole have the label ``UNSPLIT``. The number of slices is a
-    small multiple of the session's parallelism, whatever the size of the data.
+    Rows of groups that were left whole all have the same label. ``cut_count`` is at most a small
+    multiple of the session's parallelism, whatever the size of the data, and 0 if nothing is split.
     """
 
     rows: DataFrame
     keys: list[str]
     order: list[SortKey]
-    is_split: Column | None
+    is_split: Column
+    cut_count: int
 
     @property
     def split_rows(self) -> DataFrame:
@@ -83,7 +84,7 @@ class SlicedGroups:
 
     @property
     def whole_rows(self) -> DataFrame:
-        return self.rows if self.is_split is None else self.rows.where(~self.is_split)
+        return self.rows.where(~self.is_split)
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups:
@@ -96,18 +97,15 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGr
     group_hash = F.xxhash64(F.lit(0), *keys)
     full_order = [*sort_keys(keys), *order]
     split_groups, cuts = _choose_cuts(rows, group_hash, full_order)
-    if keys and not cuts:
-        return SlicedGroups(rows.withColumn(SLICE, F.lit(UNSPLIT)), keys, order, None)
-
-    cut_type = ArrayType(rows.select([key.name for key in full_order]).schema)
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
-    label = _cuts_up_to_row(cut_array, len(cuts), full_order)
-    if not keys:
-        is_split = F.lit(True) if cuts else None
-        return SlicedGroups(rows.withColumn(SLICE, label), keys, order, is_split)
     is_split = group_hash.isin(split_groups)
-    labelled = rows.withColumn(SLICE, F.when(is_split, label).otherwise(UNSPLIT))
-    return SlicedGroups(labelled, keys, order, is_split)
+    if keys and not cuts:
+        label = F.lit(_UNSPLIT)
+    else:
+        cut_type = ArrayType(rows.select([key.name for key in full_order]).schema)
+        cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
+        place = _cuts_up_to_row(cut_array, len(cuts), full_order)
+        label = F.when(is_split, place).otherwise(_UNSPLIT) if keys else place
+    return SlicedGroups(rows.withColumn(SLICE, label), keys, order, is_split, len(cuts))
 
 
 def _choose_cuts(
@@ -147,9 +145,8 @@ def _cuts_up_to_row(cuts: Column, cut_count: int, order: list[SortKey]) -> Colum
 
     def advance(found: Column, step: Column) -> Column:
         cut = F.get(cuts, found + step - 1)
-        return F.when(cut.isNotNull() & _is_at_or_before_row(cut, order), found + step).otherwise(
-            found
-        )
+        is_passed = cut.isNotNull() & _is_at_or_before_row(cut, order)
+        return F.when(is_passed, found + step).otherwise(found)
 
     steps = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), advance)

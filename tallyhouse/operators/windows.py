@@ -103,7 +103,7 @@ def with_windows(
         name: f.aggregate(F.when(is_own_row, f.value)).over(so_far) for name, f in running.items()
     }
     result = _with_edge_copies(groups, list(nearby.values())).withColumns(columns).where(is_own_row)
-    if running and groups.is_split is not None:
+    if running and groups.cut_count:
         result = _add_earlier_slices(result, groups, running)
     return result.select(*(name for name in rows.columns if name not in functions), *functions)
 
@@ -111,7 +111,7 @@ def with_windows(
 def _with_edge_copies(groups: SlicedGroups, functions: list[Nearby]) -> DataFrame:
     """The rows, plus copies of those that ``functions`` must see from a neighbouring slice."""
     rows = groups.rows.withColumn(_IS_COPY, F.lit(False))
-    if groups.is_split is None:
+    if not groups.cut_count:
         return rows
     if before := max((function.before for function in functions), default=0):
         rows = rows.unionByName(_copy_tails_forward(groups, groups.order, before))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import SchemaChangeError
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish
 
@@ -40,8 +41,11 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch_id`` unless that exists, and return the stored batch."""
-        columns = self.schema.fieldNames()
-        return publish(rows.select(columns), self._batch_path(batch_id), self.partition_by)
+        batch = rows.select(self.schema.fieldNames())
+        given, declared = batch.schema.simpleString(), self.schema.simpleString()
+        if given != declared:
+            raise SchemaChangeError(f"{self.path} holds {declared}, not {given}")
+        return publish(batch, self._batch_path(batch_id), self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""

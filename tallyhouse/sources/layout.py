@@ -19,6 +19,8 @@ from tallyhouse.plans.sizing import broadcast_if_small, parallelism
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish, publish_partitioned
 
+_MIN_FILE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Partitioning(ABC):
@@ -135,6 +137,16 @@ def publish_sorted(rows: DataFrame, path: str, order: Order) -> DataFrame:
     return publish(rows.orderBy(sort_columns(order)), path)
 
 
+def with_file_counts(partitions: DataFrame, file_rows: Column) -> DataFrame:
+    """Add the ``file_count`` that a partition of ``row_count`` rows needs at ``file_rows`` a file.
+
+    A partition that holds much of the table gets more, so that no single task has to write it.
+    """
+    task_share = partitions.agg(F.sum("row_count") / parallelism(partitions.sparkSession)).scalar()
+    limit = F.least(file_rows, F.greatest(task_share, F.lit(_MIN_FILE_ROWS)))
+    return partitions.withColumn("file_count", F.ceil(F.col("row_count") / limit))
+
+
 def publish_merged(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_counts: DataFrame
 ) -> DataFrame:

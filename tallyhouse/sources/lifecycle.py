@@ -13,7 +13,7 @@ from tallyhouse.functions.numbers import ceil_div
 from tallyhouse.operators.windows import row_number, running_sum, with_windows
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.sizing import broadcast_if_small
-from tallyhouse.sources.layout import publish_merged
+from tallyhouse.sources.layout import publish_merged, with_file_counts
 
 
 def with_generations(log: DataFrame, ts: str, id_column: str, max_rows: int) -> DataFrame:
@@ -63,14 +63,13 @@ def apply_retention(
     age_days = F.datediff(utc_date(F.lit(as_of)), "log_date") - 1
     tiered = log.withColumn("log_date", utc_date(ts)).withColumn("tier", policy.tier(age_days))
     periods = materialize(tiered.groupBy("tier", "log_date").agg(F.count("*").alias("row_count")))
-    file_count = F.when(
-        F.col("tier") == "hot", ceil_div(F.col("row_count"), policy.hot_file_rows)
-    ).otherwise(ceil_div(F.col("row_count"), policy.merged_file_rows))
+    is_hot = F.col("tier") == "hot"
+    file_rows = F.when(is_hot, policy.hot_file_rows).otherwise(policy.merged_file_rows)
     stored = publish_merged(
         tiered.where(F.col("tier") != "expired"),
         path,
         ["tier", "log_date"],
-        periods.withColumn("file_count", file_count),
+        with_file_counts(periods, file_rows),
     )
     kept = stored.groupBy("log_date").agg(F.count("*").alias("kept_rows"))
     return (

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.numbers import ceil_div
 from tallyhouse.operators.comparison import fingerprints, verify_same_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.sizing import broadcast_if_small
-from tallyhouse.sources.layout import publish_merged
+from tallyhouse.sources.layout import publish_merged, with_file_counts
 from tallyhouse.sources.parquet import publish
 
 _FILE_ROWS = 2_000_000
@@ -63,7 +62,7 @@ class SnapshotRepository:
         return restored
 
     def _publish(self, rows: DataFrame, path: str, manifest: DataFrame) -> DataFrame:
-        file_counts = manifest.withColumn("file_count", ceil_div(F.col("row_count"), _FILE_ROWS))
+        file_counts = with_file_counts(manifest, F.lit(_FILE_ROWS))
         return publish_merged(rows, path, [self.partition], file_counts)
 
     def _manifest_path(self, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values as js
 from tallyhouse.functions.nested import flattened_match, nested_match
-from tallyhouse.functions.numbers import readable_size, rounded_ratio
+from tallyhouse.functions.numbers import parse_log_position, readable_size, rounded_ratio
 from tallyhouse.functions.ranges import overlaps
 from tallyhouse.operators.comparison import fingerprints
 from tests.support import rows_of
@@ -38,6 +38,11 @@ def test_readable_sizes(spark):
     assert_maps(spark, "size bigint", readable_size, cases)
 
 
+def test_log_positions(spark):
+    cases = [("16/B374D848", 0x16B374D848), ("1/a", 2**32 + 10), ("1/", None), ("x/1", None)]
+    assert_maps(spark, "text string", parse_log_position, cases)
+
+
 def test_touching_and_empty_ranges_do_not_overlap(spark):
     cases = [
         (1, 3, 2, 4, True),

@@ -58,7 +58,7 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large, keys, order):
     plain = [F.row_number(), F.sum(x), F.max(F.struct(x, "id")), F.min(x)]
     plain += [F.lag(x, 40), F.lead(x, 2)]
     expected = [f.over(window) for f in plain] + [F.avg(x).over(window.rowsBetween(-2, 0))]
-    assert slice_groups(skewed, keys, order).is_split is not None
+    assert slice_groups(skewed, keys, order).cut_count > 0
     assert_same_rows(sliced, skewed.select("*", *expected))
 
 

@@ -12,16 +12,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import VerificationError
+from tallyhouse.errors import SchemaChangeError, VerificationError
 from tallyhouse.jobs.activity.storage import YEARLY_PARTITIONS
 from tallyhouse.jobs.fleet.log_storage import apply_log_retention
 from tallyhouse.jobs.shop import storage
 from tallyhouse.plans.lineage import shared_folder
 from tallyhouse.plans.summary import PlanSummary
 from tallyhouse.sources.aliases import Alias, migrate
-from tallyhouse.sources.batches import MergingTable
+from tallyhouse.sources.batches import BatchTable, MergingTable
 from tallyhouse.sources.jdbc import embedded_database
-from tallyhouse.sources.layout import PartitionedTable
+from tallyhouse.sources.layout import PartitionedTable, publish_merged, with_file_counts
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.snapshots import SnapshotRepository
 from tallyhouse.sources.tables import load_table
@@ -144,6 +144,23 @@ def test_snapshots_share_unchanged_partitions_and_stay_restorable(spark, tmp_pat
         repository.restore("wed", str(tmp_path / "damaged"), F.col("part") == 1)
 
 
+def test_a_batch_must_have_the_declared_types(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id int")
+    with pytest.raises(SchemaChangeError):
+        table.append(0, spark.range(3))
+    assert table.batch_ids() == []
+
+
+def test_a_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id", "if(id < 100, 'small', 'large') AS part")
+    sizes = rows.groupBy("part").agg(F.count("*").alias("row_count"))
+    path = tmp_path / "table"
+    stored = publish_merged(rows, str(path), ["part"], with_file_counts(sizes, F.lit(10**6)))
+    files = Counter(file.parent.name for file in file_times(path))
+    assert files["part=small"] == 1 and files["part=large"] > 2
+    assert_same_rows(stored, rows)
+
+
 def test_a_merging_table_folds_its_changes_and_reads_the_past(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
