@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import broadcast_if
 
 _BROADCAST_NODES = 500_000
 _LEVELS_PER_PRUNING = 4
@@ -56,12 +55,15 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     while frontier_size := frontier.count():
         if len(recent) > _LEVELS_PER_PRUNING:
             reached = union_all(recent).select(F.col("node").alias("dst"))
-            edges = materialize(edges.join(reached, "dst", "left_anti"))
+            edges = materialize(salted_join(edges, reached, ["dst"], "left_anti", spread_by="src"))
             finished, recent = finished + recent, []
         if len(finished) > _MAX_RESULT_PARTS:
             finished = [materialize(union_all(finished).hint("rebalance"))]
         sources = frontier.select(F.col("node").alias("src"), (F.col("depth") + 1).alias("depth"))
-        steps = edges.join(broadcast_if(frontier_size <= _BROADCAST_NODES, sources), "src")
+        if frontier_size <= _BROADCAST_NODES:
+            steps = edges.join(F.broadcast(sources), "src")
+        else:
+            steps = salted_join(edges, sources, ["src"], spread_by="dst")
         frontier = materialize(_first_visits(steps, recent))
         recent.append(frontier)
     return union_all(finished + recent)

@@ -10,10 +10,11 @@ same way, and no result depends on them.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,7 +24,6 @@ SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
-_UNSPLIT = -1
 _SLICES_PER_TASK = 2
 _SAMPLES_PER_SLICE = 24
 
@@ -68,8 +68,9 @@ def sort_columns(order: Order) -> list[Column]:
 class SlicedGroups:
     """Rows labelled with a ``SLICE`` number that grows along each split group's order.
 
-    Rows of groups that were left whole all have the same label. ``cut_count`` is at most a small
-    multiple of the session's parallelism, whatever the size of the data, and 0 if nothing is split.
+    The rows of a group that was left whole share one label. ``cut_count`` is 0 if nothing is
+    split. It and ``task_count`` are at most a small multiple of the session's parallelism,
+    whatever the size of the data.
     """
 
     rows: DataFrame
@@ -77,6 +78,7 @@ class SlicedGroups:
     order: list[SortKey]
     is_split: Column
     cut_count: int
+    task_count: int
 
     @property
     def split_rows(self) -> DataFrame:
@@ -86,6 +88,12 @@ class SlicedGroups:
     def whole_rows(self) -> DataFrame:
         return self.rows.where(~self.is_split)
 
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle labelled rows by slice. Hashing could put several large slices in one task."""
+        if self.cut_count:
+            return labelled.repartitionById(self.task_count, SLICE)
+        return labelled.repartition(*self.keys, SLICE)
+
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups:
     """Label ``rows`` so that no (keys, slice) group is much larger than a task's fair share.
@@ -96,30 +104,35 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGr
     keys, order = list(keys), sort_keys(order)
     group_hash = F.xxhash64(F.lit(0), *keys)
     full_order = [*sort_keys(keys), *order]
-    split_groups, cuts = _choose_cuts(rows, group_hash, full_order)
+    row_count = rows.count()
+    slice_rows = _slice_rows(rows.sparkSession, row_count)
+    task_count = math.ceil(row_count / slice_rows)
+    split_groups, cuts = [], []
+    if task_count > 2:
+        split_groups, cuts = _choose_cuts(rows, group_hash, full_order, slice_rows, task_count)
+
     is_split = group_hash.isin(split_groups)
     if keys and not cuts:
-        label = F.lit(_UNSPLIT)
+        label = F.lit(0)
     else:
         cut_type = ArrayType(rows.select([key.name for key in full_order]).schema)
         cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
-        place = _cuts_up_to_row(cut_array, len(cuts), full_order)
-        label = F.when(is_split, place).otherwise(_UNSPLIT) if keys else place
-    return SlicedGroups(rows.withColumn(SLICE, label), keys, order, is_split, len(cuts))
+        label = _cuts_up_to_row(cut_array, len(cuts), full_order)
+        if keys:
+            any_task = F.pmod(group_hash, F.lit(task_count)).cast("int")
+            label = F.when(is_split, label).otherwise(any_task)
+    return SlicedGroups(rows.withColumn(SLICE, label), keys, order, is_split, len(cuts), task_count)
+
+
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    fewest = int_setting(spark, MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
+    return max(fewest, math.ceil(row_count / (_SLICES_PER_TASK * parallelism(spark))))
 
 
 def _choose_cuts(
-    rows: DataFrame, group_hash: Column, order: list[SortKey]
+    rows: DataFrame, group_hash: Column, order: list[SortKey], slice_rows: int, slice_count: int
 ) -> tuple[list[int], list[str]]:
     """The hashes of the groups to split, and their cut points as JSON, in order."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    max_slices = _SLICES_PER_TASK * parallelism(spark)
-    min_rows = int_setting(spark, MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
-    slice_rows = max(min_rows, -(-row_count // max_slices))
-    if row_count < 2 * slice_rows:
-        return [], []
-
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     names = [key.name for key in order]
     as_json = F.to_json(F.struct(*names), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
@@ -127,7 +140,7 @@ def _choose_cuts(
         rows.select(names)
         .sample(stride / slice_rows, seed=0)
         .orderBy(sort_columns(order))
-        .limit(2 * stride * max_slices)
+        .limit(2 * stride * slice_count)
         .select(group_hash.alias("group"), as_json.alias("point"))
         .collect()
     )

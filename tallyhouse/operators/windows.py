@@ -102,7 +102,8 @@ def with_windows(
     columns = {name: f.over(window) for name, f in nearby.items()} | {
         name: f.aggregate(F.when(is_own_row, f.value)).over(so_far) for name, f in running.items()
     }
-    result = _with_edge_copies(groups, list(nearby.values())).withColumns(columns).where(is_own_row)
+    in_slices = groups.distribute(_with_edge_copies(groups, list(nearby.values())))
+    result = in_slices.withColumns(columns).where(is_own_row)
     if running and groups.cut_count:
         result = _add_earlier_slices(result, groups, running)
     return result.select(*(name for name in rows.columns if name not in functions), *functions)

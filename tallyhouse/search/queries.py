@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import STANDARD, Analyzer
 from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
+from tallyhouse.search.analysis import postings
 
 
 @dataclass(frozen=True)
@@ -24,19 +25,13 @@ class QueryTerms:
     @classmethod
     def of(cls, searches: DataFrame, *clauses: str, analyzer: Analyzer = STANDARD) -> QueryTerms:
         """Analyse the text columns ``clauses`` of ``searches``, and measure the result."""
-        terms = F.col("terms")
-        offsets = F.transform(terms, lambda term, offset: F.when(term == F.col("term"), offset))
-        rows = (
+        texts = (
             searches.unpivot("search_id", list(clauses), "clause", "text")
-            .withColumn("terms", analyzer.terms("text"))
-            .withColumn("term", F.explode(F.array_distinct(terms)))
-            .select(
-                "search_id",
-                "clause",
-                "term",
-                F.array_compact(offsets).alias("offsets"),
-                F.size(terms).alias("length"),
-            )
+            .select("search_id", "clause", analyzer.terms("text").alias("terms"))
+            .withColumn("length", F.size("terms"))
+        )
+        rows = postings(texts, "terms", with_positions=True).select(
+            "search_id", "clause", "term", F.col("positions").alias("offsets"), "length"
         )
         return cls(rows, fits_broadcast(rows))
 

@@ -156,7 +156,7 @@ def publish_merged(
     """
     counts = broadcast_if_small(file_counts.select(*partition_by, "file_count"))
     file_number = F.pmod(F.xxhash64(*rows.columns), F.col("file_count"))
-    arranged = lookup(rows, counts, partition_by, "inner").repartition(
-        parallelism(rows.sparkSession), *partition_by, file_number
-    )
+    tasks = parallelism(rows.sparkSession)
+    task = F.pmod(F.hash(*partition_by) + file_number, F.lit(tasks)).cast("int")
+    arranged = lookup(rows, counts, partition_by, "inner").repartitionById(tasks, task)
     return publish(arranged.drop("file_count"), path, partition_by, compression="zstd")

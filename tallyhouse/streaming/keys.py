@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import is_true
 from tallyhouse.keyvalue import lists, strings
 from tallyhouse.keyvalue.commands import after_last
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.windows import first_per_group
 from tallyhouse.plans.lineage import materialize
@@ -43,11 +43,12 @@ class LiveKeys:
 
         is_out_of_order = is_true(F.col("first_new_seq") < F.col("last_seq"))
         resumed = touched.where(F.col("last_seq").isNotNull() & ~is_out_of_order)
-        history = lookup(
+        history = salted_join(
             self._journal.read_unmerged(before=batch_id),
-            touched.where(is_out_of_order),
+            touched.where(is_out_of_order).select(_KEY),
             _KEY,
             "left_semi",
+            spread_by="seq",
         )
         entries = strings.final_entries(
             union_all([strings.as_operations(resumed, F.col("last_seq")), history, arrived])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.changes.log import TRANSACTION, image_columns, row_changes
 from tallyhouse.changes.replay import apply_changes, deciding_changes
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.batches import BatchTable, MergingTable
 from tallyhouse.sources.parquet import publish
 
@@ -44,7 +44,8 @@ class Replica:
             .distinct()
             .withColumn("is_committed", F.lit(True))
         )
-        judged = self._judged.append(batch_id, lookup(waiting, committed, TRANSACTION))
+        marked = salted_join(waiting, committed, TRANSACTION, "left", spread_by="seq")
+        judged = self._judged.append(batch_id, marked)
         self._applied.append(batch_id, judged.where("is_committed"))
 
     def held_back(self, before: int | None = None) -> DataFrame:

@@ -69,6 +69,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert sizes.agg(F.max("count")).first()[0] < 300_000 / 50
 
 
+def test_numbering_a_whole_table_moves_its_rows_once_and_evenly(spark):
+    numbered = windows.with_windows(spark.range(80_000), [], [desc("id")], n=windows.row_number())
+    assert PlanSummary.of(numbered).text.count("hashpartitioning(_slice") == 1, "only the totals"
+    per_task = numbered.where("n + id = 80000").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == 80_000 and max(sizes) < 20_000
+
+
 def test_rank_with_many_ties(skewed, as_if_large):
     ranked = windows.with_rank(skewed, ["key"], [desc("x")], "rank")
     window = Window.partitionBy("key").orderBy(F.desc_nulls_last("x"))
