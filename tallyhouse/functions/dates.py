@@ -11,7 +11,8 @@ SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
 
-_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_YEAR = r"(?!0000)[0-9]{4}"
+_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = r"[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
 
@@ -20,7 +21,7 @@ DATE_FORMATS = {
     "epoch_millis": r"[0-9]{1,14}",
     "iso": rf"{_DAY}T{_TIME}(\.[0-9]{{1,6}})?(Z|{_OFFSET})?",
     "datetime": rf"{_DAY} {_TIME}",
-    "date": r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",
+    "date": rf"{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}",
 }
 
 

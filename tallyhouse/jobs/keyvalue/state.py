@@ -53,7 +53,10 @@ def replay_hashes(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 @job
 def set_algebra(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Answer every logged intersection, union and difference from the final sets."""
+    """Answer every logged intersection, union and difference from the final sets.
+
+    The members are stored too, and ``sets.with_membership`` answers lookups from that table.
+    """
     log = load_table(spark, data_dir, "command_log")
     members = publish(sets.set_members(log), f"{output_folder(spark, out_dir, 'sets')}/set_members")
     answers = sets.evaluate_set_requests(log, members)

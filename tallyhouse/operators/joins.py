@@ -17,6 +17,7 @@ DEFAULT_TILE_ROWS = 1_000
 
 _HOT_KEY_SHARE = 0.01
 _HOT_KEY_SAMPLE = 0.05
+_SALTS_PER_TASK = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,7 +56,9 @@ def salted_join(
     """
     if is_broadcast_by_default(table):
         return rows.join(table, list(keys), how)
-    key_hash, salts = F.xxhash64(*keys), 4 * parallelism(rows.sparkSession)
+    # Equal keys hash alike only if they have the same type on both sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = _SALTS_PER_TASK * parallelism(rows.sparkSession)
     sample = (rows if keys_like is None else keys_like).select(*keys).sample(_HOT_KEY_SAMPLE, 0)
     hot_hashes = sample.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_KEY_SHARE).first()
     is_hot = key_hash.isin(hot_hashes[0])

@@ -19,6 +19,9 @@ from tallyhouse.sources.parquet import publish
 # statistics are those of the whole field, so the corpus is tokenised only once.
 _WHOLE_TEXT = ""
 
+_BUCKET = "term_bucket"
+_BUCKET_COUNT = 32
+
 
 @dataclass(frozen=True)
 class TextIndex:
@@ -37,11 +40,16 @@ class TextIndex:
     ) -> TextIndex:
         """Index the text columns ``fields`` with positions, and store the index at ``path``.
 
-        Every file is sorted by term, so a lookup reads only the pages that hold its terms.
+        Postings lie in one folder per hash of the term and are sorted by term, so a lookup opens
+        only the folders of its terms, and in those only the pages that hold them.
         """
         entries = _all_entries(docs, fields, analyzer, with_positions=True)
-        stored = publish(entries.sortWithinPartitions("term"), f"{path}/postings")
-        index = cls._from_entries(stored)
+        arranged = (
+            entries.withColumn(_BUCKET, _bucket_of(F.col("term")))
+            .hint("rebalance", _BUCKET)
+            .sortWithinPartitions(_BUCKET, "term")
+        )
+        index = cls._from_entries(publish(arranged, f"{path}/postings", [_BUCKET]))
         return replace(
             index,
             terms=publish(index.terms.sortWithinPartitions("term"), f"{path}/terms"),
@@ -92,7 +100,10 @@ class TextIndex:
     def narrowed_to(self, terms: Collection[str]) -> TextIndex:
         """The part of the index for a few known terms; the filter reaches the file reader."""
         is_wanted = F.col("term").isin(*terms)
-        return TextIndex(self.postings.where(is_wanted), self.terms.where(is_wanted), self.fields)
+        chosen = self.postings.where(is_wanted)
+        if _BUCKET in chosen.columns:
+            chosen = chosen.where(F.col(_BUCKET).isin([_bucket_of(F.lit(term)) for term in terms]))
+        return TextIndex(chosen, self.terms.where(is_wanted), self.fields)
 
     def term_vectors(self, doc_ids: DataFrame | None = None) -> DataFrame:
         """The postings of ``doc_ids``, or of all documents, with their terms' statistics."""
@@ -102,6 +113,10 @@ class TextIndex:
         return salted_join(chosen, self.terms, ["field", "term"], "left", spread_by="doc_id")
 
 
+def _bucket_of(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_BUCKET_COUNT))
+
+
 def _tokenized(docs: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
     """Per document and field, its length ``dl`` and its ``tokens`` followed by ``_WHOLE_TEXT``."""
     marked = F.when(F.size("tokens") > 0, F.array_append("tokens", _WHOLE_TEXT))

@@ -23,8 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "tallyhouse-tests",
         master="local[8]",
         settings={
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",

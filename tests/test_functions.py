@@ -7,11 +7,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values as js
+from tallyhouse.functions.dates import date_format_name, parse_instant
 from tallyhouse.functions.nested import flattened_match, nested_match
 from tallyhouse.functions.numbers import parse_log_position, readable_size, rounded_ratio
 from tallyhouse.functions.ranges import overlaps
 from tallyhouse.operators.comparison import fingerprints
-from tests.support import rows_of
+from tests.support import rows_of, utc
 
 
 def assert_maps(spark, schema, function, cases):
@@ -38,6 +39,11 @@ def test_readable_sizes(spark):
     assert_maps(spark, "size bigint", readable_size, cases)
 
 
+def test_impossible_days_are_no_instants(spark):
+    cases = [("2024-2-29", utc(2024, 2, 29)), ("2025-2-29", None), ("0000-01-01", None)]
+    assert_maps(spark, "t string", lambda text: parse_instant(text, date_format_name(text)), cases)
+
+
 def test_log_positions(spark):
     cases = [("16/B374D848", 0x16B374D848), ("1/a", 2**32 + 10), ("1/", None), ("x/1", None)]
     assert_maps(spark, "text string", parse_log_position, cases)

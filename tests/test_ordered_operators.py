@@ -173,6 +173,12 @@ def test_a_salted_join_deals_hot_keys_out_over_the_tasks(spark, as_if_large, how
         assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.25
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, as_if_large):
+    rows = spark.range(2_000).selectExpr("int(id % 2) AS key", "id")
+    table = spark.range(2).toDF("key")
+    assert salted_join(rows, table, ["key"], spread_by="id").count() == 2_000
+
+
 def test_a_lookup_of_an_aggregate_lets_spark_split_the_hot_key(spark, as_if_large):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     eager_to_split = {

@@ -58,7 +58,8 @@ def test_phrases_count_overlapping_occurrences(spark, stored_index):
 def test_term_vectors_of_chosen_documents(spark, stored_index):
     chosen = spark.createDataFrame([(3,)], "doc_id bigint")
     vectors = stored_index.narrowed_to(["a", "oak"]).term_vectors(chosen)
-    assert "In(term" in PlanSummary.of(vectors).pushed_filters
+    plan = PlanSummary.of(vectors)
+    assert "In(term" in plan.pushed_filters and "term_bucket" in plan.partition_filters
     assert_same_rows(vectors.select("term", "positions", "df", "ttf"), [("a", [0, 1, 2], 4, 6)])
 
 
