@@ -22,8 +22,6 @@ class Strings:
     def __init__(self, log: list[dict]) -> None:
         self.values, self.deadlines, self.conditional_writes, self.reads = {}, {}, [], []
         for seq, now, cmd, key, args in in_order(log):
-            if key in self.deadlines and self.deadlines[key] <= now:
-                self._remove(key)
             self._execute(seq, now, cmd, key, args)
 
     def live(self, as_of: datetime) -> list[tuple]:
@@ -31,20 +29,24 @@ class Strings:
         return [entry for entry in entries if entry[2] is None or entry[2] > as_of]
 
     def _execute(self, seq, now, cmd, key, args) -> None:
-        value = self.values.get(key)
+        has_expired = key in self.deadlines and self.deadlines[key] <= now
+        value = None if has_expired else self.values.get(key)
         if cmd == "GET":
             self.reads.append((seq, key, value))
         elif cmd == "SET" and args and None not in args:
             self._set(seq, now, key, args)
         elif cmd in ("INCR", "DECR", "CAPINCR"):
+            self._expire(key, now)
             number = 0 if value is None else integer(value)
             if number is not None and (cmd != "CAPINCR" or number < 100):
                 self.values[key] = str(number + (-1 if cmd == "DECR" else 1))
-        elif cmd == "EXPIRE" and len(args) == 1 and None not in (value, integer(args[0])):
-            self.deadlines[key] = now + timedelta(seconds=int(args[0]))
+        elif cmd == "EXPIRE" and len(args) == 1 and integer(args[0]) is not None:
+            self._expire(key, now)
+            if value is not None:
+                self.deadlines[key] = now + timedelta(seconds=int(args[0]))
         elif cmd == "DELIFEQ" and len(args) == 1:
             self.conditional_writes.append((seq, key, cmd, value, value == args[0]))
-            if value == args[0]:
+            if value in (None, args[0]):
                 self._remove(key)
         elif cmd in ("DEL", "UNLINK"):
             self._remove(key)
@@ -56,6 +58,7 @@ class Strings:
                 condition = option
             elif option != "EX" or (seconds := integer(next(options, None))) is None:
                 return
+        self._expire(key, now)
         applies = {None: True, "NX": key not in self.values, "XX": key in self.values}[condition]
         if condition:
             self.conditional_writes.append((seq, key, condition, self.values.get(key), applies))
@@ -65,6 +68,10 @@ class Strings:
             if seconds is not None:
                 self.deadlines[key] = now + timedelta(seconds=seconds)
 
+    def _expire(self, key, now) -> None:
+        if key in self.deadlines and self.deadlines[key] <= now:
+            self._remove(key)
+
     def _remove(self, key) -> None:
         self.values.pop(key, None)
         self.deadlines.pop(key, None)

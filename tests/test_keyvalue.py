@@ -157,6 +157,17 @@ def test_a_key_is_absent_exactly_from_its_deadline(spark):
     assert_same_rows(outcomes, [(1, False), (2, True)])
 
 
+@pytest.mark.parametrize(
+    ("last", "is_kept"), [("GET", True), ("LPOP", True), ("SET", True), ("DELIFEQ b", False)]
+)
+def test_only_a_well_formed_write_removes_an_expired_key(spark, last, is_kept):
+    log = one_key_log(["SET a EX 1", last])
+    before_the_deadline = log[0]["ts"]
+    live = rows_of(strings.live_strings(as_frame(spark, log), before_the_deadline))
+    assert bool(live) == is_kept
+    assert_same_rows(live, model.Strings(log).live(before_the_deadline))
+
+
 def test_a_hash_counter_stops_once_it_has_nineteen_digits(spark):
     log = one_key_log(["HSET n 999999999999999999", "HINCRBY n 1", "HINCRBY n -5", "HINCRBY m 2"])
     fields = hashes.hash_fields(as_frame(spark, log))
