@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.common import AS_OF
+from tallyhouse.llm.archiving import PAGE_ID_HEADER, page_records, resolve_revisits
+from tallyhouse.llm.chat import audit_digests, format_conversations, text_parts
 from tallyhouse.llm.mixing import measure_sizes, plan_mix
+from tallyhouse.llm.neighbours import VectorIndex
+from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.pseudo_likelihood import MaskedLanguageModel
+from tallyhouse.llm.quality_classifier import QualityClassifier
 from tallyhouse.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from tallyhouse.llm.secret_scan import PATTERNS, scan_secrets
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import load
+from tallyhouse.llm.warc_source import read_warc, write_warc
 from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.plans.lineage import fresh_folder
+from tallyhouse.sources.parquet import set_aside
+
+QUALITY_THRESHOLD = 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others that an index of all of them finds."""
+    embeddings = load(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return VectorIndex.build(embeddings).search(queries, k=10)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +70,12 @@ def plan_rotating_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(sizes, sources.withColumn("weight", (F.col("place") - 1) % 3 + 1))
 
 
+def audit_text_chats(messages: DataFrame) -> DataFrame:
+    """Format ``messages(conv_id, turn, role, text)``, and digest what can be read back."""
+    typed = messages.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
+    return audit_digests(format_conversations(typed))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its measurements, and what the base and the current policy make of them."""
     ledger = build_ledger(load(spark, data_dir, "documents"), fresh_folder(spark, "rule-ledger"))
@@ -70,3 +97,71 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal, and the first id among its near copies."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and tell from the archives each one's payload and where it is stored."""
+    folder = fresh_folder(spark, "archives")
+    write_warc(page_records(load(spark, data_dir, "pages"), AS_OF), folder)
+
+    is_page = F.col("record_type").isin("response", "revisit")
+    links = ["record_type", "record_id", "refers_to"]
+    records = read_warc(spark, folder, is_page, [*links, "headers", "payload"])
+    page_id = F.col("headers")[PAGE_ID_HEADER].cast("long")
+    of_payload = {
+        "stored_by": page_id,
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    summaries = records.withColumns({"page_id": page_id, **of_payload}).drop("headers", "payload")
+    return resolve_revisits(set_aside(summaries), list(of_payload)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("stored_by")).alias("refers_to"),
+    )
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how well a masked language model of the whole corpus predicts its tokens."""
+    docs = load(spark, data_dir, "documents")
+    return MaskedLanguageModel.fit(docs).score(docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score and verdict, and whether it was held out of training."""
+    docs = load(spark, data_dir, "documents")
+    classifier = fit_quality_classifier(docs, load(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return classifier.score(docs).select("doc_id", _is_held_out(), "score", predicted)
+
+
+def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """Learn from four fifths of the labels; the others are held out to measure accuracy."""
+    return QualityClassifier.fit(docs, labels.where(~_is_held_out()))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stretch of each document's tokens lies in sequences of 1024."""
+    return pack_with_checksums(load(spark, data_dir, "documents")).drop("ids")
+
+
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces with a CRC-32 of their ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer_path, window=1024, separator_id=0).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "occurrence",
+        "ids",
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")

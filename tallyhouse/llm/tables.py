@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.operators.windows import first_per_group
-from tallyhouse.sources.tables import load_for_parsing, table_path
-
-SCHEMAS = {
-    "embeddings": "vec_id bigint, embedding array<double>",
-    "labels": "doc_id bigint, quality bigint, toxic bigint",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
+from tallyhouse.sources.tables import SCHEMAS, load_for_parsing, table_path
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages`` or one of the tables in ``SCHEMAS``."""
+    """Read one table of a corpus.
+
+    They are ``documents(doc_id, text, lang, source, n_chars)``, ``pages(page_id, url, html)``,
+    ``labels(doc_id, quality)``, ``embeddings(vec_id, embedding)`` and ``conversations(conv_id,
+    turn, role, text)``. The last three keep the number types that they were stored with.
+    """
     if name in SCHEMAS:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return load_for_parsing(spark, data_dir, name)
+        return load_for_parsing(spark, data_dir, name)
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -28,6 +27,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
 
 
+def seeded_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
+    """The ``size`` rows whose ids hash lowest, in that order, whatever the partitioning.
+
+    Rows with no real chance are dropped at the scan, so that the final sort stays small.
+    """
+    draw = F.xxhash64(F.lit(seed), id_column)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``copies(doc_id, copies)`` says.
 
