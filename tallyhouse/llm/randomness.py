@@ -72,9 +72,13 @@ def log_p_values(value: Column, encoding: Column) -> Column:
 
 
 def combined_p_value(tests: Column) -> Column:
-    """Fisher's combination of the four tests: a chi-squared tail with 8 degrees of freedom."""
-    surprise = let(tests, lambda t: -(t.class_mix + t.uniformity + t.runs + t.serial))
-    return let(surprise, lambda s: F.exp(-s) * (1 + s + s**2 / 2 + s**3 / 6))
+    """Fisher's combination of the four tests, scaled for their dependence as Brown proposed.
+
+    Runs and serial correlation overlap, so the four count as two: half the statistic is held
+    against a chi-squared distribution with 4 degrees of freedom, which errs on the safe side.
+    """
+    surprise = let(tests, lambda t: -(t.class_mix + t.uniformity + t.runs + t.serial) / 2)
+    return let(surprise, lambda s: F.exp(-s) * (1 + s))
 
 
 def false_discovery_cutoff(p_values: Column, rate: float) -> Column:
