@@ -95,17 +95,20 @@ class SlicedGroups:
         return labelled.repartition(*self.keys, SLICE)
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, min_rows: int = DEFAULT_MIN_SLICE_ROWS
+) -> SlicedGroups:
     """Label ``rows`` so that no (keys, slice) group is much larger than a task's fair share.
 
     Rows that tie in ``order`` share a slice, so end the order with a unique column. ``rows`` is
-    read twice here and again by the caller; materialize it first if it is costly.
+    read twice here and again by the caller; materialize it first if it is costly. Slices aim at
+    no fewer than ``min_rows``, unless the session says otherwise.
     """
     keys, order = list(keys), sort_keys(order)
     group_hash = F.xxhash64(F.lit(0), *keys)
     full_order = [*sort_keys(keys), *order]
     row_count = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, row_count)
+    slice_rows = _slice_rows(rows.sparkSession, row_count, min_rows)
     task_count = math.ceil(row_count / slice_rows)
     split_groups, cuts = [], []
     if task_count > 2:
@@ -124,8 +127,8 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGr
     return SlicedGroups(rows.withColumn(SLICE, label), keys, order, is_split, len(cuts), task_count)
 
 
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    fewest = int_setting(spark, MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
+def _slice_rows(spark: SparkSession, row_count: int, min_rows: int) -> int:
+    fewest = int_setting(spark, MIN_SLICE_ROWS_SETTING, min_rows)
     return max(fewest, math.ceil(row_count / (_SLICES_PER_TASK * parallelism(spark))))
 
 

@@ -92,11 +92,15 @@ def with_windows(
 
     ``order`` must be unique within a group. With no keys the whole table is one group.
     """
-    groups = slice_groups(rows, keys, order)
+    return over_slices(slice_groups(rows, keys, order), **functions)
+
+
+def over_slices(groups: SlicedGroups, /, **functions: Running | Nearby) -> DataFrame:
+    """``with_windows`` for groups that the caller has sliced."""
     running = {name: f for name, f in functions.items() if isinstance(f, Running)}
     nearby = {name: f for name, f in functions.items() if isinstance(f, Nearby)}
 
-    window = Window.partitionBy(*keys, SLICE).orderBy(sort_columns(order))
+    window = Window.partitionBy(*groups.keys, SLICE).orderBy(sort_columns(groups.order))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_own_row = ~F.col(_IS_COPY)
     columns = {name: f.over(window) for name, f in nearby.items()} | {
@@ -106,7 +110,8 @@ def with_windows(
     result = in_slices.withColumns(columns).where(is_own_row)
     if running and groups.cut_count:
         result = _add_earlier_slices(result, groups, running)
-    return result.select(*(name for name in rows.columns if name not in functions), *functions)
+    kept = (name for name in groups.rows.columns if name not in (SLICE, *functions))
+    return result.select(*kept, *functions)
 
 
 def _with_edge_copies(groups: SlicedGroups, functions: list[Nearby]) -> DataFrame:
