@@ -1 +1 @@
-"""Helpers that shape and inspect physical plans: lineage cuts, sizing and plan summaries."""
+"""Helpers that shape physical plans: lineage cuts and sizing."""

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tallyhouse.jobs.catalog import all_jobs, equivalent_sql
-from tallyhouse.plans.summary import PlanSummary
+from tests.plan_summary import PlanSummary
 from tests.support import (
     AS_IF_LARGE,
     FAR_FROM_UTC,

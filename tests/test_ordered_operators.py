@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import lookup, salted_join, tiled_join
 from tallyhouse.operators.ordered_joins import asof_join, overlap_join, self_overlaps
 from tallyhouse.operators.paging import all_pages, page_after
 from tallyhouse.operators.slicing import SLICE, SortKey, desc, slice_groups, sort_columns
-from tallyhouse.plans.summary import PlanSummary
+from tests.plan_summary import PlanSummary
 from tests.support import assert_same_rows, rows_of, settings
 
 

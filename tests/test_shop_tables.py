@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.shop import instalments, loading, reports, signups
 from tallyhouse.jobs.shop.order_documents import denormalize_order_documents
 from tallyhouse.operators.table_changes import TableRules, update_where
-from tallyhouse.plans.summary import PlanSummary
 from tallyhouse.sources.tables import load_table
+from tests.plan_summary import PlanSummary
 from tests.support import assert_same_rows, read_rows, rows_of, settings, write_tables
 
 

@@ -17,7 +17,6 @@ from tallyhouse.jobs.activity.storage import YEARLY_PARTITIONS
 from tallyhouse.jobs.fleet.log_storage import apply_log_retention
 from tallyhouse.jobs.shop import storage
 from tallyhouse.plans.lineage import shared_folder
-from tallyhouse.plans.summary import PlanSummary
 from tallyhouse.sources.aliases import Alias, migrate
 from tallyhouse.sources.batches import BatchTable, MergingTable
 from tallyhouse.sources.jdbc import embedded_database
@@ -25,6 +24,7 @@ from tallyhouse.sources.layout import PartitionedTable, publish_merged, with_fil
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.snapshots import SnapshotRepository
 from tallyhouse.sources.tables import load_table
+from tests.plan_summary import PlanSummary
 from tests.support import assert_same_rows, rows_of, settings
 
 
