@@ -7,3 +7,7 @@ class VerificationError(RuntimeError):
 
 class SchemaChangeError(ValueError):
     """A batch would change the type of a column that is already stored."""
+
+
+class OutputConflictError(RuntimeError):
+    """An output folder holds the results of another job, other parameters or other input."""

@@ -10,6 +10,7 @@ from tallyhouse.jobs.common import job, output_folder
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.summaries import merge_summaries, summarize
 from tallyhouse.operators.windows import top_per_group
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.batches import BatchTable
 from tallyhouse.sources.tables import load_table
 
@@ -51,12 +52,24 @@ def activity_rollup(
     """Store daily summaries per activity type, and report the months from those alone.
 
     To merge in new rows, run it on just those with the same ``out_dir`` and the next load number.
+    A ledger of ids keeps a row that an earlier load had from counting again; only its entries for
+    the dates of the new load are read.
     """
-    day = ["activity_date", "activity_type"]
-    log = once_each(load_table(spark, data_dir, "activity_log"), *day, "points", "user_id")
-    daily = summarize(log, day, measure="points", entity="user_id")
-    path = f"{output_folder(spark, out_dir, 'activity-rollup')}/daily_summaries"
-    stored = BatchTable(spark, path, daily.schema)
+    out_dir = output_folder(spark, out_dir, "activity-rollup")
+    day, entry = ["activity_date", "activity_type"], ["activity_date", "log_id"]
+    log = load_table(spark, data_dir, "activity_log")
+    ledger = BatchTable(spark, f"{out_dir}/counted_ids", log.select(entry).schema)
+    new_rows = once_each(log, *day, "points", "user_id")
+    if other_loads := [number for number in ledger.batch_ids() if number != load_number]:
+        first, last = log.agg(F.min("activity_date"), F.max("activity_date")).first()
+        counted = ledger.read_batches(other_loads)
+        in_period = counted.where(F.col("activity_date").between(F.lit(first), F.lit(last)))
+        new_rows = new_rows.join(in_period, "log_id", "left_anti")
+    new_rows = materialize(new_rows)
+    ledger.append(load_number, new_rows.sortWithinPartitions(entry))
+
+    daily = summarize(new_rows, day, measure="points", entity="user_id")
+    stored = BatchTable(spark, f"{out_dir}/daily_summaries", daily.schema)
     stored.append(load_number, daily)
     return merge_summaries(stored.read(), [month_start(), "activity_type"]).select(
         "month_start",

@@ -26,7 +26,7 @@ def equivalent_sql(function: Job) -> str | None:
 
     ``{{folder/name}}`` in such a file stands for the shared common table expressions in that file.
     """
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")
     return _expanded(path) if path.exists() else None
 
 

@@ -12,7 +12,7 @@ from tallyhouse.documents.evolution import EvolvingCollection
 from tallyhouse.documents.inference import infer_fields
 from tallyhouse.documents.mapping import Instant, Integer, ListOf, Money, Record, Text
 from tallyhouse.documents.store import DocumentStore
-from tallyhouse.jobs.common import job, output_folder
+from tallyhouse.jobs.common import incremental_job, job, output_folder
 from tallyhouse.sources.bulk_files import document_lines, parsed_documents
 from tallyhouse.sources.landed_files import read_folder
 from tallyhouse.sources.parquet import publish
@@ -34,7 +34,7 @@ FIRST_GENERATION = Record({"product_id": Text(), "name": Text()})
 SECOND_GENERATION = Record({**FIRST_GENERATION.fields, "stock_count": Integer("bigint")})
 
 
-@job
+@incremental_job
 def bulk_ingest_documents(
     spark: SparkSession,
     data_dir: str,

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import VerificationError
-from tallyhouse.jobs.common import AS_OF, job, output_folder
+from tallyhouse.jobs.common import AS_OF, job, output_folder, publish_report
 from tallyhouse.operators import constraints
 from tallyhouse.operators.constraints import Check, ForeignKey, in_range, one_of
 from tallyhouse.operators.joins import union_all
@@ -19,8 +18,6 @@ from tallyhouse.sources.batches import BatchTable
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.tables import load_table
 
-logger = logging.getLogger(__name__)
-
 USER_STATUSES = ("active", "inactive", "suspended")
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 MAX_AGE = 255
@@ -97,15 +94,19 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_users_returning(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Make every active user a year older, and return the updated rows with their old age."""
+    """Make every active user a year older, and return the updated rows with their old age.
+
+    Their number is stored in ``report``.
+    """
+    out_dir = output_folder(spark, out_dir, "updated-users")
     change = update_where(
         load_table(spark, data_dir, "app_users"),
         F.col("status") == "active",
         {"age": F.col("age").cast("bigint") + 1},
         TableRules("user_id", on_update={"updated_at": F.lit(as_of)}),
     )
-    publish(change.next_state, f"{output_folder(spark, out_dir, 'updated-users')}/app_users")
-    logger.info("updated %d users", change.affected.count())
+    publish(change.next_state, f"{out_dir}/app_users")
+    publish_report(spark, out_dir, updated_rows=change.affected.count())
     old_age = F.col("old.age").cast("bigint").alias("old_age")
     return change.affected.select("user_id", "username", old_age, "age", "updated_at")
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.common import AS_OF, job, output_folder
+from tallyhouse.jobs.common import AS_OF, job, output_folder, publish_report
 from tallyhouse.jobs.shop.loading import MAX_AGE, USER_STATUSES
 from tallyhouse.operators import constraints
 from tallyhouse.operators.joins import salted_join, tiled_join, union_all
@@ -17,8 +16,6 @@ from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.tables import load_table
 
-logger = logging.getLogger(__name__)
-
 _ORDER_SENT = ["ts", "log_id"]
 
 
@@ -75,14 +72,18 @@ def upsert_users(
 def insert_new_users(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Insert the first complete form of each username that is still free; return the new users."""
+    """Insert the first complete form of each username that is still free; return the new users.
+
+    The numbers of inserted users and of skipped forms are stored in ``report``.
+    """
+    out_dir = output_folder(spark, out_dir, "inserted-users")
     complete = _forms(spark, data_dir).dropna(subset=["username", "email"])
     forms = complete.fillna("active", ["status"])
     users = load_table(spark, data_dir, "app_users")
     change = insert_ignore(users, forms, ["username"], _ORDER_SENT, _user_rules(as_of))
-    publish(change.next_state, f"{output_folder(spark, out_dir, 'inserted-users')}/app_users")
+    publish(change.next_state, f"{out_dir}/app_users")
     inserted, proposed = change.affected.count(), forms.select("log_id").distinct().count()
-    logger.info("inserted %d users and skipped %d forms", inserted, proposed - inserted)
+    publish_report(spark, out_dir, inserted_rows=inserted, skipped_forms=proposed - inserted)
     return change.affected.select(
         "user_id", "username", "email", "status", "age", "country_code", "created_at"
     )

@@ -30,6 +30,19 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 
+    def version(self) -> list[int] | None:
+        """Bytes, files and the time of the last change, which differ once anything is rewritten."""
+        if not self.exists():
+            return None
+        summary = self._system.getContentSummary(self._location)
+        changed_at = self._system.getFileStatus(self._location).getModificationTime()
+        # Object stores make up the time of a folder.
+        is_real_time = self._system.getUri().getScheme() in ("file", "hdfs", "viewfs")
+        return [summary.getLength(), summary.getFileCount(), changed_at if is_real_time else 0]
+
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._location, name))
+
     def staging_path(self) -> str:
         """A new path beside this one that Spark's readers ignore."""
         return f"{self._location.getParent().toString()}/_staging-{uuid.uuid4().hex}"

@@ -54,8 +54,9 @@ def test_monthly_rollup(spark, data_dir):
 
 def test_new_rows_merge_into_a_rollup_without_the_old_ones(spark, awkward_dir, tmp_path_factory):
     log, out_dir = read_rows(awkward_dir, "activity_log"), str(tmp_path_factory.mktemp("rollup"))
-    for number in range(2):
-        rows = [row for row in log if row["log_id"] % 2 == number]
+    loads = [log[:400], log[400:]]
+    assert {row["log_id"] for row in loads[0]} & {row["log_id"] for row in loads[1]}
+    for number, rows in enumerate(loads):
         load = write_tables(tmp_path_factory.mktemp("load"), activity_log=rows)
         months = activity_rollup(spark, load, load_number=number, out_dir=out_dir)
     assert_last_column_is_near(months, run_sql(EXACT_MONTHS, awkward_dir)[1])
