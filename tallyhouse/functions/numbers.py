@@ -52,6 +52,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def parse_bigint(text: Column) -> Column:
+    """The value of an optional minus followed by digits, if it fits 64 bits; else null."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def parse_log_position(text: Column) -> Column:
     """The byte offset meant by two hexadecimal halves such as ``16/B374D848``; else null.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.common import AS_OF, job, output_folder
-from tallyhouse.keyvalue.rewrite import MAX_ELEMENTS_PER_COMMAND, rewrite_log
+from tallyhouse.keyvalue.rewrite import CHUNK_ELEMENTS, rewrite_log
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources import command_files
 from tallyhouse.sources.landed_files import read_folder
@@ -41,18 +41,19 @@ def rewrite_command_log(
     data_dir: str,
     *,
     as_of: datetime = AS_OF,
-    max_elements: int = MAX_ELEMENTS_PER_COMMAND,
+    chunk_elements: int = CHUNK_ELEMENTS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write command files with the fewest commands that rebuild the store; return those commands.
+    """Write the fewest commands that rebuild the store, and return them in chunks.
 
-    The files are to be read in the order of their names. Times to live count from ``as_of``.
+    Joined in the order of their names, the written parts are one command file. Deadlines are
+    absolute in it, so it can be loaded at any later time.
     """
-    encoded = command_files.encode_command(F.col("cmd"), F.col("cache_key"), F.col("args"))
-    rewritten = rewrite_log(load_table(spark, data_dir, "command_log"), as_of, max_elements)
-    commands = materialize(rewritten).withColumn("encoded", encoded)
+    rewritten = rewrite_log(load_table(spark, data_dir, "command_log"), as_of, chunk_elements)
+    parts = map(F.col, ["cmd", "cache_key", "arg_count", "chunk", "args"])
+    commands = materialize(rewritten).withColumn("encoded", command_files.encode_chunk(*parts))
     command_files.publish_command_files(
-        commands.orderBy("seq").select("encoded"),
+        commands.orderBy("seq", "chunk").select("encoded"),
         f"{output_folder(spark, out_dir, 'rewritten-log')}/command_files",
     )
     return commands

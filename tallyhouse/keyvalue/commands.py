@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.plans.lineage import materialize
 
 DELETES = ("DEL", "UNLINK")
 
@@ -28,6 +29,19 @@ def since_last_delete(log: DataFrame, *names: str) -> DataFrame:
     return after_last(commands_named(log, *names), commands_named(log, *DELETES))
 
 
+def split_by_key(
+    commands: DataFrame, matters: Column, is_plain: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The commands of the plain keys, and those of the keys that need a replay in order.
+
+    Both conditions are aggregates over a key's commands. A key that does not matter is in neither.
+    """
+    kinds = commands.groupBy("cache_key").agg(F.when(matters, is_plain).alias("_is_plain"))
+    labelled = materialize(salted_join(commands, kinds.dropna(), ["cache_key"], spread_by="seq"))
+    plain, others = labelled.where("_is_plain"), labelled.where("NOT _is_plain")
+    return plain.drop("_is_plain"), others.drop("_is_plain")
+
+
 def argument_pairs(commands: DataFrame, first: str, second: str) -> DataFrame:
     """One row per pair of arguments, in the order of ``seq`` and ``pair_no``.
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_integer
-from tallyhouse.keyvalue.commands import DELETES, argument, commands_named
+from tallyhouse.keyvalue.commands import DELETES, argument, commands_named, split_by_key
 from tallyhouse.operators.folds import Rule, Trial, fold_by_key
+from tallyhouse.operators.windows import row_number, with_windows
 
 DEFAULT_CAP = 100
 STEPS = ("INCR", "DECR", "CAPINCR")
@@ -102,10 +103,19 @@ def quota_outcomes(log: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """For every CAPINCR, whether it was ``accepted`` and the counter's ``value_after`` it.
 
     Counters start at 0. INCR and DECR ignore the cap, a SET of just an integer assigns it, and
-    a delete resets to 0.
+    a delete resets to 0. A key with nothing but requests accepts the first ``cap`` of them, so
+    only those with other commands too are replayed.
     """
     cmd = F.col("cmd")
     assigned = F.when(cmd == "SET", parse_integer(argument(0, of=1))).otherwise(0)
     commands = commands_named(log, "SET", *STEPS, *DELETES).withColumn("assigned", assigned)
-    well_formed = commands.dropna(subset=["assigned"])
-    return fold_by_key(well_formed, ["cache_key"], ["seq"], _QuotaRule(cap))
+    is_request = cmd == "CAPINCR"
+    well_formed = commands.select("cache_key", *_QuotaRule.inputs).dropna(subset=["assigned"])
+    plain, others = split_by_key(well_formed, F.bool_or(is_request), F.bool_and(is_request))
+    counted = with_windows(plain, ["cache_key"], ["seq"], number=row_number()).select(
+        "cache_key",
+        "seq",
+        (F.col("number") <= cap).alias("accepted"),
+        F.least("number", F.lit(max(cap, 0))).alias("value_after"),
+    )
+    return counted.unionByName(fold_by_key(others, ["cache_key"], ["seq"], _QuotaRule(cap)))

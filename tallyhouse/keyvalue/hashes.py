@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_integer, wide
 from tallyhouse.keyvalue.commands import argument, argument_pairs, since_last_delete
 from tallyhouse.operators.joins import lookup, salted_join
-from tallyhouse.operators.nesting import NESTING_LIMIT, nest_children
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.windows import first_per_group, running_sum, with_windows
 from tallyhouse.plans.lineage import materialize
@@ -69,15 +68,13 @@ def _totals(steps: DataFrame) -> DataFrame:
     )
 
 
-def as_maps(fields: DataFrame, limit: int = NESTING_LIMIT) -> DataFrame:
-    """One row per hash, with ``fields`` as a map from field to value and its ``field_count``.
+def as_maps(fields: DataFrame) -> DataFrame:
+    """One row per hash, with all its ``fields`` as a map from field to value and ``field_count``.
 
-    A hash with more than ``limit`` fields has a null map; read that one from the long table.
+    This is a view for lookups, not a form to store: a filter on ``cache_key`` reaches the scan of
+    the long table, so only the hashes that are asked for are ever gathered.
     """
-    keys = fields.select("cache_key").distinct()
-    nested = nest_children(keys, fields, "cache_key", "entries", F.struct("field", "value"), limit)
-    return nested.select(
-        "cache_key",
-        F.map_from_entries("entries").alias("fields"),
-        F.coalesce("excess_children", F.size("entries")).alias("field_count"),
+    entries = F.sort_array(F.collect_list(F.struct("field", "value")))
+    return fields.groupBy("cache_key").agg(
+        F.map_from_entries(entries).alias("fields"), F.count("*").alias("field_count")
     )

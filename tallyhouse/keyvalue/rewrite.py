@@ -7,50 +7,65 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import SECOND_US, micros_between
-from tallyhouse.functions.numbers import ceil_div
+from tallyhouse.functions.dates import SECOND_US
+from tallyhouse.functions.numbers import floor_div, wide
 from tallyhouse.keyvalue.boards import board_scores
 from tallyhouse.keyvalue.hashes import hash_fields
 from tallyhouse.keyvalue.lists import list_elements
 from tallyhouse.keyvalue.sets import set_members
 from tallyhouse.keyvalue.strings import live_strings
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.plans.lineage import materialize
 
-MAX_ELEMENTS_PER_COMMAND = 10_000
+CHUNK_ELEMENTS = 10_000
+#: The option of a SET that gives its deadline in milliseconds since 1970.
+AT_DEADLINE = "PXAT"
 
+_COMMAND = ["cache_key", "cmd"]
 
-def rewrite_log(
-    log: DataFrame, as_of: datetime, max_elements: int = MAX_ELEMENTS_PER_COMMAND
-) -> DataFrame:
-    """A command log that rebuilds what ``log`` leaves at ``as_of``.
 
-    Each key takes one command per kind of value it holds. A collection of more than
-    ``max_elements`` continues in further commands, so no element is lost and no row is huge.
+def rewrite_log(log: DataFrame, as_of: datetime, chunk_elements: int = CHUNK_ELEMENTS) -> DataFrame:
+    """The commands, numbered in ``seq``, that rebuild what ``log`` leaves at ``as_of``.
+
+    Each key takes exactly one command per kind of value it holds. So that no row is huge, a
+    command's ``arg_count`` arguments come in rows of up to ``chunk_elements`` elements, numbered
+    from 0 in ``chunk``.
     """
-    collections = _collection_commands(log, max_elements).withColumn("ts", F.lit(as_of))
-    commands = materialize(union_all([_string_commands(log, as_of), collections]))
-    numbered = with_windows(commands, [], ["cache_key", "cmd", "part"], seq=row_number())
-    return numbered.select("seq", "ts", "cmd", "cache_key", "args")
+    chunks = [_string_commands(log, as_of), _collection_chunks(log, chunk_elements)]
+    stored = materialize(union_all(chunks))
+    commands = materialize(stored.groupBy(_COMMAND).agg(F.sum(F.size("args")).alias("arg_count")))
+    numbered = with_windows(commands, [], _COMMAND, seq=row_number())
+    return lookup(stored, numbered, _COMMAND).select(
+        "seq", "chunk", "cmd", "cache_key", "arg_count", "args"
+    )
 
 
-def _string_commands(log: DataFrame, as_of: datetime) -> DataFrame:
-    """EX takes whole seconds, so a SET is dated up to a second early to hit its exact deadline."""
-    seconds = ceil_div(micros_between(F.lit(as_of), "expires_at"), SECOND_US)
-    issued_at = F.timestamp_micros(F.unix_micros("expires_at") - seconds * SECOND_US)
-    args = F.when(seconds.isNull(), F.array("value")).otherwise(
-        F.array("value", F.lit("EX"), seconds.cast("string"))
+def as_replayable(commands: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Give whole commands from rewritten files the ``ts`` with which they replay as a log.
+
+    A SET with an absolute deadline becomes one that was issued a second before it, with ``EX 1``.
+    """
+    has_deadline = (F.col("cmd") == "SET") & (F.get("args", 1) == AT_DEADLINE)
+    deadline_us = (F.get("args", 2).try_cast("decimal(22,3)") * 1000).try_cast("bigint")
+    issued_at = F.when(has_deadline, F.timestamp_micros(deadline_us - SECOND_US))
+    args = F.when(has_deadline, F.array(F.get("args", 0), F.lit("EX"), F.lit("1")))
+    return commands.withColumns(
+        {"ts": issued_at.otherwise(loaded_at), "args": args.otherwise(F.col("args"))}
     )
+
+
+def _string_commands(log: DataFrame, as_of: datetime) -> DataFrame:
+    """A deadline has decimals only if it falls between two milliseconds."""
+    millis = (wide(F.unix_micros("expires_at")) / 1000).cast("decimal(22,3)").cast("string")
+    option = F.array(F.lit(AT_DEADLINE), F.regexp_replace(millis, r"\.000$", ""))
+    args = F.concat(F.array("value"), F.when(millis.isNull(), F.array()).otherwise(option))
     return live_strings(log, as_of).select(
-        "cache_key",
-        F.lit("SET").alias("cmd"),
-        args.alias("args"),
-        F.coalesce(issued_at, F.lit(as_of)).alias("ts"),
+        "cache_key", F.lit("SET").alias("cmd"), F.lit(0).alias("chunk"), args.alias("args")
     )
 
 
-def _collection_commands(log: DataFrame, max_elements: int) -> DataFrame:
+def _collection_chunks(log: DataFrame, chunk_elements: int) -> DataFrame:
     def elements(rows: DataFrame, cmd: str, *args: Column | str) -> DataFrame:
         return rows.withColumns({"cmd": F.lit(cmd), "args": F.array(*args)})
 
@@ -62,11 +77,7 @@ def _collection_commands(log: DataFrame, max_elements: int) -> DataFrame:
             elements(list_elements(log), "RPUSH", "value"),
         ]
     ).select("cache_key", "cmd", "pos", "args")
-    numbered = with_windows(
-        materialize(everything), ["cache_key", "cmd"], ["pos", "args"], number=row_number()
-    )
+    numbered = with_windows(materialize(everything), _COMMAND, ["pos", "args"], number=row_number())
     in_order = F.sort_array(F.collect_list(F.struct("number", "args")))
-    part = ceil_div(F.col("number"), max_elements)
-    return numbered.groupBy("cache_key", "cmd", part.alias("part")).agg(
-        F.flatten(in_order["args"]).alias("args")
-    )
+    chunk = floor_div(F.col("number") - 1, chunk_elements).alias("chunk")
+    return numbered.groupBy(*_COMMAND, chunk).agg(F.flatten(in_order["args"]).alias("args"))

@@ -37,10 +37,13 @@ def evaluate_set_requests(log: DataFrame, members: DataFrame) -> DataFrame:
     )
     plans = materialize(_plans(requests.select(_QUESTION).distinct(), members))
     candidates = tiled_join(plans, members.toDF("source", "member"), ["source"])
-    probed = lookup(
-        candidates.withColumn("probe", F.explode_outer("probes")),
+    asked = candidates.withColumn("_question", F.hash(*_QUESTION))
+    probed = salted_join(
+        asked.withColumn("probe", F.explode_outer("probes")),
         members.toDF("probe", "member").withColumn("found", F.lit(True)),
         ["probe", "member"],
+        "left",
+        spread_by="_question",
     )
     answers = (
         probed.groupBy(*_QUESTION, "member", "needed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable
 from datetime import datetime
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import SECOND_US, micros_between
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.numbers import ceil_div, parse_integer
-from tallyhouse.keyvalue.commands import DELETES, argument, commands_named
+from tallyhouse.keyvalue.commands import DELETES, after_last, argument, commands_named, split_by_key
 from tallyhouse.keyvalue.counters import DEFAULT_CAP, STEPS, StepEffect, StepTally, after_steps
+from tallyhouse.keyvalue.takeovers import Entry, TakeoverTally
 from tallyhouse.operators.folds import Rule, Trial, fold_by_key
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.windows import running_max, running_sum, with_windows
 from tallyhouse.plans.lineage import materialize, with_pinned
 
 LOCK_COMMANDS = ("SET", "EXPIRE", "DELIFEQ", *DELETES)
@@ -27,18 +31,22 @@ OPERATION_SCHEMA = """
 TTL_WITHOUT_DEADLINE = -1
 TTL_OF_ABSENT_KEY = -2
 
+_KEY = ["cache_key"]
+_CONDITIONS = ("NX", "XX", "DELIFEQ")
 _NEVER = 2**63 - 1
 _INTEGER = re.compile(r"-?[0-9]{1,18}")
-
-#: A key's value, or None if it is absent, and its deadline in microseconds.
-Entry = tuple[str | None, int]
 _ABSENT: Entry = (None, _NEVER)
 
+#: What a rehearsal learns of a slice: its counter steps, or None if the start value was replaced;
+#: its end for each request that may take the lock first; and whether it has no other writes.
+_Notes = tuple[StepEffect | None, list[tuple[int, Entry]], bool]
+
 
 def string_operations(log: DataFrame, *names: str) -> DataFrame:
     """The well-formed commands among ``names``, parsed into ``OPERATION_SCHEMA``.
 
-    ``op`` is the command, except that a conditional SET is NX or XX and UNLINK is DEL.
+    ``op`` is the command, except that a conditional SET is NX or XX and UNLINK is DEL. A deadline
+    beyond the range of timestamps, which ends in the year 294247, is moved to the end of it.
     """
     cmd = F.col("cmd")
     condition, set_seconds, is_valid_set = _set_options(F.col("options"))
@@ -54,7 +62,10 @@ def string_operations(log: DataFrame, *names: str) -> DataFrame:
     )
     now_us = F.unix_micros("ts")
     deadline_us = F.when(seconds.isNull(), _NEVER).otherwise(
-        F.try_add(now_us, F.try_multiply(seconds, F.lit(SECOND_US)))
+        F.coalesce(
+            F.try_add(now_us, F.try_multiply(seconds, F.lit(SECOND_US))),
+            F.when(seconds > 0, _NEVER - 1).otherwise(-_NEVER),
+        )
     )
     options = F.array(*(F.upper(F.get("args", index)) for index in (1, 2, 3)))
     commands = commands_named(log, *names).withColumn("options", options)
@@ -88,7 +99,7 @@ class _StringRule(Rule):
         seq, now_us, op, operand, deadline_us = row
         before = state if now_us < state[1] else _ABSENT
         after = self._written(before, op, operand, deadline_us)
-        return after or before, self.report(seq, op, before[0], after is not None)
+        return after or state, self.report(seq, op, before[0], after is not None)
 
     def report(self, seq: int, op: str, value_before: str | None, applied: bool) -> tuple | None:
         return None
@@ -109,27 +120,42 @@ class _StringRule(Rule):
             return value, deadline_us
         return None
 
-    def rehearse(self, state: Entry, rows: Iterable[tuple]) -> tuple[Entry, StepEffect | None]:
-        """The notes are the counter steps, or None once the start value is gone for good."""
-        tally, rows = StepTally(self.cap), iter(rows)
-        for row in rows:
-            _, now_us, op, _, _ = row
-            before, state = state, self.step(state, row)[0]
-            is_replaced = op in RESETS or (op not in STEPS and state[0] != before[0])
-            if is_replaced or now_us >= before[1]:
-                return super().rehearse(state, rows)
-            if op in STEPS:
-                tally.add(op)
-        return state, tally.effect()
+    def rehearse(self, state: Entry, rows: Iterable[tuple]) -> tuple[Entry, _Notes]:
+        steps, takeovers, only_requests = StepTally(self.cap), TakeoverTally(), True
+        writes = (row for row in rows if row[2] != "GET")
+        for row in writes:
+            _, now_us, op, operand, deadline_us = row
+            before, state = state, self._after(row, state)
+            if op in RESETS:
+                return super().rehearse(state, writes)[0], (None, [], False)
+            if op == "NX":
+                takeovers.request(now_us, (operand, deadline_us))
+            else:
+                takeovers.apply(functools.partial(self._after, row))
+                only_requests = False
+            if now_us >= before[1] or (op not in STEPS and state[0] != before[0]):
+                steps = None
+            elif steps and op in STEPS:
+                steps.add(op)
+        return state, (steps and steps.effect(), takeovers.outcomes(), only_requests)
 
     def forecast(self, trial: Trial, start: Entry) -> Entry:
-        if trial.notes is None:
-            return trial.end
-        value, count = start[0], _as_count(start[0])
-        if count is not None and (any(trial.notes) or trial.end[0] != trial.start[0]):
-            value = str(after_steps(count, trial.notes))
+        steps, takeovers, only_requests = trial.notes
+        value, deadline_us = start
         sets_deadline = trial.end[1] != trial.start[1]
-        return _ABSENT if value is None else (value, trial.end[1] if sets_deadline else start[1])
+        if steps is None or not sets_deadline:
+            for now_us, end in takeovers:
+                if value is None or now_us >= deadline_us:
+                    return end
+        if steps is None:
+            return start if only_requests else trial.end
+        count = _as_count(value)
+        if count is not None and (any(steps) or trial.end[0] != trial.start[0]):
+            value = str(after_steps(count, steps))
+        return _ABSENT if value is None else (value, trial.end[1] if sets_deadline else deadline_us)
+
+    def _after(self, row: tuple, state: Entry) -> Entry:
+        return self.step(state, row)[0]
 
 
 def _as_count(value: str | None) -> int | None:
@@ -149,7 +175,7 @@ class _ConditionalWrites(_StringRule):
     outputs = "seq bigint, condition string, value_before string, applied boolean"
 
     def report(self, seq: int, op: str, value_before: str | None, applied: bool) -> tuple | None:
-        return (seq, op, value_before, applied) if op in ("NX", "XX", "DELIFEQ") else None
+        return (seq, op, value_before, applied) if op in _CONDITIONS else None
 
 
 class _Reads(_StringRule):
@@ -160,12 +186,45 @@ class _Reads(_StringRule):
 
 
 def final_entries(operations: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Each key's ``value``, null if it was removed, and ``expires_at`` after its operations."""
-    entries = fold_by_key(materialize(operations), ["cache_key"], ["seq"], _FinalEntries(cap))
+    """Each key's ``value``, null if it was removed, and ``expires_at`` after its operations.
+
+    Only the operations from a key's last reset on count. Where their order cannot matter they are
+    just summed, and only the other keys are replayed.
+    """
+    operations = materialize(operations)
+    current = after_last(operations, operations.where(F.col("op").isin(*RESETS)))
+    summed = materialize(_summed_entries(current))
+    others = summed.where("NOT is_right").select(_KEY)
+    in_order = salted_join(current, others, _KEY, "semi", spread_by="seq", keys_like=operations)
+    replayed = fold_by_key(materialize(in_order), _KEY, ["seq"], _FinalEntries(cap))
+    entries = summed.where("is_right").drop("is_right").unionByName(replayed)
     expires_at = F.timestamp_micros(F.nullif("deadline_us", F.lit(_NEVER)))
     return entries.select("cache_key", "value", expires_at.alias("expires_at"))
 
 
+def _summed_entries(current: DataFrame) -> DataFrame:
+    """Each key's one SET, if any, plus its steps.
+
+    That ``is_right`` unless it has other operations, expires on the way or may outgrow 18 digits.
+    """
+    op, step = F.col("op"), _plain_step()
+    assigned = F.max(F.when(op == "SET", F.col("operand")))
+    deadline_us = F.min(F.when(op == "SET", F.col("deadline_us")).otherwise(_NEVER))
+    start = parse_integer(F.coalesce(assigned, F.lit("0")))
+    expires = F.max(F.when(step.isNotNull(), F.col("now_us"))) >= deadline_us
+    outgrows = F.abs(start) + F.count(step) >= 10**18
+    is_right = F.bool_and(op.isin(*RESETS) | step.isNotNull()) & ~is_true(expires | outgrows)
+    return current.groupBy(_KEY).agg(
+        F.coalesce((start + F.sum(step)).cast("string"), assigned).alias("value"),
+        deadline_us.alias("deadline_us"),
+        is_right.alias("is_right"),
+    )
+
+
+def _plain_step() -> Column:
+    return F.when(F.col("op") == "INCR", 1).when(F.col("op") == "DECR", -1)
+
+
 def as_operations(entries: DataFrame, seq: Column) -> DataFrame:
     """One operation per key that restores its entry, so that a replay can go on from there."""
     return entries.select(
@@ -202,10 +261,25 @@ def look_up_with_ttl(keys: DataFrame, live: DataFrame, as_of: datetime) -> DataF
 def conditional_writes(log: DataFrame) -> DataFrame:
     """For every SET NX, SET XX and DELIFEQ, the ``value_before`` it and whether it ``applied``."""
     operations = materialize(string_operations(log, *LOCK_COMMANDS))
-    return fold_by_key(operations, ["cache_key"], ["seq"], _ConditionalWrites())
+    _, locks = split_by_key(operations, F.bool_or(F.col("op").isin(*_CONDITIONS)), F.lit(False))
+    return fold_by_key(locks, _KEY, ["seq"], _ConditionalWrites())
 
 
 def read_results(log: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """For every GET, the ``value`` that it returned at the time; null for a miss."""
+    """For every GET, the ``value`` that it returned at the time; null for a miss.
+
+    Keys that are only ever assigned, or only ever stepped, need a window but no replay.
+    """
+    op = F.col("op")
+    is_plain = F.bool_and(op.isin("GET", *RESETS)) | F.bool_and(op.isin("GET", "INCR", "DECR"))
     operations = materialize(string_operations(log, "GET", *WRITE_COMMANDS))
-    return fold_by_key(operations, ["cache_key"], ["seq"], _Reads(cap))
+    plain, others = split_by_key(operations, F.bool_or(op == "GET"), is_plain)
+
+    reset = F.when(op.isin(*RESETS), F.struct("seq", "op", "operand", "deadline_us"))
+    so_far = with_windows(
+        plain, _KEY, ["seq"], reset=running_max(reset), total=running_sum(_plain_step())
+    )
+    is_set = (F.col("reset.op") == "SET") & (F.col("now_us") < F.col("reset.deadline_us"))
+    value = F.when(is_set, F.col("reset.operand")).otherwise(F.col("total").cast("string"))
+    answers = so_far.where(op == "GET").select("cache_key", "seq", value.alias("value"))
+    return answers.unionByName(fold_by_key(others, _KEY, ["seq"], _Reads(cap)))

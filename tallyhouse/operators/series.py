@@ -17,15 +17,21 @@ def series(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
     return spark.range(first, last + 1, numPartitions=tasks).toDF(name)
 
 
-def explode_series(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """One copy of each row per number from ``first`` to ``last``, without one long array."""
+def explode_series(
+    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
+) -> DataFrame:
+    """One copy of each row per number from ``first`` to ``last``, without one long array.
+
+    With ``spread``, the chunks of a long series are dealt out to all tasks before they grow.
+    """
     chunk = F.col("_chunk")
-    return (
-        rows.where(first <= last)
-        .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
-        .withColumn(name, F.explode(F.sequence(chunk, F.least(last, chunk + _CHUNK - 1))))
-        .drop("_chunk")
+    chunks = rows.where(first <= last).withColumn(
+        "_chunk", F.explode(F.sequence(first, last, F.lit(_CHUNK)))
     )
+    if spread:
+        chunks = chunks.repartition(parallelism(rows.sparkSession), *chunks.columns)
+    numbers = F.explode(F.sequence(chunk, F.least(last, chunk + _CHUNK - 1)))
+    return chunks.withColumn(name, numbers).drop("_chunk")
 
 
 def pseudo_random(key: Column, lowest: int, highest: int, seed: int) -> Column:

@@ -49,13 +49,16 @@ def parse_command_files(files: DataFrame) -> DataFrame:
     )
 
 
-def encode_command(cmd: Column, key: Column, args: Column) -> Column:
-    """A command as it stands in a command file."""
-    strings = F.concat(F.array(cmd, key), args)
-    framed = F.transform(
-        strings, lambda text: F.format_string(f"$%d{_CRLF}%s{_CRLF}", F.octet_length(text), text)
-    )
-    return F.concat(F.format_string(f"*%d{_CRLF}", F.size(strings)), F.array_join(framed, ""))
+def encode_chunk(
+    cmd: Column, key: Column, arg_count: Column, chunk: Column, args: Column
+) -> Column:
+    """Some of a command's arguments as they stand in a file; before chunk 0, the command's head."""
+
+    def framed(text: Column) -> Column:
+        return F.format_string(f"$%d{_CRLF}%s{_CRLF}", F.octet_length(text), text)
+
+    head = F.concat(F.format_string(f"*%d{_CRLF}", arg_count + 2), framed(cmd), framed(key))
+    return F.concat_ws("", F.when(chunk == 0, head), F.transform(args, framed))
 
 
 def publish_command_files(encoded: DataFrame, path: str) -> None:

@@ -34,44 +34,39 @@ class Strings:
         if cmd == "GET":
             self.reads.append((seq, key, value))
         elif cmd == "SET" and args and None not in args:
-            self._set(seq, now, key, args)
+            self._set(seq, now, key, args, value)
         elif cmd in ("INCR", "DECR", "CAPINCR"):
-            self._expire(key, now)
             number = 0 if value is None else integer(value)
             if number is not None and (cmd != "CAPINCR" or number < 100):
+                if has_expired:
+                    self._remove(key)
                 self.values[key] = str(number + (-1 if cmd == "DECR" else 1))
         elif cmd == "EXPIRE" and len(args) == 1 and integer(args[0]) is not None:
-            self._expire(key, now)
             if value is not None:
                 self.deadlines[key] = now + timedelta(seconds=int(args[0]))
         elif cmd == "DELIFEQ" and len(args) == 1:
             self.conditional_writes.append((seq, key, cmd, value, value == args[0]))
-            if value in (None, args[0]):
+            if value == args[0]:
                 self._remove(key)
         elif cmd in ("DEL", "UNLINK"):
             self._remove(key)
 
-    def _set(self, seq, now, key, args) -> None:
+    def _set(self, seq, now, key, args, value) -> None:
         condition, seconds, options = None, None, iter(args[1:])
         for option in map(str.upper, options):
             if option in ("NX", "XX") and condition is None:
                 condition = option
             elif option != "EX" or (seconds := integer(next(options, None))) is None:
                 return
-        self._expire(key, now)
-        applies = {None: True, "NX": key not in self.values, "XX": key in self.values}[condition]
+        applies = {None: True, "NX": value is None, "XX": value is not None}[condition]
         if condition:
-            self.conditional_writes.append((seq, key, condition, self.values.get(key), applies))
+            self.conditional_writes.append((seq, key, condition, value, applies))
         if applies:
             self._remove(key)
             self.values[key] = args[0]
             if seconds is not None:
                 self.deadlines[key] = now + timedelta(seconds=seconds)
 
-    def _expire(self, key, now) -> None:
-        if key in self.deadlines and self.deadlines[key] <= now:
-            self._remove(key)
-
     def _remove(self, key) -> None:
         self.values.pop(key, None)
         self.deadlines.pop(key, None)

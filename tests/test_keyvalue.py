@@ -16,15 +16,14 @@ from tallyhouse.jobs.common import AS_OF
 from tallyhouse.jobs.keyvalue import files, reads, state, traffic
 from tallyhouse.jobs.streams.live_tables import stream_live_keys
 from tallyhouse.keyvalue import boards, counters, hashes, lists, sets, strings
-from tallyhouse.keyvalue.commands import commands_named
-from tallyhouse.keyvalue.ranges import answer_ranges
+from tallyhouse.keyvalue.rewrite import as_replayable, rewrite_log
 from tallyhouse.operators import folds
 from tallyhouse.sources.command_files import parse_command_files
 from tallyhouse.sources.landed_files import read_folder
 from tallyhouse.sources.tables import SCHEMAS, load_table
 from tests import keyvalue_model as model
-from tests.awkward_tables import encode_command
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.plan_summary import PlanSummary
+from tests.support import assert_same_rows, read_rows, rows_of, settings, write_tables
 
 
 def one_key_log(commands):
@@ -75,17 +74,39 @@ def test_what_each_get_returned(spark, data_dir):
     assert_same_rows(reads.string_read_results(spark, data_dir), expected)
 
 
-def test_ranges_of_lists(spark, awkward_dir):
-    log, rows = load_table(spark, awkward_dir, "command_log"), read_rows(awkward_dir, "command_log")
-    final = model.lists(rows)
+def test_ranges_of_lists(spark, data_dir):
+    log = read_rows(data_dir, "command_log")
+    final = model.lists(log)
+    requests = Counter(
+        (key, *map(int, args))
+        for _, _, cmd, key, args in model.in_order(log)
+        if cmd == "LRANGE" and len(args) == 2 and None not in map(model.integer, args)
+    )
     expected = [
-        (key, pos, seq, value)
-        for seq, _, cmd, key, args in model.in_order(rows)
-        if cmd == "LRANGE"
-        for pos, value in model.between(final[key], *map(int, args))
+        (key, start, stop, pos, value, count)
+        for (key, start, stop), count in requests.items()
+        for pos, value in model.between(final[key], start, stop) or [(None, None)]
     ]
-    answers = answer_ranges(commands_named(log, "LRANGE"), lists.list_elements(log), "pos")
-    assert_same_rows(answers, expected)
+    assert_same_rows(reads.list_range_answers(spark, data_dir), expected)
+
+
+def test_list_ranges_by_hand_and_the_answer_to_one_request(spark, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    bounds = ["1 -1", "01 -001", "2 1", f"{lowest} 0", f"2 {highest}", f"0 {highest + 1}", "0"]
+    log = one_key_log([*(f"lrange {text}" for text in bounds), "RPUSH a b b"])
+    assert_same_rows(
+        reads.list_range_answers(spark, write_tables(tmp_path, command_log=log)).drop("cache_key"),
+        [
+            (1, -1, 1, "b", 2),
+            (1, -1, 2, "b", 2),
+            (2, 1, None, None, 1),
+            (lowest, 0, 0, "a", 1),
+            (2, highest, 2, "b", 1),
+        ],
+    )
+    answer = spark.sql("SELECT pos, value FROM list_request_answers WHERE seq = 1")
+    assert "EqualTo(seq,1)" in PlanSummary.of(answer).pushed_filters
+    assert_same_rows(answer, [(1, "b"), (2, "b")])
 
 
 def test_conditional_writes_ignore_counters(spark, data_dir):
@@ -118,11 +139,12 @@ def test_a_tally_predicts_the_counter_from_any_start(steps, start):
 @pytest.mark.parametrize(
     "mix",
     [
-        ["INCR", "INCR", "DECR"],
         ["CAPINCR", "INCR", "DECR"],
         ["INCR", "EXPIRE 900"],
         ["SET a NX", "SET b NX", "SET c NX"],
         ["SET a NX EX 9", "SET b NX EX 5", "DELIFEQ a"],
+        ["SET a NX EX 130", "SET b NX EX 130"],
+        ["SET a NX EX 20", "SET b NX EX 20", "EXPIRE 20"],
     ],
 )
 def test_a_hot_string_that_is_never_reset_settles_in_few_passes(spark, as_if_large, passes, mix):
@@ -132,6 +154,48 @@ def test_a_hot_string_that_is_never_reset_settles_in_few_passes(spark, as_if_lar
     assert 1 <= len(passes) <= 3
 
 
+def test_a_lock_polled_at_a_steady_rate_settles_in_two_passes(spark, passes):
+    count, start = 64_000, int(AS_OF.timestamp())
+    log = spark.range(count).selectExpr(
+        "id AS seq",
+        f"timestamp_seconds({start} + id) AS ts",
+        "'SET' AS cmd",
+        "'lock' AS cache_key",
+        "array(string(id), 'NX', 'EX', '30') AS args",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        taken = strings.conditional_writes(log).where("applied").select("seq")
+        assert_same_rows(taken, [(seq,) for seq in range(0, count, 30)])
+    assert len(passes) == 2
+
+
+def test_plain_keys_never_reach_the_replay(spark, as_if_large, monkeypatch):
+    histories = {
+        "counter": random.Random(1).choices(["INCR", "INCR", "DECR", "GET"], k=800),
+        "value": ["SET a EX 1", "GET", "SET b", "GET", "DEL", "GET", "SET c EX 90"],
+        "quota": ["CAPINCR"] * 105 + ["EXPIRE x"],
+        "reset": ["SET a NX", "EXPIRE 5", "SET 007 EX 90", "INCR", "INCR"],
+        "text": ["SET x", "INCR"],
+    }
+    log = [row | {"cache_key": key} for key in histories for row in one_key_log(histories[key])]
+    log = [row | {"seq": seq} for seq, row in enumerate(log)]
+    without_quota = [row for row in log if row["cache_key"] != "quota"]
+
+    def fold_nothing(rows, *arguments):
+        assert rows.isEmpty()
+        return folds.fold_by_key(rows, *arguments)
+
+    monkeypatch.setattr(strings, "fold_by_key", fold_nothing)
+    monkeypatch.setattr(counters, "fold_by_key", fold_nothing)
+    frame, expected = as_frame(spark, without_quota), model.Strings(without_quota)
+    assert_same_rows(strings.live_strings(frame, AS_OF), expected.live(AS_OF))
+    results = strings.read_results(frame)
+    assert_same_rows(results.select("seq", "cache_key", "value"), expected.reads)
+    outcomes = counters.quota_outcomes(as_frame(spark, log))
+    columns = ["seq", "cache_key", "accepted", "value_after"]
+    assert_same_rows(outcomes.select(columns), model.quota_requests(log))
+
+
 def test_a_hot_quota_settles_in_two_passes(spark, as_if_large, passes):
     log = one_key_log(random.Random(2).choices(["CAPINCR", "INCR", "DECR"], k=800))
     outcomes = counters.quota_outcomes(as_frame(spark, log), cap=60)
@@ -157,15 +221,21 @@ def test_a_key_is_absent_exactly_from_its_deadline(spark):
     assert_same_rows(outcomes, [(1, False), (2, True)])
 
 
-@pytest.mark.parametrize(
-    ("last", "is_kept"), [("GET", True), ("LPOP", True), ("SET", True), ("DELIFEQ b", False)]
-)
-def test_only_a_well_formed_write_removes_an_expired_key(spark, last, is_kept):
-    log = one_key_log(["SET a EX 1", last])
-    before_the_deadline = log[0]["ts"]
-    live = rows_of(strings.live_strings(as_frame(spark, log), before_the_deadline))
-    assert bool(live) == is_kept
-    assert_same_rows(live, model.Strings(log).live(before_the_deadline))
+@pytest.mark.parametrize("refused", ["SET b XX", "DELIFEQ b", "EXPIRE 5"])
+def test_a_refused_write_changes_nothing_even_if_it_finds_the_key_expired(spark, refused):
+    log = one_key_log(["SET a EX 10", refused, "SET c NX"])
+    for row, seconds in zip(log, (0, 20, 5)):
+        row["ts"] = AS_OF + timedelta(seconds=seconds)
+    last = strings.conditional_writes(as_frame(spark, log)).where("seq = 2")
+    assert_same_rows(last.select("value_before", "applied"), [("a", False)])
+    assert model.Strings(log).conditional_writes[-1][-2:] == ("a", False)
+
+
+def test_a_set_with_a_deadline_beyond_all_timestamps_still_stores_its_value(spark, tmp_path):
+    log = one_key_log(["SET old", "SET new EX 9999999999999"])
+    folder = write_tables(tmp_path, command_log=log)
+    [(_, value, ttl)] = rows_of(state.replay_string_keys(spark, folder))
+    assert value == "new" and ttl > 9 * 10**12
 
 
 def test_a_hash_counter_stops_once_it_has_nineteen_digits(spark):
@@ -174,32 +244,36 @@ def test_a_hash_counter_stops_once_it_has_nineteen_digits(spark):
     assert_same_rows(fields, [("hot", "n", str(10**18)), ("hot", "m", "2")])
 
 
-def test_hashes_as_maps_name_the_ones_too_large_for_a_row(spark):
-    rows = [("small", "a", "1"), ("large", "a", "1"), ("large", "b", "2")]
-    maps = hashes.as_maps(spark.createDataFrame(rows, ["cache_key", "field", "value"]), limit=1)
-    assert_same_rows(maps, [("small", [("a", "1")], 1), ("large", None, 2)])
+def test_a_large_hash_is_one_whole_map_and_a_lookup_reads_only_its_key(spark, tmp_path):
+    log = one_key_log(["HSET " + " ".join(f"f{n} v{n}" for n in range(10_001))])
+    state.replay_hashes(spark, write_tables(tmp_path, command_log=log))
+    lookup = spark.table("hash_maps").where("cache_key = 'hot'")
+    assert "EqualTo(cache_key,hot)" in PlanSummary.of(lookup).pushed_filters
+    assert lookup.collect() == [("hot", {f"f{n}": f"v{n}" for n in range(10_001)}, 10_001)]
+
 
+def test_the_rewritten_files_alone_rebuild_the_same_state(spark, data_dir, tmp_path):
+    files.rewrite_command_log(spark, data_dir, chunk_elements=3, out_dir=str(tmp_path))
+    parts = sorted(tmp_path.glob("command_files/part-*"))
+    (tmp_path / "joined").mkdir()
+    (tmp_path / "joined" / "commands").write_bytes(b"".join(part.read_bytes() for part in parts))
+    parsed = parse_command_files(read_folder(spark, str(tmp_path / "joined"), "node"))
+    loaded = as_replayable(parsed.withColumn("seq", F.col("offset")), AS_OF + timedelta(days=9))
 
-def test_a_rewritten_log_rebuilds_the_same_state(spark, data_dir, tmp_path):
-    rewritten = files.rewrite_command_log(spark, data_dir, max_elements=3, out_dir=str(tmp_path))
-    new, old = rewritten.toArrow().to_pylist(), read_rows(data_dir, "command_log")
+    new, old = loaded.toArrow().to_pylist(), read_rows(data_dir, "command_log")
+    assert not any(row["is_damaged"] for row in new)
+    assert max(Counter((row["cache_key"], row["cmd"]) for row in new).values()) == 1
     assert_same_rows(model.Strings(new).live(AS_OF), model.Strings(old).live(AS_OF))
     assert_same_rows(model.hash_fields(new), model.hash_fields(old))
     assert_same_rows(model.list_elements(new), model.list_elements(old))
     for rebuild in (sets.set_members, boards.board_scores):
-        assert_same_rows(rebuild(rewritten), rebuild(load_table(spark, data_dir, "command_log")))
-
-    written = b"".join(path.read_bytes() for path in sorted(tmp_path.glob("command_files/part-*")))
-    commands = [encode_command(cmd, key, *args) for _, _, cmd, key, args in model.in_order(new)]
-    assert written.decode() == "".join(commands)
-    parsed = parse_command_files(read_folder(spark, str(tmp_path / "command_files"), "node"))
-    columns = ["cmd", "cache_key", "args"]
-    assert_same_rows(parsed.select(columns), rewritten.select(columns))
+        assert_same_rows(rebuild(loaded), rebuild(load_table(spark, data_dir, "command_log")))
 
 
-def test_a_rewritten_log_has_one_command_per_key_and_kind(spark, sample_dir):
-    per_key = files.rewrite_command_log(spark, sample_dir).groupBy("cache_key", "cmd").count()
-    assert rows_of(per_key.agg(F.max("count"))) == [(1,)]
+def test_a_large_set_is_one_command_but_not_one_row(spark):
+    log = as_frame(spark, one_key_log(["SADD " + " ".join(map(str, range(10_001)))]))
+    chunks = rewrite_log(log, AS_OF).select("seq", "chunk", "arg_count", F.size("args"))
+    assert_same_rows(chunks, [(1, 0, 10_001, 10_000), (1, 1, 10_001, 1)])
 
 
 def slot_of(key):
