@@ -17,7 +17,13 @@ from tallyhouse.operators.python_rows import map_rows
 
 _DOCUMENTS_PER_TALLY = 10_000
 _STARTS_WITH_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
-_FIELD_TYPES = {bool: "boolean", int: "long", Decimal: "float", str: "text"}
+_FIELD_TYPES = {
+    bool: "boolean",
+    int: "long",
+    trees.WholeNumber: "long",
+    Decimal: "float",
+    str: "text",
+}
 
 
 def infer_fields(documents: DataFrame, column: str) -> DataFrame:

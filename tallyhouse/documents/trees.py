@@ -2,27 +2,72 @@
 
 from __future__ import annotations
 
+import decimal
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Generator, Iterator
 from decimal import Decimal
 from typing import Any, NoReturn
 
 #: What ``parse`` gives for text that is not JSON. None already stands for JSON null.
 NOT_JSON = Ellipsis
+#: Arithmetic that keeps all digits. An exponent of over 18 digits gives infinity or zero.
+EXACT = decimal.Context(decimal.MAX_PREC, Emin=decimal.MIN_EMIN, Emax=decimal.MAX_EMAX, traps=[])
 
 Path = tuple[str | None, ...]
 
+_STRING_BRACKET_OR_REST = re.compile(r'''"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]+''', re.DOTALL)
 
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
+
+class WholeNumber(Decimal):
+    """A number written without fraction or exponent that may be too long to read as an ``int``."""
 
 
 def parse(text: str | None) -> Any:
-    """The value of strict JSON text. Numbers with a fraction or exponent become decimals."""
-    try:
-        return json.loads(text, parse_float=Decimal, parse_constant=_refuse)
-    except (TypeError, ValueError, ArithmeticError, RecursionError):
-        return NOT_JSON
+    """The value of strict JSON text. Numbers with a fraction or exponent become decimals.
+
+    Neither the depth of the text nor the length of its numbers is limited.
+    """
+    for read in (_parse_at_once, _parse_level_by_level):
+        try:
+            return read(text or "")
+        except json.JSONDecodeError:
+            return NOT_JSON
+        except (ValueError, ArithmeticError, RecursionError) as error:
+            limit = error
+    raise limit
+
+
+def _parse_at_once(text: str) -> Any:
+    return json.loads(text, parse_float=Decimal, parse_constant=_refuse)
+
+
+def _refuse(text: str) -> NoReturn:
+    raise json.JSONDecodeError("not JSON", text, 0)
+
+
+def _parse_level_by_level(text: str) -> Any:
+    """Parse each container once it closes, with ``NaN`` standing in for those inside it."""
+
+    def parse_level(pieces: list[str], children: list[Any]) -> Any:
+        children.reverse()
+        return json.loads(
+            "".join(pieces),
+            parse_int=WholeNumber,
+            parse_float=EXACT.create_decimal,
+            parse_constant=lambda name: children.pop() if children else _refuse(name),
+        )
+
+    levels: list[tuple[list[str], list[Any]]] = [([], [])]
+    for piece in _STRING_BRACKET_OR_REST.findall(text):
+        if piece in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            child = parse_level(*levels.pop())
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(child)
+    return parse_level(*levels[-1])
 
 
 def scalars(tree: Any) -> Iterator[tuple[Path, Any]]:
@@ -40,13 +85,31 @@ def scalars(tree: Any) -> Iterator[tuple[Path, Any]]:
 
 def contains(tree: Any, fragment: Any) -> bool:
     """Whether ``tree`` holds all of ``fragment``, level by level and with equal JSON types."""
-    if isinstance(fragment, dict):
-        return isinstance(tree, dict) and all(
-            name in tree and contains(tree[name], wanted) for name, wanted in fragment.items()
-        )
-    if isinstance(fragment, list):
-        return isinstance(tree, list) and all(
-            any(contains(element, wanted) for element in tree) for wanted in fragment
-        )
+    comparisons, verdict = [_comparison(tree, fragment)], None
+    while comparisons:
+        try:
+            comparisons.append(_comparison(*comparisons[-1].send(verdict)))
+            verdict = None
+        except StopIteration as finished:
+            comparisons.pop()
+            verdict = finished.value
+    return verdict
+
+
+def _comparison(tree: Any, fragment: Any) -> Generator[tuple[Any, Any], bool, bool]:
+    """One level of ``contains``. It yields the pairs below it instead of calling itself."""
+    if isinstance(fragment, dict) and isinstance(tree, dict):
+        for name, wanted in fragment.items():
+            if name not in tree or not (yield tree[name], wanted):
+                return False
+        return True
+    if isinstance(fragment, list) and isinstance(tree, list):
+        for wanted in fragment:
+            for element in tree:
+                if (yield element, wanted):
+                    break
+            else:
+                return False
+        return True
     same_kind = isinstance(tree, bool) == isinstance(fragment, bool)
     return fragment is not NOT_JSON and same_kind and tree == fragment

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import bind
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the last of equally named members win, where Spark would call the text malformed.
+
+    This is a setting of the session, so call it for the session of any frame that is parsed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(text: Column | str) -> Column:
     """``text`` as a variant; null unless it is exactly one JSON value.
 

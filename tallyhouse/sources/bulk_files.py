@@ -39,6 +39,7 @@ def document_lines(files: DataFrame) -> DataFrame:
 
 def parsed_documents(files: DataFrame) -> DataFrame:
     """``document_lines`` with the variant ``content``, null unless the line is a JSON object."""
+    js.accept_repeated_members(files.sparkSession)
     return with_pinned(document_lines(files), content=js.parse_object("document"))
 
 
@@ -49,6 +50,7 @@ def index_requests(files: DataFrame) -> DataFrame:
     names, if any. ``content`` is the parsed document. ``problem`` is null for a valid pair and
     otherwise says what is wrong.
     """
+    js.accept_repeated_members(files.sparkSession)
     target = js.member(js.parse_json("action"), "index")
     pairs = with_pinned(line_pairs(files), target=target, content=js.parse_object("document"))
     problem = (
