@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ANALYZERS, STANDARD, strip_html
 from tallyhouse.jobs.common import job, output_folder
-from tallyhouse.jobs.search.inputs import product_texts
+from tallyhouse.jobs.search.inputs import PRODUCT_FIELDS, product_texts
 from tallyhouse.operators.joins import union_all
 from tallyhouse.search.analysis import english_tokens, vocabulary
-from tallyhouse.search.index import TextIndex
+from tallyhouse.search.index import StoredIndex
 from tallyhouse.sources.tables import load_for_parsing
 
 # The product column that each analyzer is tried on.
@@ -28,7 +28,7 @@ def build_search_index(
 ) -> DataFrame:
     """Store a positional index of product names and descriptions; return all its term vectors."""
     path = f"{output_folder(spark, out_dir, 'search-index')}/product_index"
-    index = TextIndex.build(product_texts(spark, data_dir), ["product_name", "description"], path)
+    index = StoredIndex.build(product_texts(spark, data_dir), PRODUCT_FIELDS, path).whole()
     return index.term_vectors().select(
         "field", "term", F.col("doc_id").alias("product_id"), "tf", "positions", "dl", "df", "ttf"
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import load_for_parsing, load_table
 
+#: The text columns of the catalogue's stored index.
+PRODUCT_FIELDS = ("product_name", "description")
+
 
 def product_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products as documents whose text is about to be analysed."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DAY_US, micros_between
-from tallyhouse.jobs.common import AS_OF, job
+from tallyhouse.jobs.common import AS_OF, job, output_folder
 from tallyhouse.jobs.search.inputs import (
+    PRODUCT_FIELDS,
     product_attributes,
     product_hits,
     product_texts,
@@ -17,11 +18,12 @@ from tallyhouse.jobs.search.inputs import (
 )
 from tallyhouse.operators.slicing import desc
 from tallyhouse.search import compound, scoring
-from tallyhouse.search.index import TextIndex
+from tallyhouse.search.index import StoredIndex, TextIndex
 from tallyhouse.search.queries import QueryTerms
 from tallyhouse.sources.tables import load_for_parsing, load_table
 
 STOREFRONT_BOOSTS = {"product_name": 2.0, "description": 1.0}
+SHOWN_FIELDS = ("product_name", "category", "price")
 
 
 @job
@@ -37,11 +39,8 @@ def ranked_document_search(
 
     The statistics span all languages, so the filter selects hits without changing a score.
     """
-    search = spark.range(1, numPartitions=1).toDF("search_id").withColumn("query_text", F.lit(text))
-    queries = QueryTerms.of(search, "query_text")
-    index = TextIndex.for_queries(load_for_parsing(spark, data_dir, "documents"), ["text"], queries)
-    in_language = load_table(spark, data_dir, "documents").where(F.col("lang") == lang)
-    hits = scoring.match(index, queries).join(in_language, "doc_id", "left_semi")
+    docs = load_for_parsing(spark, data_dir, "documents")
+    hits = scoring.match_one(docs, "text", text, candidates=F.col("lang") == lang)
     return scoring.best_hits(hits, size).select("doc_id", "rank", "score")
 
 
@@ -52,6 +51,27 @@ def batch_match_search(spark: SparkSession, data_dir: str, *, size: int = 10) ->
     return product_hits(scoring.best_hits_with_total(hits, size), "rank", "score", "total_hits")
 
 
+@job
+def search_stored_index(
+    spark: SparkSession, data_dir: str, *, size: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Index the catalogue once, and answer the saved full-text searches from that index alone.
+
+    Later searches need only ``search_catalogue`` and the folder ``product_index``.
+    """
+    path = f"{output_folder(spark, out_dir, 'search-index')}/product_index"
+    index = StoredIndex.build(product_texts(spark, data_dir), PRODUCT_FIELDS, path, SHOWN_FIELDS)
+    return search_catalogue(index, saved_searches(spark, data_dir, "match"), size)
+
+
+def search_catalogue(index: StoredIndex, searches: DataFrame, size: int = 10) -> DataFrame:
+    """The best products by their better field for each ``query_text``, with their stored fields."""
+    queries, boosts = QueryTerms.of(searches, "query_text"), dict.fromkeys(PRODUCT_FIELDS, 1.0)
+    hits = scoring.best_field_match(index.for_queries(queries), queries, boosts)
+    best = index.with_stored_fields(scoring.best_hits_with_total(hits, size))
+    return product_hits(best, "rank", "score", "total_hits", *SHOWN_FIELDS)
+
+
 @job
 def phrase_search(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """The best products whose description holds each saved phrase, and the number of hits."""
@@ -75,6 +95,7 @@ def bool_search(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFr
         searches,
         queries,
         compound.Filters(term="category", minimum="min_views", minimum_of="view_count"),
+        size,
     )
     return product_hits(scoring.best_hits(hits, size), "rank", "score")
 
@@ -85,20 +106,17 @@ def storefront_search(
 ) -> DataFrame:
     """Search names and descriptions for affordable products in stock; sales break ties."""
     queries = QueryTerms.of(saved_searches(spark, data_dir, "match"), "query_text")
-    index = TextIndex.for_queries(product_texts(spark, data_dir), list(STOREFRONT_BOOSTS), queries)
+    is_on_offer = (F.col("stock_quantity") > 0) & (F.col("price") <= max_price)
+    index = TextIndex.for_queries(
+        product_texts(spark, data_dir), list(STOREFRONT_BOOSTS), queries, candidates=is_on_offer
+    )
     sales = (
         load_table(spark, data_dir, "order_items")
         .groupBy(F.col("product_id").alias("doc_id"))
         .agg(F.sum("quantity").alias("sales_count"))
     )
-    on_offer = (
-        product_attributes(spark, data_dir)
-        .where((F.col("stock_quantity") > 0) & (F.col("price") <= max_price))
-        .join(sales, "doc_id", "left")
-        .fillna(0, ["sales_count"])
-    )
-    hits = scoring.best_field_match(index, queries, STOREFRONT_BOOSTS).join(on_offer, "doc_id")
-    best = scoring.best_hits(hits, size, then_by=[desc("sales_count")])
+    hits = scoring.best_field_match(index, queries, STOREFRONT_BOOSTS).join(sales, "doc_id", "left")
+    best = scoring.best_hits(hits.fillna(0, ["sales_count"]), size, then_by=[desc("sales_count")])
     return product_hits(best, "rank", "score", "sales_count")
 
 

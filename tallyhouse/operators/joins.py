@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import int_setting, is_broadcast_by_default, parallelism
+from tallyhouse.plans.sizing import (
+    fits_broadcast,
+    int_setting,
+    is_broadcast_by_default,
+    parallelism,
+)
 
 TILE_ROWS_SETTING = "spark.tallyhouse.tileRows"
 DEFAULT_TILE_ROWS = 1_000
@@ -95,6 +100,19 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(tiled_left, on_tiles(right, *reversed(tile)), [*keys, *tile], "inner").drop(*tile)
 
 
+def probe_join(
+    rows: DataFrame, probes: DataFrame, keys: Sequence[str], is_small: bool | None = None
+) -> DataFrame:
+    """An inner join of a large table with many searches, where a key may be common in both.
+
+    ``probes`` are broadcast if they are small, which is measured unless the caller knows it.
+    Otherwise the join is tiled. Null keys match nothing, and no other column may be shared.
+    """
+    if fits_broadcast(probes) if is_small is None else is_small:
+        return rows.join(F.broadcast(probes), list(keys))
+    return tiled_join(rows, probes.dropna(subset=list(keys)), keys)
+
+
 def _tile_grids(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
 ) -> DataFrame:

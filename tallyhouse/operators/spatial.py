@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import geo
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.operators.joins import probe_join
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import broadcast_if_small
 
 _SMALLEST_CELL = 2.0**-20
 _CELLS_ACROSS_POLYGON = 16
@@ -87,10 +87,10 @@ def _join_on_cells(points: DataFrame, coordinates: Sequence[Column], cells: Data
     grids_in_use = cells.agg(F.collect_set("_cell_size")).scalar()
     point_cells = {f"_cell_{axis}": _cell(value) for axis, value in enumerate(coordinates)}
     keys = ["_cell_size", *point_cells]
-    return (
+    in_cells = (
         points.withColumn("_grids", grids_in_use)
         .withColumn("_cell_size", F.explode("_grids"))
         .withColumns(point_cells)
-        .join(broadcast_if_small(cells), keys)
-        .drop("_grids", *keys)
+        .drop("_grids")
     )
+    return probe_join(in_cells, cells, keys).drop(*keys)

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import is_true
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import probe_join
+from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
+from tallyhouse.plans.sizing import broadcast_if_small
 from tallyhouse.search.index import TextIndex
 from tallyhouse.search.queries import QueryTerms
 from tallyhouse.search.scoring import HIT, term_scores
@@ -24,7 +24,7 @@ class Filters:
 
     #: A column of both searches and documents that must be equal.
     term: str
-    #: A column of the searches, and the column of the documents that must be at least as high.
+    #: An integer of the searches, and the integer of the documents that must be at least as high.
     minimum: str
     minimum_of: str
 
@@ -33,14 +33,21 @@ class Filters:
 
 
 def bool_match(
-    index: TextIndex, docs: DataFrame, searches: DataFrame, queries: QueryTerms, filters: Filters
+    index: TextIndex,
+    docs: DataFrame,
+    searches: DataFrame,
+    queries: QueryTerms,
+    filters: Filters,
+    size: int,
 ) -> DataFrame:
     """The hits of searches with the text ``CLAUSES``, analysed in ``queries``.
 
     A clause matches on any of its terms, and one without terms is absent. ``must`` and ``should``
     add to the score; ``should`` is required only if there is neither a ``must`` nor a filter.
+    Hits that match no text all score 0 and rank by id, so of those only enough are returned to
+    find each search's ``size`` best.
     """
-    plans = broadcast_if(fits_broadcast(searches), _search_plans(searches, queries, filters))
+    plans = materialize(_search_plans(searches, queries, filters))
     attributes = docs.select("doc_id", filters.term, filters.minimum_of)
     is_high_enough = F.col("_minimum").isNull() | (F.col(filters.minimum_of) >= F.col("_minimum"))
     has_term = F.col("_term").isNull() | (F.col("_term") == F.col(filters.term))
@@ -48,7 +55,7 @@ def bool_match(
 
     text_matches = materialize(
         term_scores(index, queries)
-        .join(plans, "search_id")
+        .join(broadcast_if_small(plans), "search_id")
         .groupBy(*HIT, "_required", "_term", "_minimum")
         .agg(
             F.sum("contribution").alias("score"),
@@ -61,27 +68,61 @@ def bool_match(
         .join(attributes, "doc_id")
         .where(has_term & is_high_enough)
     )
-    unscored = _unmatched_candidates(
-        attributes, filters.term, plans.where(needs_no_text), text_matches.where(needs_no_text)
-    ).where(is_high_enough)
+    without_text = text_matches.where(needs_no_text)
+    exclusions = without_text.where("_is_excluded").groupBy("search_id").count()
+    wanted = plans.where(needs_no_text).join(exclusions, "search_id", "left").fillna(0, ["count"])
+    first = _first_passing(attributes, filters, wanted.withColumn("count", F.col("count") + size))
+    unscored = first.join(without_text, list(HIT), "left_anti")
     return scored.select(*HIT, "score").union(unscored.select(*HIT, F.lit(0.0)))
 
 
-def _unmatched_candidates(
-    attributes: DataFrame, term: str, plans: DataFrame, text_matches: DataFrame
-) -> DataFrame:
-    """For searches that require no text, the documents under their term filter that match none.
+def _first_passing(attributes: DataFrame, filters: Filters, wanted: DataFrame) -> DataFrame:
+    """For each search, documents that pass its filters, among them the ``count`` lowest ids.
 
-    Each document first learns which searches it matched. The candidates then need no shuffle,
-    so a caller that keeps the best few never moves the rest.
+    A document is on a few shelves, and a search's filters select a set of disjoint ones. Each shelf
+    that some search asks for is numbered by id once. A search joins only its first places, in
+    tiers of doubling size, so the work follows the results rather than documents times searches.
     """
-    matched = text_matches.groupBy("doc_id").agg(F.collect_list("search_id").alias("_matched"))
-    own_term_and_any = F.array_distinct(F.array(term, F.lit(None)))
-    listings = attributes.join(matched, "doc_id", "left").withColumn(
-        "_term", F.explode(own_term_and_any)
+    probes = materialize(
+        wanted.withColumn("shelf", F.explode(_shelves(F.col("_minimum"), is_bound=True)))
+        .withColumn("shelf", F.col("shelf").withField("term", F.col("_term")))
+        .select("search_id", "count", "shelf")
+    )
+    own_term_and_any = F.array_distinct(F.array(filters.term, F.lit(None)))
+    shelved = (
+        attributes.withColumn("_term", F.explode(own_term_and_any))
+        .withColumn("shelf", F.explode(_shelves(F.col(filters.minimum_of), is_bound=False)))
+        .select("doc_id", F.col("shelf").withField("term", F.col("_term")).alias("shelf"))
     )
-    is_matched = is_true(F.array_contains("_matched", F.col("search_id")))
-    return lookup(listings, plans, ["_term"], "inner").where(~is_matched)
+    asked_for = probe_join(shelved, probes.select("shelf").distinct(), ["shelf"])
+    numbered = with_windows(materialize(asked_for), ["shelf"], ["doc_id"], place=row_number())
+    tiers = F.sequence(F.lit(0), F.floor(F.log2("count")))
+    return probe_join(
+        numbered.withColumn("tier", F.floor(F.log2("place"))),
+        probes.withColumn("tier", F.explode(tiers)),
+        ["shelf", "tier"],
+    ).where(F.col("place") <= F.col("count"))
+
+
+def _shelves(number: Column, is_bound: bool) -> Column:
+    """Keys such that a value shares exactly one with a bound that it reaches, and else none.
+
+    A higher value agrees with the bound down to a bit that is set in the value and not in the
+    bound; the key is that bit and those above it. Equal numbers share a key of their own, and
+    every value, null too, has the key of a null bound.
+    """
+
+    def shelf(bit: Column, above: Column) -> Column:
+        return F.struct(bit.alias("bit"), above.alias("above"))
+
+    def at_bit(bit: Column) -> Column:
+        from_bit = F.call_function("shiftrightunsigned", unsigned, bit)
+        return F.when(from_bit.bitwiseAND(1) != int(is_bound), shelf(bit, from_bit.bitwiseOR(1)))
+
+    unsigned = number.cast("bigint").bitwiseXOR(-(2**63))
+    exact, unbounded = shelf(F.lit(-1), unsigned), shelf(F.lit(-1), F.lit(None))
+    own = F.array(exact, F.when(F.lit(not is_bound) & number.isNotNull(), unbounded))
+    return F.array_compact(F.concat(own, F.transform(F.sequence(F.lit(0), F.lit(63)), at_bit)))
 
 
 def _search_plans(searches: DataFrame, queries: QueryTerms, filters: Filters) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Many array and JSON containment queries at once."""
+"""Many array and JSON containment queries at once.
+
+Documents and searches are reduced to features: tags, and the scalars and containers of their JSON
+with the paths that lead to them. A hit has all the features of its search. That settles it, unless
+the fragment has a container inside an array, whose contents must all lie in one single element.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from decimal import Decimal
 
 import pandas as pd
@@ -10,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.documents import trees
 from tallyhouse.functions.nested import contains_all
-from tallyhouse.plans.lineage import with_pinned
-from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
+from tallyhouse.operators.joins import lookup, probe_join
+from tallyhouse.operators.windows import first_per_group
+from tallyhouse.plans.lineage import materialize, with_pinned
+from tallyhouse.search.anchors import candidates
 from tallyhouse.search.scoring import HIT
 
 _ANY_DOCUMENT = "any"
@@ -20,55 +28,75 @@ _ANY_DOCUMENT = "any"
 def containing_documents(docs: DataFrame, searches: DataFrame) -> DataFrame:
     """The pairs in which a document has all of a search's ``tags`` and its JSON ``fragment``.
 
-    Documents have ``tags`` and the JSON text ``content``. A document is listed under each of its
-    tags and JSON scalars. A search is joined on one such feature that all its hits must have,
-    and only those candidates are checked in full. A search that names no tag and no scalar has
-    every document as a candidate.
+    Documents have ``tags`` and the JSON text ``content``, which is parsed once. A search is
+    joined on the one of its features that the fewest documents have, so only a search that every
+    document answers meets them all.
     """
-    scalar_features = F.pandas_udf(_scalar_features, "array<string>")
+    describe = F.pandas_udf(_describe, "features array<string>, has_groups boolean")
+    described = materialize(
+        docs.withColumn("json", describe("content")).select("doc_id", "content", _features())
+    )
+    is_broken = F.col("fragment").isNotNull() & (F.size("json.features") == 0)
+    wanted = F.when(~is_broken, _features()).alias("wanted")
+    parsed = searches.withColumn("json", describe("fragment"))
+    asked = materialize(parsed.select("search_id", "fragment", "json.has_groups", wanted))
+    probes = materialize(asked.join(_rarest_features(asked, described), "search_id"))
+
+    def having_all(some: DataFrame) -> DataFrame:
+        pairs = candidates(described, F.col("features"), some, "feature")
+        has_all = contains_all(F.col("features"), F.col("wanted"))
+        return with_pinned(pairs, has_all=has_all).where("has_all")
+
     contains = F.pandas_udf(_contains, "boolean")
+    checked = having_all(probes.where("has_groups")).where(contains("content", "fragment"))
+    return having_all(probes.where("NOT has_groups")).select(*HIT).union(checked.select(*HIT))
 
-    def features(json_text: str) -> Column:
-        tags = F.array_compact(F.coalesce("tags", F.array()))
-        tag_features = F.transform(tags, lambda tag: F.concat(F.lit("tag:"), tag))
-        return F.concat(tag_features, scalar_features(json_text), F.array(F.lit(_ANY_DOCUMENT)))
-
-    searches = searches.select("search_id", "tags", "fragment")
-    anchored = with_pinned(searches, feature=features("fragment")[0])
-    probes = anchored.withColumnRenamed("tags", "wanted")
-    fragment = F.col("fragment")
-    return (
-        docs.select("doc_id", "tags", "content")
-        .withColumn("feature", F.explode(F.array_distinct(features("content"))))
-        .join(broadcast_if(fits_broadcast(searches), probes), "feature")
-        .where(contains_all(F.col("tags"), F.col("wanted")))
-        .where(contains(F.when(fragment.isNotNull(), F.col("content")), fragment))
-        .select(*HIT)
-    )
+
+def _rarest_features(asked: DataFrame, described: DataFrame) -> DataFrame:
+    needs = asked.select("search_id", F.explode("wanted").alias("feature"))
+    listed = described.select(F.explode("features").alias("feature"))
+    in_demand = probe_join(listed, needs.select("feature").distinct(), ["feature"])
+    counted = lookup(needs, in_demand.groupBy("feature").count(), ["feature"]).fillna(0, ["count"])
+    return first_per_group(counted, ["search_id"], ["count", "feature"])
+
+
+def _features() -> Column:
+    tags = F.array_distinct(F.array_compact(F.coalesce("tags", F.array())))
+    of_tags = F.transform(tags, lambda tag: F.concat(F.lit("tag:"), tag))
+    return F.concat(of_tags, "json.features", F.array(F.lit(_ANY_DOCUMENT))).alias("features")
 
 
-def _scalar_features(texts: pd.Series) -> pd.Series:
-    """Each text's scalars with their paths, longest first as those tend to be the rarest."""
+def _describe(texts: pd.Series) -> pd.DataFrame:
+    described = {text: _json_features(trees.parse(text)) for text in set(texts)}
+    return pd.DataFrame([described[text] for text in texts], columns=["features", "has_groups"])
 
-    def features(text: str | None) -> list[str]:
-        tree = trees.parse(text)
-        if tree is trees.NOT_JSON:
-            return []
-        found = {ascii((path, _comparable(value))) for path, value in trees.scalars(tree)}
-        return sorted(found, key=lambda feature: (-len(feature), feature))
 
-    return texts.map(features)
+def _json_features(tree: object) -> tuple[list[str], bool]:
+    """A digest per value, chained from that of its container, and whether an array holds one."""
+    features, has_groups = set(), False
+    pending = [] if tree is trees.NOT_JSON else [(b"", None, tree)]
+    while pending:
+        container, name, value = pending.pop()
+        step = ascii((name, _spelling(value))).encode()
+        features.add(own := hashlib.blake2b(container + step, digest_size=16).digest())
+        if isinstance(value, dict):
+            pending.extend([(own, member_name, member) for member_name, member in value.items()])
+        elif isinstance(value, list):
+            pending.extend([(own, None, element) for element in value])
+            has_groups |= any(isinstance(element, dict | list) for element in value)
+    return sorted(map(bytes.hex, features)), has_groups
 
 
-def _comparable(value: object) -> object:
-    """Equal numbers get equal features however they are written."""
-    return float(Decimal(value)) + 0.0 if type(value) in (int, Decimal) else value
+def _spelling(value: object) -> object:
+    """A container is just its kind, and equal numbers are spelt alike however they were written."""
+    if isinstance(value, dict | list):
+        return type(value)()
+    if isinstance(value, int | Decimal) and not isinstance(value, bool):
+        return trees.EXACT.normalize(value or 0)
+    return value
 
 
 def _contains(contents: pd.Series, fragments: pd.Series) -> pd.Series:
     parsed = {text: trees.parse(text) for text in {*contents, *fragments}}
-    verdicts = [
-        fragment is None or trees.contains(parsed[content], parsed[fragment])
-        for content, fragment in zip(contents, fragments)
-    ]
-    return pd.Series(verdicts, dtype=bool)
+    pairs = zip(contents, fragments)
+    return pd.Series([trees.contains(parsed[a], parsed[b]) for a, b in pairs], dtype=bool)

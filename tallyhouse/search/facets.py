@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, probe_join, union_all
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.plans.lineage import materialize
@@ -25,7 +25,7 @@ def facet_hits(
     """
     queries = QueryTerms.of(searches, "query_text")
     wanted = queries.rows.select(F.col("term").alias("token"), F.col("search_id").alias("_query"))
-    found = tokens(docs, "text").join(queries.query_side(wanted), "token")
+    found = probe_join(tokens(docs, "text"), wanted, ["token"], queries.is_small)
     matched = found.drop("token", "pos").distinct()
     groups = materialize(
         union_all([matched, docs.drop("text")])

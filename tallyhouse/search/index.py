@@ -1,4 +1,4 @@
-"""An inverted index as three tables."""
+"""An inverted index as three tables, made for some queries or stored for all."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import STANDARD, Analyzer
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.sizing import parallelism
 from tallyhouse.search.analysis import postings
 from tallyhouse.search.queries import QueryTerms
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish
 
 # Every text with tokens also gets one posting of this term, which no analyzer can produce. Its
@@ -20,7 +22,9 @@ from tallyhouse.sources.parquet import publish
 _WHOLE_TEXT = ""
 
 _BUCKET = "term_bucket"
-_BUCKET_COUNT = 32
+_BUCKET_COUNT_NOTE = "_term_buckets"
+_IS_CANDIDATE = "_is_candidate"
+_LEAST_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -34,36 +38,6 @@ class TextIndex:
     #: ``field``, the number of documents with tokens ``doc_count``, and their ``total_length``.
     fields: DataFrame
 
-    @classmethod
-    def build(
-        cls, docs: DataFrame, fields: Sequence[str], path: str, analyzer: Analyzer = STANDARD
-    ) -> TextIndex:
-        """Index the text columns ``fields`` with positions, and store the index at ``path``.
-
-        Postings lie in one folder per hash of the term and are sorted by term, so a lookup opens
-        only the folders of its terms, and in those only the pages that hold them.
-        """
-        entries = _all_entries(docs, fields, analyzer, with_positions=True)
-        arranged = (
-            entries.withColumn(_BUCKET, _bucket_of(F.col("term")))
-            .hint("rebalance", _BUCKET)
-            .sortWithinPartitions(_BUCKET, "term")
-        )
-        index = cls._from_entries(publish(arranged, f"{path}/postings", [_BUCKET]))
-        return replace(
-            index,
-            terms=publish(index.terms.sortWithinPartitions("term"), f"{path}/terms"),
-            fields=publish(index.fields, f"{path}/fields"),
-        )
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> TextIndex:
-        """An index that ``build`` stored."""
-        entries, terms, fields = (
-            spark.read.parquet(f"{path}/{name}") for name in ("postings", "terms", "fields")
-        )
-        return cls(entries.where(F.col("term") != _WHOLE_TEXT), terms, fields)
-
     @classmethod
     def for_queries(
         cls,
@@ -72,16 +46,21 @@ class TextIndex:
         queries: QueryTerms,
         with_positions: bool = False,
         analyzer: Analyzer = STANDARD,
+        candidates: Column | None = None,
     ) -> TextIndex:
         """A throwaway index for ``queries``, whose statistics still cover the whole corpus.
 
-        If the queries are few, all other words are dropped as soon as they are read.
+        If the queries are few, all other words are dropped as soon as they are read. With a
+        condition in ``candidates``, only the documents that meet it have postings to be scored.
         """
+        docs = docs.withColumn(_IS_CANDIDATE, F.lit(True) if candidates is None else candidates)
+        texts = _tokenized(docs, ["doc_id", _IS_CANDIDATE], fields, analyzer)
         if queries.is_small:
-            entries = _entries_for(queries, docs, fields, analyzer, with_positions)
+            entries = _entries_for(queries, texts, analyzer, with_positions)
         else:
-            entries = _all_entries(docs, fields, analyzer, with_positions)
-        return cls._from_entries(materialize(entries))
+            entries = _all_entries(texts, analyzer, with_positions)
+        index = cls._from_entries(materialize(entries))
+        return replace(index, postings=index.postings.where(_IS_CANDIDATE).drop(_IS_CANDIDATE))
 
     @classmethod
     def _from_entries(cls, entries: DataFrame) -> TextIndex:
@@ -97,59 +76,123 @@ class TextIndex:
         )
         return cls(real, terms, fields)
 
-    def narrowed_to(self, terms: Collection[str]) -> TextIndex:
-        """The part of the index for a few known terms; the filter reaches the file reader."""
-        is_wanted = F.col("term").isin(*terms)
-        chosen = self.postings.where(is_wanted)
-        if _BUCKET in chosen.columns:
-            chosen = chosen.where(F.col(_BUCKET).isin([_bucket_of(F.lit(term)) for term in terms]))
-        return TextIndex(chosen, self.terms.where(is_wanted), self.fields)
+    def term_vectors(self) -> DataFrame:
+        """The postings with their terms' statistics."""
+        return salted_join(self.postings, self.terms, ["field", "term"], "left", spread_by="doc_id")
 
-    def term_vectors(self, doc_ids: DataFrame | None = None) -> DataFrame:
-        """The postings of ``doc_ids``, or of all documents, with their terms' statistics."""
-        chosen = self.postings
-        if doc_ids is not None:
-            chosen = chosen.join(doc_ids, "doc_id", "left_semi")
-        return salted_join(chosen, self.terms, ["field", "term"], "left", spread_by="doc_id")
 
+class StoredIndex:
+    """An index with positions and stored fields, which any later session can open and search.
 
-def _bucket_of(term: Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(_BUCKET_COUNT))
+    Postings are stored twice. In ``postings`` they lie in one folder per hash of the term and are
+    sorted by term, so a search opens only the folders of its terms, and in those only the pages
+    that hold them. In ``vectors`` they are sorted by document.
+    """
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        """Open the index that ``build`` stored at ``path``."""
+        self._spark, self._path = spark, path
+        self._bucket_count = int(Folder(spark, path).read_text(_BUCKET_COUNT_NOTE))
+        self._tables: dict[str, DataFrame] = {}
 
-def _tokenized(docs: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
+    @classmethod
+    def build(
+        cls,
+        docs: DataFrame,
+        fields: Sequence[str],
+        path: str,
+        stored: Sequence[str] = (),
+        term_buckets: int | None = None,
+        analyzer: Analyzer = STANDARD,
+    ) -> StoredIndex:
+        """Index the text columns ``fields``, and keep the columns ``stored`` to show with hits.
+
+        By default there are as many ``term_buckets`` as the session has tasks in a stage.
+        """
+        spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
+        if not folder.holds(_BUCKET_COUNT_NOTE):
+            count = term_buckets or max(parallelism(spark), _LEAST_BUCKETS)
+            folder.write_text(_BUCKET_COUNT_NOTE, str(count))
+        index = cls(spark, path)
+
+        entries = _all_entries(_tokenized(docs, ["doc_id"], fields, analyzer), analyzer, True)
+        by_term = (
+            index._publish("vectors", entries.sortWithinPartitions("doc_id"))
+            .withColumn(_BUCKET, index._bucket())
+            .hint("rebalance", _BUCKET)
+            .sortWithinPartitions(_BUCKET, "term")
+        )
+        whole = TextIndex._from_entries(index._publish("postings", by_term, _BUCKET))
+        index._publish("terms", whole.terms.sortWithinPartitions("term"))
+        index._publish("fields", whole.fields)
+        if stored:
+            index._publish("stored", docs.select("doc_id", *stored).sortWithinPartitions("doc_id"))
+        return index
+
+    def whole(self) -> TextIndex:
+        return self._part(self._table("postings"))
+
+    def for_queries(self, queries: QueryTerms) -> TextIndex:
+        """The part for ``queries``. If they are few, their terms become filters of the scan."""
+        if not queries.is_small:
+            return self.whole()
+        found = queries.rows.agg(F.collect_set("term"), F.collect_set(self._bucket())).first()
+        is_wanted = F.col("term").isin(found[0])
+        part = self._part(self._table("postings").where(is_wanted & F.col(_BUCKET).isin(found[1])))
+        return replace(part, terms=part.terms.where(is_wanted))
+
+    def of_documents(self, doc_ids: Collection[int]) -> TextIndex:
+        """The part for a few documents; their ids become a filter of the scan."""
+        return self._part(self._table("vectors").where(F.col("doc_id").isin(list(doc_ids))))
+
+    def with_stored_fields(self, hits: DataFrame) -> DataFrame:
+        return hits.join(self._table("stored"), "doc_id")
+
+    def _part(self, entries: DataFrame) -> TextIndex:
+        real = entries.where(F.col("term") != _WHOLE_TEXT)
+        return TextIndex(real, self._table("terms"), self._table("fields"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("term"), F.lit(self._bucket_count))
+
+    def _publish(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        self._tables[name] = publish(rows, f"{self._path}/{name}", partition_by)
+        return self._tables[name]
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._spark.read.parquet(f"{self._path}/{name}")
+        return self._tables[name]
+
+
+def _tokenized(
+    docs: DataFrame, kept: list[str], fields: Sequence[str], analyzer: Analyzer
+) -> DataFrame:
     """Per document and field, its length ``dl`` and its ``tokens`` followed by ``_WHOLE_TEXT``."""
     marked = F.when(F.size("tokens") > 0, F.array_append("tokens", _WHOLE_TEXT))
     return (
-        docs.unpivot("doc_id", list(fields), "field", "text")
-        .select("doc_id", "field", analyzer.split("text").alias("tokens"))
+        docs.unpivot(kept, list(fields), "field", "text")
+        .select(*kept, "field", analyzer.split("text").alias("tokens"))
         .withColumns({"dl": F.size("tokens"), "tokens": marked})
     )
 
 
-def _all_entries(
-    docs: DataFrame, fields: Sequence[str], analyzer: Analyzer, with_positions: bool
-) -> DataFrame:
+def _all_entries(texts: DataFrame, analyzer: Analyzer, with_positions: bool) -> DataFrame:
     terms = F.transform("tokens", analyzer.normalize)
-    texts = _tokenized(docs, fields, analyzer).withColumn("tokens", terms)
-    return postings(texts, "tokens", with_positions)
+    return postings(texts.withColumn("tokens", terms), "tokens", with_positions)
 
 
 def _entries_for(
-    queries: QueryTerms,
-    docs: DataFrame,
-    fields: Sequence[str],
-    analyzer: Analyzer,
-    with_positions: bool,
+    queries: QueryTerms, texts: DataFrame, analyzer: Analyzer, with_positions: bool
 ) -> DataFrame:
     wanted = queries.rows.select(F.explode(F.array("term", F.lit(_WHOLE_TEXT))).alias("term"))
+    of_text = texts.drop("tokens").columns
     # An inner explode would add a filter on the array, which tokenises the text once more.
     entries = (
-        _tokenized(docs, fields, analyzer)
-        .select("doc_id", "field", "dl", F.posexplode_outer("tokens").alias("pos", "term"))
+        texts.select(*of_text, F.posexplode_outer("tokens").alias("pos", "term"))
         .withColumn("term", analyzer.normalize(F.col("term")))
         .join(queries.query_side(wanted), "term", "left_semi")
-        .groupBy("doc_id", "field", "dl", "term")
+        .groupBy(*of_text, "term")
         .agg(
             F.count("*").cast("int").alias("tf"),
             F.sort_array(F.collect_list("pos")).alias("positions"),

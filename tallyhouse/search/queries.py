@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import STANDARD, Analyzer
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.sizing import broadcast_if, fits_broadcast
 from tallyhouse.search.analysis import postings
 
@@ -33,7 +34,8 @@ class QueryTerms:
         rows = postings(texts, "terms", with_positions=True).select(
             "search_id", "clause", "term", F.col("positions").alias("offsets"), "length"
         )
-        return cls(rows, fits_broadcast(rows))
+        stored = materialize(rows)
+        return cls(stored, fits_broadcast(stored))
 
     def query_side(self, frame: DataFrame) -> DataFrame:
         """Mark a frame with a few values per query term, to be broadcast if the terms are few."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +12,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import STANDARD
 from tallyhouse.jobs.search.inputs import product_texts, saved_searches
 from tallyhouse.jobs.search.matching import containment_search, substring_search
-from tallyhouse.plans.summary import PlanSummary
+from tallyhouse.jobs.search.ranked import (
+    batch_match_search,
+    bool_search,
+    phrase_search,
+    search_catalogue,
+    search_stored_index,
+)
 from tallyhouse.search import scoring
 from tallyhouse.search.analysis import postings
 from tallyhouse.search.grams import containing_texts, similar_texts
-from tallyhouse.search.index import TextIndex
+from tallyhouse.search.index import StoredIndex, TextIndex
 from tallyhouse.search.queries import QueryTerms
-from tests.support import assert_same_rows, read_rows
+from tests.plan_summary import PlanSummary
+from tests.support import assert_same_rows, read_rows, write_tables
 
 TEXTS = ["oak a b c d e f g h", "Oak a b c d e f", "a b, OAK c d e", "a a a b c d e", "?!", None]
 
@@ -29,8 +38,8 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def stored_index(spark, docs, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("index"))
-    TextIndex.build(docs, ["text"], path)
-    return TextIndex.open(spark, path)
+    StoredIndex.build(docs, ["text"], path, term_buckets=7)
+    return StoredIndex(spark, path)
 
 
 def searches(spark, *texts):
@@ -39,8 +48,10 @@ def searches(spark, *texts):
 
 def test_bm25_scores_worked_out_by_hand(spark, docs, stored_index):
     queries = QueryTerms.of(searches(spark, "oak OAK"), "query_text")
-    for index in (stored_index, TextIndex.for_queries(docs, ["text"], queries)):
-        hits = scoring.best_hits(scoring.match(index, queries), 10).drop("search_id")
+    throwaway = TextIndex.for_queries(docs, ["text"], queries)
+    all_hits = [scoring.match(index, queries) for index in (stored_index.whole(), throwaway)]
+    for found in [*all_hits, scoring.match_one(docs, "text", "oak OAK", F.lit(True))]:
+        hits = scoring.best_hits(found, 10).drop("search_id")
         assert_same_rows(hits, [(0, 0.32462, 3), (1, 0.361778, 2), (2, 0.383741, 1)])
 
 
@@ -51,18 +62,64 @@ def test_postings_need_no_shuffle(docs):
 
 def test_phrases_count_overlapping_occurrences(spark, stored_index):
     queries = QueryTerms.of(searches(spark, "a a", "b oak", "oak b"), "query_text")
-    hits = scoring.match_phrase(stored_index, queries).select("search_id", "doc_id", "phrase_count")
-    assert_same_rows(hits, [(0, 3, 2), (1, 2, 1)])
+    hits = scoring.match_phrase(stored_index.whole(), queries)
+    assert_same_rows(hits.select("search_id", "doc_id", "phrase_count"), [(0, 3, 2), (1, 2, 1)])
 
 
-def test_term_vectors_of_chosen_documents(spark, stored_index):
-    chosen = spark.createDataFrame([(3,)], "doc_id bigint")
-    vectors = stored_index.narrowed_to(["a", "oak"]).term_vectors(chosen)
-    plan = PlanSummary.of(vectors)
-    assert "In(term" in plan.pushed_filters and "term_bucket" in plan.partition_filters
+def test_term_vectors_of_chosen_documents(stored_index):
+    vectors = stored_index.of_documents([3]).term_vectors().where("term IN ('a', 'oak')")
+    assert "EqualTo(doc_id,3)" in PlanSummary.of(vectors).pushed_filters
     assert_same_rows(vectors.select("term", "positions", "df", "ttf"), [("a", [0, 1, 2], 4, 6)])
 
 
+def test_a_query_without_words_has_no_hits(docs):
+    assert scoring.match_one(docs, "text", "?!", F.lit(True)).isEmpty()
+
+
+def test_a_later_session_searches_only_some_folders_of_the_stored_index(spark, tmp_path):
+    products = [
+        {"product_id": n, "product_name": f"item {n}", "description": text, "price": Decimal(n)}
+        for n, text in enumerate(TEXTS)
+    ]
+    folder = write_tables(tmp_path, products=products, saved_searches=[])
+    assert search_stored_index(spark, folder, out_dir=f"{folder}/out").isEmpty()
+
+    later = spark.newSession()
+    index = StoredIndex(later, f"{folder}/out/product_index")
+    hits = search_catalogue(index, searches(later, "oak"))
+    plan = PlanSummary.of(hits)
+    assert "term_bucket" in plan.partition_filters and "EqualTo(term,oak)" in plan.pushed_filters
+    assert all("/product_index/" in path for path in hits.inputFiles())
+    best = hits.where("rank = 1").drop("search_id", "rank")
+    assert_same_rows(best, [(2, 0.383741, 3, "item 2", None, Decimal(2))])
+
+
+@pytest.mark.parametrize("search", [batch_match_search, phrase_search])
+def test_best_hits_and_their_count_share_one_shuffle(spark, sample_dir, search):
+    result = search(spark, sample_dir)
+    result.collect()
+    executed = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    of_hits = re.findall(r".*hashpartitioning\(search_id\S+ doc_id", executed)
+    assert sorted("ReusedExchange" in shuffle for shuffle in of_hits) == [False, True]
+
+
+def test_filter_only_searches_reach_past_excluded_products(spark, tmp_path):
+    extremes = {40: -(2**63), 41: -1, 42: 2**63 - 1, 43: None}
+    products = [
+        {"product_id": n, "description": "bad" if n < 38 else "", "view_count": extremes.get(n, n)}
+        for n in range(44)
+    ]
+    minimums = [None, -(2**63), -1, 39, 2**63 - 1]
+    saved = [
+        {"search_id": n, "kind": "bool", "must_not_text": "bad", "min_views": minimum}
+        for n, minimum in enumerate(minimums)
+    ]
+    folder = write_tables(tmp_path, products=products, saved_searches=saved)
+    best = [[38, 39, 40], [38, 39, 40], [38, 39, 41], [39, 42], [42]]
+    hits = [(n, hit, rank, 0.0) for n, ids in enumerate(best) for rank, hit in enumerate(ids, 1)]
+    assert_same_rows(bool_search(spark, folder, size=3), hits)
+
+
 def test_similarity_of_exactly_the_threshold_counts(spark):
     names = spark.createDataFrame([(1, "abcxyz"), (2, "abcwxyz")], "doc_id bigint, text string")
     matches = similar_texts(names, searches(spark, "abcde")).select("doc_id", "similarity")
@@ -105,3 +162,16 @@ def test_containment(spark, data_dir):
         if search["kind"] == "contains" and passes(product, search)
     ]
     assert_same_rows(containment_search(spark, data_dir), expected)
+
+
+def test_containment_at_any_depth_and_with_any_number_of_digits(spark, tmp_path):
+    def nested(inner):
+        return '{"a":[' * 10_000 + inner + "]}" * 10_000
+
+    huge = "7" * 4_301
+    contents = [nested("1, 2"), nested("3"), f"[{huge}]", f"[{huge}0]"]
+    products = [{"product_id": n, "attributes": text} for n, text in enumerate(contents)]
+    fragments = enumerate([nested("2.0"), f"[{huge}.0]"])
+    saved = [{"search_id": n, "kind": "contains", "fragment": text} for n, text in fragments]
+    folder = write_tables(tmp_path, products=products, saved_searches=saved)
+    assert_same_rows(containment_search(spark, folder), [(0, 0), (1, 2)])
