@@ -6,7 +6,6 @@ table. To follow a folder that keeps growing, pass ``runner.watch_folder`` to th
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -14,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values as js
-from tallyhouse.jobs.common import AS_OF, job, output_folder
+from tallyhouse.jobs.common import AS_OF, job, output_folder, publish_report
 from tallyhouse.sources.tables import load_table, table_path
-from tallyhouse.streaming.ingest import DeduplicatedTable, IngestHistogram, drop_redeliveries
+from tallyhouse.streaming.ingest import DeduplicatedTable, IngestHistogram
 from tallyhouse.streaming.keys import CappedLists, LiveKeys
 from tallyhouse.streaming.replica import Replica
 from tallyhouse.streaming.runner import catch_up, replay_table
 from tallyhouse.streaming.search_index import LiveSearchIndex
 
-logger = logging.getLogger(__name__)
-
 BATCHES = 3
 
 
@@ -42,6 +39,7 @@ def stream_ingest_activity(
 
 
 def _with_typed_details(activities: DataFrame) -> DataFrame:
+    js.accept_repeated_members(activities.sparkSession)
     typed = {
         "ip": js.as_string(js.member("details", "ip")),
         "device": js.as_string(js.member("details", "device")),
@@ -55,7 +53,10 @@ def _with_typed_details(activities: DataFrame) -> DataFrame:
 def stream_activity_histogram(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Count activities and points per hour and type, without rows that came over an hour late."""
+    """Count activities and points per hour and type, without rows that came over an hour late.
+
+    The number of those is stored in ``report``.
+    """
     out_dir = output_folder(spark, out_dir, "activity-histogram")
     columns = ["log_id", "ts", "received_at", "activity_type", "points"]
     stream = _replay(spark, data_dir, "activity_log", batches, out_dir, columns)
@@ -70,7 +71,7 @@ def stream_activity_histogram(
         grace=timedelta(hours=1),
     )
     catch_up(stream, histogram.process, f"{out_dir}/checkpoint")
-    logger.info("%d rows came too late for their hour", histogram.late_count())
+    publish_report(spark, out_dir, late_rows=histogram.late_count())
     return histogram.read().toDF("window_start", "activity_type", "event_count", "total_points")
 
 
@@ -135,20 +136,17 @@ def stream_capped_lists(
 
 @job
 def stream_dedup_changes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    within: str = "3 days",
-    batches: int = BATCHES,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Pass a change stream on without the rows that are delivered again within an interval."""
+    """Pass a change stream on without the rows that are delivered again, however much later.
+
+    The stored stream is its own memory, so no state is held in executors.
+    """
     out_dir = output_folder(spark, out_dir, "deduplicated-changes")
     log = _replay(spark, data_dir, "change_log", batches, out_dir)
-    writer = drop_redeliveries(log, ["seq"], within).writeStream.trigger(availableNow=True)
-    path = f"{out_dir}/change_log"
-    writer.start(path, "parquet", checkpointLocation=f"{out_dir}/checkpoint").awaitTermination()
-    return spark.read.schema(log.schema).parquet(path)
+    table = DeduplicatedTable(spark, f"{out_dir}/change_log", log.schema, "seq")
+    catch_up(log, table.process, f"{out_dir}/checkpoint")
+    return table.read()
 
 
 def _replay(

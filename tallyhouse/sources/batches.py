@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaChangeError
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import publish
 
+#: The lowest and the highest value of a column, per hash of the columns within which it grows.
+Spans = dict[str, list[int]]
+_SPAN_SLOTS = 1_024
+
 
 class BatchTable:
     """A Parquet table with one folder per batch, which plain Spark readers can read too.
@@ -61,6 +67,71 @@ class BatchTable:
         return f"{self.path}/batch={batch_id}"
 
 
+class RangedTable:
+    """A table of batches that knows which of them can hold given values of an integer ``column``.
+
+    Beside each batch lies a note with its spans, and with the highest values up to that batch. A
+    lookup goes back from the newest batch until those are too low. So while the values mostly
+    grow, within each group of ``within``, it lists and opens only a few recent batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        column: str,
+        within: Sequence[str] = (),
+    ) -> None:
+        self._batches = BatchTable(spark, path, schema)
+        self._notes = Folder(spark, f"{path}/_spans")
+        self._column, self._within = column, within
+
+    def spans_of(self, rows: DataFrame) -> Spans:
+        slot = F.pmod(F.hash(F.lit(0), *self._within), F.lit(_SPAN_SLOTS))
+        spans = rows.groupBy(slot).agg(F.min(self._column), F.max(self._column)).collect()
+        return {str(slot): [low, high] for slot, low, high in spans if low is not None}
+
+    def append(self, batch_id: int, rows: DataFrame, spans: Spans | None = None) -> DataFrame:
+        """Store a batch and return it. Batch numbers must grow; ``spans`` must cover the rows."""
+        stored = self._batches.append(batch_id, rows)
+        if not self._notes.holds(str(batch_id)):
+            spans = self.spans_of(stored) if spans is None else spans
+            previous = self._newest(before=batch_id)
+            highest = {} if previous is None else self._note(previous)["highest"]
+            for slot, (_, high) in spans.items():
+                highest[slot] = max(high, highest.get(slot, high))
+            note = {"previous": previous, "spans": spans, "highest": highest}
+            self._notes.write_text(str(batch_id), json.dumps(note))
+        return stored
+
+    def read(self) -> DataFrame:
+        return self._batches.read()
+
+    def read_near(self, spans: Spans, before: int) -> DataFrame:
+        """At least the rows within ``spans`` of the batches numbered below ``before``."""
+        chosen, batch_id = [], self._newest(before)
+        while batch_id is not None:
+            note = self._note(batch_id)
+            if not any(spans[s][0] <= high for s, high in note["highest"].items() if s in spans):
+                break
+            shared = [(span, spans[slot]) for slot, span in note["spans"].items() if slot in spans]
+            if any(own[0] <= other[1] and other[0] <= own[1] for own, other in shared):
+                chosen.append(batch_id)
+            batch_id = note["previous"]
+        ends = [end for span in spans.values() for end in span] or [0]
+        is_near = F.col(self._column).between(min(ends), max(ends))
+        return self._batches.read_batches(chosen).where(is_near)
+
+    def _newest(self, before: int) -> int | None:
+        if self._notes.holds(str(before - 1)):
+            return before - 1
+        return max((n for n in map(int, self._notes.names()) if n < before), default=None)
+
+    def _note(self, batch_id: int) -> dict:
+        return json.loads(self._notes.read_text(str(batch_id)))
+
+
 class MergingTable:
     """Keyed state kept as per-batch changes that are merged when it is read.
 
@@ -76,17 +147,19 @@ class MergingTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 16,
+        prune: Callable[[DataFrame, int], DataFrame] = lambda rows, batch_id: rows,
     ) -> None:
+        """``prune`` may leave out of the base for a batch what no reader will need again."""
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._bases = BatchTable(spark, f"{path}/bases", schema)
-        self._merge = merge
+        self._merge, self._prune = merge, prune
         self._fold_every = fold_every
 
     def append(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the merged ``changes`` of one batch and return them. Batch numbers must grow."""
         stored = self._changes.append(batch_id, self._merge(changes))
         if (batch_id + 1) % self._fold_every == 0:
-            self._bases.append(batch_id, self.read(before=batch_id + 1))
+            self._bases.append(batch_id, self._prune(self.read(before=batch_id + 1), batch_id))
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:

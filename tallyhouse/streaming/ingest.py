@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import floor_time, micros_between
-from tallyhouse.sources.batches import BatchTable, MergingTable
+from tallyhouse.sources.batches import MergingTable, RangedTable
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -20,7 +20,7 @@ class DeduplicatedTable:
 
     The table is its own memory of what has arrived, so no state store grows without bound and
     no watermark lets a late copy through. A batch reads only the id column, and only of the
-    files whose ids overlap its own.
+    earlier batches whose ids overlap its own.
     """
 
     def __init__(
@@ -32,7 +32,8 @@ class DeduplicatedTable:
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Rows arrive with ``schema``; ``prepare`` turns first arrivals into the stored rows."""
-        self._table = BatchTable(spark, path, prepare(spark.createDataFrame([], schema)).schema)
+        stored_schema = prepare(spark.createDataFrame([], schema)).schema
+        self._table = RangedTable(spark, path, stored_schema, id_column)
         self._id, self._prepare = id_column, prepare
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -40,13 +41,10 @@ class DeduplicatedTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows that arrive for the first time, and return them."""
-        arrivals = rows.distinct()
-        if earlier_batches := self._table.batch_ids(before=batch_id):
-            lowest, highest = rows.agg(F.min(self._id), F.max(self._id)).first()
-            stored = self._table.read_batches(earlier_batches)
-            in_range = stored.where(F.col(self._id).between(F.lit(lowest), F.lit(highest)))
-            arrivals = arrivals.join(in_range, self._id, "left_anti")
-        return self._table.append(batch_id, self._prepare(arrivals))
+        spans = self._table.spans_of(rows)
+        known = self._table.read_near(spans, before=batch_id)
+        arrivals = rows.distinct().join(known, self._id, "left_anti")
+        return self._table.append(batch_id, self._prepare(arrivals), spans)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -101,17 +99,3 @@ class IngestHistogram:
     def _add_up(self, tallies: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("row_count", "total", "late_count"))
         return tallies.groupBy("window_start", *self._keys).agg(*sums)
-
-
-def drop_redeliveries(stream: DataFrame, ids: Sequence[str], within: str) -> DataFrame:
-    """Drop rows whose ``ids`` arrived before, if that was ``within`` an interval like "1 hour".
-
-    This needs no stored table and its state is bounded, but a later copy gets through. The
-    watermark follows the time of arrival, so a first arrival is never dropped for being old.
-    """
-    return (
-        stream.withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", within)
-        .dropDuplicatesWithinWatermark(list(ids))
-        .drop("_arrived_at")
-    )

@@ -4,82 +4,116 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import is_true
 from tallyhouse.keyvalue import lists, strings
-from tallyhouse.keyvalue.commands import after_last
 from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.operators.slicing import desc
-from tallyhouse.operators.windows import first_per_group
+from tallyhouse.operators.windows import first_per_group, top_per_group
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.sources.batches import MergingTable
+from tallyhouse.sources.batches import MergingTable, RangedTable
 
 _KEY = ["cache_key"]
-_ENTRY_SCHEMA = """
-    cache_key string, value string, expires_at timestamp, last_seq bigint, batch_id bigint"""
+# A key's entry after its commands up to ``through_seq``, as known in a batch whose first command
+# for that key was ``first_seq``.
+_SNAPSHOT_SCHEMA = """
+    cache_key string, value string, expires_at timestamp, through_seq bigint, first_seq bigint,
+    batch_id bigint"""
+_NEWEST_FIRST = (desc("batch_id"), desc("through_seq"))
+_START_OF_LOG = -(2**63)
 _PUSH_SCHEMA = "cache_key string, seq bigint, arg_no int, value string"
 
 
 class LiveKeys:
     """String values, counters and locks with their deadlines.
 
-    A key whose new commands all follow the old ones carries on from its stored entry. Only a key
-    with a command that arrived out of order is replayed from the journal, which holds each key's
-    commands since its last plain SET or delete.
+    Each key keeps its last few ``snapshots``. New commands resume from the latest one that no
+    command has since slipped in before, and the journal is read only from there on. For commands
+    in order that is the current entry and no journal at all. A key with a late command also gets
+    a snapshot just before it, so that steady disorder does not push the resume point back.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._journal = MergingTable(
-            spark, f"{path}/journal", strings.OPERATION_SCHEMA, _since_last_reset
+    def __init__(self, spark: SparkSession, path: str, snapshots: int = 16) -> None:
+        self._journal = RangedTable(spark, f"{path}/journal", strings.OPERATION_SCHEMA, "seq")
+        self._snapshots = MergingTable(
+            spark,
+            f"{path}/snapshots",
+            _SNAPSHOT_SCHEMA,
+            lambda rows: top_per_group(rows, _KEY, _NEWEST_FIRST, snapshots),
         )
-        self._entries = MergingTable(spark, f"{path}/entries", _ENTRY_SCHEMA, _newest_entries)
+        self._kept = snapshots
 
     def process(self, log: DataFrame, batch_id: int) -> None:
         operations = strings.string_operations(log, *strings.WRITE_COMMANDS)
         arrived = self._journal.append(batch_id, operations)
-        touched = materialize(self._touched_keys(arrived, batch_id))
-
-        is_out_of_order = is_true(F.col("first_new_seq") < F.col("last_seq"))
-        resumed = touched.where(F.col("last_seq").isNotNull() & ~is_out_of_order)
-        history = salted_join(
-            self._journal.read_unmerged(before=batch_id),
-            touched.where(is_out_of_order).select(_KEY),
-            _KEY,
-            "left_semi",
-            spread_by="seq",
-        )
-        entries = strings.final_entries(
-            union_all([strings.as_operations(resumed, F.col("last_seq")), history, arrived])
-        )
-        progress = touched.select(
-            "cache_key",
-            F.greatest("last_seq", "last_new_seq").alias("last_seq"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        self._entries.append(batch_id, entries.join(progress, _KEY))
+        plans = materialize(self._resume_points(arrived, batch_id))
+        resumed = strings.as_operations(plans.dropna(subset=["through_seq"]), F.col("through_seq"))
+
+        def snapshots(commands: DataFrame, of_keys: DataFrame, through_seq: Column) -> DataFrame:
+            labels = of_keys.select(
+                "cache_key",
+                through_seq.alias("through_seq"),
+                F.col("first_new_seq").alias("first_seq"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            return labels.join(strings.final_entries(commands), _KEY, "left")
+
+        late, settled, again = plans.dropna(subset=["replay_from"]), [], []
+        if not late.isEmpty():
+            history = materialize(self._history(late, batch_id))
+            earlier = history.where(F.col("seq") < F.col("first_new_seq")).select(arrived.columns)
+            start = resumed.join(late, _KEY, "left_semi")
+            settled = [snapshots(start.unionByName(earlier), late, F.col("first_new_seq") - 1)]
+            again = [history.select(arrived.columns)]
+        current = snapshots(union_all([resumed, *again, arrived]), plans, F.col("last_seq"))
+        self._snapshots.append(batch_id, union_all([current, *settled]))
 
     def read(self, as_of: datetime) -> DataFrame:
         """The ``value`` and ``expires_at`` of every key that is present at ``as_of``."""
-        live = self._entries.read().where(strings.is_live(as_of))
-        return live.select("cache_key", "value", "expires_at")
+        current = first_per_group(self._snapshots.read_unmerged(), _KEY, _NEWEST_FIRST)
+        return current.where(strings.is_live(as_of)).select("cache_key", "value", "expires_at")
 
-    def _touched_keys(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The keys of a batch, with the span of their new commands and their stored entry."""
+    def _resume_points(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Per key of a batch: its ``first_new_seq``, its ``last_seq`` and the snapshot to resume.
+
+        ``replay_from`` is where the journal is needed from, or null if it is not needed.
+        """
         spans = arrived.groupBy(_KEY).agg(
             F.min("seq").alias("first_new_seq"), F.max("seq").alias("last_new_seq")
         )
-        stored = self._entries.read_unmerged(before=batch_id).join(spans, _KEY, "left_semi")
-        return spans.join(_newest_entries(stored), _KEY, "left")
-
-
-def _since_last_reset(operations: DataFrame) -> DataFrame:
-    return after_last(operations, operations.where(F.col("op").isin(*strings.RESETS)))
-
+        by_batch = Window.partitionBy(*_KEY).orderBy("batch_id")
+        arrived_since = F.min("first_seq").over(by_batch.rangeBetween(1, Window.unboundedFollowing))
+        through, first, since = F.col("through_seq"), F.col("first_seq"), F.col("since")
+        snapshot = F.struct(
+            through,
+            F.least(since, F.when(through < first, first)).alias("replay_from"),
+            "value",
+            "expires_at",
+        )
+        still_holds = through < F.least(since, "first_new_seq")
+        all_of_it = F.when(F.count("*") < self._kept, F.min(first)).otherwise(_START_OF_LOG)
+        stored = self._snapshots.read_unmerged(before=batch_id).join(spans, _KEY, "left_semi")
+        return (
+            spans.join(stored, _KEY, "left")
+            .withColumn("since", arrived_since)
+            .groupBy(*_KEY, "first_new_seq")
+            .agg(
+                F.max(F.greatest(through, "last_new_seq")).alias("last_seq"),
+                F.max(F.when(still_holds, snapshot)).alias("snapshot"),
+                all_of_it.alias("all_of_it"),
+            )
+            .select(*_KEY, "first_new_seq", "last_seq", "all_of_it", "snapshot.*")
+            .withColumn("replay_from", F.nvl2(through, "replay_from", "all_of_it"))
+        )
 
-def _newest_entries(entries: DataFrame) -> DataFrame:
-    return first_per_group(entries, _KEY, [desc("batch_id")])
+    def _history(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier batches' commands that the ``late`` keys must go through again."""
+        ends = late.select(F.explode(F.array("replay_from", "last_seq")).alias("seq"))
+        journal = self._journal.read_near(self._journal.spans_of(ends), before=batch_id)
+        bounds = late.select(*_KEY, "first_new_seq", "replay_from")
+        own = salted_join(journal, bounds, _KEY, spread_by="seq")
+        return own.where(F.col("seq") >= F.col("replay_from"))
 
 
 class CappedLists:

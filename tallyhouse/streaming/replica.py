@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.changes.log import TRANSACTION, image_columns, row_changes
 from tallyhouse.changes.replay import apply_changes, deciding_changes
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.sources.batches import BatchTable, MergingTable
+from tallyhouse.plans.lineage import materialize
+from tallyhouse.sources.batches import MergingTable, RangedTable
 from tallyhouse.sources.parquet import publish
 
 
@@ -17,7 +18,9 @@ class Replica:
     """A copy of ``snapshot`` plus each row's deciding committed change.
 
     A change waits until the commit of its transaction has arrived. Deletes are kept with their
-    log position, so a late change cannot bring a row back.
+    log position, so a late change cannot bring a row back. New changes meet the commits, and new
+    commits the waiting changes, of only those batches that are near them in their origin's
+    numbering. So a change whose commit is lost is written once and then costs nothing.
     """
 
     def __init__(
@@ -27,31 +30,29 @@ class Replica:
         no_log = spark.createDataFrame([], log_schema)
         self._table_name, self._key = table_name, key
         self._snapshot = publish(snapshot.select(key, *image_columns(no_log)), f"{path}/snapshot")
-        self._commits = BatchTable(spark, f"{path}/commits", no_log.select(*TRANSACTION).schema)
-        judged_schema = self._own_changes(no_log).withColumn("is_committed", F.lit(True)).schema
-        self._judged = BatchTable(spark, f"{path}/judged", judged_schema)
+        self._commits, self._waiting = (
+            RangedTable(spark, f"{path}/{name}", rows.schema, "txn", within=["origin"])
+            for name, rows in [
+                ("commits", no_log.select(*TRANSACTION)),
+                ("waiting", self._own_changes(no_log)),
+            ]
+        )
         self._applied = MergingTable(
             spark, f"{path}/applied", deciding_changes(no_log).schema, deciding_changes
         )
 
     def process(self, log: DataFrame, batch_id: int) -> None:
-        self._commits.append(batch_id, log.where(F.col("op") == "commit"))
-        waiting = self._own_changes(log).unionByName(self.held_back(before=batch_id))
-        oldest = waiting.agg(F.min("txn")).first()[0]
-        committed = (
-            self._commits.read(before=batch_id + 1)
-            .where(F.col("txn") >= F.lit(oldest))
-            .distinct()
-            .withColumn("is_committed", F.lit(True))
-        )
-        marked = salted_join(waiting, committed, TRANSACTION, "left", spread_by="seq")
-        judged = self._judged.append(batch_id, marked)
-        self._applied.append(batch_id, judged.where("is_committed"))
+        spans, changes = self._commits.spans_of(log), self._own_changes(log)
+        new_commits = self._commits.append(batch_id, log.where(F.col("op") == "commit"), spans)
+        judged = materialize(_judged(changes, self._commits.read_near(spans, before=batch_id + 1)))
+        released = _judged(self._waiting.read_near(spans, before=batch_id), new_commits)
+        self._waiting.append(batch_id, judged.where("NOT is_committed"))
+        self._applied.append(batch_id, judged.unionByName(released).where("is_committed"))
 
-    def held_back(self, before: int | None = None) -> DataFrame:
+    def held_back(self) -> DataFrame:
         """The changes whose commit has not arrived."""
-        last_judged = self._judged.read_batches(self._judged.batch_ids(before)[-1:])
-        return last_judged.where(F.col("is_committed").isNull()).drop("is_committed")
+        judged = _judged(self._waiting.read(), self._commits.read())
+        return judged.where("NOT is_committed").drop("is_committed")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch, with each row's ``last_seq``."""
@@ -60,3 +61,9 @@ class Replica:
     def _own_changes(self, log: DataFrame) -> DataFrame:
         changes = row_changes(log, self._table_name)
         return changes.select(*TRANSACTION, "row_id", "seq", "op", "new_row")
+
+
+def _judged(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    committed = commits.distinct().withColumn("is_committed", F.lit(True))
+    marked = salted_join(changes, committed, TRANSACTION, "left", spread_by="seq")
+    return marked.fillna(False, ["is_committed"])

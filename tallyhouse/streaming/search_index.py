@@ -10,25 +10,29 @@ from tallyhouse.functions import json_values as js
 from tallyhouse.functions.text import STANDARD
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.search.analysis import postings
-from tallyhouse.sources.batches import BatchTable, MergingTable
+from tallyhouse.sources.batches import MergingTable
 from tallyhouse.sources.bulk_files import index_requests
 
 _VERSION = ["file_id", "line_no"]
 _VERSION_SCHEMA = """
     dataset string, given_id string, received_at timestamp, file_id bigint, line_no int"""
-_POSTING_SCHEMA = "dataset string, term string, file_id bigint, line_no int, tf int"
+_POSTING_SCHEMA = """
+    dataset string, term string, file_id bigint, line_no int, tf int, batch_id bigint"""
 
 
 class LiveSearchIndex:
     """Postings of the text member ``field``, written once per document version.
 
     A batch indexes only its own documents. Replaced versions are left out when the index is
-    read, by a join with the table of live versions.
+    read, by a join with the table of live versions. Every ``compact_every`` batches their postings
+    are dropped for good, so a read never has more than that many batches' worth to leave out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, field: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, field: str, compact_every: int = 16) -> None:
         self._field = field
-        self._postings = BatchTable(spark, f"{path}/postings", _POSTING_SCHEMA)
+        self._postings = MergingTable(
+            spark, f"{path}/postings", _POSTING_SCHEMA, lambda rows: rows, compact_every, self._kept
+        )
         self._versions = MergingTable(spark, f"{path}/versions", _VERSION_SCHEMA, live_writes)
 
     def process(self, files: DataFrame, batch_id: int) -> None:
@@ -39,15 +43,22 @@ class LiveSearchIndex:
             .select("dataset", "given_id", *WRITE_ORDER, STANDARD.terms(text).alias("terms"))
         )
         # Versions go last, so that a reader never finds a live version without its postings.
-        self._postings.append(batch_id, postings(writes, "terms").sortWithinPartitions("term"))
+        indexed = postings(writes, "terms").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._postings.append(batch_id, indexed.sortWithinPartitions("term"))
         self._versions.append(batch_id, writes.drop("terms"))
 
     def postings(self) -> DataFrame:
         """The postings of the live documents, with their ``given_id``."""
         live = self._versions.read().select(*_VERSION, "given_id")
-        return self._postings.read().join(live, _VERSION)
+        return self._postings.read().join(live, _VERSION).drop("batch_id")
 
     def term_statistics(self) -> DataFrame:
         """Per ``dataset`` and ``term``, the live documents ``df`` and occurrences ``ttf``."""
         by_term = self.postings().groupBy("dataset", "term")
         return by_term.agg(F.count("*").alias("df"), F.sum("tf").alias("ttf"))
+
+    def _kept(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """The postings of this batch, and of the versions that were live before it."""
+        is_new = F.col("batch_id") == batch_id
+        live = entries.where(~is_new).join(self._versions.read(before=batch_id), _VERSION, "semi")
+        return entries.where(is_new).unionByName(live).sortWithinPartitions("term")

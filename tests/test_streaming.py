@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import time
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -17,6 +20,7 @@ from tallyhouse.streaming import runner
 from tallyhouse.streaming.ingest import DeduplicatedTable, IngestHistogram
 from tallyhouse.streaming.keys import LiveKeys
 from tallyhouse.streaming.replica import Replica
+from tallyhouse.streaming.search_index import LiveSearchIndex
 from tests import keyvalue_model
 from tests.support import assert_same_rows, read_rows, rows_of, utc, write_rows
 
@@ -30,6 +34,7 @@ from tests.support import assert_same_rows, read_rows, rows_of, utc, write_rows
         live_tables.stream_replicate_users,
         live_tables.stream_live_keys,
         live_tables.stream_capped_lists,
+        live_tables.stream_dedup_changes,
     ],
 )
 def test_a_stream_resumes_a_half_finished_batch(spark, awkward_dir, tmp_path, monkeypatch, job):
@@ -126,3 +131,71 @@ def test_a_row_is_late_only_beyond_the_grace_period(spark, tmp_path):
         histogram.process(rows, batch_id)
     assert_same_rows(histogram.read(), [(utc(2026, 1, 1), 1, 5)])
     assert histogram.late_count() == 1
+
+
+def test_the_history_read_per_batch_does_not_grow(spark, tmp_path, monkeypatch):
+    batches, opened, read_batches = 20, defaultdict(list), BatchTable.read_batches
+
+    def counted(table, batch_ids):
+        opened[table.path.removeprefix(f"{tmp_path}/")].append(len(batch_ids))
+        return read_batches(table, batch_ids)
+
+    def feed(name, handler, rows_of_batch):
+        for n in range(batches):
+            write_rows(path := tmp_path / f"{name}-{n}", name, rows_of_batch(n))
+            handler(spark.read.schema(SCHEMAS[name]).parquet(str(path)), n)
+
+    def ids_with_one_again(n):
+        return [{"log_id": number} for number in range(max(10 * n - 1, 0), 10 * n + 10)]
+
+    def commits_a_batch_late_and_the_first_lost(n):
+        change = {"table_name": "app_users", "op": "insert", "row_id": n, "seq": 2 * n, "txn": n}
+        commit = {"op": "commit", "seq": 2 * n + 1, "txn": n - 1}
+        return [row | {"origin": "a"} for row in ([change, commit] if n > 1 else [change])]
+
+    def counter_with_a_late_step(n):
+        step = {"ts": AS_OF, "cmd": "INCR", "cache_key": "hot", "args": []}
+        return [step | {"seq": 100 * n + offset} for offset in (-95, *range(0, 100, 10))]
+
+    def schema(name):
+        return StructType.fromDDL(SCHEMAS[name])
+
+    monkeypatch.setattr(BatchTable, "read_batches", counted)
+    users = spark.createDataFrame([], SCHEMAS["app_users"])
+    table = DeduplicatedTable(spark, f"{tmp_path}/ids", schema("activity_log"), "log_id")
+    replica = Replica(f"{tmp_path}/replica", users, "app_users", "user_id", schema("change_log"))
+    keys = LiveKeys(spark, f"{tmp_path}/keys")
+    feeds = [
+        ("activity_log", table.process, ids_with_one_again),
+        ("change_log", replica.process, commits_a_batch_late_and_the_first_lost),
+        ("command_log", keys.process, counter_with_a_late_step),
+    ]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(feed, *zip(*feeds)))
+
+    for history in ("ids", "replica/commits", "replica/waiting", "keys/journal"):
+        assert len(opened[history]) >= batches - 1 and max(opened[history]) <= 2
+    assert table.read().count() == 10 * batches
+    assert_same_rows(replica.held_back().select("txn"), [(0,), (batches - 1,)])
+    assert replica.read().count() == batches - 2
+    assert_same_rows(keys.read(AS_OF), [("hot", str(11 * batches), None)])
+
+
+def test_a_command_later_than_all_kept_snapshots_is_still_applied_in_order(spark, tmp_path):
+    commands = [(10, "INCR", []), (30, "INCR", []), (40, "INCR", []), (20, "SET", ["7"])]
+    keys = LiveKeys(spark, str(tmp_path), snapshots=2)
+    for batch_id, (seq, cmd, args) in enumerate(commands):
+        row = {"seq": seq, "ts": AS_OF, "cmd": cmd, "cache_key": "k", "args": args}
+        keys.process(spark.createDataFrame([row], SCHEMAS["command_log"]), batch_id)
+    assert_same_rows(keys.read(AS_OF), [("k", "9", None)])
+
+
+def test_compaction_drops_the_postings_of_replaced_documents(spark, tmp_path):
+    index = LiveSearchIndex(spark, str(tmp_path), "description", compact_every=3)
+    for n, (doc_id, word) in enumerate([("p", "old"), ("p", "new"), ("q", "other")]):
+        body = f"{json.dumps({'index': {'_id': doc_id}})}\n{json.dumps({'description': word})}"
+        row = {"file_id": n, "received_at": AS_OF, "kind": "bulk", "dataset": "d", "body": body}
+        index.process(spark.createDataFrame([row], SCHEMAS["raw_files"]), n)
+    compacted = spark.read.parquet(str(tmp_path / "postings" / "bases"))
+    assert_same_rows(compacted.select("term"), [("new",), ("other",)])
+    assert_same_rows(index.term_statistics(), [("d", "new", 1, 1), ("d", "other", 1, 1)])
