@@ -43,28 +43,28 @@ def orders_of_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Afterwards ``SELECT * FROM orders_of_user(42)`` gives those of one user.
     """
-    product_ids = F.sort_array(F.collect_list(F.struct("item_id", "product_id")))["product_id"]
-    items = (
-        load_table(spark, data_dir, "order_items")
-        .groupBy("order_id")
-        .agg(
+    orders = load_table(spark, data_dir, "shop_orders")
+    items = load_table(spark, data_dir, "order_items")
+    numbered = windows.with_windows(
+        orders, ["user_id"], NEWEST_FIRST, position=windows.row_number()
+    ).select("order_id", "user_id", "position", "order_date", "total_amount", "status")
+
+    def with_items(lines: DataFrame, keys: list[str]) -> DataFrame:
+        product_ids = F.sort_array(F.collect_list(F.struct("item_id", "product_id")))["product_id"]
+        per_order = lines.groupBy(keys).agg(
             F.count("*").alias("item_count"),
             F.array_join(product_ids.cast("array<string>"), ",").alias("product_ids"),
         )
-    )
-    orders = load_table(spark, data_dir, "shop_orders")
-    listing = (
-        windows.with_windows(orders, ["user_id"], NEWEST_FIRST, position=windows.row_number())
-        .select("order_id", "user_id", "position", "order_date", "total_amount", "status")
-        .join(items, "order_id", "left")
-        .fillna(0, ["item_count"])
-    )
-    listing.createOrReplaceTempView("orders_of_users")
+        return numbered.join(per_order, keys, "left").fillna(0, ["item_count"])
+
+    # In the view the items learn their user first, so one user's lookup gathers only theirs.
+    owned = items.join(orders.select("order_id", "user_id"), "order_id")
+    with_items(owned, ["order_id", "user_id"]).createOrReplaceTempView("orders_of_users")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION orders_of_user(wanted_user BIGINT) RETURNS TABLE
         RETURN SELECT * FROM orders_of_users WHERE user_id = wanted_user
     """)
-    return listing
+    return with_items(items, ["order_id"])
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cycles import cyclic_components
-from tallyhouse.operators.joins import lookup, tiled_join
+from tallyhouse.operators.joins import salted_join, tiled_join
 from tallyhouse.plans.lineage import materialize
 
 SAMPLE = ("host", "ts")
@@ -40,29 +40,34 @@ def deadlocks(locks: DataFrame) -> DataFrame:
     The graph leads from a waiter to its resource and from there to the holders. That takes one
     edge per lock, where linking sessions directly would take one per waiter and holder.
     """
-    instant = F.unix_micros("ts").alias("ts")
-    session = F.to_json(F.struct("host", instant, "pid"))
-    resource = F.to_json(F.struct("host", instant, *RESOURCE[len(SAMPLE) :]))
+    locks = materialize(_on_awaited_resources(locks.select(*RESOURCE, "pid", "is_granted")))
+    session, resource = _name_of(*SAMPLE, "pid"), _name_of(*RESOURCE)
     is_granted = F.col("is_granted")
-    edges = _on_awaited_resources(locks).select(
-        F.to_json(F.struct("host", instant)).alias("graph"),
+    edges = locks.select(
+        _name_of(*SAMPLE).alias("graph"),
         F.when(is_granted, resource).otherwise(session).alias("src"),
         F.when(is_granted, session).otherwise(resource).alias("dst"),
     )
-    members = materialize(
-        cyclic_components(edges)
-        .withColumn("node", F.from_json("node", "host string, ts bigint, pid bigint"))
-        .select("component", "node.*")
-        .dropna(subset=["pid"])
-    )
+    waiters = locks.where(~is_granted).select(*SAMPLE, "pid", session.alias("node")).distinct()
+    members = materialize(cyclic_components(edges).join(waiters, "node"))
     groups = members.groupBy("component").agg(
         F.min("pid").alias("deadlock_pid"), F.count("*").cast("int").alias("session_count")
     )
-    return lookup(members, groups.where(F.col("session_count") > 1), ["component"], "inner").select(
-        "host", F.timestamp_micros("ts").alias("ts"), "pid", "deadlock_pid", "session_count"
+    deadlocked = groups.where(F.col("session_count") > 1)
+    return salted_join(members, deadlocked, ["component"], spread_by="pid").select(
+        *SAMPLE, "pid", "deadlock_pid", "session_count"
     )
 
 
+def _name_of(*columns: str) -> Column:
+    """A short name for the values of ``columns``: a digest too long for two ever to share it."""
+    values = (F.unix_micros(name).alias(name) if name == "ts" else name for name in columns)
+    return F.base64(F.unhex(F.left(F.sha2(F.to_json(F.struct(*values)), 256), F.lit(36))))
+
+
 def _on_awaited_resources(locks: DataFrame) -> DataFrame:
-    awaited = locks.where(~F.col("is_granted")).select(*RESOURCE).distinct()
-    return lookup(locks, awaited, RESOURCE, "left_semi")
+    """As a struct, a resource equals itself even where its fields are null."""
+    keyed = locks.withColumn("_resource", F.struct(*RESOURCE))
+    awaited = keyed.where(~F.col("is_granted")).select("_resource").distinct()
+    on_awaited = salted_join(keyed, awaited, ["_resource"], "left_semi", spread_by="pid")
+    return on_awaited.drop("_resource")

@@ -1,7 +1,7 @@
 """Strongly connected components of many directed graphs of any size.
 
-Graphs of a checked size are solved inside tasks, many per task. A larger one is cut down with
-joins. Edges that cannot lie on a cycle are trimmed. Then every node is labelled with the lowest
+Edges that cannot lie on a cycle are trimmed. Graphs of a checked size are then solved inside tasks,
+many per task. A larger one is trimmed further, and every node is labelled with the lowest
 node that reaches it and the lowest that it reaches. Nodes of one component agree in both labels:
 where the two are the same node the component is found, and elsewhere the labels split the graph
 into independent pieces, which are treated in the same way.
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.operators.python_rows import map_rows
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.sizing import broadcast_if_small, int_setting
@@ -38,6 +38,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     """
     task_edges = int_setting(edges.sparkSession, TASK_EDGES_SETTING, DEFAULT_TASK_EDGES)
     edges = materialize(edges.select("graph", "src", "dst").where("src <> dst").distinct())
+    edges = set_aside(_trim(edges))
     found, previous_size = [], math.inf
     while True:
         large = edges.groupBy("graph").count().where(F.col("count") > task_edges)
@@ -57,7 +58,8 @@ def _trim(edges: DataFrame) -> DataFrame:
     """Keep the edges that have an edge before them and an edge after them."""
     entered = edges.select(F.col("dst").alias("src")).distinct()
     exited = edges.select(F.col("src").alias("dst")).distinct()
-    return lookup(lookup(edges, entered, ["src"], "left_semi"), exited, ["dst"], "left_semi")
+    preceded = salted_join(edges, entered, ["src"], "left_semi", spread_by="dst")
+    return salted_join(preceded, exited, ["dst"], "left_semi", spread_by="src", keys_like=edges)
 
 
 def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,11 +71,10 @@ def _split_by_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(_lowest_ancestors(backwards).toDF("node", "below"), "node")
         .select("node", F.struct("above", "below"))
     )
-    inner = set_aside(
-        edges.join(labels.toDF("src", "labels"), "src")
-        .join(labels.toDF("dst", "labels"), ["dst", "labels"])
-        .select("src", "dst", "labels")
-    )
+    leaving = salted_join(edges, labels.toDF("src", "labels"), ["src"], spread_by="dst")
+    arriving = labels.toDF("dst", "dst_labels")
+    labelled = salted_join(leaving, arriving, ["dst"], spread_by="src", keys_like=edges)
+    inner = set_aside(labelled.where("labels = dst_labels").select("src", "dst", "labels"))
     is_component = F.col("labels.above") == F.col("labels.below")
     components = inner.where(is_component).select(
         F.col("src").alias("node"), F.col("labels.above").alias("component")
@@ -92,7 +93,7 @@ def _lowest_ancestors(edges: DataFrame) -> DataFrame:
     labels = set_aside(nodes.withColumn("label", F.col("node")))
     while True:
         sources = union_all([edges.select("src", "dst"), labels.toDF("dst", "src")])
-        offers = sources.join(labels.toDF("src", "label"), "src").select(
+        offers = salted_join(sources, labels.toDF("src", "label"), ["src"], spread_by="dst").select(
             F.col("dst").alias("node"), "label"
         )
         lowest = F.min(F.struct(F.xxhash64("label"), "label"))["label"]
