@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.log import TRANSACTION, open_transactions
+from tallyhouse.changes.log import TRANSACTION
 from tallyhouse.operators.joins import salted_join
 
 
@@ -24,11 +24,18 @@ class ReadView:
     own: tuple[str, int] | None = None
 
     @classmethod
-    def opened_at(cls, log: DataFrame, instant: datetime) -> ReadView:
-        """The view that a reader would have got at ``instant``."""
-        begun = log.where(F.col("ts") <= instant)
-        limits = begun.groupBy("origin").agg(F.max("txn").alias("highest_txn"))
-        return cls(limits, open_transactions(log, instant))
+    def opened_at(
+        cls, log: DataFrame, instant: datetime, own: tuple[str, int] | None = None
+    ) -> ReadView:
+        """The view that a reader would have got at ``instant``.
+
+        Numbers are handed out in order, so a lower one is in flight until its commit even if it
+        has logged nothing yet.
+        """
+        has_happened = F.col("ts") <= instant
+        limits = log.where(has_happened).groupBy("origin").agg(F.max("txn").alias("highest_txn"))
+        is_done = F.bool_or(has_happened & (F.col("op") == "commit")).alias("is_done")
+        return cls(limits, log.groupBy(*TRANSACTION).agg(is_done).where("NOT is_done"), own)
 
     def visible(self, changes: DataFrame) -> DataFrame:
         """The ``changes`` that this view sees. No commit rows are needed to tell."""

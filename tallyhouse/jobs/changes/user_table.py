@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import history, log
+from tallyhouse.changes.conflicts import conflicts
 from tallyhouse.changes.read_view import ReadView
 from tallyhouse.changes.replay import apply_changes, undo_changes
 from tallyhouse.jobs.common import job, output_folder
@@ -49,13 +50,25 @@ def recover_to_point_in_time(
 
 @job
 def users_in_read_view(
-    spark: SparkSession, data_dir: str, *, opened_at: datetime = NEW_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    opened_at: datetime = NEW_YEAR,
+    reader: str | None = None,
 ) -> DataFrame:
-    """The user table as a repeatable read that began at an instant sees it, however long it runs.
+    """The user table as a transaction sees it whose repeatable read began at an instant.
 
-    It sees every transaction numbered up to the newest one begun then, except those still open.
+    It sees what had committed by then, and all its own changes. ``reader`` names it as
+    ``origin:txn``; by default it is the one that had been open longest, if any was.
     """
-    view = ReadView.opened_at(load_table(spark, data_dir, "change_log"), opened_at)
+    change_log = load_table(spark, data_dir, "change_log")
+    if reader:
+        origin, _, txn = reader.rpartition(":")
+        own = origin, int(txn)
+    else:
+        by_age = log.open_transactions(change_log, opened_at).orderBy("began_at", *log.TRANSACTION)
+        own = by_age.select(*log.TRANSACTION).first()
+    view = ReadView.opened_at(change_log, opened_at, own)
     visible = view.visible(_user_changes(spark, data_dir))
     return apply_changes(load_table(spark, data_dir, USERS), visible, "user_id")
 
@@ -114,6 +127,13 @@ def orders_with_visible_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.select("order_id", "user_id", "version_seq", user_exists, "visible.*")
 
 
+@job
+def replication_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that do not fit the row they meet, which shows where a replica would drift."""
+    users = load_table(spark, data_dir, USERS)
+    return conflicts(users, _user_changes(spark, data_dir), "user_id")
+
+
 def _user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.row_changes(load_table(spark, data_dir, "change_log"), USERS)
 

@@ -1,11 +1,11 @@
-"""Reports and alerts on each host's counters and locks."""
+"""Reports and alerts on each host's counters, log positions, page cache and locks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.common import job
-from tallyhouse.monitoring import locks, samples
+from tallyhouse.monitoring import locks, log_positions, page_cache, samples
 from tallyhouse.sources.tables import load_table
 
 
@@ -44,3 +44,21 @@ def blocking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that were deadlocked in each lock sample, grouped by deadlock."""
     return locks.deadlocks(load_table(spark, data_dir, "lock_samples"))
+
+
+@job
+def checkpoint_age(spark: SparkSession, data_dir: str, *, log_bytes: int = 2**30) -> DataFrame:
+    """Per sample, the log that a crash recovery would replay, the unflushed part and its growth."""
+    return log_positions.checkpoint_ages(load_table(spark, data_dir, "log_positions"), log_bytes)
+
+
+@job
+def replica_byte_lag(spark: SparkSession, data_dir: str, *, kept_bytes: int = 2**30) -> DataFrame:
+    """Per sample, the bytes of its source's log that a replica has yet to write, flush, replay."""
+    return log_positions.byte_lags(load_table(spark, data_dir, "log_positions"), kept_bytes)
+
+
+@job
+def buffer_pool_contents(spark: SparkSession, data_dir: str, *, page_kb: int = 16) -> DataFrame:
+    """What fills each host's page cache, by page type, by table and by index."""
+    return page_cache.contents(load_table(spark, data_dir, "buffer_pages"), page_kb)

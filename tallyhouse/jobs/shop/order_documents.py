@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.changes.log import row_changes
+from tallyhouse.changes.replay import deciding_changes
+from tallyhouse.documents.denormalized import DenormalizedStore
 from tallyhouse.jobs.common import job, output_folder
 from tallyhouse.jobs.shop.inputs import items_with
 from tallyhouse.jobs.shop.reports import NEWEST_FIRST
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.nesting import NESTING_LIMIT, embed_first, nest_children
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.parquet import publish
 from tallyhouse.sources.tables import load_table
 
@@ -26,26 +30,36 @@ def denormalize_order_documents(
 
     An order with more items than a document may nest goes to ``outcome=too_many_items`` instead.
     """
-    items = items_with(spark, data_dir, product=["product_name"], how="left")
-    item = F.struct(
-        "item_id",
-        F.col("product_name").alias("product"),
-        F.col("quantity").alias("qty"),
-        F.col("unit_price").alias("price"),
-    )
-    users = load_table(spark, data_dir, "app_users").select("user_id", "username")
-    orders = load_table(spark, data_dir, "shop_orders")
-    headers = (
-        salted_join(orders, users, ["user_id"], "left", spread_by="order_id")
-        .select("order_id", "username", "total_amount")
-        .toDF("order_id", "customer_name", "total")
-    )
-    documents = nest_children(headers, items, "order_id", "items", item, nesting_limit).withColumn(
+    documents = _order_documents(spark, data_dir, nesting_limit).withColumn(
         "outcome", F.when(F.col("excess_children").isNull(), "nested").otherwise("too_many_items")
     )
     path = f"{output_folder(spark, out_dir, 'order-documents')}/order_documents"
-    stored = publish(documents, path, ["outcome"])
-    return stored.where(F.col("outcome") == "nested").select(*headers.columns, "items")
+    nested = publish(documents, path, ["outcome"]).where(F.col("outcome") == "nested")
+    return nested.select("order_id", "customer_name", "total", "items")
+
+
+@job
+def reindex_stale_documents(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Store the order documents, then replace those whose customer's name the log has changed.
+
+    Returns the new versions with the name that they replaced. Orders with more items than a
+    document may nest are listed in ``too_many_items``.
+    """
+    out_dir = output_folder(spark, out_dir, "reindexed-orders")
+    orders = materialize(_order_documents(spark, data_dir, NESTING_LIMIT))
+    is_nested = F.col("excess_children").isNull()
+    publish(orders.where(~is_nested).drop("items"), f"{out_dir}/too_many_items")
+    documents = orders.where(is_nested).drop("excess_children")
+    store = DenormalizedStore(f"{out_dir}/order_documents", documents, "order_id", "customer_name")
+
+    changes = row_changes(load_table(spark, data_dir, "change_log"), "app_users")
+    name = F.when(F.col("op") != "delete", F.col("new_row.username")).alias("customer_name")
+    store.refresh(deciding_changes(changes).select(F.col("row_id").alias("user_id"), name))
+    return store.replacements().select(
+        "order_id", "user_id", "old_customer_name", "customer_name", "total", "items"
+    )
 
 
 @job
@@ -63,3 +77,21 @@ def embed_recent_orders(
         size=size,
     )
     return publish(documents, f"{output_folder(spark, out_dir, 'user-documents')}/user_documents")
+
+
+def _order_documents(spark: SparkSession, data_dir: str, nesting_limit: int) -> DataFrame:
+    items = items_with(spark, data_dir, product=["product_name"], how="left")
+    item = F.struct(
+        "item_id",
+        F.col("product_name").alias("product"),
+        F.col("quantity").alias("qty"),
+        F.col("unit_price").alias("price"),
+    )
+    users = load_table(spark, data_dir, "app_users").select("user_id", "username")
+    orders = load_table(spark, data_dir, "shop_orders")
+    headers = (
+        salted_join(orders, users, ["user_id"], "left", spread_by="order_id")
+        .select("order_id", "user_id", "username", "total_amount")
+        .toDF("order_id", "user_id", "customer_name", "total")
+    )
+    return nest_children(headers, items, "order_id", "items", item, nesting_limit)

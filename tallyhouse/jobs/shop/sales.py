@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.jobs.common import job
 from tallyhouse.jobs.shop.inputs import items_with
 from tallyhouse.operators import buckets
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.paging import all_pages
 from tallyhouse.operators.slicing import desc
 from tallyhouse.operators.summaries import approx_distinct
@@ -131,6 +132,34 @@ def composite_bucket_pages(spark: SparkSession, data_dir: str, *, size: int = 10
     return all_pages(combinations, keys, size)
 
 
+@job
+def sorted_product_buckets(
+    spark: SparkSession, data_dir: str, *, offset: int = 5, size: int = 10
+) -> DataFrame:
+    """One page of each category's products by falling revenue, and one by rising units sold."""
+    categories = load_table(spark, data_dir, "products").select("product_id", "category").dropna()
+    sold = materialize(
+        load_table(spark, data_dir, "order_items")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.sum("quantity").alias("units"),
+            _revenue().alias("revenue"),
+        )
+        .join(categories, "product_id")
+    )
+    return union_all(
+        buckets.sort_buckets(sold, [first_by, "product_id"], offset, size, ["category"]).select(
+            F.lit(metric).alias("sort_metric"),
+            "category",
+            F.col("position").cast("int"),
+            *sold.drop("category").columns,
+            "bucket_count",
+        )
+        for metric, first_by in {"revenue": desc("revenue"), "units": "units"}.items()
+    )
+
+
 @job
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, its order lines and an estimate of its distinct buyers."""

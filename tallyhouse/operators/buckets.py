@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.ranges import covers
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.slicing import Order, desc
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.plans.lineage import materialize
@@ -42,6 +43,22 @@ def top_hits(rows: DataFrame, field: str, bucket_count: int, order: Order, size:
     return top_per_group(rows.join(leading, field), [field], order, size, rank="hit_rank")
 
 
+def sort_buckets(
+    buckets: DataFrame, order: Order, offset: int, size: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """One page of ``buckets`` in ``order``, for each parent bucket ``within`` or for all of them.
+
+    ``position`` counts from 1 before the first ``offset`` are skipped, and ``bucket_count``
+    counts all of the parent's buckets. ``buckets`` is read twice.
+    """
+    first = top_per_group(buckets, within, order, offset + size, rank="position")
+    page = first.where(F.col("position") > offset)
+    counts = buckets.groupBy(*within).agg(F.count("*").alias("bucket_count"))
+    if within:
+        return lookup(page, counts, within)
+    return page.withColumn("bucket_count", counts.scalar())
+
+
 def date_histogram(
     rows: DataFrame, day: Column, unit: CalendarUnit, /, **metrics: Column
 ) -> DataFrame:

@@ -58,6 +58,16 @@ SCHEMAS = {
                                  n_live_tup: bigint, n_dead_tup: bigint>>,
         index_stats array<struct<table_name: string, index_name: string, is_unique: boolean,
                                  idx_scan: bigint, size_bytes: bigint>>""",
+    "log_positions": """
+        host string, ts timestamp, source_host string, written_lsn string, flushed_lsn string,
+        replayed_lsn string, checkpoint_lsn string""",
+    "buffer_pages": """
+        buffer_id bigint, host string, page_type string, table_name string, index_name string,
+        is_dirty boolean""",
+    "product_changes": """
+        seq bigint, ts timestamp, op string, old_id bigint, new_id bigint,
+        new_row struct<product_name: string, category: string, price: decimal(10,2),
+                       stock_quantity: bigint>""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
 }

@@ -130,6 +130,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         server_stats=maker.with_copies([maker.server_sample(i) for i in range(240)]),
         documents=[maker.document(i) for i in range(60)],
         pages=[maker.page(i) for i in range(200)],
+        log_positions=maker.with_copies([maker.log_position(i) for i in range(240)]),
+        buffer_pages=[maker.buffer_page(i) for i in range(400)],
+        product_changes=maker.with_copies([maker.product_change(i) for i in range(400)]),
     )
 
 
@@ -447,3 +450,37 @@ class TableMaker(random.Random):
 
     def page(self, number: int) -> dict:
         return {"page_id": number, "html": self.maybe("".join(self.some(HTML_PIECES, 7)), 0.03)}
+
+    def log_position(self, number: int) -> dict:
+        def position() -> str | None:
+            good = f"{self.pick(0, 1, 1, 0xFFFFFFFF):X}/{self.pick(0, 5, 2**30, 2**30 + 6):08x}"
+            return self.pick(*[good] * 12, "1/", "g/1", "0/123456789", " 0/1", "0/1\n", None)
+
+        host, tick = (0, number // 3) if number % 3 == 0 else (number % 12, number // 12 * 4)
+        names = ("written_lsn", "flushed_lsn", "replayed_lsn", "checkpoint_lsn")
+        return {name: position() for name in names} | {
+            "host": f"db-{host}",
+            "ts": utc(2026, 1, 31) + timedelta(minutes=15 * tick, microseconds=self.pick(0, 0, 7)),
+            "source_host": self.pick("db-0", "db-0", "db-1", "DB-1", None),
+        }
+
+    def buffer_page(self, number: int) -> dict:
+        return {
+            "buffer_id": number,
+            "host": f"db-{self.skewed(6)}",
+            "page_type": self.pick("index", "index", "Index", "", None),
+            "table_name": self.pick("users", "users", "Users", None),
+            "index_name": self.pick("pk", "", None),
+            "is_dirty": self.pick(True, False, None),
+        }
+
+    def product_change(self, number: int) -> dict:
+        image = {"product_name": self.maybe(self.text(2)), "price": self.maybe(self.money())}
+        return {
+            "seq": number * 3,
+            "ts": self.instant(1),
+            "op": self.pick("insert", "update", "update", "update", "delete", "Update"),
+            "old_id": self.maybe(self.skewed(160)),
+            "new_id": self.maybe(self.skewed(160)),
+            "new_row": self.maybe(image),
+        }
