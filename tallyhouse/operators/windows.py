@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.slicing import (
     SLICE,
     Order,
@@ -172,9 +172,10 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) ->
     tie = [*keys, *(key.name for key in sort_keys(order))]
     ties = materialize(rows.groupBy(tie).agg(F.count("*").alias("_ties")))
     ranks = with_windows(ties, keys, order, _through=running_sum(F.col("_ties"))).select(
-        *tie, (F.col("_through") - F.col("_ties") + 1).alias(name)
+        F.struct(*tie).alias("_tie"), (F.col("_through") - F.col("_ties") + 1).alias(name)
     )
-    return lookup(rows, ranks, tie)
+    keyed = rows.withColumns({"_tie": F.struct(*tie), "_row": F.hash(*rows.columns)})
+    return salted_join(keyed, ranks, ["_tie"], "left", spread_by="_row").drop("_tie", "_row")
 
 
 def top_per_group(

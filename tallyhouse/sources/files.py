@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, for code that does not know the default file system."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder is missing."""
         if not self.exists():

@@ -87,9 +87,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
