@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,15 +51,14 @@ def pack_documents(
     columns are ignored. Only the submitting machine needs the tokenizer's file.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    separator_type = np.min_scalar_type(separator_id)
-    id_type = np.promote_types(CorpusTokenizer(definition).id_type, separator_type)
+    tokenizer = CorpusTokenizer.from_file(tokenizer_path)
+    id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(separator_id))
     statistics = CorpusStatistics.of(texts)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CorpusTokenizer(definition)
+        encode = tokenizer.encoder()
         for batch in text_batches(batches, _TOKENIZE_BYTES):
-            offsets, ids = tokenizer.encode(batch["text"])
+            offsets, ids = encode(batch["text"])
             separated = np.insert(ids.astype(id_type, copy=False), offsets[1:], separator_id)
             blobs = as_blobs(offsets + np.arange(len(offsets)), separated)
             for part in text_batches([batch.append_column("ids", blobs)], 1 << 20):

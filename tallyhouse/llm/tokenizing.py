@@ -1,51 +1,93 @@
-"""Tokenize a corpus with a ``tokenizers`` file, asking the tokenizer once per distinct word."""
+"""Tokenize a corpus by a ``tokenizers`` file, with the ids of ``encode`` without special tokens.
+
+Byte-level BPE never merges a visible character with white space after it, nor a letter with a full
+stop or comma. For such a file, texts are cut at those places into words, and each task encodes a
+word only the first time it meets it. That is done by ``tiktoken``, which applies the same merges
+several times faster. Any other kind of file is left to ``tokenizers`` itself, on whole texts.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import as_blobs, offsets_of, utf8_bytes
+from tallyhouse.llm.batches import as_blobs, from_blobs, offsets_of, utf8_bytes
 
-_MAX_KNOWN_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+#: From texts to the bounds of each one's ids, and all ids end to end.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# How byte-level tokenizers split a text before merging, and the bytes that they spell as
+# themselves. The other bytes are spelt, in order, as the characters from U+0100 on.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-class CorpusTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+_MAX_KNOWN_WORDS = 1_000_000
 
-    Byte-level BPE never merges a visible character with white space after it. Texts are cut at
-    such places into words, and the ids of the words met so far are remembered. Any other kind of
-    tokenizer is given whole texts.
-    """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        added = self._tokenizer.get_added_tokens_decoder()
-        splitter = self._tokenizer.pre_tokenizer
-        self.id_type = np.min_scalar_type(max(vocabulary.values()))
-        self._can_cut = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and vocabulary.keys() >= set(splitter.alphabet())
-            and not any(token.lstrip or token.rstrip for token in added.values())
-            and all("!" <= char <= "~" for token in added.values() for char in token.content)
+@dataclass(frozen=True)
+class CorpusTokenizer:
+    """A tokenizer in a form that travels with tasks. ``ranks`` is empty unless it is byte-level."""
+
+    definition: str
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+    id_type: np.dtype
+
+    @classmethod
+    def from_file(cls, path: str) -> CorpusTokenizer:
+        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        definition, vocabulary = tokenizer.to_str(), tokenizer.get_vocab()
+        parts, id_type = json.loads(definition), np.min_scalar_type(max(vocabulary.values()))
+        if not _is_plain_byte_level(parts):
+            return cls(definition, {}, {}, id_type)
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        respelt = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), 0x100))
+        merged = (item for item in vocabulary.items() if item[0] not in added)
+        ranks = {token.translate(respelt).encode("latin-1"): rank for token, rank in merged}
+        return cls("", ranks, added, id_type)
+
+    def encoder(self) -> Encoder:
+        """A function for one task, which gets faster the more texts it has seen."""
+        if self.ranks:
+            return _WordByWord(self).encode
+        tokenizer = Tokenizer.from_str(self.definition)
+
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+            lists = pa.array(ids, pa.large_list(pa.from_numpy_dtype(self.id_type)))
+            return lists.offsets.to_numpy(), lists.values.to_numpy()
+
+        return encode
+
+
+class _WordByWord:
+    """Remembers the ids of a bounded number of words."""
+
+    def __init__(self, tokenizer: CorpusTokenizer) -> None:
+        self._id_type = tokenizer.id_type
+        self._merges = Encoding(
+            "corpus",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=tokenizer.ranks,
+            special_tokens=tokenizer.added,
         )
-        # Byte-level vocabularies spell each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        tokens = tokenizer.ranks | {text.encode(): n for text, n in tokenizer.added.items()}
+        self._token_bytes = np.zeros(self._merges.n_vocab, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of each text's ids, and all ids end to end."""
-        if not self._can_cut:
-            return self._encode_each(texts.to_pylist())
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget()
         data, bounds = utf8_bytes(texts)
@@ -58,40 +100,51 @@ class CorpusTokenizer:
         numbered = pa.concat_arrays([self._words, as_blobs(cuts, codes)]).dictionary_encode()
         self._words = numbered.dictionary
         self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        per_word = self._ids.take(numbered.indices[known:])
-        offsets = per_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        return offsets, per_word.values.to_numpy()
+        offsets, ids = from_blobs(self._ids.take(numbered.indices[known:]), self._id_type)
+        return offsets[np.searchsorted(cuts, bounds)], ids
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """Encode many words per call, joined at safe cuts, and part their ids again by bytes."""
         data, bounds = utf8_bytes(words)
-        ends_call = ~_safe_cuts(np.frombuffer(data, np.uint8))[bounds]
-        ends_call[::_WORDS_PER_CALL] = True
-        edges = bounds[ends_call].tolist()
-        _, ids = self._encode_each([data[a:b].decode() for a, b in zip(edges, edges[1:])])
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return pa.LargeListArray.from_arrays(offsets, ids)
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One text per call: a task has one core, and a batch would start a thread per core."""
-        encode = self._tokenizer.encode_batch_fast
-        encodings = (encode([text], add_special_tokens=False)[0] for text in texts)
-        ids = [np.array(encoding.ids, self.id_type) for encoding in encodings]
-        return offsets_of(list(map(len, ids))), np.concatenate([np.empty(0, self.id_type), *ids])
+        edges = bounds[~_safe_cuts(np.frombuffer(data, np.uint8))[bounds]].tolist()
+        joined = (data[start:end].decode() for start, end in pairwise([0, *edges]))
+        parts = [self._merges.encode_to_numpy(text, allowed_special="all") for text in joined]
+        ids = np.concatenate(parts).astype(self._id_type)
+        return as_blobs(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
+        self._words = self._ids = pa.array([], pa.binary())
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    """Whether a file is byte-level BPE and no more, with ids that follow the order of merges."""
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    plain_splitter = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    if model["type"] != "BPE" or not plain_splitter.items() <= splitter.items():
+        return False
+    merged_ids = [model["vocab"].get("".join(pair), -1) for pair in model["merges"]]
+    extras = [
+        parts["normalizer"],
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(t[flag] for t in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
+        *(re.search(r"[\s.,]", token["content"]) for token in parts["added_tokens"]),
+    ]
+    own_tokens = model["vocab"].keys() - {token["content"] for token in parts["added_tokens"]}
+    is_complete = len(own_tokens) == 0x100 + len(merged_ids)
+    return is_complete and not any(extras) and all(a < b for a, b in pairwise(merged_ids))
 
 
 def _safe_cuts(codes: np.ndarray) -> np.ndarray:
-    """The places between bytes where a blank or line feed follows a character known as visible.
+    """The places between bytes at which a token must end, as far as that is cheap to tell.
 
-    Those are the printable ASCII characters and all from U+00C0 to U+07FF.
+    A blank or line feed must follow printable ASCII or a character from U+00C0 to U+07FF, and a
+    full stop or comma must follow a small ASCII letter.
     """
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[1:] = (codes > 0x20) & (codes < 0x7F)
-    is_cut[2:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
-    is_cut[:-1] &= (codes == 0x20) | (codes == 0x0A)
-    is_cut[-1] = False
+    before, after = codes[:-1], codes[1:]
+    is_cut[1:-1] = (before > 0x20) & (before < 0x7F)
+    is_cut[2:-1] |= (codes[:-2] >= 0xC3) & (codes[:-2] <= 0xDF)
+    is_cut[1:-1] &= (after == ord(" ")) | (after == ord("\n"))
+    is_stop = (after == ord(".")) | (after == ord(","))
+    is_cut[1:-1] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     return is_cut

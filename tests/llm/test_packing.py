@@ -22,7 +22,7 @@ from tallyhouse.llm.tokenizing import CorpusTokenizer
 from tests.llm.corpus import documents, odd_documents, prose, table
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \n\t\r\x85\xa0 　aé中😀1.'", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0 　aé中😀1.,'", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -57,14 +57,24 @@ def sequences_of(pieces, rows, window):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
-    rng, fast = random.Random(0), CorpusTokenizer(Path(tokenizer_path(name)).read_text("utf-8"))
+    rng, encode = random.Random(0), CorpusTokenizer.from_file(tokenizer_path(name)).encoder()
     for count in (0, 1, 2000, 2000):
         texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(count)] + [""]
-        offsets, ids = fast.encode(pa.array(texts))
+        offsets, ids = encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [tokenizer(name).encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character_and_every_token_encodes_as_the_tokenizer_has_it():
+    loaded = CorpusTokenizer.from_file(tokenizer_path())
+    assert loaded.ranks
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
+    tokens = (token.decode(errors="ignore") for token in loaded.ranks)
+    texts = ["'s ".join(characters), "\n".join(tokens)]
+    expected = [tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
+    assert loaded.encoder()(pa.array(texts))[1].tolist() == sum(expected, [])
+
+
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(0)
     bags = [Counter(f"w{int(rng.paretovariate(0.5))}" for _ in range(5 + n)) for n in range(60)]
