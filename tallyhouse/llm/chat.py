@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.expressions import let, or_empty, record, running_totals, total
+from tallyhouse.functions.logic import bind
+from tallyhouse.llm.expressions import or_empty, record, running_totals, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.sources.parquet import set_aside
@@ -238,7 +239,7 @@ def _placed(pieces: Column) -> Column:
         lengths = F.transform(bound, lambda piece: F.length(piece.text))
         return F.zip_with(bound, running_totals(lengths), place)
 
-    return let(pieces, place_all)
+    return bind(pieces, place_all)
 
 
 def _chain_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

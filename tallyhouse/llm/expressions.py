@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import bind
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,11 +25,6 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
@@ -46,4 +41,4 @@ def running_totals(numbers: Column) -> Column:
         last_level = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
         return F.aggregate(F.sequence(F.lit(0), last_level), values, add_earlier)
 
-    return let(numbers, scan)
+    return bind(numbers, scan)

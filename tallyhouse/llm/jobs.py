@@ -15,14 +15,14 @@ from tallyhouse.llm.neighbours import VectorIndex
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pseudo_likelihood import MaskedLanguageModel
 from tallyhouse.llm.quality_classifier import QualityClassifier
-from tallyhouse.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from tallyhouse.llm.quality_rules import BASE_POLICY, ablations, apply_policy, build_ledger
 from tallyhouse.llm.secret_scan import PATTERNS, scan_secrets
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.tables import load
 from tallyhouse.llm.warc_source import read_warc, write_warc
 from tallyhouse.operators.windows import row_number, with_windows
 from tallyhouse.plans.lineage import fresh_folder
-from tallyhouse.sources.parquet import set_aside
+from tallyhouse.sources.parquet import publish, set_aside
 
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -77,8 +77,13 @@ def audit_text_chats(messages: DataFrame) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its measurements, and what the base and the current policy make of them."""
-    ledger = build_ledger(load(spark, data_dir, "documents"), fresh_folder(spark, "rule-ledger"))
+    """Per document: its measurements, and what the base and the current policy make of them.
+
+    The ``ledger`` and each rule's ``ablations`` are stored in the shared folder.
+    """
+    folder = fresh_folder(spark, "quality-rules")
+    ledger = build_ledger(load(spark, data_dir, "documents"), f"{folder}/ledger")
+    publish(ablations(ledger), f"{folder}/ablations")
     return apply_policy(ledger).select(
         "doc_id",
         "n_words",

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import WORD, count_matches, let, record, total
+from tallyhouse.functions.logic import bind
+from tallyhouse.llm.expressions import WORD, count_matches, record, total
 from tallyhouse.llm.tables import id_and_text
 from tallyhouse.plans.lineage import with_pinned
 from tallyhouse.sources.parquet import publish
@@ -176,9 +177,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
         placed = F.transform(windows, lambda window, i: record(window=window, start=i))
         # Most texts repeat nothing, which a hash set shows without the sort.
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
+        covered = bind(bind(F.sort_array(placed), repeated_starts), words_covered)
         return F.when(has_repeats, covered).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(1)))
     windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
-    return let(windows, count)
+    return bind(windows, count)

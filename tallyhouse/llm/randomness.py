@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let, total
+from tallyhouse.functions.logic import bind
+from tallyhouse.llm.expressions import total
 
 #: The character classes of each encoding, from the smallest alphabet to the largest.
 ENCODINGS = {
@@ -61,14 +62,14 @@ def log_p_values(value: Column, encoding: Column) -> Column:
         )
 
     def with_classes(classes: Column) -> Column:
-        return let(
+        return bind(
             F.concat_ws("", classes),
-            lambda alphabet: let(
+            lambda alphabet: bind(
                 _standard_scores(value, alphabet), functools.partial(battery, classes, alphabet)
             ),
         )
 
-    return let(F.create_map(*by_name)[encoding], with_classes)
+    return bind(F.create_map(*by_name)[encoding], with_classes)
 
 
 def combined_p_value(tests: Column) -> Column:
@@ -77,8 +78,8 @@ def combined_p_value(tests: Column) -> Column:
     Runs and serial correlation overlap, so the four count as two: half the statistic is held
     against a chi-squared distribution with 4 degrees of freedom, which errs on the safe side.
     """
-    surprise = let(tests, lambda t: -(t.class_mix + t.uniformity + t.runs + t.serial) / 2)
-    return let(surprise, lambda s: F.exp(-s) * (1 + s))
+    surprise = bind(tests, lambda t: -(t.class_mix + t.uniformity + t.runs + t.serial) / 2)
+    return bind(surprise, lambda s: F.exp(-s) * (1 + s))
 
 
 def false_discovery_cutoff(p_values: Column, rate: float) -> Column:
@@ -91,7 +92,7 @@ def false_discovery_cutoff(p_values: Column, rate: float) -> Column:
         rejected = F.filter(ordered, lambda p, i: p <= rate * (i + 1) / F.size(ordered))
         return F.coalesce(F.array_max(rejected), F.lit(-1.0))
 
-    return let(F.sort_array(p_values), cutoff)
+    return bind(F.sort_array(p_values), cutoff)
 
 
 def _standard_scores(value: Column, alphabet: Column) -> Column:
@@ -125,13 +126,13 @@ def _log_p_of_neighbours(scores: Column) -> Column:
         products = F.transform(F.slice(x, 2, F.size(x)), lambda later, i: later * F.get(x, i))
         return F.abs(total(products)) / F.sqrt(F.greatest(F.size(x) - 1, F.lit(1)))
 
-    return F.least(math.log(2) + let(let(scores, z_score), _log_normal_tail), F.lit(0.0))
+    return F.least(math.log(2) + bind(bind(scores, z_score), _log_normal_tail), F.lit(0.0))
 
 
 def _log_chi_squared_tail(statistic: Column, degrees: Column) -> Column:
     """By Wilson and Hilferty's cube-root approximation."""
     variance = 2 / (9 * degrees)
-    return let((F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance), _log_normal_tail)
+    return bind((F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance), _log_normal_tail)
 
 
 def _log_normal_tail(z: Column) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let, or_empty, record, running_totals
+from tallyhouse.functions.logic import bind
+from tallyhouse.llm.expressions import or_empty, record, running_totals
 from tallyhouse.llm.randomness import (
     combined_p_value,
     false_discovery_cutoff,
@@ -62,7 +63,7 @@ def redact_secrets(
     """
     text = F.col("text")
     spans = secret_spans(or_empty(text), min_length, rate)
-    redacted = let(spans, lambda s: F.when(F.size(s) > 0, _replace(text, s, marker)))
+    redacted = bind(spans, lambda s: F.when(F.size(s) > 0, _replace(text, s, marker)))
     return docs.withColumn("text", F.coalesce(redacted, text))
 
 
@@ -106,13 +107,13 @@ def _random(text: Column, min_length: int, rate: float) -> Column:
 
     def not_cleared(candidates: Column) -> Column:
         cutoff = false_discovery_cutoff(candidates.weighted_p, rate)
-        return let(cutoff, lambda most: F.filter(candidates, lambda c: c.weighted_p > most).span)
+        return bind(cutoff, lambda most: F.filter(candidates, lambda c: c.weighted_p > most).span)
 
     candidates = F.transform(
         _candidates(text, min_length),
-        lambda run: let(inferred_encoding(run.value), lambda encoding: tested(run, encoding)),
+        lambda run: bind(inferred_encoding(run.value), lambda encoding: tested(run, encoding)),
     )
-    return let(F.filter(candidates, lambda candidate: candidate.isNotNull()), not_cleared)
+    return bind(F.filter(candidates, lambda candidate: candidate.isNotNull()), not_cleared)
 
 
 def _candidates(text: Column, min_length: int) -> Column:
@@ -139,7 +140,7 @@ def _matches(text: Column, pattern: str) -> Column:
         )
         return F.when(F.size(values) > 0, matches).otherwise(F.array().cast(_MATCHES))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _replace(text: Column, spans: Column, marker: str) -> Column:
@@ -158,7 +159,7 @@ def _replace(text: Column, spans: Column, marker: str) -> Column:
         free = F.filter(gaps, lambda gap, i: (gap.length > 0) | (i == 0) | (i == F.size(spans)))
         return F.transform(free, lambda g: F.concat_ws("", F.slice(chars, g.start + 1, g.length)))
 
-    return F.concat_ws(marker, let(F.split(text, ""), free_stretches))
+    return F.concat_ws(marker, bind(F.split(text, ""), free_stretches))
 
 
 def _span(kind: Column, place: Column) -> Column:

@@ -29,6 +29,7 @@ from tallyhouse.llm.warc_format import (
     gzip_member,
     read_records,
 )
+from tallyhouse.sources.files import Folder
 
 #: The headers that have a column of their own. All others are in the map ``headers``.
 HEADER_COLUMNS = {
@@ -82,7 +83,7 @@ def read_warc(
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     records = spark.read.load(
-        path,
+        Folder(spark, path).qualified_path(),
         "warc",
         ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns),
         partition_bytes=spark._jconf.filesMaxPartitionBytes(),
@@ -102,7 +103,8 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
     """
     records.sparkSession.dataSource.register(WarcDataSource)
     known = [column for column in records.columns if column in COLUMN_TYPES]
-    records.select(known).write.save(path, "warc", "append", **options)
+    folder = Folder(records.sparkSession, path).qualified_path()
+    records.select(known).write.save(folder, "warc", "append", **options)
 
 
 class WarcDataSource(datasource.DataSource):
