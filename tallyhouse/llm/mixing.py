@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import WORD, count_matches, or_empty
 from tallyhouse.operators.joins import lookup, salted_join
-from tallyhouse.operators.windows import row_number, with_windows
+from tallyhouse.operators.slicing import slice_groups
+from tallyhouse.operators.windows import over_slices, row_number
 from tallyhouse.sources.parquet import set_aside
 
 #: About this much of each budget is left to the knapsack; a smaller one is all fitted by it.
 KNAPSACK_TOKENS = 65_536
 
+_MIN_SLICE_ROWS = 200
+
 
 def measure_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Store ``doc_id``, ``source`` and ``size``: by default the number of words; null is 0."""
@@ -67,7 +70,8 @@ def plan_mix(
     drawn = sizes.select("doc_id", "source", "size", key).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id")
     )
-    placed = with_windows(drawn, ["key", "size"], ["draw", "doc_id"], place=row_number())
+    slices = slice_groups(drawn, ["key", "size"], ["draw", "doc_id"], _MIN_SLICE_ROWS)
+    placed = over_slices(slices, place=row_number())
     planned = salted_join(placed, quotas, ["key", "size"], spread_by="place", keys_like=drawn)
     copies = F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")
     return planned.select(
