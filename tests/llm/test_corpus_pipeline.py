@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tallyhouse.plans.lineage import shared_folder
 from tests.llm.corpus import prose, words_of
 from tests.llm.test_packing import sequences_of
 from tests.support import write_tables
@@ -17,7 +15,7 @@ from tests.support import write_tables
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
+def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
     clean = {n: prose(n, 60 + n) for n in range(150)}
     junk = {n: prose(n, 80).upper().replace(" ", "!! ") for n in range(150, 200)}
     leak = f"{prose(300, 200)} password=hunter2hunter2 {prose(301, 200)}"
@@ -27,8 +25,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     labels = {"doc_id": range(0, 200, 2), "quality": [int(n in clean) for n in range(0, 200, 2)]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
 
+    run = tmp_path / "run"
+    monkeypatch.setattr(corpus_pipeline, "fresh_folder", lambda spark, label: str(run))
     pieces = corpus_pipeline.run(spark, folder).collect()
-    [run] = Path(shared_folder(spark).removeprefix("file:")).glob("**/corpus-*")
     good, unique, redacted, mixed = (
         pq.read_table(run / name).to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]
     )
