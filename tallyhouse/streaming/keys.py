@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.keyvalue import lists, strings
@@ -49,25 +49,25 @@ class LiveKeys:
         arrived = self._journal.append(batch_id, operations)
         plans = materialize(self._resume_points(arrived, batch_id))
         resumed = strings.as_operations(plans.dropna(subset=["through_seq"]), F.col("through_seq"))
-
-        def snapshots(commands: DataFrame, of_keys: DataFrame, through_seq: Column) -> DataFrame:
-            labels = of_keys.select(
-                "cache_key",
-                through_seq.alias("through_seq"),
-                F.col("first_new_seq").alias("first_seq"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            return labels.join(strings.final_entries(commands), _KEY, "left")
-
-        late, settled, again = plans.dropna(subset=["replay_from"]), [], []
+        late = plans.dropna(subset=["replay_from"])
+        commands, wanted = [resumed, arrived], [plans.withColumn("through_seq", F.col("last_seq"))]
+        before_late = []
         if not late.isEmpty():
-            history = materialize(self._history(late, batch_id))
-            earlier = history.where(F.col("seq") < F.col("first_new_seq")).select(arrived.columns)
-            start = resumed.join(late, _KEY, "left_semi")
-            settled = [snapshots(start.unionByName(earlier), late, F.col("first_new_seq") - 1)]
-            again = [history.select(arrived.columns)]
-        current = snapshots(union_all([resumed, *again, arrived]), plans, F.col("last_seq"))
-        self._snapshots.append(batch_id, union_all([current, *settled]))
+            history = self._history(late, batch_id)
+            commands.append(history)
+            earlier = history.where(F.col("seq") < F.col("first_new_seq"))
+            before_late = [union_all([resumed.join(late, _KEY, "left_semi"), earlier])]
+            wanted.append(late.withColumn("through_seq", F.col("first_new_seq") - 1))
+
+        # Both kinds of snapshot come from one replay, in which they go by different keys.
+        entries = strings.final_entries(_side_by_side([union_all(commands), *before_late]))
+        snapshots = _side_by_side(wanted).drop("value", "expires_at").join(entries, _KEY, "left")
+        labels = {
+            "cache_key": F.substr("cache_key", F.lit(2)),
+            "first_seq": F.col("first_new_seq"),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+        }
+        self._snapshots.append(batch_id, snapshots.withColumns(labels))
 
     def read(self, as_of: datetime) -> DataFrame:
         """The ``value`` and ``expires_at`` of every key that is present at ``as_of``."""
@@ -116,6 +116,14 @@ class LiveKeys:
         return own.where(F.col("seq") >= F.col("replay_from"))
 
 
+def _side_by_side(frames: list[DataFrame]) -> DataFrame:
+    """All rows, with the number of their frame as one digit before their key."""
+    return union_all(
+        frame.withColumn("cache_key", F.concat(F.lit(str(number)), "cache_key"))
+        for number, frame in enumerate(frames)
+    )
+
+
 class CappedLists:
     """The ``size`` newest pushed values of every key. The state per key is that small too."""
 
