@@ -31,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowered = salted_join(links, lowest, ["root"], "left", spread_by="node").select(
             "node", F.coalesce("lowest", "root").alias("root")
         )
-        links = set_aside(lowered.distinct().repartition("node").mapInArrow(_contract, LINKS))
+        # Contracting before the shuffle as well leaves each task one link per node to send.
+        by_node = lowered.mapInArrow(_contract, LINKS).repartition("node")
+        links = set_aside(by_node.mapInArrow(_contract, LINKS))
     return links
 
 
