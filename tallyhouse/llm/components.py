@@ -6,7 +6,9 @@ of passes that grows only with the logarithm of a component's size, even on long
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from tallyhouse.sources.parquet import set_aside
 
 LINKS = "node long, root long"
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``.
@@ -32,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.coalesce("lowest", "root").alias("root")
         )
         # Contracting before the shuffle as well leaves each task one link per node to send.
-        by_node = lowered.mapInArrow(_contract, LINKS).repartition("node")
+        in_parts = functools.partial(_contract, at_once=_BATCHES_AT_ONCE)
+        by_node = lowered.mapInArrow(in_parts, LINKS).repartition("node")
         links = set_aside(by_node.mapInArrow(_contract, LINKS))
     return links
 
@@ -51,9 +56,11 @@ def stars_of(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
+def _contract(
+    batches: Iterator[pa.RecordBatch], at_once: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(batches, at_once)):
+        links = pa.Table.from_batches(some)
         yield stars_of(links["node"].to_numpy(), links["root"].to_numpy())
 
 

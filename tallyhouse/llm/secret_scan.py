@@ -54,17 +54,26 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame,
     marker: str = "[SECRET]",
+    length_column: str | None = None,
     min_length: int = MIN_LENGTH,
     rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with each stretch of secrets in ``text`` replaced.
 
-    Spans that overlap or touch give one marker. A text without secrets, null included, is kept.
+    Spans that overlap or touch give one marker, and ``length_column`` gets the new text's length.
+    A row without secrets, as one with a null text, stays exactly as it is.
     """
-    text = F.col("text")
+    text, redacted = F.col("row.text"), F.col("redacted")
     spans = secret_spans(or_empty(text), min_length, rate)
-    redacted = bind(spans, lambda s: F.when(F.size(s) > 0, _replace(text, s, marker)))
-    return docs.withColumn("text", F.coalesce(redacted, text))
+    rows = with_pinned(
+        docs.select(F.struct("*").alias("row")),
+        redacted=bind(spans, lambda s: F.when(F.size(s) > 0, _replace(text, s, marker))),
+    )
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns["text"] = F.coalesce(redacted, text)
+    if length_column in columns:
+        columns[length_column] = F.coalesce(F.length(redacted), columns[length_column])
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def secret_spans(text: Column, min_length: int, rate: float) -> Column:

@@ -3,11 +3,12 @@
 Byte-level BPE never merges a visible character with white space after it, nor a letter with a full
 stop or comma. For such a file, texts are cut at those places into words, and each task encodes a
 word only the first time it meets it. That is done by ``tiktoken``, which applies the same merges
-several times faster. Any other kind of file is left to ``tokenizers`` itself, on whole texts.
+several times faster. Very long words, and any other kind of file, are left to ``tokenizers``.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Callable
@@ -31,6 +32,8 @@ _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _MAX_KNOWN_WORDS = 1_000_000
+# tiktoken slows down on a longer word, and fails on a huge one.
+_LONG_WORD_BYTES = 2_048
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class CorpusTokenizer:
         respelt = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), 0x100))
         merged = (item for item in vocabulary.items() if item[0] not in added)
         ranks = {token.translate(respelt).encode("latin-1"): rank for token, rank in merged}
-        return cls("", ranks, added, id_type)
+        return cls(definition, ranks, added, id_type)
 
     def encoder(self) -> Encoder:
         """A function for one task, which gets faster the more texts it has seen."""
@@ -75,7 +78,7 @@ class _WordByWord:
     """Remembers the ids of a bounded number of words."""
 
     def __init__(self, tokenizer: CorpusTokenizer) -> None:
-        self._id_type = tokenizer.id_type
+        self._definition, self._id_type = tokenizer.definition, tokenizer.id_type
         self._merges = Encoding(
             "corpus",
             pat_str=_SPLIT_PATTERN,
@@ -106,12 +109,22 @@ class _WordByWord:
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """Encode many words per call, joined at safe cuts, and part their ids again by bytes."""
         data, bounds = utf8_bytes(words)
-        edges = bounds[~_safe_cuts(np.frombuffer(data, np.uint8))[bounds]].tolist()
-        joined = (data[start:end].decode() for start, end in pairwise([0, *edges]))
-        parts = [self._merges.encode_to_numpy(text, allowed_special="all") for text in joined]
+        is_long = np.append(np.diff(bounds) > _LONG_WORD_BYTES, False)
+        is_edge = ~_safe_cuts(np.frombuffer(data, np.uint8))[bounds] | is_long | np.roll(is_long, 1)
+        parts = [np.empty(0, self._id_type)]
+        for first, stop in pairwise(np.flatnonzero(is_edge)):
+            text = data[bounds[first] : bounds[stop]].decode()
+            if is_long[first]:
+                parts.append(self._general.encode(text, add_special_tokens=False).ids)
+            else:
+                parts.append(self._merges.encode_to_numpy(text, allowed_special="all"))
         ids = np.concatenate(parts).astype(self._id_type)
         return as_blobs(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
+    @functools.cached_property
+    def _general(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def _forget(self) -> None:
         self._words = self._ids = pa.array([], pa.binary())
 

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, words_of
+from tests.llm.corpus import documents, odd_documents, prose, words_of
 from tests.llm.test_packing import sequences_of
 from tests.support import write_tables
 
@@ -42,3 +43,17 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, mon
     total = sum(len(words_of(text)) for text in safe.values())
     assert all(abs(taken[f"s{n}"] - total * (n + 1) / 6) <= 30 for n in range(3))
     sequences_of(pieces, [(doc["doc_id"], safe[doc["doc_id"]]) for doc in mixed], 1024)
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
+def test_every_stage_copes_with_odd_rows_clashing_columns_and_no_rows(spark, tmp_path, rows):
+    no_labels = pa.table({"doc_id": [1], "quality": pa.array([None], pa.int32())})
+    pq.write_table(no_labels, tmp_path / "labels.parquet")
+    docs = documents(spark, rows)
+    *stages, pieces = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+
+    assert all(result.dtypes == docs.dtypes for result in stages)
+    good, unique, redacted, mixed = (Counter(result.collect()) for result in stages)
+    assert good == redacted == mixed == Counter(docs.collect())
+    assert unique == Counter(doc for doc in good if doc.doc_id not in (-1, -2))
+    sequences_of(pieces.collect(), rows, 1024)

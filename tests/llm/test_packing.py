@@ -65,12 +65,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert found == [tokenizer(name).encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_every_character_and_every_token_encodes_as_the_tokenizer_has_it():
+def test_every_character_every_token_and_a_huge_word_encode_as_the_tokenizer_has_it():
     loaded = CorpusTokenizer.from_file(tokenizer_path())
     assert loaded.ranks
     characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
     tokens = (token.decode(errors="ignore") for token in loaded.ranks)
-    texts = ["'s ".join(characters), "\n".join(tokens)]
+    texts = ["'s ".join(characters), "\n".join(tokens), f"a {'x' * 1_100_000} b"]
     expected = [tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
     assert loaded.encoder()(pa.array(texts))[1].tolist() == sum(expected, [])
 
