@@ -2,12 +2,16 @@
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written as Parquet to the shared
 folder and read again as the next stage's documents, so a lost executor repeats part of one stage.
+
+In every stage a null text counts as empty, texts of any length are read whole, and an empty table
+gives an empty one. A null id or source is a value like any other, and ties go to the smaller id.
+Extra columns pass through unchanged until packing, which ignores them. Repeated rows get equal
+verdicts; near-dedup leaves one of them, and packing packs each one that mixing asks for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import (
     QUALITY_THRESHOLD,
@@ -34,8 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay, and their lengths are updated."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a marker. All documents stay, and clean ones are not touched."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
