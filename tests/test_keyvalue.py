@@ -206,7 +206,11 @@ def test_a_hot_quota_settles_in_two_passes(spark, as_if_large, passes):
 
 @pytest.mark.parametrize(
     "mix",
-    [["RPUSH {}", "RPUSH {} x", "LPOP"], ["LPUSH {}", "RPUSH {}", "RPOP", "LTRIM 0 99"]],
+    [
+        ["RPUSH {}", "RPUSH {} x", "LPOP"],
+        ["LPUSH {}", "RPUSH {}", "RPOP", "LTRIM 0 99"],
+        ["RPUSH {}", "RPUSH {}", "LTRIM -300 900"],
+    ],
 )
 def test_a_hot_queue_settles_in_few_passes(spark, as_if_large, passes, mix):
     chosen = random.Random(3).choices(mix, k=800)
