@@ -15,7 +15,7 @@ from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.numbers import ceil_div, parse_integer
 from tallyhouse.keyvalue.commands import DELETES, after_last, argument, commands_named, split_by_key
 from tallyhouse.keyvalue.counters import DEFAULT_CAP, STEPS, StepEffect, StepTally, after_steps
-from tallyhouse.keyvalue.takeovers import Entry, TakeoverTally
+from tallyhouse.keyvalue.takeovers import NEVER, Entry, TakeoverTally
 from tallyhouse.operators.folds import Rule, Trial, fold_by_key
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.windows import running_max, running_sum, with_windows
@@ -33,9 +33,8 @@ TTL_OF_ABSENT_KEY = -2
 
 _KEY = ["cache_key"]
 _CONDITIONS = ("NX", "XX", "DELIFEQ")
-_NEVER = 2**63 - 1
 _INTEGER = re.compile(r"-?[0-9]{1,18}")
-_ABSENT: Entry = (None, _NEVER)
+_ABSENT: Entry = (None, NEVER)
 
 #: What a rehearsal learns of a slice: its counter steps, or None if the start value was replaced;
 #: its end for each request that may take the lock first; and whether it has no other writes.
@@ -61,10 +60,10 @@ def string_operations(log: DataFrame, *names: str) -> DataFrame:
         .otherwise(cmd)
     )
     now_us = F.unix_micros("ts")
-    deadline_us = F.when(seconds.isNull(), _NEVER).otherwise(
+    deadline_us = F.when(seconds.isNull(), NEVER).otherwise(
         F.coalesce(
             F.try_add(now_us, F.try_multiply(seconds, F.lit(SECOND_US))),
-            F.when(seconds > 0, _NEVER - 1).otherwise(-_NEVER),
+            F.when(seconds > 0, NEVER - 1).otherwise(-NEVER),
         )
     )
     options = F.array(*(F.upper(F.get("args", index)) for index in (1, 2, 3)))
@@ -198,7 +197,7 @@ def final_entries(operations: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     in_order = salted_join(current, others, _KEY, "semi", spread_by="seq", keys_like=operations)
     replayed = fold_by_key(materialize(in_order), _KEY, ["seq"], _FinalEntries(cap))
     entries = summed.where("is_right").drop("is_right").unionByName(replayed)
-    expires_at = F.timestamp_micros(F.nullif("deadline_us", F.lit(_NEVER)))
+    expires_at = F.timestamp_micros(F.nullif("deadline_us", F.lit(NEVER)))
     return entries.select("cache_key", "value", expires_at.alias("expires_at"))
 
 
@@ -209,7 +208,7 @@ def _summed_entries(current: DataFrame) -> DataFrame:
     """
     op, step = F.col("op"), _plain_step()
     assigned = F.max(F.when(op == "SET", F.col("operand")))
-    deadline_us = F.min(F.when(op == "SET", F.col("deadline_us")).otherwise(_NEVER))
+    deadline_us = F.min(F.when(op == "SET", F.col("deadline_us")).otherwise(NEVER))
     start = parse_integer(F.coalesce(assigned, F.lit("0")))
     expires = F.max(F.when(step.isNotNull(), F.col("now_us"))) >= deadline_us
     outgrows = F.abs(start) + F.count(step) >= 10**18
@@ -233,7 +232,7 @@ def as_operations(entries: DataFrame, seq: Column) -> DataFrame:
         F.lit(0).cast("bigint").alias("now_us"),
         F.when(F.col("value").isNull(), "DEL").otherwise("SET").alias("op"),
         F.col("value").alias("operand"),
-        F.coalesce(F.unix_micros("expires_at"), F.lit(_NEVER)).alias("deadline_us"),
+        F.coalesce(F.unix_micros("expires_at"), F.lit(NEVER)).alias("deadline_us"),
     )
 
 

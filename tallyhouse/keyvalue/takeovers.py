@@ -8,9 +8,11 @@ from collections.abc import Callable
 
 #: A key's value, or None if it is absent, and its deadline in microseconds.
 Entry = tuple[str | None, int]
+#: The deadline of an entry that has none.
+NEVER = 2**63 - 1
 
 # Beyond these a stretch has no forecast, which costs the replay more passes but changes no result.
-_MAX_FIRST_HOLDERS = 4_096
+_MAX_FIRST_HOLDERS = 1_024
 _EFFORT_PER_COMMAND = 32
 
 
@@ -32,7 +34,8 @@ class TakeoverTally:
     def request(self, now_us: int, entry: Entry) -> None:
         """A write of ``entry`` that takes effect only if the key is absent."""
         self._effort_left += _EFFORT_PER_COMMAND
-        self._longest_lease = max(self._longest_lease, entry[1] - now_us)
+        if entry[1] != NEVER:
+            self._longest_lease = max(self._longest_lease, entry[1] - now_us)
         merged = []
         while self._histories and self._histories[0][0] <= now_us:
             fewer, merged = sorted([merged, heapq.heappop(self._histories)[1]], key=len)
