@@ -6,7 +6,8 @@ folder and read again as the next stage's documents, so a lost executor repeats
 In every stage a null text counts as empty, texts of any length are read whole, and an empty table
 gives an empty one. A null id or source is a value like any other, and ties go to the smaller id.
 Extra columns pass through unchanged until packing, which ignores them. Repeated rows get equal
-verdicts; near-dedup leaves one of them, and packing packs each one that mixing asks for.
+verdicts; near-dedup leaves one of them, and packing packs each one that mixing asks for. Different
+texts under one id are different documents.
 """
 
 from __future__ import annotations

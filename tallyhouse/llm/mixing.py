@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import WORD, count_matches, or_empty
+from tallyhouse.llm.tables import content_hash
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.slicing import slice_groups
 from tallyhouse.operators.windows import over_slices, row_number
@@ -26,11 +27,13 @@ _MIN_SLICE_ROWS = 200
 
 
 def measure_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """Store ``doc_id``, ``source`` and ``size``: by default the number of words; null is 0."""
+    """Store ``doc_id``, ``source``, ``size`` and ``content_hash`` of every row.
+
+    The size is by default the number of words. A null or negative one counts as 0.
+    """
     size = count_matches(or_empty("text"), WORD) if size is None else size
-    return set_aside(
-        docs.select("doc_id", "source", F.greatest(size.cast("long"), F.lit(0)).alias("size"))
-    )
+    size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
+    return set_aside(docs.select("doc_id", "source", size, content_hash(docs)))
 
 
 def plan_mix(
@@ -67,15 +70,16 @@ def plan_mix(
             fit, "key string, size long, source_size long, target double, passes long, extra long"
         )
     )
-    drawn = sizes.select("doc_id", "source", "size", key).withColumn(
+    drawn = sizes.select("doc_id", "source", "size", "content_hash", key).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id")
     )
-    slices = slice_groups(drawn, ["key", "size"], ["draw", "doc_id"], _MIN_SLICE_ROWS)
+    order = ["draw", "doc_id", "content_hash"]
+    slices = slice_groups(drawn, ["key", "size"], order, _MIN_SLICE_ROWS)
     placed = over_slices(slices, place=row_number())
     planned = salted_join(placed, quotas, ["key", "size"], spread_by="place", keys_like=drawn)
     copies = F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")
     return planned.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "content_hash"
     )
 
 

@@ -24,7 +24,8 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import text_batches
 from tallyhouse.llm.components import LINKS, connected_components, stars_of
-from tallyhouse.llm.tables import id_and_text, take_copies
+from tallyhouse.llm.expressions import or_empty
+from tallyhouse.llm.tables import content_hash, id_and_text, take_copies
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.plans.sizing import parallelism
 from tallyhouse.sources.parquet import set_aside
@@ -32,6 +33,7 @@ from tallyhouse.sources.parquet import set_aside
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _MAX_SEGMENTS = 16
+_TILE_SIZE = 1024
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -41,15 +43,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words than a
     shingle is one shingle, and a null or wordless one has the fingerprint 0.
     """
-
-    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            packed = b"".join(_fingerprint(text, shingle_words) for text in texts)
-            values = np.frombuffer(packed, "<i8")
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values})
-
-    return id_and_text(docs).mapInArrow(of_batches, "doc_id long, fingerprint long")
+    return _fingerprinted(id_and_text(docs), shingle_words)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -63,25 +57,52 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The document with the smallest id of each group, once, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return take_copies(docs, firsts.withColumn("copies", F.lit(1)))
+    """The document with the smallest id of each group, once, with all its columns.
+
+    A null id comes last. Rows that share an id are judged by their own texts, so every group
+    keeps a row even if ids are null or reused; within a group, a hash of the content decides.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = docs.select(doc_id, content_hash(docs), or_empty("text").alias("text"))
+    precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "content_hash")
+    by_fingerprint = _fingerprinted(texts, shingle_words).groupBy("fingerprint")
+    distinct = set_aside(by_fingerprint.agg(F.min(precedence).alias("first")))
+    roots = connected_components(_links(distinct.select("fingerprint"), radius, _TILE_SIZE))
+    firsts = _with_root(distinct, roots).groupBy("root").agg(F.min("first").alias("first"))
+    return take_copies(docs, firsts.select("first.*", F.lit(1).alias("copies")))
 
 
-def group_fingerprints(signed: DataFrame, radius: int, tile_size: int = 1024) -> DataFrame:
+def group_fingerprints(signed: DataFrame, radius: int, tile_size: int = _TILE_SIZE) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
     distinct = set_aside(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(_links(distinct.select("fingerprint"), radius, tile_size))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _with_root(distinct, roots)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = salted_join(rooted, names, ["root"], spread_by="fingerprint", keys_like=roots)
     groups = salted_join(signed, named, ["fingerprint"], spread_by="doc_id")
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def _with_root(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """A fingerprint without a smaller relative is its own root."""
+    joined = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    return joined.select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with a ``fingerprint`` in place of their ``text``."""
+
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            encoded = batch["text"].cast(pa.large_binary()).to_pylist()
+            packed = b"".join(_fingerprint(text, shingle_words) for text in encoded)
+            values = pa.array(np.frombuffer(packed, "<i8"))
+            yield batch.drop_columns("text").append_column("fingerprint", values)
+
+    schema = texts.drop("text").withColumn("fingerprint", F.lit(None).cast("long")).schema
+    return texts.mapInArrow(of_batches, schema)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shifted = (itertools.islice(words, n, None) for n in range(min(shingle_words, len(words))))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty
+from tallyhouse.operators.series import explode_series
 from tallyhouse.operators.windows import first_per_group
+from tallyhouse.sources.parquet import set_aside
 from tallyhouse.sources.tables import SCHEMAS, load_for_parsing, table_path
 
+#: More copies of one row than this are shared by several tasks.
+CROWD_ROWS = 64
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a corpus.
@@ -37,15 +42,27 @@ def seeded_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) ->
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
 
 
+def content_hash(docs: DataFrame) -> Column:
+    """What tells apart rows with the same id: a hash of the text, and of the source if any."""
+    source = [F.to_json(F.array("source"))] if "source" in docs.columns else []
+    return F.xxhash64(*source, "text").alias("content_hash")
+
+
 def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``copies(doc_id, copies)`` says.
+    """The rows of ``docs``, unchanged, as often as ``copies(doc_id, content_hash, copies)`` says.
 
-    Rows that share an id, null included, are one document: the one with the first text in sort
-    order stands for them, and their numbers of copies add up. The texts are shuffled once.
+    Rows that share an id, null included, stay separate documents unless their content is equal
+    too. Then one stands for all, and their numbers of copies add up. The texts are shuffled once,
+    and again only if some row is wanted so often that its copies must be spread over tasks.
     """
+    doc_id = F.col("doc_id").cast("long")
     # Unlike bare ids, arrays that hold a null id are equal to each other.
-    key = F.array(F.col("doc_id").cast("long")).alias("key")
-    wanted = copies.where(F.col("copies") > 0).groupBy(key).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(key, F.struct("*").alias("row"))
+    wanted = set_aside(
+        copies.where(F.col("copies") > 0)
+        .groupBy(F.array(doc_id, "content_hash").alias("key"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+    rows = docs.select(F.array(doc_id, content_hash(docs)).alias("key"), F.struct("*").alias("row"))
     chosen = first_per_group(rows, ["key"], ["row.text"]).join(wanted, "key")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    has_crowd = not wanted.where(F.col("copies") > CROWD_ROWS).isEmpty()
+    return explode_series(chosen, "copy", F.lit(1), F.col("copies"), has_crowd).select("row.*")

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import source_mix
 from tallyhouse.llm.mixing import fit_budget, measure_sizes, plan_mix, source_targets
@@ -71,6 +72,17 @@ def test_odd_rows_and_a_crowd_of_copies_meet_their_targets_in_any_layout(spark):
         assert_same_rows(plan_mix(measure_sizes(docs.repartition(5)), weights, 0.7), planned)
 
 
+def test_rows_under_one_id_keep_their_texts_and_a_crowd_of_equal_ones_is_spread(spark):
+    rows = [(None, f"text {n}", "a") for n in range(50)] + [(None, "text 0", None)]
+    rows += [(1, "same row", "a")] * 30_000
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    weights = table(spark, [("a", 30_050), (None, 1)], WEIGHTS)
+    mixed = take_copies(docs, plan_mix(measure_sizes(docs), weights))
+    found = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == Counter(rows)
+    assert max(Counter(row.task for row in found).values()) < 0.7 * len(rows)
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert take_copies(docs, plan_mix(measure_sizes(docs), table(spark, [], WEIGHTS))).isEmpty()

@@ -71,6 +71,12 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(remaining, documents(spark, kept))
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    kept = [(doc_id, prose(n, 50)) for n, doc_id in enumerate([None, None, None, 1, 1, 2])]
+    dropped = [kept[0], (None, prose(3, 50)), (2, prose(3, 50)), (2, prose(4, 50))]
+    assert_same_rows(drop_near_duplicates(documents(spark, dropped + kept)), documents(spark, kept))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
