@@ -20,6 +20,7 @@ from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.learning import Parameters
 from tallyhouse.llm.passages import FEATURE_COUNT, encode_passages
 from tallyhouse.llm.tables import id_and_text, seeded_sample
+from tallyhouse.operators.windows import first_per_group
 from tallyhouse.sources.parquet import set_aside
 
 
@@ -42,8 +43,9 @@ class QualityClassifier:
         """Learn ``labels(doc_id, quality)``, which is 1 for good documents and 0 for poor ones.
 
         The training set is a seeded sample of whole labelled documents, bounded by both
-        ``max_documents`` and ``max_passages``. Null labels and ids are left out, and several
-        labels of one id are averaged. Without any label, every text scores one half.
+        ``max_documents`` and ``max_passages``. Null labels and ids are left out. Several labels
+        of one id are averaged, and of several texts the first in sort order is read. Without any
+        label, every text scores one half.
         """
         texts = id_and_text(docs)
         known = (
@@ -55,7 +57,7 @@ class QualityClassifier:
         chosen = F.broadcast(seeded_sample(known, "doc_id", max_documents, seed))
         draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
         bags = set_aside(
-            texts.join(chosen, "doc_id")
+            first_per_group(texts.join(chosen, "doc_id"), ["doc_id"], ["text"])
             .select(draw, "label", "text")
             .mapInArrow(_encode_bags, "draw long, label float, passages long, features binary")
         )
@@ -103,9 +105,8 @@ def _encode_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _within_budget(bags: DataFrame, max_passages: int) -> DataFrame:
-    """The bags in order of their draw, one per draw, for as long as their passages fit."""
+    """The bags in order of their draw, for as long as their passages fit."""
     fitting = bags.where(F.col("passages") <= max_passages)
-    sizes = fitting.select("draw", "passages").distinct().toArrow().sort_by("draw")
+    sizes = fitting.select("draw", "passages").toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[sizes["passages"].to_numpy().cumsum() > max_passages]
-    taken = fitting.where(F.col("draw") < int(beyond[0])) if len(beyond) else fitting
-    return taken.dropDuplicates(["draw"])
+    return fitting.where(F.col("draw") < int(beyond[0])) if len(beyond) else fitting

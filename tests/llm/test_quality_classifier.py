@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tallyhouse.llm import quality_classifier
 from tallyhouse.llm.attention import AttentionPass, fit_attention
 from tallyhouse.llm.jobs import fit_quality_classifier, quality_scores
 from tallyhouse.llm.passages import PASSAGE_WORDS
@@ -76,6 +77,14 @@ def test_odd_rows_score_by_their_whole_text_alone(spark, classifier):
     assert classifier.score(docs.limit(0)).isEmpty()
 
 
+def test_an_id_with_many_texts_is_one_document_of_the_sample(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(quality_classifier, "fit_attention", lambda *given: learnt.extend(given[2]))
+    docs = documents(spark, [(min(n, 3), prose(n, 20)) for n in range(300)])
+    QualityClassifier.fit(docs, table(spark, [(0, 0), (1, 0), (2, 1), (3, 1)], LABELS))
+    assert sorted(learnt) == [0, 0, 1, 1]
+
+
 def test_held_out_labels_are_never_learnt(spark):
     docs = documents(spark, [(n, made_up_text(n)) for n in range(40)])
     labels = table(spark, [(n, n % 2) for n in range(40) if is_held_out(n)], LABELS)
