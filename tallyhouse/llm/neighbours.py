@@ -8,6 +8,7 @@ ratio is measured: it is the smallest that finds enough true neighbours of a sam
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import as_matrix, places_in_runs
 from tallyhouse.llm.centroids import CentroidGraph, paired_distances, squared_distances
 from tallyhouse.llm.tables import seeded_sample
+from tallyhouse.operators.windows import top_per_group
 from tallyhouse.sources.parquet import set_aside
 
 _HITS = "query_id long, vec_id long, score double"
 _BEAM_WIDTH = 16
+_CROWDED_TIMES_MEAN = 3
 _LEAST_SAMPLE_PER_LIST = 8
 _ROWS_AT_ONCE = 256
 
@@ -86,9 +89,9 @@ class VectorIndex:
         no rows, and so does any query of an empty index. A list with over ``block_rows`` entries
         or visitors is searched in several blocks, all of them.
         """
-        queries = self._conformed(queries)
-        ratio = self.ratio_for_recall(queries, k) if ratio is None else ratio
-        graph, list_sizes, least_entries = self.graph, self.list_sizes, (k + 1) * self.replicas
+        queries, index = self._conformed(queries), self.without_surplus_copies(k)
+        ratio = index.ratio_for_recall(queries, k) if ratio is None else ratio
+        graph, list_sizes, least_entries = self.graph, index.list_sizes, (k + 1) * self.replicas
 
         def pruned(points: np.ndarray) -> list[np.ndarray]:
             return _lists_within(graph, list_sizes, points, ratio, least_entries)
@@ -101,10 +104,26 @@ class VectorIndex:
         blocks = {"visit_block": visit_blocks, "entry_block": -(-list_sizes // block_rows)}
         visitors, entries = (
             _on_grid(side, blocks, own).groupBy("list", *blocks)
-            for side, own in ((visits, "visit_block"), (self.entries, "entry_block"))
+            for side, own in ((visits, "visit_block"), (index.entries, "entry_block"))
         )
         return _ranked(visitors.cogroup(entries).applyInArrow(compare, _HITS), k)
 
+    def without_surplus_copies(self, k: int) -> VectorIndex:
+        """An index with the same ``k`` nearest, whose lists no crowd of equal vectors unbalances.
+
+        Equal vectors tie, and ties go to the smaller id, so only the first ``k`` and a stand-in
+        for the query's own row can ever be returned. Only overlong lists are examined.
+        """
+        crowded = np.flatnonzero(self.list_sizes > _CROWDED_TIMES_MEAN * self.list_sizes.mean())
+        if not len(crowded):
+            return self
+        is_crowded = F.col("lists")[0].isin(crowded.tolist())
+        crowds = self.entries.where(is_crowded).distinct()
+        firsts = set_aside(top_per_group(crowds, ["embedding"], ["vec_id"], k + 1))
+        entries = self.entries.where(~is_crowded).unionByName(firsts)
+        list_sizes = _list_sizes(entries, len(self.list_sizes))
+        return dataclasses.replace(self, entries=entries, list_sizes=list_sizes)
+
     def exact_search(self, queries: pa.Table, k: int = 10) -> DataFrame:
         """The true result for a few queries, by comparing them with every entry in blocks."""
         width = self.graph.centroids.shape[1]

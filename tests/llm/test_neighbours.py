@@ -59,8 +59,11 @@ def test_a_crowd_of_copies_is_searched_whole_and_ties_go_to_small_ids(spark, clu
     vectors = {n: [1.0] * 8 if n % 2 else clustered[n].tolist() for n in range(400)}
     embeddings = table(spark, vectors.items(), VECTORS)
     queries = embeddings.where("vec_id % 8 = 1")
-    found = VectorIndex.build(embeddings).search(queries, block_rows=32)
+    index = VectorIndex.build(embeddings)
+    found = index.search(queries, block_rows=8)
     assert_same_rows(found, true_neighbours(vectors, range(1, 400, 8)))
+    assert index.entries.count() == 400
+    assert index.without_surplus_copies(10).entries.count() == 200 + 11
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
