@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.common import AS_OF
-from tallyhouse.llm.archiving import PAGE_ID_HEADER, page_records, resolve_revisits
+from tallyhouse.llm.archiving import page_records, resolve_revisits
 from tallyhouse.llm.chat import audit_digests, format_conversations, text_parts
 from tallyhouse.llm.mixing import measure_sizes, plan_mix
 from tallyhouse.llm.neighbours import VectorIndex
@@ -111,14 +111,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_page = F.col("record_type").isin("response", "revisit")
     links = ["record_type", "record_id", "refers_to"]
-    records = read_warc(spark, folder, is_page, [*links, "headers", "payload"])
-    page_id = F.col("headers")[PAGE_ID_HEADER].cast("long")
+    records = read_warc(spark, folder, is_page, [*links, "page_id", "payload"])
+    page_id = F.col("page_id").cast("long")
     of_payload = {
         "stored_by": page_id,
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": F.sha2("payload", 256),
     }
-    summaries = records.withColumns({"page_id": page_id, **of_payload}).drop("headers", "payload")
+    summaries = records.withColumns({"page_id": page_id, **of_payload}).drop("payload")
     return resolve_revisits(set_aside(summaries), list(of_payload)).select(
         "page_id",
         "payload_bytes",

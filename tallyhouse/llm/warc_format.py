@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
 HEADER_END = b"\r\n\r\n"
+#: What reading a damaged archive raises, as opposed to a failing disk or network.
+DAMAGE_ERRORS = (ValueError, EOFError, zlib.error, gzip.BadGzipFile)
 
 Headers = dict[str, str]
 Record = tuple[Headers, bytes | None]
@@ -23,6 +25,7 @@ _TWO_SIZES = "<II"
 _MEMBER_HEADER_BYTES = len(_SIZED_MEMBER) + struct.calcsize(_TWO_SIZES)
 _INFLATE_STEP = 512
 
+_WRONG_LENGTH = "a WARC record does not end where its Content-Length says"
 _LINE_BREAK = re.compile("[\r\n]")
 _FOLD = re.compile(rb"\r\n[ \t]+")
 
@@ -62,7 +65,7 @@ def read_records(file: io.BufferedReader, wants: Callable[[Headers], bool]) -> I
         else:
             stream.seek(int(headers["content-length"]), io.SEEK_CUR)
         if stream.read(len(HEADER_END)) != HEADER_END:
-            raise ValueError("a WARC record does not end where its Content-Length says")
+            raise ValueError(_WRONG_LENGTH)
         yield headers, block
     if any(line.strip() for line in stream):
         raise ValueError("a WARC file has stray blank lines between its records")
@@ -78,7 +81,10 @@ def _read_member(member: bytes, wants: Callable[[Headers], bool]) -> Record:
     if not wants(headers):
         return headers, None
     block += inflater.decompress(inflater.unconsumed_tail)
-    return headers, block[: int(headers["content-length"])]
+    length = int(headers["content-length"])
+    if not inflater.eof or block[length:] != HEADER_END:
+        raise ValueError(_WRONG_LENGTH)
+    return headers, block[:length]
 
 
 def _parse_headers(head: bytes) -> Headers:

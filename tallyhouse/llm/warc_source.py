@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.warc_format import (
+    DAMAGE_ERRORS,
     HEADER_END,
     Headers,
     encode_record,
@@ -52,6 +53,7 @@ COLUMN_TYPES = dict.fromkeys(HEADER_COLUMNS, "string") | {
 _PARSED_NAMES = {column: name.lower() for column, name in HEADER_COLUMNS.items()} | {
     "content_length": "content-length"
 }
+_NOT_HEADERS = {"headers", "http_headers", "payload", "file", "damage"}
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -77,15 +79,19 @@ def read_warc(
     """The records that meet ``where`` in one archive or a folder of them.
 
     For HTTP records ``payload`` is the body after ``http_headers``; for others it is the block.
-    Leave both out of ``columns`` to read headers alone. An empty folder gives no rows, and a
-    damaged archive fails the job. This turns on the session's pushdown to Python sources.
+    Leave both out of ``columns`` to read headers alone. Any header can be a column, spelt like
+    ``warc_ip_address``, and predicates on it are pushed down, which this turns on in the session.
+
+    An empty folder gives no rows. A damaged archive fails the job, unless ``columns`` has
+    ``damage``. Then it gives its records up to the fault, and one row with only the ``file`` and
+    the ``damage`` found, to which ``where`` applies as to any other.
     """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     records = spark.read.load(
         Folder(spark, path).qualified_path(),
         "warc",
-        ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns),
+        ", ".join(f"{column} {COLUMN_TYPES.get(column, 'string')}" for column in columns),
         partition_bytes=spark._jconf.filesMaxPartitionBytes(),
         min_partitions=spark.sparkContext.defaultParallelism,
     )
@@ -170,7 +176,8 @@ class WarcReader(datasource.DataSourceReader):
         yield pa.RecordBatch.from_pylist(rows, self.schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        needs_block = not {"http_headers", "payload"}.isdisjoint(self.schema.names)
+        columns = set(self.schema.names)
+        needs_block = not columns.isdisjoint({"http_headers", "payload"})
 
         def passes(headers: Headers) -> bool:
             return all(predicate(headers) for predicate in self.predicates)
@@ -180,9 +187,12 @@ class WarcReader(datasource.DataSourceReader):
             try:
                 for headers, block in read_records(file, lambda h: needs_block and passes(h)):
                     if block is not None or (not needs_block and passes(headers)):
-                        yield _as_row(headers, block) | {"file": path}
-            except (ValueError, EOFError) as error:
-                raise ValueError(f"{path}: {error}") from error
+                        yield _as_row(headers, block, columns) | {"file": path}
+            except DAMAGE_ERRORS as error:
+                if "damage" not in columns:
+                    raise ValueError(f"{path}: {error}") from error
+                if passes({}):
+                    yield {"file": path, "damage": str(error)}
 
 
 @dataclass
@@ -247,16 +257,17 @@ def _archive_files(path: str) -> list[fs.FileInfo]:
 
 
 def _column(headers: Headers, column: str) -> str | int | None:
-    value = headers.get(_PARSED_NAMES[column])
-    return int(value) if column == "content_length" else value
+    value = headers.get(_PARSED_NAMES.get(column) or column.lower().replace("_", "-"))
+    return int(value) if value and column == "content_length" else value
 
 
-def _as_row(headers: Headers, block: bytes | None) -> dict:
-    row = {column: _column(headers, column) for column in _PARSED_NAMES}
-    row["headers"] = [item for item in headers.items() if item[0] not in _PARSED_NAMES.values()]
+def _as_row(headers: Headers, block: bytes | None, columns: set[str]) -> dict:
+    row = {column: _column(headers, column) for column in columns - _NOT_HEADERS}
+    if "headers" in columns:
+        row["headers"] = [item for item in headers.items() if item[0] not in _PARSED_NAMES.values()]
     if block is not None:
-        is_http = (row["content_type"] or "").startswith("application/http") and HEADER_END in block
-        body = block.index(HEADER_END) + len(HEADER_END) if is_http else 0
+        is_http = headers.get("content-type", "").startswith("application/http")
+        body = block.index(HEADER_END) + len(HEADER_END) if is_http and HEADER_END in block else 0
         row |= {"http_headers": block[:body] or None, "payload": block[body:]}
     return row
 
@@ -266,8 +277,8 @@ def _predicate(condition: datasource.Filter) -> Callable[[Headers], bool | None]
     if isinstance(condition, datasource.Not):
         inner = _predicate(condition.child)
         return inner and (lambda headers: {True: False, False: True}.get(inner(headers)))
-    column = ".".join(condition.attribute)
-    if column not in _PARSED_NAMES:
+    column = condition.attribute[0]
+    if column in _NOT_HEADERS:
         return None
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
         wants_null = isinstance(condition, datasource.IsNull)

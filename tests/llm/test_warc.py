@@ -7,6 +7,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +59,36 @@ def test_an_unwanted_payload_is_never_inflated():
     assert responses_in(corrupted + wanted) == [None, b"ok"]
 
 
+def test_a_member_shorter_than_its_content_length_is_refused():
+    record = encode_record({"WARC-Type": "response"}, b"a whole payload")
+    with pytest.raises(ValueError, match="Content-Length"):
+        responses_in(gzip_member(record[:-9], 6))
+
+
+def test_any_header_is_a_column_whose_predicates_are_pushed_down(spark, tmp_path):
+    addresses = ["192.0.2.1", "198.51.100.7", None]
+    records = [encode_record({"WARC-IP-Address": a}, bytes([n])) for n, a in enumerate(addresses)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    where = F.col("warc_ip_address").startswith("198.")
+    chosen = read_warc(spark, str(tmp_path), where, ["warc_ip_address", "payload"])
+    assert "Filter " not in chosen._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(chosen, [("198.51.100.7", b"\x01")])
+
+
+def test_damaged_archives_fail_the_job_unless_their_damage_is_asked_for(spark, tmp_path):
+    blocks = [b"whole", random.Random(0).randbytes(400_000)]
+    records = [encode_record({"WARC-Type": "response"}, block) for block in blocks]
+    for number, pack in enumerate(PACKINGS.values()):
+        (tmp_path / f"{number}.warc").write_bytes(pack(records)[:-100])
+    found = read_warc(spark, str(tmp_path), columns=["file", "payload", "damage"])
+    assert_same_rows(
+        found.select("file", "payload", F.col("damage").isNotNull()),
+        [(str(f), *row) for f in tmp_path.iterdir() for row in [(b"whole", False), (None, True)]],
+    )
+    with pytest.raises(PythonException, match=r"\d\.warc: "):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_files_are_packed_into_partitions_and_hidden_ones_left_out(spark, tmp_path):
     sizes = {"a.warc": 900, "b.warc.gz": 60, "c.warc": 30, "_d.warc": 9, "e.txt": 9}
     for name, size in sizes.items():
