@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import WORD, count_matches, or_empty
-from tallyhouse.llm.tables import content_hash
+from tallyhouse.llm.tables import content_hash, with_crowds_numbered
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.slicing import slice_groups
 from tallyhouse.operators.windows import over_slices, row_number
@@ -70,11 +70,10 @@ def plan_mix(
             fit, "key string, size long, source_size long, target double, passes long, extra long"
         )
     )
-    drawn = sizes.select("doc_id", "source", "size", "content_hash", key).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "doc_id")
-    )
-    order = ["draw", "doc_id", "content_hash"]
-    slices = slice_groups(drawn, ["key", "size"], order, _MIN_SLICE_ROWS)
+    numbered = with_crowds_numbered(sizes.select("doc_id", "source", "size", "content_hash"))
+    identity = ["doc_id", "content_hash", "copy"]
+    drawn = numbered.select("*", key, F.xxhash64(F.lit(seed), *identity).alias("draw"))
+    slices = slice_groups(drawn, ["key", "size"], ["draw", *identity], _MIN_SLICE_ROWS)
     placed = over_slices(slices, place=row_number())
     planned = salted_join(placed, quotas, ["key", "size"], spread_by="place", keys_like=drawn)
     copies = F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_blobs, from_blobs, offsets_of, places_in_runs, text_batches
 from tallyhouse.llm.lexical_index import CorpusStatistics, ShardIndex, TermCounts
-from tallyhouse.llm.tables import id_and_text
+from tallyhouse.llm.tables import id_and_text, with_crowds_numbered
 from tallyhouse.llm.tokenizing import CorpusTokenizer
 from tallyhouse.plans.sizing import parallelism
 
-_TOKENIZED = "shard long, doc_id long, text_hash long, ids binary, postings binary"
+_TOKENIZED = "shard long, doc_id long, text_hash long, copy long, ids binary, postings binary"
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     occurrence long, ids binary"""
@@ -65,14 +65,14 @@ def pack_documents(
                 found = TermCounts.of(part["text"])
                 shards = statistics.shards(found, part["draw"].to_numpy(), shard_bytes)
                 postings = as_blobs(found.offsets, statistics.postings(found))
-                kept = {name: part[name] for name in ("doc_id", "text_hash", "ids")}
+                kept = {name: part[name] for name in ("doc_id", "text_hash", "copy", "ids")}
                 yield pa.record_batch({"shard": shards, **kept, "postings": postings})
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, statistics.rarity, id_type, window, query_terms)
 
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    drawn = hashed.withColumn("draw", F.hash("doc_id", "text_hash") / 2**32 + 0.5)
+    hashed = with_crowds_numbered(texts).withColumn("text_hash", F.xxhash64("text"))
+    drawn = hashed.withColumn("draw", F.hash("doc_id", "text_hash", "copy") / 2**32 + 0.5)
     shard_count = math.ceil((statistics.topic_bounds[-1] + 1) / shard_bytes)
     tasks = max(min(shard_count, parallelism(spark)), shard_count // 32)
     by_shard = drawn.mapInArrow(tokenize, _TOKENIZED).repartition(tasks, "shard").groupBy("shard")
@@ -96,7 +96,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int =
 def _pack_shard(
     shard: pa.Table, rarity: np.ndarray, id_type: np.dtype, window: int, query_terms: int
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "copy")])
     bounds, ids = from_blobs(shard["ids"].combine_chunks(), id_type)
     index = ShardIndex(*from_blobs(shard["postings"].combine_chunks(), np.uint32), rarity)
     sizes, text_hashes = np.diff(bounds), shard["text_hash"].to_numpy()
@@ -107,7 +107,9 @@ def _pack_shard(
     sequence, offset = np.divmod(piece_bounds[:-1], window)
     slices = [ids[first : first + count] for first, count in zip(firsts, length.tolist())]
     id_numbers = pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy()
-    occurrences = np.minimum(places_in_runs(id_numbers), places_in_runs(text_hashes))
+    copies = shard["copy"].to_numpy()
+    places = [places_in_runs(values) for values in (id_numbers, text_hashes, copies)]
+    occurrences = copies + np.min(places, axis=0)
     columns = {
         "doc_id": shard["doc_id"].take(doc),
         "start": start,

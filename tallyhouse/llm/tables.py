@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.series import explode_series
 from tallyhouse.operators.windows import first_per_group
 from tallyhouse.sources.parquet import set_aside
 from tallyhouse.sources.tables import SCHEMAS, load_for_parsing, table_path
 
-#: More copies of one row than this are shared by several tasks.
-CROWD_ROWS = 64
+# More copies of one row than this are shared by several tasks.
+_CROWD_ROWS = 64
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +43,22 @@ def seeded_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) ->
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
 
 
+def with_crowds_numbered(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the equal rows of a very frequent ``doc_id`` and is else 0.
+
+    No hash or order of their own values can part equal rows, so without a number they would all
+    meet in one task. Finding such ids reads no other column.
+    """
+    counts = rows.groupBy("doc_id").count()
+    crowded = set_aside(counts.where(F.col("count") > _CROWD_ROWS).select("doc_id"))
+    unnumbered = rows.withColumn("copy", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return unnumbered
+    crowds = lookup(rows, crowded, ["doc_id"], "left_semi").groupBy(rows.columns).count()
+    numbered = explode_series(crowds, "copy", F.lit(0), F.col("count") - 1, spread=True)
+    return lookup(unnumbered, crowded, ["doc_id"], "left_anti").unionByName(numbered.drop("count"))
+
+
 def content_hash(docs: DataFrame) -> Column:
     """What tells apart rows with the same id: a hash of the text, and of the source if any."""
     source = [F.to_json(F.array("source"))] if "source" in docs.columns else []
@@ -64,5 +81,5 @@ def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     )
     rows = docs.select(F.array(doc_id, content_hash(docs)).alias("key"), F.struct("*").alias("row"))
     chosen = first_per_group(rows, ["key"], ["row.text"]).join(wanted, "key")
-    has_crowd = not wanted.where(F.col("copies") > CROWD_ROWS).isEmpty()
+    has_crowd = not wanted.where(F.col("copies") > _CROWD_ROWS).isEmpty()
     return explode_series(chosen, "copy", F.lit(1), F.col("copies"), has_crowd).select("row.*")

@@ -110,8 +110,9 @@ def test_windows_are_filled_with_documents_of_the_seeds_topic(spark):
     assert len(topics) > 100 and sum(len(found) > 1 for found in topics) <= 4
 
 
-def test_a_crowd_of_copies_spreads_over_shards_alike_in_any_layout(spark):
-    rows = [(n, prose(n % 2 * n, 30)) for n in range(400)]
+@pytest.mark.parametrize("ids", [range(0, 400, 2), [0] * 200, [None] * 200])
+def test_a_crowd_of_copies_spreads_over_shards_alike_in_any_layout(spark, ids):
+    rows = [(n, prose(n, 30)) for n in range(1, 400, 2)] + [(n, prose(0, 30)) for n in ids]
     docs = documents(spark, rows)
     pack = functools.partial(pack_documents, tokenizer_path=tokenizer_path(), shard_bytes=20_000)
     pieces = pack(docs).collect()
