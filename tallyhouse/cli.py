@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -14,8 +14,9 @@ from tallyhouse.jobs.common import Job
 from tallyhouse.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Serve one command line for ``jobs``, by default those of the catalogue."""
+    jobs = all_jobs() if jobs is None else jobs
     parser = _parser(sorted(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
