@@ -8,9 +8,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.jobs.activity.followers import follower_reach
+from tallyhouse.monitoring.locks import deadlocks
+from tallyhouse.operators import cycles
 from tallyhouse.operators.cycles import TASK_EDGES_SETTING, cyclic_components
 from tallyhouse.operators.graphs import breadth_first
-from tests.support import assert_same_rows, read_rows, rows_of, settings
+from tallyhouse.sources.tables import load_table
+from tests.support import assert_same_rows, read_rows, rows_of, settings, utc, write_tables
 
 
 def levels_from(root, edges):
@@ -57,3 +60,24 @@ def test_components_are_the_same_in_tasks_and_by_joins(spark, edges_per_task):
         for node, component in rows_of(cyclic_components(frame)):
             found[component].append(int(node))
     assert sorted(map(sorted, found.values())) == sorted(sorted(c) for c in mutual if len(c) > 1)
+
+
+def test_only_a_deadlocks_own_edges_reach_python_with_short_names(spark, tmp_path, monkeypatch):
+    def lock(pid, relation, is_granted):
+        sample = {"host": "h" * 200, "ts": utc(2026, 1, 31), "locktype": "relation"}
+        return sample | {"pid": pid, "relation_id": relation, "is_granted": is_granted}
+
+    def record_and_solve(edges):
+        solved.extend(rows_of(edges))
+        return solve(edges)
+
+    deadlock = [lock(1, 10, True), lock(1, 20, False), lock(2, 20, True), lock(2, 10, False)]
+    pile_up = [lock(pid, 10, False) for pid in range(3, 500)]
+    folder = write_tables(tmp_path, lock_samples=deadlock + pile_up)
+    locks = load_table(spark, folder, "lock_samples")
+    solved, solve = [], cycles._solve_in_tasks
+    monkeypatch.setattr(cycles, "_solve_in_tasks", record_and_solve)
+
+    assert_same_rows(deadlocks(locks).select("pid", "session_count"), [(1, 2), (2, 2)])
+    assert len(solved) == len(deadlock)
+    assert max(len(name) for edge in solved for name in edge) <= 24
