@@ -70,10 +70,14 @@ def plan_rotating_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(sizes, sources.withColumn("weight", (F.col("place") - 1) % 3 + 1))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that count towards the loss."""
+    return _format_text_chats(load(spark, data_dir, "conversations"))
+
+
 def audit_text_chats(messages: DataFrame) -> DataFrame:
     """Format ``messages(conv_id, turn, role, text)``, and digest what can be read back."""
-    typed = messages.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
-    return audit_digests(format_conversations(typed))
+    return audit_digests(_format_text_chats(messages))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,5 +172,28 @@ def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
+def _format_text_chats(messages: DataFrame) -> DataFrame:
+    typed = messages.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
+    return format_conversations(typed)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+
+
+#: The jobs that ``python -m tallyhouse.llm`` offers, by name.
+JOBS = {
+    job.__name__: job
+    for job in (
+        nearest_neighbours,
+        secret_report,
+        source_mix,
+        formatted_chats,
+        quality_rule_verdicts,
+        simhash_groups,
+        archive_round_trip,
+        pseudo_likelihood_scores,
+        quality_scores,
+        packed_pieces,
+    )
+}
