@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_matrix, places_in_runs
 from tallyhouse.llm.centroids import CentroidGraph, paired_distances, squared_distances
+from tallyhouse.llm.saved_models import load_parts, save_model
 from tallyhouse.llm.tables import seeded_sample
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.sources.parquet import set_aside
@@ -79,6 +80,17 @@ class VectorIndex:
         entries = _with_lists(vectors, graph, closure)
         return cls(graph, entries, _list_sizes(entries, count), replicas)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the index in the new folder ``path``; searching it needs no other table."""
+        lists = {"list_sizes": self.list_sizes, "replicas": self.replicas}
+        save_model(spark, path, {"graph": vars(self.graph), "lists": lists}, entries=self.entries)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        parts = load_parts(spark, path)
+        entries = spark.read.parquet(f"{path}/entries")
+        return cls(CentroidGraph(**parts["graph"]), entries, **parts["lists"])
+
     def search(
         self, queries: DataFrame, k: int = 10, ratio: float | None = None, block_rows: int = 2048
     ) -> DataFrame:

@@ -22,11 +22,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, offsets_of, owners_of, text_batches
 from tallyhouse.llm.learning import Adam, Parameters, flatten, shaped_like
+from tallyhouse.llm.saved_models import load_parts, save_model
 from tallyhouse.llm.tables import id_and_text
 from tallyhouse.llm.window_network import NetworkShape, WindowPass
 from tallyhouse.llm.words import PUNCTUATION_APART, Words
@@ -150,6 +151,22 @@ class MaskedLanguageModel:
                 network = dataclasses.replace(network, parameters=averaged)
         return cls(network, counts)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the network and all counts in the new folder ``path``."""
+        parts = {
+            "shape": vars(self.network.shape),
+            "common": vars(self.network.common),
+            "parameters": self.network.parameters,
+        }
+        save_model(spark, path, parts, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MaskedLanguageModel:
+        parts = load_parts(spark, path)
+        common = CommonTokens(**parts["common"] | {"tokens": pd.Index(parts["common"]["tokens"])})
+        network = _Network(NetworkShape(**parts["shape"]), common, parts["parameters"])
+        return cls(network, spark.read.parquet(f"{path}/counts"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, the summed ``log_likelihood`` and the ``pseudo_perplexity``.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import AttentionPass, fit_attention
@@ -19,6 +19,7 @@ from tallyhouse.llm.batches import as_blobs, as_lists, from_blobs, text_batches
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.learning import Parameters
 from tallyhouse.llm.passages import FEATURE_COUNT, encode_passages
+from tallyhouse.llm.saved_models import load_parts, save_model
 from tallyhouse.llm.tables import id_and_text, seeded_sample
 from tallyhouse.operators.windows import first_per_group
 from tallyhouse.sources.parquet import set_aside
@@ -67,6 +68,14 @@ class QualityClassifier:
         targets = sample["label"].to_numpy()
         return cls(fit_attention(offsets // FEATURE_COUNT, instances, targets, steps, seed))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in the new folder ``path``."""
+        save_model(spark, path, {"attention": self.parameters})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        return cls(load_parts(spark, path)["attention"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, its ``score`` from 0 to 1, and the ``attention`` that each passage got.
 

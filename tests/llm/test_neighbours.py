@@ -75,6 +75,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_same_rows(found, true_neighbours(usable, usable))
 
 
+def test_a_saved_index_finds_the_same(spark, clustered, tmp_path):
+    embeddings = table(spark, enumerate(clustered[:300].tolist()), VECTORS)
+    index, queries = VectorIndex.build(embeddings), embeddings.where("vec_id % 30 = 0")
+    index.save(spark, str(tmp_path / "index"))
+    loaded = VectorIndex.load(spark, str(tmp_path / "index"))
+    assert_same_rows(loaded.search(queries, ratio=1.5), index.search(queries, ratio=1.5))
+
+
 def test_an_empty_index(spark):
     queries = table(spark, [(1, [1.0, 2.0])], VECTORS)
     assert VectorIndex.build(queries.limit(0)).search(queries).isEmpty()

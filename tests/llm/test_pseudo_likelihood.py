@@ -16,6 +16,7 @@ from tallyhouse.llm.window_network import NetworkShape, WindowPass
 from tallyhouse.llm.words import PUNCTUATION_APART, Words
 from tests.llm.corpus import documents, odd_documents
 from tests.llm.gradients import assert_gradients
+from tests.support import assert_same_rows
 
 TOKEN = re.compile(r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\x20\x09-\x0D]+")
 
@@ -77,6 +78,12 @@ def test_held_out_texts_score_far_better_than_their_words_shuffled(spark, model)
     assert max(perplexities[:10]) < 8 and min(perplexities[10:]) > 40
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    path, docs = str(tmp_path / "model"), documents(spark, [(1, " ".join(counting(1))), (2, "new")])
+    model.save(spark, path)
+    assert_same_rows(MaskedLanguageModel.load(spark, path).score(docs), model.score(docs))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_documents())
     scores = MaskedLanguageModel.fit(docs, common_tokens=100).score(docs).collect()

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tallyhouse.errors import OutputConflictError
 from tallyhouse.llm import quality_classifier
 from tallyhouse.llm.attention import AttentionPass, fit_attention
 from tallyhouse.llm.jobs import fit_quality_classifier, quality_scores
@@ -77,6 +78,14 @@ def test_odd_rows_score_by_their_whole_text_alone(spark, classifier):
     assert classifier.score(docs.limit(0)).isEmpty()
 
 
+def test_a_saved_classifier_scores_alike_and_is_never_replaced(spark, classifier, tmp_path):
+    path, docs = str(tmp_path / "classifier"), documents(spark, odd_documents())
+    classifier.save(spark, path)
+    assert_same_rows(QualityClassifier.load(spark, path).score(docs), classifier.score(docs))
+    with pytest.raises(OutputConflictError):
+        classifier.save(spark, path)
+
+
 def test_an_id_with_many_texts_is_one_document_of_the_sample(spark, monkeypatch):
     learnt = []
     monkeypatch.setattr(quality_classifier, "fit_attention", lambda *given: learnt.extend(given[2]))
