@@ -86,7 +86,7 @@ def read_warc(
     ``damage``. Then it gives its records up to the fault, and one row with only the ``file`` and
     the ``damage`` found, to which ``where`` applies as to any other.
     """
-    spark.dataSource.register(WarcDataSource)
+    _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     records = spark.read.load(
         Folder(spark, path).qualified_path(),
@@ -107,7 +107,7 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
     Options are ``gzip_level``, with 0 for plain files, and ``file_bytes``, after which a task
     starts another file. Files get their visible names only once every task has succeeded.
     """
-    records.sparkSession.dataSource.register(WarcDataSource)
+    _register(records.sparkSession)
     known = [column for column in records.columns if column in COLUMN_TYPES]
     folder = Folder(records.sparkSession, path).qualified_path()
     records.select(known).write.save(folder, "warc", "append", **options)
@@ -235,6 +235,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return gzip_member(record, self.gzip_level) if self.gzip_level else record
 
 
+def _register(spark: SparkSession) -> None:
+    """Spark seeks Python sources in the calling thread's active session; a new thread has none."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(WarcDataSource)
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and inner path for a path as Hadoop spells it."""
     if path.startswith("file:") or "://" not in path:

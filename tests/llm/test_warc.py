@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PythonException
@@ -89,6 +90,18 @@ def test_damaged_archives_fail_the_job_unless_their_damage_is_asked_for(spark, t
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_threads_without_an_active_session_can_write_and_read(spark, tmp_path):
+    def round_trip():
+        spark._jvm.SparkSession.clearActiveSession()
+        write_warc(records, str(tmp_path))
+        spark._jvm.SparkSession.clearActiveSession()
+        return read_warc(spark, str(tmp_path), columns=records.columns).collect()
+
+    records = table(spark, [("resource", b"text")], "record_type string, payload binary")
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip).result() == records.collect()
+
+
 def test_files_are_packed_into_partitions_and_hidden_ones_left_out(spark, tmp_path):
     sizes = {"a.warc": 900, "b.warc.gz": 60, "c.warc": 30, "_d.warc": 9, "e.txt": 9}
     for name, size in sizes.items():
