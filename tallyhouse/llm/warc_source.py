@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.http_messages import MAX_BODY_BYTES, decoded_body, status_code
 from tallyhouse.llm.warc_format import (
     DAMAGE_ERRORS,
     HEADER_END,
@@ -49,11 +50,14 @@ COLUMN_TYPES = dict.fromkeys(HEADER_COLUMNS, "string") | {
     "payload": "binary",
     "file": "string",
 }
+#: Columns that are worked out from a record only if they are asked for.
+DERIVED_TYPES = {"http_status": "int", "body": "binary"}
 
 _PARSED_NAMES = {column: name.lower() for column, name in HEADER_COLUMNS.items()} | {
     "content_length": "content-length"
 }
-_NOT_HEADERS = {"headers", "http_headers", "payload", "file", "damage"}
+_BLOCK_COLUMNS = {"http_headers", "payload", *DERIVED_TYPES}
+_NOT_HEADERS = {"headers", "file", "damage", *_BLOCK_COLUMNS}
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -75,6 +79,7 @@ def read_warc(
     path: str,
     where: Column | None = None,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
+    max_body_bytes: int = MAX_BODY_BYTES,
 ) -> DataFrame:
     """The records that meet ``where`` in one archive or a folder of them.
 
@@ -82,18 +87,24 @@ def read_warc(
     Leave both out of ``columns`` to read headers alone. Any header can be a column, spelt like
     ``warc_ip_address``, and predicates on it are pushed down, which this turns on in the session.
 
+    ``columns`` may also name ``http_status`` and ``body``, the payload with chunking, gzip and
+    deflate undone. A body that cannot be decoded whole within ``max_body_bytes`` is null; its
+    record and its ``payload`` are still returned.
+
     An empty folder gives no rows. A damaged archive fails the job, unless ``columns`` has
     ``damage``. Then it gives its records up to the fault, and one row with only the ``file`` and
     the ``damage`` found, to which ``where`` applies as to any other.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    types = COLUMN_TYPES | DERIVED_TYPES
     records = spark.read.load(
         Folder(spark, path).qualified_path(),
         "warc",
-        ", ".join(f"{column} {COLUMN_TYPES.get(column, 'string')}" for column in columns),
+        ", ".join(f"{column} {types.get(column, 'string')}" for column in columns),
         partition_bytes=spark._jconf.filesMaxPartitionBytes(),
         min_partitions=spark.sparkContext.defaultParallelism,
+        max_body_bytes=max_body_bytes,
     )
     # Spark keeps one planned reader per load, so the filters of one use of the result would leak
     # into the next. No later filter can move below this generator.
@@ -127,6 +138,7 @@ class WarcDataSource(datasource.DataSource):
             schema,
             int(self.options.get("partition_bytes", 128 << 20)),
             int(self.options.get("min_partitions", 1)),
+            int(self.options.get("max_body_bytes", MAX_BODY_BYTES)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
@@ -140,11 +152,19 @@ class WarcDataSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        partition_bytes: int,
+        min_partitions: int,
+        max_body_bytes: int = MAX_BODY_BYTES,
+    ):
         self.path = path
         self.schema = to_arrow_schema(schema)
         self.partition_bytes = partition_bytes
         self.min_partitions = min_partitions
+        self.max_body_bytes = max_body_bytes
         self.predicates: list[Callable[[Headers], bool | None]] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
@@ -169,7 +189,7 @@ class WarcReader(datasource.DataSourceReader):
         rows, size = [], 0
         for row in itertools.chain.from_iterable(map(self._rows, partition.value)):
             rows.append(row)
-            size += len(row.get("payload", b""))
+            size += len(row.get("payload", b"")) + len(row.get("body") or b"")
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, size = [], 0
@@ -177,7 +197,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict]:
         columns = set(self.schema.names)
-        needs_block = not columns.isdisjoint({"http_headers", "payload"})
+        needs_block = not columns.isdisjoint(_BLOCK_COLUMNS)
 
         def passes(headers: Headers) -> bool:
             return all(predicate(headers) for predicate in self.predicates)
@@ -187,7 +207,7 @@ class WarcReader(datasource.DataSourceReader):
             try:
                 for headers, block in read_records(file, lambda h: needs_block and passes(h)):
                     if block is not None or (not needs_block and passes(headers)):
-                        yield _as_row(headers, block, columns) | {"file": path}
+                        yield _as_row(headers, block, columns, self.max_body_bytes) | {"file": path}
             except DAMAGE_ERRORS as error:
                 if "damage" not in columns:
                     raise ValueError(f"{path}: {error}") from error
@@ -267,14 +287,19 @@ def _column(headers: Headers, column: str) -> str | int | None:
     return int(value) if value and column == "content_length" else value
 
 
-def _as_row(headers: Headers, block: bytes | None, columns: set[str]) -> dict:
+def _as_row(headers: Headers, block: bytes | None, columns: set[str], max_body_bytes: int) -> dict:
     row = {column: _column(headers, column) for column in columns - _NOT_HEADERS}
     if "headers" in columns:
         row["headers"] = [item for item in headers.items() if item[0] not in _PARSED_NAMES.values()]
     if block is not None:
         is_http = headers.get("content-type", "").startswith("application/http")
         body = block.index(HEADER_END) + len(HEADER_END) if is_http and HEADER_END in block else 0
-        row |= {"http_headers": block[:body] or None, "payload": block[body:]}
+        head, payload = block[:body], block[body:]
+        row |= {"http_headers": head or None, "payload": payload}
+        if "http_status" in columns:
+            row["http_status"] = status_code(head)
+        if "body" in columns:
+            row["body"] = decoded_body(head, payload, max_body_bytes)
     return row
 
 
