@@ -22,10 +22,12 @@ from tallyhouse.llm.batches import as_matrix, places_in_runs
 from tallyhouse.llm.centroids import CentroidGraph, paired_distances, squared_distances
 from tallyhouse.llm.saved_models import load_parts, save_model
 from tallyhouse.llm.tables import seeded_sample
-from tallyhouse.operators.windows import top_per_group
+from tallyhouse.operators.windows import first_per_group, top_per_group
+from tallyhouse.plans.sizing import parallelism
 from tallyhouse.sources.parquet import set_aside
 
 _HITS = "query_id long, vec_id long, score double"
+_ROW = ["vec_id", "embedding"]
 _BEAM_WIDTH = 16
 _CROWDED_TIMES_MEAN = 3
 _LEAST_SAMPLE_PER_LIST = 8
@@ -97,11 +99,12 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id`` and the Euclidean distance ``score`` of the k nearest.
 
         ``queries`` has the columns of the indexed table, and no longer vectors. A row never finds
-        its own id, ties go to the smaller id, and repeated rows count once. Unusable queries get
-        no rows, and so does any query of an empty index. A list with over ``block_rows`` entries
-        or visitors is searched in several blocks, all of them.
+        its own id, ties go to the smaller id, and repeated rows count once. Different vectors
+        under one id are separate candidates, and as queries they share one ranking. Unusable
+        queries get no rows, and so does any query of an empty index. A list with over
+        ``block_rows`` entries or visitors is searched in several blocks, all of them.
         """
-        queries, index = self._conformed(queries), self.without_surplus_copies(k)
+        index = self.without_surplus_copies(k)
         ratio = index.ratio_for_recall(queries, k) if ratio is None else ratio
         graph, list_sizes, least_entries = self.graph, index.list_sizes, (k + 1) * self.replicas
 
@@ -111,7 +114,9 @@ class VectorIndex:
         def compare(visitors: pa.Table, entries: pa.Table) -> pa.Table:
             return _nearest(visitors, entries, graph.centroids.shape[1], k)
 
-        visits = _with_lists(queries, graph, pruned)
+        # Finding a query's lists costs far more than its bytes suggest, hence a set task count.
+        spread = self._conformed(queries).distinct().repartition(parallelism(queries.sparkSession))
+        visits = _with_lists(spread, graph, pruned)
         visit_blocks = -(-_list_sizes(visits, len(list_sizes)) // block_rows)
         blocks = {"visit_block": visit_blocks, "entry_block": -(-list_sizes // block_rows)}
         visitors, entries = (
@@ -137,30 +142,30 @@ class VectorIndex:
         return dataclasses.replace(self, entries=entries, list_sizes=list_sizes)
 
     def exact_search(self, queries: pa.Table, k: int = 10) -> DataFrame:
-        """The true result for a few queries, by comparing them with every entry in blocks."""
+        """The true hits of a few queries and their ``lists``, by comparing with every entry."""
         width = self.graph.centroids.shape[1]
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _nearest(queries, pa.table(batch), width, k).to_batches()
+                yield from _nearest(queries, pa.table(batch), width, k, "lists").to_batches()
 
-        return _ranked(self.entries.drop("lists").mapInArrow(scan, _HITS), k)
+        return _ranked(self.entries.mapInArrow(scan, f"{_HITS}, lists array<long>"), k)
 
     def ratio_for_recall(
         self, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 256
     ) -> float:
         """The smallest ratio that reaches ``recall`` on at most ``sample_size`` of the queries."""
-        sample = seeded_sample(self._conformed(queries), "vec_id", sample_size).toArrow()
-        # At most k rows for each query of the sample.
-        truth = F.broadcast(self.exact_search(sample, k)).join(self.entries, "vec_id")
+        one_per_id = first_per_group(self._conformed(queries), ["vec_id"], ["embedding"])
+        sample = seeded_sample(one_per_id, "vec_id", sample_size).toArrow()
         centroids = self.graph.centroids
         points = as_matrix(sample["embedding"], centroids.shape[1])
         ratios = {
             query_id: _ratios(np.linalg.norm(centroids - point, axis=1)[None], self.graph)[0]
             for query_id, point in zip(sample["vec_id"].to_pylist(), points)
         }
-        pairs = truth.select("query_id", "vec_id", "lists").distinct().collect()
-        needed = [ratios[pair.query_id][pair.lists].min() for pair in pairs]
+        # At most k rows for each query of the sample.
+        truth = self.exact_search(sample, k).groupBy("query_id", "rank").agg(F.min("lists"))
+        needed = [ratios[query_id][lists].min() for query_id, _, lists in truth.collect()]
         return float(np.quantile(needed or [1.0], recall, method="higher")) * (1 + 1e-9)
 
     def _conformed(self, queries: DataFrame) -> DataFrame:
@@ -225,35 +230,47 @@ def _on_grid(assigned: DataFrame, blocks: dict[str, np.ndarray], own: str) -> Da
     def block(axis: str) -> Column:
         count = F.get(F.from_json(F.lit(str(blocks[axis].tolist())), "array<int>"), "list")
         if axis == own:
-            return F.pmod(F.hash("vec_id"), count)
+            return F.pmod(F.xxhash64(*_ROW), count).cast("int")
         return F.explode(F.slice(F.sequence(F.lit(0), count), 1, count))
 
     lists = F.explode(F.col("lists").cast("array<int>")).alias("list")
-    posted = assigned.select("vec_id", "embedding", lists)
+    posted = assigned.select(*_ROW, lists)
     return posted.select("*", *(block(axis).alias(axis) for axis in blocks))
 
 
-def _nearest(queries: pa.Table, entries: pa.Table, width: int, k: int) -> pa.Table:
+def _nearest(queries: pa.Table, entries: pa.Table, width: int, k: int, *carried: str) -> pa.Table:
     """Each query's ``k`` nearest entries: shortlisted by a matrix product, then measured."""
-    ids, first_rows = np.unique(entries["vec_id"].to_numpy(), return_index=True)
-    vectors = as_matrix(entries["embedding"], width)[first_rows].astype(np.float64)
+    entries = _distinct_by_id(entries, width)
+    ids = entries["vec_id"].to_numpy()
+    vectors = as_matrix(entries["embedding"], width).astype(np.float64)
     query_ids = queries["vec_id"].to_numpy()
     points = as_matrix(queries["embedding"], width).astype(np.float64)
 
-    rough = squared_distances(points, vectors)
-    # One more than k, as the query's own row may be among them.
-    bounds = np.partition(rough, k, axis=1)[:, k] if len(ids) > k else np.full(len(points), np.inf)
+    rough, is_own = squared_distances(points, vectors), query_ids[:, None] == ids
+    rough[is_own] = np.inf
+    bounds = np.partition(rough, k - 1)[:, k - 1] if len(ids) > k else np.full(len(points), np.inf)
     bounds = bounds + 1e-9 * (np.abs(bounds) + np.square(points).sum(axis=1))
-    rows, columns = np.nonzero(~(rough > bounds[:, None]) & (query_ids[:, None] != ids))
+    rows, columns = np.nonzero(~(rough > bounds[:, None]) & ~is_own)
     scores = paired_distances(points, rows, vectors, columns)
     order = np.lexsort((columns, scores, rows))
     best = order[places_in_runs(rows[order]) < k]
     hits = {"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]}
-    return pa.table(hits)
+    return pa.table(hits | {name: entries[name].take(columns[best]) for name in carried})
+
+
+def _distinct_by_id(entries: pa.Table, width: int) -> pa.Table:
+    """The entries in order of their ids, with equal rows once."""
+    ids = entries["vec_id"].to_numpy()
+    _, first_rows = np.unique(ids, return_index=True)
+    if len(first_rows) < len(ids):
+        # Adding zero gives -0.0 the bits of 0.0.
+        bits = (as_matrix(entries["embedding"], width).astype(np.float64) + 0.0).view(np.int64)
+        _, first_rows = np.unique(np.column_stack([ids, bits]), axis=0, return_index=True)
+    return entries.take(first_rows)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """A dense rank gives a hit from several lists one place, and is cut before the shuffle."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = hits.select("query_id", rank.alias("rank"), *hits.drop("query_id").columns)
     return ranked.where(F.col("rank") <= k).distinct()

@@ -75,6 +75,21 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_same_rows(found, true_neighbours(usable, usable))
 
 
+def test_different_vectors_under_one_id_are_all_candidates(spark, clustered):
+    rows = [(0 if n % 3 == 0 else n, clustered[n].tolist()) for n in range(300)]
+    asked = [rows[0], *rows[1:60:3]]
+    expected = []
+    for query_id, point in asked:
+        scores = sorted((math.dist(point, vector), i) for i, vector in rows if i != query_id)
+        expected += [(query_id, rank, i, score) for rank, (score, i) in enumerate(scores[:10], 1)]
+
+    index = VectorIndex.build(table(spark, rows + rows[:50], VECTORS))
+    queries = table(spark, asked + 40 * asked[:1], VECTORS)
+    assert_same_rows(index.search(queries, ratio=math.inf, block_rows=16), expected)
+    found = {row[:3] for row in index.search(queries).collect()}
+    assert len(found & {row[:3] for row in expected}) >= 0.9 * len(expected)
+
+
 def test_a_saved_index_finds_the_same(spark, clustered, tmp_path):
     embeddings = table(spark, enumerate(clustered[:300].tolist()), VECTORS)
     index, queries = VectorIndex.build(embeddings), embeddings.where("vec_id % 30 = 0")
