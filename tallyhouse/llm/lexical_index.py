@@ -1,16 +1,16 @@
 """A BM25 inverted index in shards, for finding the documents that resemble a given one.
 
-Document frequencies and lengths are those of the whole corpus. Documents are ordered by the
-smallest hash of their terms, which two of them share the more often the more terms they share,
-and that order is cut into shards of equal bytes. Each shard is inverted in the task that uses it.
+Document frequencies and lengths are those of the whole corpus, so a document's score does not
+depend on the shard that holds it. Shards are inverted in the task that uses them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,50 +20,47 @@ from tallyhouse.llm.words import WITHOUT_PUNCTUATION, Words
 
 K1, B = 1.2, 0.75
 
-# A posting is 32 bits: a term's hash, and the term-frequency factor of BM25 in 63 steps.
+# A posting is 32 bits: a term's place in its shard's vocabulary, and the term-frequency factor of
+# BM25 in 63 steps.
 _TERM_BITS, _IMPACT_BITS = 26, 6
 _MAX_IMPACT = 2**_IMPACT_BITS - 1
 
-# The corpus is summed into counters of a fixed number: documents per term, bytes per topic, and
-# then all documents and all words.
-_TERM_SLOTS, _TOPIC_SLOTS = 2**20, 2**16
-_SLOTS = _TERM_SLOTS + _TOPIC_SLOTS + 2
+# The corpus is summed into counters of a fixed number: documents per term, and then all documents
+# and all words.
+_TERM_SLOTS = 2**20
+_SLOTS = _TERM_SLOTS + 2
 
 
 @dataclass(frozen=True)
 class TermCounts:
-    """The distinct lower-cased ``terms`` of some texts, ascending in each, and their ``counts``."""
+    """The distinct lower-cased ``terms`` of some texts, ascending in each, and their ``counts``.
 
+    A term is given by its place in ``vocabulary``, the sorted 64-bit hashes of all of them.
+    """
+
+    vocabulary: np.ndarray
     offsets: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     words: np.ndarray
-    sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> TermCounts:
         words = Words.of(texts, WITHOUT_PUNCTUATION, lower=True)
-        terms = (words.hashes() >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+        terms, vocabulary = pd.factorize(words.hashes().view(np.int64), sort=True)
         ordered = np.sort(owners_of(words.offsets) << _TERM_BITS | terms)
         runs = run_offsets(ordered)
         distinct = ordered[runs[:-1]] & (2**_TERM_BITS - 1)
-        # Even an empty text takes room in its shard.
-        sizes = np.diff(words.text_bounds) + 256
         offsets = np.searchsorted(runs, words.offsets)
-        return cls(offsets, distinct, np.diff(runs), np.diff(words.offsets), sizes)
-
-    @property
-    def topics(self) -> np.ndarray:
-        smallest = np.append(self.terms, 0)[self.offsets[:-1]]
-        return np.where(self.words > 0, smallest % _TOPIC_SLOTS, 0)
+        return cls(vocabulary, offsets, distinct, np.diff(runs), np.diff(words.offsets))
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """About 5 MB whatever the corpus, because terms and topics are hashed to fixed slots."""
+    """About 4 MB whatever the corpus, because terms are hashed to fixed slots."""
 
     rarity: np.ndarray
-    topic_bounds: np.ndarray
+    docs: int
     mean_words: float
 
     @classmethod
@@ -72,33 +69,89 @@ class CorpusStatistics:
         summed = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
         counters = np.zeros(_SLOTS, np.int64)
         counters[summed["slot"].to_numpy()] = summed["count"].to_numpy()
-        having, topic_bytes, (docs, words) = np.split(counters, [_TERM_SLOTS, _SLOTS - 2])
+        having, (docs, words) = np.split(counters, [_TERM_SLOTS])
         rarity = np.log((docs + 1) / (np.minimum(having, docs) + 0.5))
-        return cls(rarity.astype(np.float32), offsets_of(topic_bytes), max(words, 1) / max(docs, 1))
+        return cls(rarity.astype(np.float32), int(docs), max(words, 1) / max(docs, 1))
+
+    def rarity_of(self, terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct values of ``terms(term)`` in ascending order, and the rarity of each."""
+        vocabulary = np.sort(terms.distinct().toArrow()["term"].to_numpy())
+        return vocabulary, self.rarity[vocabulary % _TERM_SLOTS]
+
+
+def postings_of(found: TermCounts, mean_words: float) -> np.ndarray:
+    norms = K1 * (1 - B + B * found.words / mean_words)
+    saturation = found.counts / (found.counts + np.repeat(norms, np.diff(found.offsets)))
+    impacts = np.ceil(saturation * _MAX_IMPACT).astype(np.uint32)
+    return found.terms.astype(np.uint32) << _IMPACT_BITS | impacts
+
+
+@dataclass(frozen=True)
+class Shard:
+    """One stored row of the index: the ``postings`` of the documents with the given ``numbers``."""
+
+    numbers: np.ndarray
+    text_hashes: np.ndarray
+    offsets: np.ndarray
+    vocabulary: np.ndarray
+    postings: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+        lists = ("numbers", "text_hashes", "offsets", "vocabulary")
+        for batch in batches:
+            for row in range(len(batch)):
+                postings = np.frombuffer(batch["postings"][row].as_py(), np.uint32)
+                yield cls(*(batch[name][row].values.to_numpy() for name in lists), postings)
+
+    @property
+    def terms(self) -> np.ndarray:
+        return (self.postings >> _IMPACT_BITS).astype(np.int64)
+
+    def only(self, is_kept: np.ndarray) -> Shard:
+        sizes = np.diff(self.offsets)[is_kept]
+        return replace(
+            self,
+            numbers=self.numbers[is_kept],
+            text_hashes=self.text_hashes[is_kept],
+            offsets=offsets_of(sizes),
+            postings=self.postings[ranges(self.offsets[:-1][is_kept], sizes)],
+        )
+
+
+def impacts_of(postings: np.ndarray) -> np.ndarray:
+    """Times its term's rarity, an impact is what a posting adds to its document's score."""
+    return (postings & _MAX_IMPACT).astype(np.float32) * ((K1 + 1) / _MAX_IMPACT)
+
+
+@dataclass(frozen=True)
+class CorpusIndex:
+    """Stored ``shards``, each a row that ``Shard`` reads, and the statistics of all of them."""
+
+    shards: DataFrame
+    statistics: CorpusStatistics
+
+    def terms_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted vocabulary of some documents, and its rarity in the whole corpus."""
 
-    def postings(self, found: TermCounts) -> np.ndarray:
-        norms = K1 * (1 - B + B * found.words / self.mean_words)
-        saturation = found.counts / (found.counts + np.repeat(norms, np.diff(found.offsets)))
-        impacts = np.ceil(saturation * _MAX_IMPACT).astype(np.uint32)
-        return found.terms.astype(np.uint32) << _IMPACT_BITS | impacts
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in Shard.read(batches):
+                terms = shard.only(np.isin(shard.numbers, numbers)).terms
+                held = np.flatnonzero(np.bincount(terms))
+                yield pa.record_batch({"term": shard.vocabulary[held]})
 
-    def shards(self, found: TermCounts, draws: np.ndarray, shard_bytes: int) -> np.ndarray:
-        """A draw from 0 to 1 places a text in its topic, so a crowded one fills many shards."""
-        starts, ends = self.topic_bounds[found.topics], self.topic_bounds[found.topics + 1]
-        return ((starts + draws * (ends - starts)) // shard_bytes).astype(np.int64)
+        return self.statistics.rarity_of(self.shards.mapInArrow(read, "term long"))
 
 
 class ShardIndex:
     """The posting lists of one shard, whose documents are numbered from 0."""
 
-    def __init__(self, offsets: np.ndarray, postings: np.ndarray, rarity: np.ndarray) -> None:
-        terms = (postings >> _IMPACT_BITS).astype(np.int64)
-        by_term = np.sort(terms << 32 | np.arange(len(terms)))
-        order, bounds = by_term & 0xFFFFFFFF, run_offsets(by_term >> 32)
-        impacts = (postings & _MAX_IMPACT).astype(np.float32) * ((K1 + 1) / _MAX_IMPACT)
+    def __init__(self, offsets: np.ndarray, terms: np.ndarray, scores: np.ndarray) -> None:
+        order = np.argsort(terms, kind="stable")
+        bounds = run_offsets(terms[order])
         self._offsets = offsets.tolist()
         self._docs = owners_of(offsets).astype(np.int32)[order]
-        self._scores = (rarity[terms & (_TERM_SLOTS - 1)] * impacts)[order]
+        self._scores = scores[order]
         self._list_starts, self._list_sizes = bounds[:-1], np.diff(bounds)
         self._list_of_posting = np.empty(len(terms), np.int32)
         self._list_of_posting[order] = owners_of(bounds)
@@ -119,8 +172,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counters = np.zeros(_SLOTS, np.int64)
     for batch in text_batches(batches):
         found = TermCounts.of(batch["text"])
-        np.add.at(counters, found.terms & (_TERM_SLOTS - 1), 1)
-        np.add.at(counters, _TERM_SLOTS + found.topics, found.sizes)
+        np.add.at(counters, found.vocabulary[found.terms] % _TERM_SLOTS, 1)
         counters[-2:] += len(batch), found.words.sum()
     slots = np.flatnonzero(counters)
     yield pa.record_batch({"slot": slots.astype(np.int32), "count": counters[slots]})

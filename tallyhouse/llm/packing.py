@@ -1,33 +1,58 @@
 """Pack documents into training sequences so that related texts share a window.
 
-Each window starts with a seed. The BM25 index of the seed's shard ranks the unused documents by
-their likeness to it, and they fill the window greedily, best first. The document that does not
-fit is cut, and its rest seeds the next window. So only a shard's last sequence needs padding.
+Each window starts with a seed. A BM25 index ranks the unused documents of the whole corpus by their
+likeness to it, and they fill the window greedily, best first. The document that does not fit is
+cut, and its rest is first in line to seed another window. So only the last sequence needs padding.
+
+Seeds ask all shards of the index in blocks, and then take their neighbours in turn. A seed whose
+hits were taken before its turn asks again in a later pass. When the unused documents are no more
+than one shard's worth, they meet in one task, which packs them by the same rule.
 """
 
 from __future__ import annotations
 
+import contextlib
 import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import as_blobs, from_blobs, offsets_of, places_in_runs, text_batches
-from tallyhouse.llm.lexical_index import CorpusStatistics, ShardIndex, TermCounts
+from tallyhouse.llm.batches import as_blobs, as_lists, from_blobs, offsets_of, text_batches
+from tallyhouse.llm.corpus_search import best_neighbours
+from tallyhouse.llm.lexical_index import (
+    CorpusIndex,
+    CorpusStatistics,
+    Shard,
+    ShardIndex,
+    TermCounts,
+    impacts_of,
+    postings_of,
+)
 from tallyhouse.llm.tables import id_and_text, with_crowds_numbered
 from tallyhouse.llm.tokenizing import CorpusTokenizer
-from tallyhouse.plans.sizing import parallelism
+from tallyhouse.plans.lineage import fresh_folder
+from tallyhouse.sources.parquet import publish, set_aside
 
-_TOKENIZED = "shard long, doc_id long, text_hash long, copy long, ids binary, postings binary"
+# The first document of a shard carries the columns from ``text_hashes`` on for all of them.
+_TOKENIZED = """
+    doc_id long, text_hash long, copy long, text_bytes long, ids binary, doc_tokens long,
+    place long, text_hashes array<long>, offsets array<long>, vocabulary array<long>,
+    postings binary"""
+# A stretch of a document's ids, and its position when all sequences are laid end to end.
+_STRETCH = ("number", "start", "length", "position")
+_STRETCHES = ", ".join(f"{name} long" for name in _STRETCH)
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     occurrence long, ids binary"""
 _SEQUENCES_PER_SHARD = 2**32
 _TOKENIZE_BYTES = 6 << 20
+_HITS_PER_PASS = 1 << 21
+_LEAST_DEPTH = 64
+_STRETCHES_HELD = 1 << 17
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def pack_documents(
@@ -44,7 +69,10 @@ def pack_documents(
     ids, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit numbers.
     Neighbours are first sought by a seed's ``query_terms`` rarest terms, and then by all of them;
     ties go to the smaller id. Exact copies of the seed come last. Tokens are shuffled once, and
-    the result does not depend on the partitioning.
+    the result does not depend on the partitioning. The index is stored in shards of about
+    ``shard_bytes`` of text, and the bits of ``sequence_id`` above the 32nd group the sequences
+    into shards of like size. Every seed searches every shard, so the work grows with the square
+    of the corpus, and the submitting machine keeps a few numbers per document.
 
     A null or empty text is just the separator. Each row is packed, also if its id is null;
     ``occurrence`` tells repeated rows apart. An empty table gives no pieces, and other input
@@ -54,29 +82,51 @@ def pack_documents(
     tokenizer = CorpusTokenizer.from_file(tokenizer_path)
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(separator_id))
     statistics = CorpusStatistics.of(texts)
+    mean_words = statistics.mean_words
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
-        for batch in text_batches(batches, _TOKENIZE_BYTES):
+        for batch in text_batches(batches, min(shard_bytes, _TOKENIZE_BYTES)):
             offsets, ids = encode(batch["text"])
             separated = np.insert(ids.astype(id_type, copy=False), offsets[1:], separator_id)
-            blobs = as_blobs(offsets + np.arange(len(offsets)), separated)
-            for part in text_batches([batch.append_column("ids", blobs)], 1 << 20):
-                found = TermCounts.of(part["text"])
-                shards = statistics.shards(found, part["draw"].to_numpy(), shard_bytes)
-                postings = as_blobs(found.offsets, statistics.postings(found))
-                kept = {name: part[name] for name in ("doc_id", "text_hash", "copy", "ids")}
-                yield pa.record_batch({"shard": shards, **kept, "postings": postings})
+            found, places = TermCounts.of(batch["text"]), np.arange(len(batch))
+            in_first = np.minimum(np.arange(len(offsets)), 1)
+            columns = {name: batch[name] for name in ("doc_id", "text_hash", "copy", "text_bytes")}
+            columns |= {
+                "ids": as_blobs(offsets + np.arange(len(offsets)), separated),
+                "doc_tokens": np.diff(offsets).astype(np.int64) + 1,
+                "place": places,
+                "text_hashes": as_lists(in_first * len(batch), batch["text_hash"]),
+                "offsets": as_lists(in_first * len(offsets), found.offsets),
+                "vocabulary": as_lists(in_first * len(found.vocabulary), found.vocabulary),
+                "postings": as_blobs(in_first * len(found.terms), postings_of(found, mean_words)),
+            }
+            yield pa.record_batch(columns)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, statistics.rarity, id_type, window, query_terms)
+    # Even an empty text takes room in its shard.
+    text_bytes = F.octet_length("text").cast("long") + 256
+    hashed = with_crowds_numbered(texts).withColumns(
+        {"text_hash": F.xxhash64("text"), "text_bytes": text_bytes}
+    )
+    rows = hashed.mapInArrow(tokenize, _TOKENIZED)
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    tokenized = publish(rows, fresh_folder(spark, "intermediate"), compression="zstd")
+    numbered, corpus_bytes = _numbered(tokenized)
+    if not corpus_bytes:
+        return spark.createDataFrame([], _PIECES)
 
-    hashed = with_crowds_numbered(texts).withColumn("text_hash", F.xxhash64("text"))
-    drawn = hashed.withColumn("draw", F.hash("doc_id", "text_hash", "copy") / 2**32 + 0.5)
-    shard_count = math.ceil((statistics.topic_bounds[-1] + 1) / shard_bytes)
-    tasks = max(min(shard_count, parallelism(spark)), shard_count // 32)
-    by_shard = drawn.mapInArrow(tokenize, _TOKENIZED).repartition(tasks, "shard").groupBy("shard")
-    return by_shard.applyInArrow(pack, _PIECES)
+    shard_count = math.ceil(corpus_bytes / shard_bytes)
+    tasks = max(min(shard_count, spark.sparkContext.defaultParallelism), shard_count // 64)
+    index = CorpusIndex(_shards_of(tokenized, numbered).coalesce(tasks), statistics)
+    in_order = numbered.orderBy("number").select(F.col("doc_tokens").cast("int"))
+    sizes = in_order.toArrow()["doc_tokens"].to_numpy()
+    with _releasing_shuffles(spark):
+        stretches = _place_documents(index, sizes, shard_count, window, query_terms)
+    per_doc = stretches.groupBy("number").agg(F.collect_list(F.struct(*_STRETCH)).alias("placed"))
+    placed = numbered.select("row", "number", "occurrence").join(per_doc, "number")
+    with_ids = tokenized.select("row", "doc_id", "doc_tokens", "ids").join(placed, "row")
+    per_shard = math.ceil(sizes.sum() / window / shard_count)
+    return _cut_pieces(with_ids, id_type, window, per_shard)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int = 0) -> DataFrame:
@@ -93,34 +143,192 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int =
     return sequences.select("sequence_id", "length", offsets, padded.alias("ids"))
 
 
-def _pack_shard(
-    shard: pa.Table, rarity: np.ndarray, id_type: np.dtype, window: int, query_terms: int
-) -> pa.Table:
-    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "copy")])
-    bounds, ids = from_blobs(shard["ids"].combine_chunks(), id_type)
-    index = ShardIndex(*from_blobs(shard["postings"].combine_chunks(), np.uint32), rarity)
-    sizes, text_hashes = np.diff(bounds), shard["text_hash"].to_numpy()
-    placed = _fill_windows(index, sizes.tolist(), text_hashes, window, query_terms)
-    doc, start, length = np.array(list(placed)).T
-
-    piece_bounds, firsts = offsets_of(length), (bounds[doc] + start).tolist()
-    sequence, offset = np.divmod(piece_bounds[:-1], window)
-    slices = [ids[first : first + count] for first, count in zip(firsts, length.tolist())]
-    id_numbers = pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy()
-    copies = shard["copy"].to_numpy()
-    places = [places_in_runs(values) for values in (id_numbers, text_hashes, copies)]
-    occurrences = copies + np.min(places, axis=0)
-    columns = {
-        "doc_id": shard["doc_id"].take(doc),
-        "start": start,
-        "length": length,
-        "doc_tokens": sizes[doc],
-        "sequence_id": shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD + sequence,
-        "offset": offset,
-        "occurrence": occurrences[doc],
-        "ids": as_blobs(piece_bounds, np.concatenate(slices, dtype="<u4")),
-    }
-    return pa.table(columns)
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query when it ends, so that passes do not add up."""
+    previous = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, previous)
+
+
+def _shards_of(tokenized: DataFrame, numbered: DataFrame) -> DataFrame:
+    """One row per shard, with the ``numbers`` of its documents. The postings are not shuffled."""
+    by_shard = numbered.groupBy((F.col("row") - F.col("place")).alias("row"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "number")))
+    numbers = set_aside(by_shard.agg(in_order["number"].alias("numbers")))
+    shards = tokenized.where(F.col("place") == 0).join(F.broadcast(numbers), "row")
+    return shards.select("numbers", "text_hashes", "offsets", "vocabulary", "postings")
+
+
+def _numbered(tokenized: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's ``occurrence`` and its ``number`` in the order of ids; and the bytes of all."""
+    identity = ("doc_id", "text_hash", "copy")
+    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy("row")) - 1
+    ordered = set_aside(
+        tokenized.select(*identity, "row", "place", "text_bytes", "doc_tokens")
+        .withColumn("occurrence", F.col("copy") + repeat)
+        .orderBy(F.asc_nulls_last("doc_id"), "text_hash", "occurrence")
+        .withColumns({"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+    )
+    totals = ordered.groupBy("part").agg(F.min("rank"), F.count("*"), F.sum("text_bytes"))
+    shifts, docs, corpus_bytes = {}, 0, 0
+    for part, first_rank, count, part_bytes in sorted(totals.collect()):
+        shifts[part] = docs - first_rank
+        docs, corpus_bytes = docs + count, corpus_bytes + part_bytes
+    by_part = [shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)]
+    shift = F.lit(np.array(by_part, np.int64))[F.col("part")]
+    return ordered.withColumn("number", F.col("rank") + shift), corpus_bytes
+
+
+def _place_documents(
+    index: CorpusIndex, sizes: np.ndarray, shard_count: int, window: int, query_terms: int
+) -> DataFrame:
+    """The stretches of all documents, whose numbers of ids are ``sizes``."""
+    spark, windows = index.shards.sparkSession, _Windows(sizes, window)
+    left, depth, held, stored = windows.left, _LEAST_DEPTH, [], []
+
+    def exceeds_a_shard() -> bool:
+        share = max(np.count_nonzero(left) / len(left), left.sum() / sizes.sum())
+        return share > 1 / shard_count and left.sum() >= window
+
+    while exceeds_a_shard():
+        seeds = windows.next_seeds(max(_HITS_PER_PASS // depth, 1))
+        widened = seeds[windows.needs_all_terms[seeds]]
+        asking = np.concatenate([seeds, widened])
+        is_whole = np.arange(len(asking)) >= len(seeds)
+        hits = best_neighbours(index, asking, is_whole, left > 0, query_terms, depth)
+        further, waiting = dict(zip(widened.tolist(), hits[len(seeds) :])), 0
+        for seed, found in zip(seeds.tolist(), hits):
+            if len(found) < depth:
+                windows.needs_all_terms[seed] = True
+                if (more := further.get(seed)) is not None:
+                    found = np.append(found, more[(more != seed) & ~np.isin(more, found)])
+            held += windows.fill(seed, found)
+            waiting += left[seed] > 0
+        # Where many seeds want the same documents, fewer seeds with more hits each get further.
+        if waiting > len(seeds) / 2:
+            depth = min(4 * depth, max(window, math.isqrt(_HITS_PER_PASS * window)))
+        elif waiting < len(seeds) / 8:
+            depth = max(depth // 2, _LEAST_DEPTH)
+        if len(held) >= _STRETCHES_HELD or not exceeds_a_shard():
+            stored.append(set_aside(spark.createDataFrame(_as_stretches(*np.array(held).T))))
+            held = []
+    stretches = _place_last_shard(index, windows, query_terms)
+    for earlier in stored:
+        stretches = stretches.unionByName(earlier)
+    return stretches
+
+
+class _Windows:
+    """Fills whole windows one after another; ``left`` has each document's ids not yet placed."""
+
+    def __init__(self, sizes: np.ndarray, window: int) -> None:
+        self.sizes, self.left, self.window, self.position = sizes, sizes.copy(), window, 0
+        self.needs_all_terms = np.zeros(len(sizes), bool)
+
+    def next_seeds(self, count: int) -> np.ndarray:
+        is_cut = (self.left > 0) & (self.left < self.sizes)
+        in_line = [np.flatnonzero(some)[:count] for some in (is_cut, self.left == self.sizes)]
+        return np.concatenate(in_line)[:count]
+
+    def fill(self, seed: int, neighbours: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The stretches of ``seed`` and of the unused ``neighbours`` that end its last window.
+
+        If those are too few, nothing is placed.
+        """
+        if not (own := int(self.left[seed])):
+            return []
+        taken, room = [(seed, own)], -own % self.window
+        for doc in neighbours[self.left[neighbours] > 0]:
+            if not room:
+                break
+            taken.append((int(doc), length := min(room, int(self.left[doc]))))
+            room -= length
+        return [] if room else [self._take(doc, length) for doc, length in taken]
+
+    def _take(self, doc: int, length: int) -> tuple[int, int, int, int]:
+        stretch = doc, int(self.sizes[doc] - self.left[doc]), length, self.position
+        self.left[doc] -= length
+        self.position += length
+        return stretch
+
+
+def _as_stretches(*columns: np.ndarray) -> pa.Table:
+    return pa.table([column.astype(np.int64) for column in columns], list(_STRETCH))
+
+
+def _place_last_shard(index: CorpusIndex, windows: _Windows, query_terms: int) -> DataFrame:
+    """The stretches of all that is still unused, wherever in the index it lies."""
+    unused, window, position = np.flatnonzero(windows.left), windows.window, windows.position
+    left = windows.left[unused]
+    done = windows.sizes[unused] - left
+    vocabulary, rarity = index.terms_of(unused)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in Shard.read(batches):
+            shard = whole.only(np.isin(whole.numbers, unused))
+            columns = {
+                "number": shard.numbers,
+                "text_hash": shard.text_hashes,
+                "terms": as_blobs(shard.offsets, shard.vocabulary[shard.terms]),
+                "impacts": as_blobs(shard.offsets, impacts_of(shard.postings)),
+            }
+            yield pa.record_batch(columns)
+
+    def place(docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by("number")
+        offsets, terms = from_blobs(docs["terms"].combine_chunks(), np.int64)
+        _, impacts = from_blobs(docs["impacts"].combine_chunks(), np.float32)
+        last = ShardIndex(offsets, terms, rarity[np.searchsorted(vocabulary, terms)] * impacts)
+        text_hashes = docs["text_hash"].to_numpy()
+        placed = _fill_windows(last, left.tolist(), text_hashes, window, query_terms)
+        doc, start, length = np.array(list(placed)).T
+        positions = position + offsets_of(length)[:-1]
+        return _as_stretches(unused[doc], done[doc] + start, length, positions)
+
+    schema = "number long, text_hash long, terms binary, impacts binary"
+    gathered = index.shards.mapInArrow(gather, schema)
+    return gathered.groupBy(F.lit("all")).applyInArrow(place, _STRETCHES)
+
+
+def _cut_pieces(docs: DataFrame, id_type: np.dtype, window: int, per_shard: int) -> DataFrame:
+    """Cut the ``ids`` of each stretch that is ``placed`` at the bounds of the windows."""
+
+    def quotient(dividend: Column, divisor: int) -> Column:
+        return F.call_function("div", dividend, F.lit(divisor))
+
+    def widen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds, ids = from_blobs(batch["ids"], id_type)
+            blobs = as_blobs(bounds, ids.astype("<u4"))
+            yield batch.drop_columns("ids").append_column("ids", blobs)
+
+    def pieces_of(stretch: Column) -> Column:
+        begin, end = stretch["position"], stretch["position"] + stretch["length"]
+
+        def piece(sequence: Column) -> Column:
+            first = F.greatest(begin, sequence * window)
+            start = stretch["start"] + first - begin
+            length = F.least(end, (sequence + 1) * window) - first
+            shard = quotient(sequence, per_shard)
+            in_bytes = (start * id_type.itemsize + 1, length * id_type.itemsize)
+            return F.struct(
+                start.alias("start"),
+                length.alias("length"),
+                "doc_tokens",
+                (shard * _SEQUENCES_PER_SHARD + sequence % per_shard).alias("sequence_id"),
+                (first % window).alias("offset"),
+                "occurrence",
+                F.substring("ids", *(bound.cast("int") for bound in in_bytes)).alias("ids"),
+            )
+
+        return F.transform(F.sequence(quotient(begin, window), quotient(end - 1, window)), piece)
+
+    pieces = docs.select("doc_id", F.inline(F.flatten(F.transform("placed", pieces_of))))
+    return pieces.mapInArrow(widen, _PIECES)
 
 
 def _fill_windows(

@@ -16,7 +16,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.jobs import TOKENIZER_FILE, pack_with_checksums
-from tallyhouse.llm.lexical_index import CorpusStatistics, ShardIndex, TermCounts
+from tallyhouse.llm.lexical_index import (
+    CorpusStatistics,
+    ShardIndex,
+    TermCounts,
+    impacts_of,
+    postings_of,
+)
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.tokenizing import CorpusTokenizer
 from tests.llm.corpus import documents, odd_documents, prose, table
@@ -38,6 +44,12 @@ def ids_of(blob):
     return np.frombuffer(blob, "<u4").tolist()
 
 
+def rarity_of(spark, statistics, found):
+    vocabulary, rarity = statistics.rarity_of(table(spark, zip(found.vocabulary), "term long"))
+    assert np.array_equal(vocabulary, found.vocabulary)
+    return rarity
+
+
 def sequences_of(pieces, rows, window):
     """Check that the pieces spell exactly the rows and leave no gaps; group them by sequence."""
     spelt, sequences = defaultdict(list), defaultdict(list)
@@ -81,7 +93,9 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [", ".join(bag.elements()).upper() for bag in bags]
     statistics = CorpusStatistics.of(documents(spark, enumerate(texts)))
     found = TermCounts.of(pa.array(texts[:20]))
-    index = ShardIndex(found.offsets, statistics.postings(found), statistics.rarity)
+    postings = postings_of(found, statistics.mean_words)
+    weights = rarity_of(spark, statistics, found)[found.terms] * impacts_of(postings)
+    index = ShardIndex(found.offsets, found.terms, weights)
 
     def bm25(term, bag):
         having = sum(term in other for other in bags)
@@ -110,6 +124,40 @@ def test_windows_are_filled_with_documents_of_the_seeds_topic(spark):
     assert len(topics) > 100 and sum(len(found) > 1 for found in topics) <= 4
 
 
+def test_a_seed_finds_its_only_neighbour_in_any_shard(spark):
+    rows = [(n, f"w{n % 40} {'.,'[n // 40]}") for n in range(80)]
+    (size,) = {len(tokenizer().encode(text, add_special_tokens=False).ids) + 1 for _, text in rows}
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), 2 * size, shard_bytes=100)
+    sequences = sequences_of(packed.collect(), rows, 2 * size)
+    pairs = sorted([piece.doc_id for piece in sequence] for sequence in sequences)
+    assert pairs == [[n, n + 40] for n in range(40)]
+
+
+def test_every_window_takes_the_best_unused_documents_of_all_shards(spark):
+    rows = [(n, prose(n, 10 + n % 30)) for n in range(400)]
+    docs, found = documents(spark, rows), TermCounts.of(pa.array([text for _, text in rows]))
+    statistics = CorpusStatistics.of(docs)
+    postings = postings_of(found, statistics.mean_words)
+    weights = rarity_of(spark, statistics, found)[found.terms] * impacts_of(postings)
+    unsharded = ShardIndex(found.offsets, found.terms, weights)
+    packed = pack_documents(docs, tokenizer_path(), 200, shard_bytes=4000)
+    sequences = sequences_of(packed.collect(), rows, 200)
+    is_unused = np.ones(len(rows), bool)
+    for seed, *others in sorted(sequences, key=lambda pieces: pieces[0].sequence_id):
+        scores, is_unused[seed.doc_id] = unsharded.scores(seed.doc_id), False
+        for piece in others:
+            assert scores[piece.doc_id] == pytest.approx(scores[is_unused].max())
+            is_unused[piece.doc_id] = piece.start + piece.length < piece.doc_tokens
+
+
+@pytest.mark.parametrize("shard_bytes", [100, 5000])
+def test_texts_without_neighbours_leave_no_gaps_across_shards(spark, shard_bytes):
+    rows = odd_documents() + [(n, "") for n in range(300)]
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), 100, shard_bytes=shard_bytes)
+    pieces = packed.collect()
+    assert len(sequences_of(pieces, rows, 100)) == math.ceil(sum(p.length for p in pieces) / 100)
+
+
 @pytest.mark.parametrize("ids", [range(0, 400, 2), [0] * 200, [None] * 200])
 def test_a_crowd_of_copies_spreads_over_shards_alike_in_any_layout(spark, ids):
     rows = [(n, prose(n, 30)) for n in range(1, 400, 2)] + [(n, prose(0, 30)) for n in ids]
