@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of, owners_of, ranges, run_offsets, text_batches
 from tallyhouse.llm.words import WITHOUT_PUNCTUATION, Words
+from tallyhouse.sources.parquet import set_aside
 
 K1, B = 1.2, 0.75
 
@@ -25,10 +26,7 @@ K1, B = 1.2, 0.75
 _TERM_BITS, _IMPACT_BITS = 26, 6
 _MAX_IMPACT = 2**_IMPACT_BITS - 1
 
-# The corpus is summed into counters of a fixed number: documents per term, and then all documents
-# and all words.
-_TERM_SLOTS = 2**20
-_SLOTS = _TERM_SLOTS + 2
+_COUNT_BATCH_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -57,26 +55,26 @@ class TermCounts:
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """About 4 MB whatever the corpus, because terms are hashed to fixed slots."""
+    """The stored ``rarities(term, rarity)`` of all terms, so the vocabulary has no limit."""
 
-    rarity: np.ndarray
+    rarities: DataFrame
     docs: int
     mean_words: float
 
     @classmethod
     def of(cls, texts: DataFrame) -> CorpusStatistics:
-        partial = texts.select("text").mapInArrow(_count, "slot int, count long")
-        summed = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-        counters = np.zeros(_SLOTS, np.int64)
-        counters[summed["slot"].to_numpy()] = summed["count"].to_numpy()
-        having, (docs, words) = np.split(counters, [_TERM_SLOTS])
-        rarity = np.log((docs + 1) / (np.minimum(having, docs) + 0.5))
-        return cls(rarity.astype(np.float32), int(docs), max(words, 1) / max(docs, 1))
+        partial = texts.select("text").mapInArrow(_count, "term long, docs long, words long")
+        sums = (F.sum(name).alias(name) for name in ("docs", "words"))
+        counts = set_aside(partial.groupBy("term").agg(*sums))
+        _, docs, words = counts.where(F.col("term").isNull()).first() or (None, 0, 0)
+        rarity = F.log((docs + 1) / (F.col("docs") + 0.5)).cast("float").alias("rarity")
+        rarities = counts.where(F.col("term").isNotNull()).select("term", rarity)
+        return cls(rarities, docs, max(words, 1) / max(docs, 1))
 
     def rarity_of(self, terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values of ``terms(term)`` in ascending order, and the rarity of each."""
-        vocabulary = np.sort(terms.distinct().toArrow()["term"].to_numpy())
-        return vocabulary, self.rarity[vocabulary % _TERM_SLOTS]
+        rated = self.rarities.join(terms, "term", "left_semi").toArrow().sort_by("term")
+        return rated["term"].to_numpy(), rated["rarity"].to_numpy()
 
 
 def postings_of(found: TermCounts, mean_words: float) -> np.ndarray:
@@ -169,10 +167,14 @@ class ShardIndex:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters = np.zeros(_SLOTS, np.int64)
-    for batch in text_batches(batches):
-        found = TermCounts.of(batch["text"])
-        np.add.at(counters, found.vocabulary[found.terms] % _TERM_SLOTS, 1)
-        counters[-2:] += len(batch), found.words.sum()
-    slots = np.flatnonzero(counters)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "count": counters[slots]})
+    """The ``docs`` that have each term; and under a null term, all ``docs`` and all ``words``."""
+    for batch in text_batches(batches, _COUNT_BATCH_BYTES):
+        held, words = [], 0
+        for part in text_batches([batch]):
+            found = TermCounts.of(part["text"])
+            held.append(found.vocabulary[found.terms])
+            words += int(found.words.sum())
+        terms, docs = np.unique(np.concatenate(held), return_counts=True)
+        yield pa.record_batch({"term": terms, "docs": docs, "words": np.zeros_like(docs)})
+        totals = {"term": pa.nulls(1, pa.int64()), "docs": [len(batch)], "words": [words]}
+        yield pa.record_batch(totals)

@@ -107,6 +107,13 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     assert index.scores(19)[:19] == pytest.approx(expected, rel=0.04)
 
 
+def test_terms_of_a_large_vocabulary_keep_their_own_document_frequency(spark):
+    texts = [" ".join(f"w{n}x{term}" for term in range(1000)) for n in range(100)]
+    statistics = CorpusStatistics.of(documents(spark, enumerate(texts)))
+    rarity = rarity_of(spark, statistics, TermCounts.of(pa.array(texts)))
+    assert len(rarity) == 100_000 and np.allclose(rarity, math.log(101 / 1.5))
+
+
 def test_odd_rows_are_packed_exactly(spark):
     rows = odd_documents() + [(n, prose(n, 10 * n)) for n in range(1, 60)]
     pieces = pack_with_checksums(documents(spark, rows)).collect()
