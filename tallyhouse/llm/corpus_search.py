@@ -27,7 +27,7 @@ def best_neighbours(
     of those terms. Where ``is_whole``, it asks for all its terms, and its hits are followed by the
     unrelated documents and then by its own text. Ties go to the smaller number.
     """
-    shards, queries = index.shards, _queries_of(index, seeds, is_whole)
+    shards, (queries, query_of) = index.shards, _queries_of(index, seeds, is_whole)
     shared = shards.sparkSession.sparkContext.broadcast((queries, np.packbits(is_unused)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,21 +56,27 @@ def best_neighbours(
     merged = hits.groupBy("first").applyInArrow(merge, "query long, numbers binary").toArrow()
     shared.destroy()
     bounds, numbers = from_blobs(merged.sort_by("query")["numbers"].combine_chunks(), np.uint32)
-    return np.split(numbers, bounds[1:-1])
+    return [numbers[bounds[query] : bounds[query + 1]] for query in query_of]
 
 
-def _queries_of(index: CorpusIndex, seeds: np.ndarray, is_whole: np.ndarray) -> Queries:
+def _queries_of(
+    index: CorpusIndex, seeds: np.ndarray, is_whole: np.ndarray
+) -> tuple[Queries, np.ndarray]:
+    """The queries to ask, and which of them is each seed's. Equal texts share theirs."""
     found = index.queries_of(seeds).toArrow().sort_by("number")
     rows = np.searchsorted(found["number"].to_numpy(), seeds)
     if is_whole.any():
         whole = index.documents(seeds[is_whole]).drop("weights").toArrow().sort_by("number")
         rows[is_whole] = len(found) + np.searchsorted(whole["number"].to_numpy(), seeds[is_whole])
         found = pa.concat_tables([found, whole])
-    found = found.take(rows)
+    _, texts = np.unique(found["text_hash"].to_numpy()[rows], return_inverse=True)
+    kinds = is_whole * len(seeds) + texts
+    _, asking, query_of = np.unique(kinds, return_index=True, return_inverse=True)
+    found = found.take(rows[asking])
     offsets, terms = from_blobs(found["terms"].combine_chunks(), np.uint32)
     vocabulary, places = np.unique(terms, return_inverse=True)
-    text_hashes = found["text_hash"].to_numpy()
-    return Queries(vocabulary, places.astype(np.int32), offsets, text_hashes, is_whole)
+    places, text_hashes = places.astype(np.int32), found["text_hash"].to_numpy()
+    return Queries(vocabulary, places, offsets, text_hashes, is_whole[asking]), query_of
 
 
 def _joined_shards(

@@ -2,6 +2,7 @@
 
 Every document first gets an upper bound on its score, summed in small integers. Only the
 contenders, whose bound reaches a score that enough others are known to have, are scored in full.
+Documents with equal texts have equal scores, so one of them is scored for all.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
-from tallyhouse.llm.batches import as_blobs, offsets_of, owners_of, ranges
+from tallyhouse.llm.batches import as_blobs, offsets_of, owners_of, ranges, run_offsets
 from tallyhouse.llm.lexical_index import K1, Shard, impacts_of
 
 # A posting is two 16-bit numbers: its document's place, and its weight in steps, rounded up.
@@ -57,28 +59,37 @@ class PostingLists:
     """The joined lists of ``shards``, whose terms are numbered below ``term_count``."""
 
     def __init__(self, shards: list[Shard], term_count: int) -> None:
-        self._inverted = _NUMBER_MASK - np.concatenate([shard.numbers for shard in shards])
-        self._text_hashes = np.concatenate([shard.text_hashes for shard in shards])
+        numbers = np.concatenate([shard.numbers for shard in shards])
+        text_hashes = np.concatenate([shard.text_hashes for shard in shards])
+        by_text = np.lexsort((numbers, text_hashes))
+        self._inverted, runs = _NUMBER_MASK - numbers[by_text], run_offsets(text_hashes[by_text])
+        firsts, is_first = by_text[runs[:-1]], np.zeros(len(numbers), bool)
+        is_first[firsts], by_place = True, np.argsort(firsts)
+        self._first_copies, self._copies = runs[by_place], np.diff(runs)[by_place]
+        self._text_hashes = text_hashes[is_first]
+        per_shard = np.split(is_first, np.cumsum([len(shard.numbers) for shard in shards]))
+        shards = [shard.only(is_kept) for shard, is_kept in zip(shards, per_shard)]
+
         self._sizes, self._rarity = np.zeros(term_count, np.int32), np.zeros(term_count, np.float32)
         for shard in shards:
             self._sizes[shard.vocabulary] += shard.list_sizes
             self._rarity[shard.vocabulary] = shard.rarity
-        self._starts, self._docs = offsets_of(self._sizes), 0
+        self._starts, self._texts = offsets_of(self._sizes), 0
         ends, postings = self._starts.copy(), np.empty(self._starts[-1], "<u4")
         self._impacts = np.empty(len(postings), np.uint8)
         for shard in shards:
             places = ranges(ends[shard.vocabulary], shard.list_sizes.astype(np.int64))
-            holders = shard.holders + np.uint16(self._docs)
+            holders = shard.holders + np.int32(self._texts)
             postings[places] = _in_steps(shard.weights) << 16 | holders
             self._impacts[places] = shard.impacts
             ends[shard.vocabulary] += shard.list_sizes
-            self._docs += len(shard.numbers)
+            self._texts += len(shard.numbers)
         self._lists = as_blobs(self._starts, postings)
 
-        common = np.flatnonzero(self._sizes > _COMMON_SHARE * self._docs)
+        common = np.flatnonzero(self._sizes > _COMMON_SHARE * self._texts)
         self._common = common[np.argsort(self._sizes[common])[-_COMMON_TERMS:]]
         self._row_of = np.full(term_count, -1, np.int32)
-        self._step_rows = np.zeros((len(self._common), self._docs), np.uint16)
+        self._step_rows = np.zeros((len(self._common), self._texts), np.uint16)
         self._impact_rows = np.zeros(self._step_rows.shape, np.uint8)
         for row, term in enumerate(self._common):
             own, self._row_of[term] = slice(*self._starts[term : term + 2]), row
@@ -88,27 +99,24 @@ class PostingLists:
 
     def improve(self, best: np.ndarray, queries: Queries, depth: int) -> np.ndarray:
         """The ``depth`` highest of ``best`` and of the hits here, a row per query; 0 is no hit."""
-        best = np.pad(best, ((0, 0), (0, min(self._docs, depth - best.shape[1]))))
+        best = np.pad(best, ((0, 0), (0, min(len(self._inverted), depth - best.shape[1]))))
         reached = (best.min(axis=1) >> 32).astype(np.int32).view(np.float32)
         floors = np.maximum((reached * _STEPS_PER_POINT).astype(np.int64), ~queries.is_whole)
         most_steps = _in_steps(self._rarity * (K1 + 1)) + 1
         ceilings = np.diff(offsets_of(most_steps[queries.terms])[queries.offsets])
-        by_text = np.argsort(self._text_hashes)
-        first_copy, after_copies = (
-            np.searchsorted(self._text_hashes[by_text], queries.text_hashes, side)
-            for side in ("left", "right")
-        )
-        lengths, groups = np.diff(queries.offsets), 8 * min(depth, -(-self._docs // 8))
-        width = self._docs + -self._docs % groups
-
-        for start, stop in pairwise([*range(0, len(best), _BOUNDS_AT_ONCE // width), len(best)]):
+        own_texts = pd.Index(self._text_hashes).get_indexer(queries.text_hashes)
+        lengths, groups = np.diff(queries.offsets), 8 * min(depth, -(-self._texts // 8))
+        width = self._texts + -self._texts % groups
+        at_once = _BOUNDS_AT_ONCE // max(width, len(self._inverted))
+
+        for start, stop in pairwise([*range(0, len(best), at_once), len(best)]):
             some = slice(start, stop)
             terms = queries.terms[queries.offsets[start] : queries.offsets[stop]]
             matches = self._match(terms, lengths[some], width)
             beyond = max(int(ceilings[some].max()) + 1, 2**8)
             bounds = self._bounds(matches, (stop - start, width), np.min_scalar_type(beyond))
-            for query in start + np.flatnonzero(after_copies[some] > first_copy[some]):
-                bounds[query - start, by_text[first_copy[query] : after_copies[query]]] = 0
+            is_here = own_texts[some] >= 0
+            bounds[is_here, own_texts[some][is_here]] = 0
             floor = floors[some]
             if groups >= depth:
                 # The leaders are different documents, and a bound is under a step a term too high.
@@ -117,14 +125,16 @@ class PostingLists:
             # Very high scores that differ can round to the same 32-bit float.
             floor = np.minimum(floor - (floor >> 22), beyond).astype(bounds.dtype)
             is_contender = bounds >= floor[:, None]
-            is_contender[:, self._docs :] = False
+            is_contender[:, self._texts :] = False
 
             offsets, docs, scores = self._scores(matches, is_contender)
             asking = start + owners_of(offsets)
             scores[queries.is_whole[asking]] += _UNRELATED
             scores[queries.text_hashes[asking] == self._text_hashes[docs]] = 0
-            hits = scores.view(np.int32).astype(np.int64) << 32 | self._inverted[docs]
-            for row, (first, last) in zip(best[some], pairwise(offsets.tolist())):
+            copies = np.minimum(self._copies[docs], depth)
+            hits = (scores.view(np.int32).astype(np.int64) << 32).repeat(copies)
+            hits |= self._inverted[ranges(self._first_copies[docs], copies)]
+            for row, (first, last) in zip(best[some], pairwise(offsets_of(copies)[offsets])):
                 both = np.concatenate([row, hits[first:last]])
                 both.partition(last - first)
                 row[:] = both[last - first :]
@@ -145,7 +155,7 @@ class PostingLists:
     def _bounds(self, matches: _Matches, shape: tuple[int, int], dtype: np.dtype) -> np.ndarray:
         bounds = np.zeros(shape, dtype)
         for query, rows in matches.common:
-            own = bounds[query, : self._docs]
+            own = bounds[query, : self._texts]
             for row in rows.tolist():
                 own += self._step_rows[row]
         np.add.at(bounds.ravel(), matches.cells, matches.steps.astype(dtype, copy=False))
@@ -168,7 +178,7 @@ class PostingLists:
         sums = np.bincount(contender_of[matches.cells[found]], weights, len(cells)).astype(float)
         for query, rows in matches.common:
             own = slice(offsets[query], offsets[query + 1])
-            impacts = self._impact_rows.take(rows[:, None] * self._docs + docs[own])
+            impacts = self._impact_rows.take(rows[:, None] * self._texts + docs[own])
             weights = self._rarity[self._common[rows], None] * impacts_of(impacts)
             sums[own] += weights.sum(axis=0, dtype=float)
         return offsets, docs, sums.astype(np.float32)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import corpus_search
 from tallyhouse.llm.jobs import TOKENIZER_FILE, pack_with_checksums
 from tallyhouse.llm.lexical_index import (
     CorpusStatistics,
@@ -157,6 +158,20 @@ def test_every_window_takes_the_best_unused_documents_of_all_shards(spark):
             is_unused[piece.doc_id] = piece.start + piece.length < piece.doc_tokens
 
 
+def test_seeds_with_equal_texts_ask_the_index_once(spark, monkeypatch):
+    asked, queries = [], corpus_search.Queries
+
+    def recording(*arrays):
+        asked.append(queries(*arrays))
+        return asked[-1]
+
+    monkeypatch.setattr(corpus_search, "Queries", recording)
+    rows = [(n, prose(n, 40)) for n in range(30)] * 3
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), 200, shard_bytes=20_000)
+    sequences_of(packed.collect(), rows, 200)
+    assert len(asked[0].text_hashes) == 30
+
+
 @pytest.mark.parametrize("shard_bytes", [100, 5000])
 def test_texts_without_neighbours_leave_no_gaps_across_shards(spark, shard_bytes):
     rows = odd_documents() + [(n, "") for n in range(300)]

@@ -56,13 +56,24 @@ def test_hits_are_those_of_scoring_every_document(terms, texts, skew, depth, par
         assert found == ranked[(scores[ranked] > 0) | is_whole[seed]][:depth].tolist()
 
 
-def test_few_documents_are_scored_in_full(monkeypatch):
-    scored, scores = [], PostingLists._scores
+@pytest.fixture
+def scored(monkeypatch):
+    """How many pairs of a query and a document each block of queries has scored in full."""
+    counts, scores = [], PostingLists._scores
 
     def counting(self, matches, is_contender):
-        scored.append(is_contender.sum())
+        counts.append(is_contender.sum())
         return scores(self, matches, is_contender)
 
     monkeypatch.setattr(PostingLists, "_scores", counting)
+    return counts
+
+
+def test_few_documents_are_scored_in_full(scored):
     search(*corpus(10_000, 300, 10_000), np.zeros(100, bool), depth=8, parts=1)
     assert 0 < sum(scored) < 100 * 10_000 / 200
+
+
+def test_a_repeated_text_is_scored_once(scored):
+    search(*corpus(10_000, 300, 20), np.zeros(100, bool), depth=8, parts=1)
+    assert 0 < sum(scored) <= 100 * 20
