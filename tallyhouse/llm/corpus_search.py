@@ -6,6 +6,8 @@ The search is exact, so its work grows with the number of seeds times the number
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ def best_neighbours(
     shared = shards.sparkSession.sparkContext.broadcast((queries, np.packbits(is_unused)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps what earlier tasks of this worker freed, and NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
         asked, unused_bits = shared.value
         count, per_row = len(asked.is_whole), max(_HITS_PER_ROW // depth, 1)
         best = np.empty((count, 0), np.int64)
@@ -81,18 +85,21 @@ def _queries_of(
 
 def _joined_shards(
     batches: Iterable[pa.RecordBatch], is_unused: np.ndarray, queries: Queries
-) -> Iterator[list[Shard]]:
-    """The unused documents of several shards at a time, since each search has a fixed cost."""
-    held, docs, postings = [], 0, 0
-    for whole in Shard.read(batches):
-        if not (is_kept := is_unused[whole.numbers]).any():
-            continue
-        shard = whole.only(is_kept).within(queries.vocabulary)
-        if docs + len(shard.numbers) > MAX_DOCS or postings >= _POSTINGS_AT_ONCE:
-            yield held
-            held.clear()
-            docs = postings = 0
-        held.append(shard)
-        docs, postings = docs + len(shard.numbers), postings + len(shard.holders)
-    if held:
-        yield held
+) -> Iterator[Iterator[Shard]]:
+    """The unused documents of several shards at a time, since each search has a fixed cost.
+
+    The shards are handed on and not kept, so a task does not hold them beside their joined lists.
+    """
+
+    def in_parts() -> Iterator[tuple[int, Shard]]:
+        part = docs = postings = 0
+        for whole in Shard.read(batches):
+            if not (is_kept := is_unused[whole.numbers]).any():
+                continue
+            shard = whole.only(is_kept).within(queries.vocabulary)
+            if docs + len(shard.numbers) > MAX_DOCS or postings >= _POSTINGS_AT_ONCE:
+                part, docs, postings = part + 1, 0, 0
+            yield part, shard
+            docs, postings = docs + len(shard.numbers), postings + len(shard.holders)
+
+    return (map(itemgetter(1), shards) for _, shards in groupby(in_parts(), itemgetter(0)))

@@ -7,6 +7,7 @@ Documents with equal texts have equal scores, so one of them is scored for all.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +28,7 @@ _UNRELATED = 1e-30
 # The longest lists are also kept as rows with a cell per document, which are faster to add.
 _COMMON_SHARE, _COMMON_TERMS = 1 / 20, 512
 _BOUNDS_AT_ONCE = 1 << 19
+_MATCHES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class _Matches:
 class PostingLists:
     """The joined lists of ``shards``, whose terms are numbered below ``term_count``."""
 
-    def __init__(self, shards: list[Shard], term_count: int) -> None:
+    def __init__(self, shards: Iterable[Shard], term_count: int) -> None:
+        shards = list(shards)
         numbers = np.concatenate([shard.numbers for shard in shards])
         text_hashes = np.concatenate([shard.text_hashes for shard in shards])
         by_text = np.lexsort((numbers, text_hashes))
@@ -68,7 +71,7 @@ class PostingLists:
         self._first_copies, self._copies = runs[by_place], np.diff(runs)[by_place]
         self._text_hashes = text_hashes[is_first]
         per_shard = np.split(is_first, np.cumsum([len(shard.numbers) for shard in shards]))
-        shards = [shard.only(is_kept) for shard, is_kept in zip(shards, per_shard)]
+        shards = [shard.only(is_kept) for shard, is_kept in zip(_drained(shards), per_shard)]
 
         self._sizes, self._rarity = np.zeros(term_count, np.int32), np.zeros(term_count, np.float32)
         for shard in shards:
@@ -77,7 +80,7 @@ class PostingLists:
         self._starts, self._texts = offsets_of(self._sizes), 0
         ends, postings = self._starts.copy(), np.empty(self._starts[-1], "<u4")
         self._impacts = np.empty(len(postings), np.uint8)
-        for shard in shards:
+        for shard in _drained(shards):
             places = ranges(ends[shard.vocabulary], shard.list_sizes.astype(np.int64))
             holders = shard.holders + np.int32(self._texts)
             postings[places] = _in_steps(shard.weights) << 16 | holders
@@ -109,7 +112,7 @@ class PostingLists:
         width = self._texts + -self._texts % groups
         at_once = _BOUNDS_AT_ONCE // max(width, len(self._inverted))
 
-        for start, stop in pairwise([*range(0, len(best), at_once), len(best)]):
+        for start, stop in self._blocks(queries, at_once):
             some = slice(start, stop)
             terms = queries.terms[queries.offsets[start] : queries.offsets[stop]]
             matches = self._match(terms, lengths[some], width)
@@ -140,6 +143,16 @@ class PostingLists:
                 row[:] = both[last - first :]
         return best
 
+    def _blocks(self, queries: Queries, at_once: int) -> Iterator[tuple[int, int]]:
+        """The bounds of runs of ``at_once`` queries, or of fewer where they match many postings."""
+        listed_sizes = np.where(self._row_of < 0, self._sizes, 0)
+        matched, start = offsets_of(listed_sizes[queries.terms])[queries.offsets], 0
+        while start < len(queries.is_whole):
+            fitting = int(matched.searchsorted(matched[start] + _MATCHES_AT_ONCE, "right")) - 1
+            stop = max(min(fitting, start + at_once), start + 1)
+            yield start, stop
+            start = stop
+
     def _match(self, terms: np.ndarray, lengths: np.ndarray, width: int) -> _Matches:
         owners, rows = np.arange(len(lengths)).repeat(lengths), self._row_of.take(terms)
         is_common = rows >= 0
@@ -178,9 +191,12 @@ class PostingLists:
         sums = np.bincount(contender_of[matches.cells[found]], weights, len(cells)).astype(float)
         for query, rows in matches.common:
             own = slice(offsets[query], offsets[query + 1])
-            impacts = self._impact_rows.take(rows[:, None] * self._texts + docs[own])
-            weights = self._rarity[self._common[rows], None] * impacts_of(impacts)
-            sums[own] += weights.sum(axis=0, dtype=float)
+            at_once = _MATCHES_AT_ONCE // max(own.stop - own.start, 1)
+            for first in range(0, len(rows), at_once):
+                some = rows[first : first + at_once]
+                impacts = self._impact_rows.take(some[:, None] * self._texts + docs[own])
+                weights = self._rarity[self._common[some], None] * impacts_of(impacts)
+                sums[own] += weights.sum(axis=0, dtype=float)
         return offsets, docs, sums.astype(np.float32)
 
 
@@ -191,6 +207,13 @@ def highest(hits: np.ndarray, depth: int) -> np.ndarray:
     return hits[:, -depth:]
 
 
+def _drained(shards: list[Shard]) -> Iterator[Shard]:
+    """Take each shard out of the list, so that its memory is free once it has been used."""
+    shards.reverse()
+    while shards:
+        yield shards.pop()
+
+
 def _in_steps(weights: np.ndarray) -> np.ndarray:
     return np.ceil(weights * _STEPS_PER_POINT).astype(np.int32)
 

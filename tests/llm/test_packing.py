@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import corpus_search
+from tallyhouse.llm import corpus_search, packing
 from tallyhouse.llm.jobs import TOKENIZER_FILE, pack_with_checksums
 from tallyhouse.llm.lexical_index import (
     CorpusStatistics,
@@ -172,6 +172,24 @@ def test_seeds_with_equal_texts_ask_the_index_once(spark, monkeypatch):
     assert len(asked[0].text_hashes) == 30
 
 
+def test_a_searching_task_gets_its_shards_a_few_at_a_time(spark, monkeypatch):
+    sizes, setting = [], "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def recording(index, *asked):
+        sizes.extend(row.size for row in index.shards.mapInArrow(measure, "size long").collect())
+        return corpus_search.best_neighbours(index, *asked)
+
+    monkeypatch.setattr(packing, "best_neighbours", recording)
+    rng, before = random.Random(0), spark.conf.get(setting)
+    rows = [(n, " ".join(f"w{term}" for term in rng.sample(range(9000), 500))) for n in range(200)]
+    packed = pack_documents(documents(spark, rows), tokenizer_path(), shard_bytes=50_000)
+    sequences_of(packed.collect(), rows, 1024)
+    assert 0 < max(sizes) < 200_000 and spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("shard_bytes", [100, 5000])
 def test_texts_without_neighbours_leave_no_gaps_across_shards(spark, shard_bytes):
     rows = odd_documents() + [(n, "") for n in range(300)]

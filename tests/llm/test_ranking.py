@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -77,3 +79,21 @@ def test_few_documents_are_scored_in_full(scored):
 def test_a_repeated_text_is_scored_once(scored):
     search(*corpus(10_000, 300, 20), np.zeros(100, bool), depth=8, parts=1)
     assert 0 < sum(scored) <= 100 * 20
+
+
+@pytest.mark.parametrize(
+    "docs, terms, share", [(1000, 3000, 0.3), (10_000, 400, 1.0)], ids=["long", "ties"]
+)
+def test_queries_for_whole_texts_need_little_memory(docs, terms, share):
+    impacts = (np.random.default_rng(0).random((docs, terms)) < share).astype(np.uint8)
+    numbers, rarity, asked = np.arange(docs), np.ones(terms, np.float32), impacts[:20]
+    lists = PostingLists([shard_of(impacts, rarity, numbers, numbers)], terms)
+    runs = np.nonzero(asked)[1], offsets_of(np.count_nonzero(asked, axis=1))
+    queries = Queries(np.arange(terms), *runs, numbers[:20], np.ones(20, bool))
+    tracemalloc.start()
+    try:
+        best = lists.improve(np.empty((20, 0), np.int64), queries, 8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (best > 0).all() and peak < 32 << 20
