@@ -61,7 +61,10 @@ class AttentionPass:
 def fit_attention(
     offsets: np.ndarray, instances: np.ndarray, labels: np.ndarray, steps: int, seed: int
 ) -> Parameters:
-    """Learn from labelled bags. Without any, every bag will score one half."""
+    """Learn from labelled bags. Without any, every bag will score one half.
+
+    ``instances`` may be in half precision; only those of one step are widened at a time.
+    """
     shapes = {
         "encoder": (instances.shape[1], _ENCODING_SIZE),
         "encoder_bias": (_ENCODING_SIZE,),
@@ -76,6 +79,7 @@ def fit_attention(
     for step in range(steps if len(labels) else 0):
         bags = rng.choice(len(labels), min(_BAGS_PER_STEP, len(labels)), replace=False)
         members = instances[ranges(offsets[bags], sizes[bags])]
+        members = members.astype(np.promote_types(members.dtype, np.float32), copy=False)
         found = AttentionPass(parameters, offsets_of(sizes[bags]), members).gradients(labels[bags])
         decayed = {name: found[name] + _WEIGHT_DECAY * parameters[name] for name in found}
         optimizer.descend(decayed, _LEARNING_RATE * (1 - step / steps))

@@ -84,6 +84,21 @@ def as_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def take_blobs(
+    blobs: pa.ChunkedArray, rows: np.ndarray, dtype: np.dtype | str
+) -> tuple[np.ndarray, np.ndarray]:
+    """``from_blobs`` of some ``rows``. They are copied once; Arrow would first join all chunks."""
+    bounds = offsets_of(pc.binary_length(blobs).to_numpy()[rows])
+    data, order = np.empty(bounds[-1], np.uint8), np.argsort(rows)
+    firsts, target = offsets_of([len(chunk) for chunk in blobs.chunks]), memoryview(data)
+    by_chunk = np.split(order, rows[order].searchsorted(firsts[1:]))
+    for chunk, first, own in zip(blobs.chunks, firsts, by_chunk):
+        for start, blob in zip(bounds[own].tolist(), chunk.take(rows[own] - first).to_pylist()):
+            target[start : start + len(blob)] = blob
+    values = data.view(dtype)
+    return bounds // values.itemsize, values
+
+
 def from_blobs(blobs: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values that ``as_blobs`` was given."""
     data, bounds = utf8_bytes(blobs)

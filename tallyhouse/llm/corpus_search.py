@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import as_blobs, from_blobs, offsets_of
+from tallyhouse.llm.batches import as_blobs, from_blobs, offsets_of, take_blobs
 from tallyhouse.llm.lexical_index import CorpusIndex, Shard
 from tallyhouse.llm.ranking import MAX_DOCS, MAX_POSTINGS, PostingLists, Queries, highest
 
@@ -22,6 +22,7 @@ from tallyhouse.llm.ranking import MAX_DOCS, MAX_POSTINGS, PostingLists, Queries
 _DOCS_PER_TASK = MAX_DOCS * 5 // 6
 _MAX_TASKS_JOINED = 3
 _HITS_PER_ROW = 1 << 14
+_TERMS_AT_ONCE = 1 << 17
 
 
 def best_neighbours(
@@ -64,8 +65,11 @@ def best_neighbours(
     hits = shards.mapInArrow(search, "first long, count long, hits binary")
     merged = hits.groupBy("first").applyInArrow(merge, "query long, numbers binary").toArrow()
     shared.destroy()
-    bounds, numbers = from_blobs(merged.sort_by("query")["numbers"].combine_chunks(), np.uint32)
-    return [numbers[bounds[query] : bounds[query + 1]] for query in query_of]
+    lists = []
+    for chunk in merged["numbers"].chunks:
+        bounds, numbers = from_blobs(chunk, np.uint32)
+        lists += (numbers[start:stop] for start, stop in pairwise(bounds.tolist()))
+    return [lists[row] for row in np.argsort(merged["query"].to_numpy())[query_of]]
 
 
 def _in_full_tasks(shards: DataFrame, unused: int) -> DataFrame:
@@ -78,22 +82,44 @@ def _queries_of(
     index: CorpusIndex, seeds: np.ndarray, is_whole: np.ndarray
 ) -> tuple[Queries, np.ndarray]:
     """The queries to ask, and which of them is each seed's. Equal texts share theirs."""
-    found = index.queries_of(seeds).toArrow().sort_by("number")
-    rows = np.searchsorted(found["number"].to_numpy(), seeds)
+    offsets, terms, text_hashes, asking, query_of = _distinct_queries(index, seeds, is_whole)
+    vocabulary = _distinct(terms)
+    # The places take the room of the terms. Sorted terms are found faster.
+    for first in range(0, len(terms), _TERMS_AT_ONCE):
+        some = terms[first : first + _TERMS_AT_ONCE]
+        order = some.argsort()
+        some[order] = vocabulary.searchsorted(some[order])
+    places = terms.view(np.int32)
+    return Queries(vocabulary, places, offsets, text_hashes, is_whole[asking]), query_of
+
+
+def _distinct_queries(
+    index: CorpusIndex, seeds: np.ndarray, is_whole: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each query's bounds, term ids, text hash and first asking seed, and each seed's query."""
+    found = index.queries_of(seeds).toArrow()
+    rows = _rows_of(found, seeds)
     shards, found = found["shard"].to_numpy()[rows], found.drop_columns("shard")
     if is_whole.any():
-        holding = index.only(shards[is_whole])
-        whole = holding.documents(seeds[is_whole]).drop("weights").toArrow().sort_by("number")
-        rows[is_whole] = len(found) + np.searchsorted(whole["number"].to_numpy(), seeds[is_whole])
+        whole = index.only(shards[is_whole]).documents(seeds[is_whole]).drop("weights").toArrow()
+        rows[is_whole] = len(found) + _rows_of(whole, seeds[is_whole])
         found = pa.concat_tables([found, whole])
-    _, texts = np.unique(found["text_hash"].to_numpy()[rows], return_inverse=True)
-    kinds = is_whole * len(seeds) + texts
+    text_hashes = found["text_hash"].to_numpy()[rows]
+    kinds = is_whole * len(seeds) + np.unique(text_hashes, return_inverse=True)[1]
     _, asking, query_of = np.unique(kinds, return_index=True, return_inverse=True)
-    found = found.take(rows[asking])
-    offsets, terms = from_blobs(found["terms"].combine_chunks(), np.uint32)
-    vocabulary, places = np.unique(terms, return_inverse=True)
-    places, text_hashes = places.astype(np.int32), found["text_hash"].to_numpy()
-    return Queries(vocabulary, places, offsets, text_hashes, is_whole[asking]), query_of
+    offsets, terms = take_blobs(found["terms"], rows[asking], np.uint32)
+    return offsets, terms, text_hashes[asking], asking, query_of
+
+
+def _rows_of(docs: pa.Table, numbers: np.ndarray) -> np.ndarray:
+    order = np.argsort(held := docs["number"].to_numpy())
+    return order[held.searchsorted(numbers, sorter=order)]
+
+
+def _distinct(terms: np.ndarray) -> np.ndarray:
+    """``np.unique`` without its hash table, which is ten times the size of the result."""
+    ordered = np.sort(terms)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
 def _joined_shards(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import AttentionPass, fit_attention
-from tallyhouse.llm.batches import as_blobs, as_lists, from_blobs, text_batches
+from tallyhouse.llm.batches import as_blobs, as_lists, take_blobs, text_batches
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.learning import Parameters
 from tallyhouse.llm.passages import FEATURE_COUNT, encode_passages
@@ -62,10 +62,10 @@ class QualityClassifier:
             .select(draw, "label", "text")
             .mapInArrow(_encode_bags, "draw long, label float, passages long, features binary")
         )
-        sample = _within_budget(bags, max_passages).toArrow().sort_by("draw")
-        offsets, features = from_blobs(sample["features"].combine_chunks(), np.float16)
-        instances = features.reshape(-1, FEATURE_COUNT).astype(np.float32)
-        targets = sample["label"].to_numpy()
+        sample = _within_budget(bags, max_passages).toArrow()
+        order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+        offsets, features = take_blobs(sample["features"], order, np.float16)
+        instances, targets = features.reshape(-1, FEATURE_COUNT), sample["label"].to_numpy()[order]
         return cls(fit_attention(offsets // FEATURE_COUNT, instances, targets, steps, seed))
 
     def save(self, spark: SparkSession, path: str) -> None:

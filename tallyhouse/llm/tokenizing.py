@@ -44,27 +44,48 @@ _LONG_WORD_BYTES = 2_048
 
 @dataclass(frozen=True)
 class CorpusTokenizer:
-    """A tokenizer in a form that travels with tasks. ``ranks`` is empty unless it is byte-level."""
+    """The ``content`` of a tokenizer's file, which travels with tasks.
 
-    definition: str
-    ranks: dict[bytes, int]
-    added: dict[str, int]
-    id_type: np.dtype
+    Parsed, it takes many times the memory, so that is left to the processes that encode.
+    """
+
+    content: bytes
 
     @classmethod
     def from_file(cls, path: str) -> CorpusTokenizer:
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        return cls(Path(path).read_bytes())
+
+    def load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        definition, vocabulary = tokenizer.to_str(), tokenizer.get_vocab()
-        parts, id_type = json.loads(definition), np.min_scalar_type(max(vocabulary.values()))
+        return tokenizer
+
+    @property
+    def ranks(self) -> dict[bytes, int]:
+        """The ids of the tokens that merges make. There are none unless it is byte-level."""
+        return self._parsed[0]
+
+    @property
+    def added(self) -> dict[str, int]:
+        return self._parsed[1]
+
+    @property
+    def id_type(self) -> np.dtype:
+        return self._parsed[2]
+
+    @functools.cached_property
+    def _parsed(self) -> tuple[dict[bytes, int], dict[str, int], np.dtype]:
+        tokenizer = self.load()
+        parts, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+        id_type = np.min_scalar_type(max(vocabulary.values()))
         if not _is_plain_byte_level(parts):
-            return cls(definition, {}, {}, id_type)
+            return {}, {}, id_type
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         respelt = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)), 0x100))
         merged = (item for item in vocabulary.items() if item[0] not in added)
         ranks = {token.translate(respelt).encode("latin-1"): rank for token, rank in merged}
-        return cls(definition, ranks, added, id_type)
+        return ranks, added, id_type
 
     @functools.cached_property
     def encode(self) -> Encoder:
@@ -75,7 +96,7 @@ class CorpusTokenizer:
         """A function for one thread, which gets faster the more texts it has seen."""
         if self.ranks:
             return _WordByWord(self).encode
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = self.load()
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
@@ -93,7 +114,7 @@ class _WordByWord:
     """
 
     def __init__(self, tokenizer: CorpusTokenizer) -> None:
-        self._definition, self._id_type = tokenizer.definition, tokenizer.id_type
+        self._content, self._id_type = tokenizer.content, tokenizer.id_type
         self._merges = Encoding(
             "corpus",
             pat_str=_SPLIT_PATTERN,
@@ -165,7 +186,7 @@ class _WordByWord:
 
     @functools.cached_property
     def _general(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        return CorpusTokenizer(self._content).load()
 
     def _forget(self) -> None:
         """Know only the empty word, at which all slots point."""

@@ -6,9 +6,11 @@ import functools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +130,30 @@ def test_every_text_is_read_once(spark):
     assert readings.value == len(rows)
 
 
+def test_only_the_executors_parse_the_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "Tokenizer", None)
+    docs, separator = documents(spark, [(1, prose(1, 40))]), 70_000
+    (piece,) = pack_documents(docs, tokenizer_path(), separator_id=separator).collect()
+    expected = tokenizer().encode(prose(1, 40), add_special_tokens=False).ids
+    assert ids_of(piece.ids) == [*expected, separator]
+
+
+def test_a_block_of_queries_is_prepared_with_few_copies_of_its_terms():
+    rng, seeds = np.random.default_rng(0), np.arange(20_000)
+    terms, order = rng.integers(50_000, size=(20_000, 48), dtype=np.uint32), rng.permutation(seeds)
+    columns = {"number": order, "text_hash": -order, "terms": list(map(bytes, terms[order]))}
+    found = pa.Table.from_batches(pa.table(columns | {"shard": order}).to_batches(700))
+    index = SimpleNamespace(queries_of=lambda _: SimpleNamespace(toArrow=lambda: found))
+    tracemalloc.start()
+    try:
+        queries, query_of = corpus_search._queries_of(index, seeds, np.zeros(len(seeds), bool))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(queries.vocabulary[queries.terms].reshape(terms.shape)[query_of], terms)
+    assert peak < 4 * terms.nbytes
+
+
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(0)
     bags = [Counter(f"w{int(rng.paretovariate(0.5))}" for _ in range(5 + n)) for n in range(60)]
